@@ -8,7 +8,12 @@ def parse_integer(text: str) -> str:
     return rf"IF({text} RLIKE r'\A *-?[0-9]+ *\z', try_cast({text} AS bigint), NULL)"
 
 
+def release_year(title: str) -> str:
+    """The four-digit year in brackets that ends a title; otherwise null."""
+    return rf"try_cast(regexp_extract({title}, r'\(([0-9]{{4}})\) *\z') AS int)"
+
+
 def parse_decimal(text: str) -> str:
-    """The same with an optional fraction, as a finite double; otherwise null."""
+    """Like ``parse_integer`` with an optional fraction, as a finite double; otherwise null."""
     number = f"try_cast({text} AS double)"
     return rf"IF({text} RLIKE r'\A *-?[0-9]+(\.[0-9]+)? *\z' AND {is_finite(number)}, {number}, NULL)"

@@ -1,4 +1,12 @@
-"""What makes a rating usable. Its range is not checked: off-scale values count like any other."""
+"""The rating scale, and what makes a rating usable. Off-scale values are usable like any other."""
+
+LOWEST_STARS, HIGHEST_STARS = "0.5D", "5D"
+IS_LIKED = "rating >= 4"
+
+
+def on_scale(stars: str) -> str:
+    """A rating or prediction, moved to the nearest end of the scale if it lies beyond. Must not be null."""
+    return f"least(greatest({stars}, {LOWEST_STARS}), {HIGHEST_STARS})"
 
 
 def is_finite(number: str) -> str:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 
 from halfstar.frames import derive, project, small_table, summarise
 from halfstar.functions import calendar
-from halfstar.functions.numeric import array_of, double, map_of, power_of_two_band, rmse
+from halfstar.functions.genres import single_genres
+from halfstar.functions.numeric import array_of, comparable, double, map_of, power_of_two_band, rmse
+from halfstar.functions.validity import on_scale
 from halfstar.models.effects import FULL_MODEL, MOVIE, UNSHRUNK, USER, Shrinkage
 from halfstar.models.fitting import ALL_ROWS, EffectFits, Splits
 from halfstar.operators.charts import LIST_LENGTH
@@ -47,6 +49,26 @@ def bootstrap_error(predicted: DataFrame, n_resamples: int = N_RESAMPLES, seed:
     )
 
 
+def calibration(predicted: DataFrame) -> DataFrame:
+    """Predictions grouped by their nearest half star, beside the ratings that were actually given."""
+    scored = derive(predicted.where("prediction IS NOT NULL"), stars=f"round(2 * {comparable('prediction')}) / 2")
+    return summarise(
+        scored,
+        "stars",
+        n_scored="count(*)",
+        mean_prediction="avg(prediction)",
+        mean_rating="avg(rating)",
+        rmse=rmse("prediction"),
+        clipped_rmse=rmse(on_scale("prediction")),
+    )
+
+
+def errors_by_single_genre(predicted: DataFrame) -> DataFrame:
+    """The bias and error of the predictions within each single genre."""
+    singles = derive(predicted.where("prediction IS NOT NULL"), genre=f"explode({single_genres('genres')})")
+    return summarise(singles, "genre", n_scored="count(*)", bias="avg(prediction - rating)", rmse=rmse("prediction"))
+
+
 def errors_by_support(train: DataFrame, validation: DataFrame, shrunk: Shrinkage = FULL_MODEL) -> DataFrame:
     """Plain and shrunk validation error, by power-of-two band of the movie's or user's training ratings."""
     fits = EffectFits(train, [UNSHRUNK, shrunk])

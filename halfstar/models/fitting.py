@@ -62,16 +62,16 @@ class EffectFits:
 
     def with_sums(self, rows: DataFrame) -> DataFrame:
         """Add what the SQL of ``term`` and ``prediction`` reads, to rows that have a ``split``."""
-        return attach(rows, *self._tables.values())
+        return self._pick_split(attach(rows, *self._tables.values()), *self._tables)
 
     def support(self, effect: Effect) -> str:
         """SQL for the number of training rows of the row's level; null if it is unseen."""
-        return f"{effect.name}_sums[split].n"
+        return f"{effect.name}_sums.n"
 
     def term(self, effect: Effect, variant: Shrinkage) -> str:
         """SQL for one effect of one variant; null if the level is unseen."""
         index = self._predecessors(effect).index(variant.before(effect))
-        return f"{effect.name}_sums[split].r{index} / ({self.support(effect)} + {double(variant.of(effect))})"
+        return f"{effect.name}_sums.r{index} / ({self.support(effect)} + {double(variant.of(effect))})"
 
     def prediction(self, variant: Shrinkage) -> str:
         """SQL for a variant's prediction; null if any of its levels is unseen."""
@@ -83,7 +83,8 @@ class EffectFits:
 
     def levels(self, effect: Effect, split: int = ALL_ROWS, **variants: Shrinkage) -> DataFrame:
         """An effect's levels with ``n_ratings`` and one named value column per variant."""
-        seen = derive(self._tables[effect].rows, split=str(split)).where(f"{self.support(effect)} > 0")
+        levels = self._pick_split(derive(self._tables[effect].rows, split=str(split)), effect)
+        seen = levels.where(f"{self.support(effect)} > 0")
         values = {name: self.term(effect, variant) for name, variant in variants.items()}
         return project(seen, effect.key, n_ratings=self.support(effect), **values)
 
@@ -134,7 +135,8 @@ class EffectFits:
         cells = margins.where(f"{WEEK.key} IS NOT NULL")
         for effect in (WEEK, TIME):
             if left := [f"{base_sum(e)} - n * {calendar_terms(e)}" for e in self._predecessors(effect)]:
-                self._store(effect, self._parts(effect, attach(cells, *self._fitted(WEEK)), "n", left))
+                weighed = self._pick_split(attach(cells, *self._fitted(WEEK)), WEEK)
+                self._store(effect, self._parts(effect, weighed, "n", left))
         if with_genres:
             earlier = self._predecessors(GENRE)
             genres = margins.where(f"{WEEK.key} IS NULL")
@@ -158,7 +160,13 @@ class EffectFits:
         """Each rating once per split that it trains. Rows multiply only after the joins."""
         labels = self.splits.labels
         split = str(labels[0]) if len(labels) == 1 else f"explode({array_of(labels)})"
-        return derive(attach(ratings, *self._fitted(*effects)), split=split).where(self.splits.trains)
+        rows = derive(attach(ratings, *self._fitted(*effects)), split=split).where(self.splits.trains)
+        return self._pick_split(rows, *effects)
+
+    def _pick_split(self, rows: DataFrame, *effects: Effect) -> DataFrame:
+        """Replace the maps of those effects that are fitted by their entry for the row's split."""
+        columns = [f"{effect.name}_sums" for effect in effects if effect in self._tables]
+        return derive(rows, **{column: f"try_element_at({column}, split)" for column in columns})
 
     @staticmethod
     def _parts(effect: Effect, rows: DataFrame, count: str, residuals: Sequence[str]) -> DataFrame:

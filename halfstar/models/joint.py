@@ -20,14 +20,13 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from halfstar.frames import derive, project, stack, summarise
+from halfstar.frames import derive, measure, project, stack, summarise
 from halfstar.functions.numeric import array_of, double
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.effects import DEFAULT_LAMBDA, EFFECTS, GENRE, MOVIE, TIME, USER, WEEK, Effect, Shrinkage
-from halfstar.operators.features import spread
 from halfstar.operators.lookup import Lookup, attach, total_bytes
 from halfstar.session import concurrently
-from halfstar.sources.workspace import checkpointed, checkpointed_with, stored_with
+from halfstar.sources.workspace import checkpointed, stored_with
 
 logger = logging.getLogger("halfstar")
 
@@ -88,7 +87,6 @@ class _Solver:
         self._effects, self._lam = effects, lam
         self._keys = {effect: "genre_id" if effect == GENRE else effect.key for effect in effects}
         self._genre_ids = None
-        ratings = spread(ratings)
         if GENRE in effects:
             ids = Lookup.of_query(summarise(ratings, GENRE.key, genre_id="min(movie_id)"), GENRE.key)
             self._genre_ids = replace(ids, match_null=True)
@@ -125,7 +123,7 @@ class _Solver:
 
     def _balance(self, levels: DataFrame, iteration: int, cost: float) -> tuple[DataFrame, float, Progress]:
         """Move constants between the effects of ``z`` so that it predicts the same at the least penalty."""
-        levels, figures = checkpointed_with(
+        figures = measure(
             levels,
             rz="sum(r * z)",
             rr="sum(r * r)",

@@ -6,6 +6,7 @@ from halfstar.frames import derive, project, summarise
 from halfstar.functions import calendar
 from halfstar.functions.genres import single_genres
 from halfstar.functions.numeric import double, shrunk_mean
+from halfstar.functions.parsing import release_year
 from halfstar.models.effects import DEFAULT_LAMBDA
 
 
@@ -35,6 +36,20 @@ def by_movie_and_year(residuals: DataFrame, lam: float = DEFAULT_LAMBDA) -> Data
     )
 
 
+def by_movie_age(residuals: DataFrame, movies: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+    """A shrunk effect per ``age``: the years from a movie's release to the rating; null if that is unknown."""
+    dated = derive(residuals, rating_year=calendar.year("ts"))
+    years = summarise(dated, "movie_id", "rating_year", n="count(*)", stars="sum(rating)", total="sum(residual)")
+    releases = project(movies, "movie_id", released=release_year("title"))
+    return summarise(
+        derive(years.join(releases, "movie_id", "left"), age="rating_year - released"),
+        "age",
+        n_ratings="sum(n)",
+        mean_rating="sum(stars) / sum(n)",
+        value=f"sum(total) / (sum(n) + {double(lam)})",
+    )
+
+
 def drift_by_user(residuals: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """The shrunk slope of each user's residuals over time, in stars per year.
 

@@ -1,16 +1,12 @@
 """Giving ratings and requests the columns that exploration and modelling group by."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 
 from halfstar.frames import derive
 from halfstar.functions import calendar
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.sources import files
 
 MODEL_COLUMNS = ("user_id", "movie_id", "rating", "genres", "week_ts", "week_of_year")
-BYTES_PER_SCAN_TASK = 128 * 2**20
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
@@ -26,13 +22,3 @@ def genre_lookup(movies: DataFrame) -> Lookup:
 def with_model_features(rows: DataFrame, genres: Lookup) -> DataFrame:
     """Add ``genres``, null for an unknown movie, and both calendar features."""
     return with_calendar(attach(rows, genres))
-
-
-def spread(scan: DataFrame, id_column: str = "rating_id") -> DataFrame:
-    """Deal a few small files out over all cores before costly per-row work. Large inputs are left alone."""
-    spark = scan.sparkSession
-    cores, paths = spark.sparkContext.defaultParallelism, scan.inputFiles()
-    if not 0 < len(paths) <= cores // 2:
-        return scan
-    n_bytes = sum(files.size_of(spark, unquote(path)) for path in paths)
-    return scan.repartition(cores, id_column) if n_bytes < BYTES_PER_SCAN_TASK * cores // 2 else scan

@@ -6,13 +6,15 @@ the keys that would overload a task.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from halfstar.frames import derive, measure, project
-from halfstar.session import shuffle_partitions
+from halfstar.session import map_concurrently, shuffle_partitions
 from halfstar.sources.workspace import checkpointed_with
 
 BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastBytes"
@@ -23,6 +25,7 @@ HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1000
 
 _WORD = 8
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[str, list[int]]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -65,12 +68,13 @@ class Lookup:
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add each lookup's value columns to every row; they are null where the key is not found."""
     limit = broadcast_limit(rows.sparkSession)
+    hot = _hot_keys(rows, {lookup.key for lookup in lookups if lookup.n_bytes > limit})
     joined = rows
     for lookup in lookups:
         if lookup.n_bytes <= limit:
             joined = _left_join(joined, F.broadcast(lookup.rows), [lookup.key], lookup.match_null)
         else:
-            joined = _salted_join(joined, lookup, hot_key_hashes(rows, lookup.key))
+            joined = _salted_join(joined, lookup, hot[lookup.key])
     return joined
 
 
@@ -104,6 +108,14 @@ def hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
     return sorted(key_hash for key_hash, count in counts.items() if count > fair_share / 2)
 
 
+def _hot_keys(rows: DataFrame, keys: set[str]) -> dict[str, list[int]]:
+    """``hot_key_hashes`` of several columns, remembered for fits that join the same rows again and again."""
+    known = _known_hot_keys.setdefault(rows, {})
+    unknown = sorted(keys - known.keys())
+    known.update(zip(unknown, map_concurrently(rows.sparkSession, partial(hot_key_hashes, rows), unknown)))
+    return known
+
+
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int]) -> DataFrame:
     """Deal the rows of each hot key over all tasks, and copy that key's one lookup row to each of them.
 

@@ -4,22 +4,24 @@ Every rating draws a ticket: the MD5 of the seed, the number of the draw and its
 the ratings with the lowest tickets in each stratum. So it meets its quota exactly, and depends neither on the
 order of the rows nor on their partitioning.
 
-A stratum can hold half of all rows, so it is never sorted to draw a holdout. One pass finds the highest
-winning ticket, and from then on membership is a comparison within the row.
+A stratum can hold half of all rows, so it is never sorted to draw a holdout. Tickets are uniform, which puts
+the last winning one in a narrow band. Tickets below the band win and those above it lose; only the few times
+``sqrt(n)`` inside it are shuffled and sorted. If the band misses, the draw is repeated with a wider one.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from halfstar.frames import derive, project, summarise
-from halfstar.functions.numeric import array_of, double
-from halfstar.operators.features import spread
+from halfstar.functions.numeric import array_of, double, map_of
 from halfstar.operators.quantiles import exact_quantiles
 from halfstar.operators.ranking import number_rows
+from halfstar.sources.workspace import stored
 
 SEED = 1
 HOLDOUT_SHARE = Fraction(1, 10)
@@ -30,6 +32,9 @@ QUARTILES = (0, 0.25, 0.5, 0.75, 1)
 # How far, in standard deviations, to look on each side of where the last winning ticket is expected.
 SEARCH_MARGIN = 6.0
 
+# Stands for every ticket below the band, and sorts before any real one.
+_BELOW = "-"
+
 
 @dataclass(frozen=True)
 class Strata:
@@ -56,82 +61,68 @@ class Strata:
         return [math.ceil(size * share) for size in self.sizes]
 
 
-@dataclass(frozen=True)
-class Holdouts:
-    """Independent stratified samples of one table, each known by its highest ticket in every stratum."""
-
-    strata: Strata
-    seed: int
-    cutoffs: dict[int, list[str]]
-
-    @classmethod
-    def draw(
-        cls, ratings: DataFrame, draws: Sequence[int], share: Fraction = HOLDOUT_SHARE, seed: int = SEED
-    ) -> "Holdouts":
-        """Draw one holdout per number in ``draws`` from ratings with a unique ``rating_id``."""
-        if not 0 < share <= 1:
-            raise ValueError(f"A holdout's share must be above 0 and at most 1, not {share}")
-        strata = Strata.of(ratings)
-        n_wanted = len(draws) * sum(size > 0 for size in strata.sizes)
-        found, margin = {}, SEARCH_MARGIN
-        while len(found) < n_wanted:
-            found = _find_cutoffs(spread(ratings), strata, draws, share, seed, margin)
-            margin *= 8
-        numbers = range(len(strata.sizes))
-        return cls(strata, seed, {draw: [found.get((draw, n), "") for n in numbers] for draw in draws})
-
-    def contains(self, draw: int) -> str:
-        """SQL that is true for the rows of one holdout."""
-        return f"{ticket(self.seed, str(draw))} <= {_texts(self.cutoffs[draw])}[{self.strata.number}]"
+def draw_holdouts(
+    ratings: DataFrame, draws: Sequence[int], share: Fraction = HOLDOUT_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Store the ratings with their ``stratum`` and ``held_out``, the array of the draws that hold them out.
 
-    @property
-    def memberships(self) -> str:
-        """SQL for the array of the draws that hold a row out."""
-        marks = array_of(f"IF({self.contains(draw)}, {draw}, -1)" for draw in self.cutoffs)
-        return f"array_remove({marks}, -1)"
+    Each number in ``draws`` gives an independent holdout. ``rating_id`` must be unique.
+    """
+    if not 0 < share <= 1:
+        raise ValueError(f"A holdout's share must be above 0 and at most 1, not {share}")
+    strata = Strata.of(ratings)
+    numbers, columns = range(len(strata.sizes)), {draw: f"_ticket_{draw}" for draw in draws}
+    for attempt in count():
+        lows, highs = _band(strata, share, SEARCH_MARGIN * 8**attempt)
+        tickets = {name: _ticket(seed, draw) for draw, name in columns.items()}
+        banded = {name: f"IF({name} < {lows}, '{_BELOW}', IF({name} < {highs}, {name}, NULL))" for name in tickets}
+        rows = stored(derive(derive(ratings, stratum=strata.number, **tickets), **banded))
+        cutoffs = _find_cutoffs(rows, columns, strata.quotas(share))
+        if len(cutoffs) == len(draws) * sum(size > 0 for size in strata.sizes):
+            break
 
+    def mark(draw: int) -> str:
+        cutoff = _by_stratum([cutoffs.get((draw, stratum), _BELOW) for stratum in numbers])
+        return f"IF({columns[draw]} <= {cutoff}, {draw}, -1)"
 
-def ticket(seed: int, draw: str) -> str:
-    """SQL for a rating's ticket in a draw: 32 hexadecimal digits."""
-    return f"md5(concat_ws(':', {seed}, {draw}, rating_id))"
+    return project(rows, *ratings.columns, "stratum", held_out=f"array_remove({array_of(map(mark, draws))}, -1)")
 
 
 def assign_folds(ratings: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1: each stratum is dealt out in ticket order, like a pack of cards."""
     strata = Strata.of(ratings)
-    ticketed = derive(spread(ratings), _stratum=strata.number, _ticket=ticket(seed, str(VALIDATION_DRAW)))
+    ticketed = derive(ratings, _stratum=strata.number, _ticket=_ticket(seed, VALIDATION_DRAW))
     numbered = number_rows(ticketed, ["_stratum", "_ticket"], "_place")
     first_places = array_of(sum(strata.sizes[:stratum]) + 1 for stratum in range(len(strata.sizes)))
     folded = derive(numbered, fold=f"1 + int((_place - {first_places}[_stratum]) % {n_folds})")
     return folded.drop("_stratum", "_ticket", "_place")
 
 
-def _find_cutoffs(
-    ratings: DataFrame, strata: Strata, draws: Sequence[int], share: Fraction, seed: int, margin: float
-) -> dict[tuple[int, int], str]:
-    """The quota-th lowest ticket by draw and stratum, left out where it lies beyond the margin.
+def _ticket(seed: int, draw: int) -> str:
+    return f"md5(concat('{seed}:{draw}:', rating_id))"
 
-    Tickets are uniform, so that ticket lies in a narrow band. Tickets below and above the band are only
-    counted, which leaves a few times ``sqrt(n)`` of ``n`` rows to shuffle and sort.
-    """
+
+def _band(strata: Strata, share: Fraction, margin: float) -> tuple[str, str]:
+    """SQL for the ends of the range of tickets in which the last winner of the row's stratum should lie."""
     widths = [margin * math.sqrt((share * (1 - share) + 0.01) / max(size, 1)) for size in strata.sizes]
-    lows = _texts([_ticket_at(share - width) for width in widths])
-    highs = _texts([_ticket_at(share + width) for width in widths])
-    quota = f"{array_of(strata.quotas(share))}[stratum]"
-
-    entries = project(ratings, "rating_id", stratum=strata.number, draw=f"explode({array_of(draws)})")
-    tickets = project(entries, "draw", "stratum", ticket=ticket(seed, "draw"))
-    banded = derive(tickets, ticket=f"least(IF(ticket < {lows}[stratum], '', ticket), {highs}[stratum])")
-    counts = summarise(banded, "draw", "stratum", "ticket", n="count(*)")
+    lows, highs = ([_ticket_at(share + side * width) for width in widths] for side in (-1, 1))
+    return _by_stratum(lows), _by_stratum(highs)
+
+
+def _find_cutoffs(rows: DataFrame, columns: dict[int, str], quotas: list[int]) -> dict[tuple[int, int], str]:
+    """The quota-th lowest ticket by draw and stratum; left out where it lies outside the band."""
+    entries = rows.selectExpr("stratum", f"explode({map_of(columns)}) AS (draw, ticket)")
+    counts = summarise(entries.where("ticket IS NOT NULL"), "draw", "stratum", "ticket", n="count(*)")
     ranked = derive(counts, place="sum(n) OVER (PARTITION BY draw, stratum ORDER BY ticket)")
-    last = ranked.where(f"place >= {quota} AND place - n < {quota} AND ticket NOT IN ('', {highs}[stratum])")
+    quota = f"{array_of(quotas)}[stratum]"
+    last = ranked.where(f"place >= {quota} AND place - n < {quota} AND ticket != '{_BELOW}'")
     return {(row.draw, row.stratum): row.ticket for row in last.collect()}
 
 
 def _ticket_at(fraction: float) -> str:
-    """Text that sorts above that fraction of all possible tickets, and is not a ticket itself."""
+    """Text that sorts above that fraction of all possible tickets."""
     return "g" if fraction >= 1 else f"{int(max(fraction, 0) * 16**13):013x}"
 
 
-def _texts(values: Sequence[str]) -> str:
-    return array_of(f"'{value}'" for value in values)
+def _by_stratum(texts: Sequence[str]) -> str:
+    return array_of(f"'{text}'" for text in texts) + "[stratum]"

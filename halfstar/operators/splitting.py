@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from halfstar.frames import derive, measure, summarise
-from halfstar.operators.features import spread
+from halfstar.frames import derive, measure, project, summarise
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.sampling import VALIDATION_DRAW, Holdouts
+from halfstar.operators.sampling import VALIDATION_DRAW, draw_holdouts
 from halfstar.session import map_concurrently
 from halfstar.sources.workspace import stored
 
@@ -25,8 +24,7 @@ def split_ratings(ratings: DataFrame) -> DataFrame:
     A drawn rating whose user or movie has no other rating left to learn from goes back to training, with
     ``returned`` true.
     """
-    holdouts = Holdouts.draw(ratings, [VALIDATION_DRAW])
-    drawn = stored(derive(spread(ratings), _drawn=holdouts.contains(VALIDATION_DRAW)))
+    drawn = project(draw_holdouts(ratings, [VALIDATION_DRAW]), *ratings.columns, _drawn="size(held_out) > 0")
     flagged = attach(drawn, *_keys_where(drawn, "bool_and(_drawn)"))
     returned = "(_movie_flag IS NOT NULL OR _user_flag IS NOT NULL)"
     split = derive(flagged, subset=f"IF(_drawn AND NOT {returned}, 'validation', 'train')", returned=returned)

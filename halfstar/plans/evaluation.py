@@ -20,7 +20,7 @@ from halfstar.models.tuning import (
     score_predictions,
     score_splits,
 )
-from halfstar.operators.features import MODEL_COLUMNS, spread
+from halfstar.operators.features import MODEL_COLUMNS
 from halfstar.operators.sampling import assign_folds
 from halfstar.operators.splitting import mark_validated, split_ratings
 from halfstar.plans.inputs import Inputs, Subsets
@@ -118,13 +118,25 @@ def model_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every validation rating beside its prediction from the training rows, null where a level is unseen."""
-    train, validation = Inputs(spark, data_dir).subsets()
-    return fit_additive(train).predict(validation).select(*_PREDICTION_COLUMNS)
+    return _predicted_validation(spark, data_dir).select(*_PREDICTION_COLUMNS)
+
+
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a predicted four stars means four: validation ratings by half star of prediction.
+
+    ``clipped_rmse`` shows what holding the predictions to the rating scale would gain at its ends.
+    """
+    return diagnostics.calibration(_predicted_validation(spark, data_dir))
+
+
+def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which single genres the model over- or underrates in validation, and which are hardest to predict."""
+    return diagnostics.errors_by_single_genre(_predicted_validation(spark, data_dir))
 
 
 def bootstrap_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error with a standard error and a 95% interval from 200 reproducible resamples."""
-    return diagnostics.bootstrap_error(validation_predictions(spark, data_dir))
+    return diagnostics.bootstrap_error(_predicted_validation(spark, data_dir))
 
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +173,7 @@ def kfold_rmse(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFram
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model as it would be used: fitted on the past, predicting each following year, cold starts and all."""
     inputs = Inputs(spark, data_dir)
-    return diagnostics.backtest_by_year(inputs.with_features(spread(inputs.ratings)))
+    return diagnostics.backtest_by_year(inputs.with_features(inputs.ratings))
 
 
 def prune_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +214,11 @@ def compare_models(subsets: Subsets, out: Output, lambdas: Sequence[float]) -> D
     return out.write("scores", small_table(out.spark, numbered, f"step int, method string, lam double, {_SCORE}"))
 
 
+def _predicted_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, validation = Inputs(spark, data_dir).subsets()
+    return fit_additive(train).predict(validation)
+
+
 def _trial(spark: SparkSession, data_dir: str) -> HoldoutTrial:
     return HoldoutTrial(Inputs(spark, data_dir).subsets().train)
 

@@ -4,6 +4,7 @@ from halfstar.plans.inputs_sql import (
     LOGGED,
     PREPARED,
     SCORE,
+    SINGLE_GENRES,
     WITH_FALLBACK,
     YEAR,
     drawn,
@@ -47,8 +48,8 @@ def _split_scores(splits: str) -> str:
 def _tuned(lambdas: list[float]) -> str:
     """``sweep`` over the lambdas, and ``by_split`` of the validated fit at the best one."""
     best = shared_lambdas("(SELECT list(variant) FROM sweep WHERE is_best)")
-    sweep = _holdout_scores("sweep", shared_lambdas(lambdas))
-    return f"{sweep}, {fitted('fit', _VALIDATED, best)}, {_split_scores('[0]')}"
+    scores = _holdout_scores("sweep", shared_lambdas(lambdas))
+    return f"{scores}, {fitted('fit', _VALIDATED, best)}, {_split_scores('[0]')}"
 
 
 _LADDER = _holdout_scores(
@@ -60,6 +61,16 @@ _LADDER = _holdout_scores(
 _STEP = "variant AS step, ['naive', 'movie', 'user', 'week', 'time', 'genre'][variant] AS method"
 
 
+def sweep(lambdas: list[float]) -> str:
+    """The holdout error at each of these lambdas."""
+    return statement(
+        PREPARED,
+        _HOLDOUTS,
+        _holdout_scores("sweep", shared_lambdas(lambdas)),
+        "SELECT variant AS lam, rmse, n_scored, n_dropped, is_best FROM sweep",
+    )
+
+
 def model_comparison(tables: str, lambdas: list[float]) -> str:
     """The eight-row comparison, given common table expressions that define ``prepared`` and ``train``."""
     return statement(
@@ -77,12 +88,7 @@ def model_comparison(tables: str, lambdas: list[float]) -> str:
 
 EFFECT_LADDER = statement(PREPARED, _HOLDOUTS, _LADDER, f"SELECT {_STEP}, rmse, n_scored, n_dropped FROM ladder")
 
-LAMBDA_SWEEP = statement(
-    PREPARED,
-    _HOLDOUTS,
-    _holdout_scores("sweep", shared_lambdas(SWEEP_LAMBDAS)),
-    "SELECT variant AS lam, rmse, n_scored, n_dropped, is_best FROM sweep",
-)
+LAMBDA_SWEEP = sweep(SWEEP_LAMBDAS)
 
 SEPARATE_LAMBDA_SWEEP = statement(
     PREPARED,
@@ -130,6 +136,26 @@ VALIDATION_PREDICTIONS = statement(
     "SELECT rating_id, user_id, movie_id, rating, prediction FROM fit WHERE NOT trains",
 )
 
+PREDICTION_CALIBRATION = statement(
+    PREPARED,
+    fitted("fit", _VALIDATED),
+    """
+    SELECT round(2 * round(prediction, 9)) / 2 AS stars, count(*) AS n_scored,
+        avg(prediction) AS mean_prediction, avg(rating) AS mean_rating,
+        sqrt(avg((prediction - rating) ** 2)) AS rmse,
+        sqrt(avg((least(greatest(prediction, 0.5), 5) - rating) ** 2)) AS clipped_rmse
+    FROM fit WHERE NOT trains AND prediction IS NOT NULL GROUP BY ALL""",
+)
+
+ERROR_BY_GENRE = statement(
+    PREPARED,
+    fitted("fit", _VALIDATED),
+    f"""
+    SELECT genre, count(*) AS n_scored, avg(error) AS bias, sqrt(avg(error ** 2)) AS rmse
+    FROM (SELECT prediction - rating AS error, unnest({SINGLE_GENRES}) AS genre FROM fit WHERE NOT trains)
+    WHERE error IS NOT NULL GROUP BY genre""",
+)
+
 ERROR_BY_SUPPORT = statement(
     PREPARED,
     fitted("fit", _VALIDATED, shared_lambdas([0, 5])),

@@ -8,7 +8,7 @@ from halfstar.frames import project, stack
 from halfstar.functions.validity import IS_USABLE
 from halfstar.operators import sketches, statistics
 from halfstar.operators.components import connected_components
-from halfstar.operators.features import spread, with_calendar
+from halfstar.operators.features import with_calendar
 from halfstar.operators.trend import Trend
 from halfstar.plans.inputs import Inputs
 from halfstar.plans.trends import curve_over_counts, curve_over_weeks
@@ -58,7 +58,7 @@ def single_genre_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each single genre's movies, audience and error bar; a rating counts for every genre of its movie."""
     inputs = Inputs(spark, data_dir)
-    return statistics.single_genre_audiences(spread(inputs.ratings), inputs.movies)
+    return statistics.single_genre_audiences(inputs.ratings, inputs.movies)
 
 
 def count_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.additive import AdditiveModel
-from halfstar.operators.features import MODEL_COLUMNS, genre_lookup, spread, with_model_features
+from halfstar.operators.features import MODEL_COLUMNS, genre_lookup, with_model_features
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.splitting import IS_TRAIN, IS_VALIDATION, prune_training, split_ratings
 from halfstar.sources.outputs import Output
@@ -44,7 +44,7 @@ class Inputs:
 
     def model_rows(self) -> DataFrame:
         """All usable ratings with their features, stored for the passes of a fit."""
-        return stored(self.with_features(spread(self.ratings)).select("rating_id", *MODEL_COLUMNS))
+        return stored(self.with_features(self.ratings).select("rating_id", *MODEL_COLUMNS))
 
     def prepared(self, prune: bool = True) -> DataFrame:
         """The split ratings with their features. Pruning keeps only validated users and movies in training."""

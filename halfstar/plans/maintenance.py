@@ -9,7 +9,7 @@ from halfstar.functions.validity import IS_USABLE
 from halfstar.models.additive import read_model_table
 from halfstar.models.effects import FULL_MODEL
 from halfstar.models.fitting import EffectFits, Splits
-from halfstar.operators.features import MODEL_COLUMNS, spread
+from halfstar.operators.features import MODEL_COLUMNS
 from halfstar.operators.merging import Catalogue, CurrentRatings
 from halfstar.plans.inputs import Inputs
 from halfstar.sources.landing import deliveries
@@ -51,7 +51,7 @@ def refresh_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out, inputs = Output.for_job(spark, "refresh_model", out_dir), Inputs(spark, data_dir)
     events = read_table(spark, data_dir, "rating_feed").where(IS_USABLE).drop("received_at").distinct()
     both = stack([project(inputs.ratings, "*", live="false"), project(events, "*", rating_id="event_id", live="true")])
-    rows = stored(inputs.with_features(spread(both)).select("rating_id", "live", *MODEL_COLUMNS))
+    rows = stored(inputs.with_features(both).select("rating_id", "live", *MODEL_COLUMNS))
     fits = EffectFits(rows, [FULL_MODEL], Splits([0, 1], "split = 1 OR NOT live"))
 
     def publish(split: int, age: str) -> DataFrame:

@@ -23,7 +23,7 @@ from halfstar.models.effects import (
 )
 from halfstar.models.fitting import EffectFits, fit_additive
 from halfstar.operators.audit import unusable_rows
-from halfstar.operators.features import spread, with_calendar
+from halfstar.operators.features import with_calendar
 from halfstar.operators.loess import loess_at_points
 from halfstar.operators.lookup import attach
 from halfstar.plans.inputs import Inputs, publish_model
@@ -100,7 +100,7 @@ def single_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's liking for each single genre, beyond the movie and user effects."""
     inputs = Inputs(spark, data_dir)
-    residuals = fit_additive(inputs.ratings, BASELINE).residuals(attach(spread(inputs.ratings), inputs.genres))
+    residuals = fit_additive(inputs.ratings, BASELINE).residuals(attach(inputs.ratings, inputs.genres))
     return refinements.by_user_and_genre(residuals)
 
 
@@ -109,6 +109,14 @@ def movie_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return refinements.by_movie_and_year(_baseline_residuals(spark, data_dir))
 
 
+def movie_age_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether movies are rated better when new or when old, beyond the movie and user effects.
+
+    The year of release is read from the end of the title.
+    """
+    return refinements.by_movie_age(_baseline_residuals(spark, data_dir), read_table(spark, data_dir, "movies"))
+
+
 def user_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each user grows kinder or harsher, in stars per year."""
     return refinements.drift_by_user(_baseline_residuals(spark, data_dir))

@@ -71,6 +71,14 @@ MOVIE_YEAR_EFFECTS = statement(
     FROM (SELECT *, {YEAR} AS rating_year FROM fit) GROUP BY movie_id, rating_year""",
 )
 
+MOVIE_AGE_EFFECTS = statement(
+    LOGGED_FIT,
+    f"""
+    SELECT {YEAR} - try_cast(regexp_extract(title, '[(]([0-9]{{4}})[)] *$', 1) AS INTEGER) AS age,
+        count(*) AS n_ratings, avg(rating) AS mean_rating, sum({_RESIDUAL}) / (count(*) + 5) AS value
+    FROM fit LEFT JOIN movies USING (movie_id) GROUP BY ALL""",
+)
+
 USER_DRIFT = statement(
     LOGGED_FIT,
     f"""

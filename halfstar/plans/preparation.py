@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.frames import count_rows, derive, project, small_table, stack
 from halfstar.functions.genres import genre_pieces
 from halfstar.operators.audit import count_findings, unusable_rows
-from halfstar.operators.features import spread, with_calendar
+from halfstar.operators.features import with_calendar
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.sampling import TUNING_DRAWS, VALIDATION_DRAW, Holdouts, Strata
+from halfstar.operators.sampling import TUNING_DRAWS, VALIDATION_DRAW, Strata, draw_holdouts
 from halfstar.operators.splitting import check_coverage, prune_mutually, split_ratings
 from halfstar.plans.inputs import Inputs, Subsets
 from halfstar.sources.outputs import Output
@@ -69,18 +69,14 @@ def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible sample of exactly a tenth of each rating stratum, rounded up."""
-    ratings = read_usable_ratings(spark, data_dir)
-    holdouts = Holdouts.draw(ratings, [VALIDATION_DRAW])
-    drawn = derive(ratings.where(holdouts.contains(VALIDATION_DRAW)), stratum=holdouts.strata.number)
-    return drawn.select("rating_id", "stratum", "user_id", "movie_id", "rating")
+    drawn = draw_holdouts(read_usable_ratings(spark, data_dir).drop("ts"), [VALIDATION_DRAW])
+    return drawn.where("size(held_out) > 0").select("rating_id", "stratum", "user_id", "movie_id", "rating")
 
 
 def repeated_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five independent stratified tenths, numbered by ``rep``. Unlike folds, they may overlap."""
-    ratings = read_usable_ratings(spark, data_dir)
-    holdouts = Holdouts.draw(ratings, TUNING_DRAWS)
-    reps = f"explode({holdouts.memberships})"
-    return project(spread(ratings), rep=reps, rating_id="rating_id", stratum=holdouts.strata.number)
+    drawn = draw_holdouts(read_usable_ratings(spark, data_dir).select("rating_id", "rating"), TUNING_DRAWS)
+    return drawn.selectExpr("explode(held_out) AS rep", "rating_id", "stratum")
 
 
 def train_validation_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A tuning job compiles several hundred classes; the default cache of 100 would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 

@@ -1,4 +1,7 @@
-"""Running SQL in DuckDB over a data folder, and comparing whole tables."""
+"""Running SQL in DuckDB over a data folder, comparing whole tables, and looking at plans."""
+
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import numpy as np
@@ -8,13 +11,11 @@ from pyspark.sql import DataFrame
 from halfstar.sources.tables import SCHEMAS, table_path
 
 
-def run_sql(data_dir: str, sql: str, **extra_tables: pa.Table) -> pa.Table:
-    """Run a statement with the input tables, and any extra ones, as views."""
+def run_sql(data_dir: str, sql: str) -> pa.Table:
+    """Run a statement with the input tables as views."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
-        for name, table in extra_tables.items():
-            connection.register(name, table)
         return pa.table(connection.sql(sql))
 
 
@@ -33,6 +34,13 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             assert found.equals(wanted), name
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode=mode)
+    return text.getvalue()
+
+
 def _ordered(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
