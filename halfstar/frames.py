@@ -40,11 +40,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few computed figures, such as one score per model."""
+    """A DataFrame of a few computed figures, such as one score per model. One partition keeps their order."""
     struct = StructType.fromDDL(schema)
     records = list(records)
     columns = {name: [record[index] for record in records] for index, name in enumerate(struct.names)}
-    return spark.createDataFrame(pa.table(columns), struct)
+    return spark.createDataFrame(pa.table(columns), struct).coalesce(1)
 
 
 def count_rows(**frames: DataFrame) -> dict[str, int]:

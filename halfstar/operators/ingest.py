@@ -41,12 +41,14 @@ def screen_rating_lines(lines: DataFrame) -> Screened:
 
     Such an id does not depend on the order of lines or on how they are cut into files.
     """
-    parsed = parse_rating_lines(summarise(lines, "line", n_copies="count(*)"))
-    numbered = derive(count_up(parsed, "n_copies", "copy"), rating_id="concat(line, '#', copy)")
-    return Screened(
-        numbered.where(IS_OK).select("rating_id", *RATING_FIELDS),
-        numbered.where(f"NOT {IS_OK}").select("rating_id", "line", "status"),
-    )
+
+    def identified(distinct: DataFrame, *columns: str) -> DataFrame:
+        return count_up(distinct, "n", "copy").selectExpr("concat(line, '#', copy) AS rating_id", *columns)
+
+    # Nearly all lines are good. They are shuffled as bare text, and the few bad ones are picked out first.
+    good = parse_rating_lines(summarise(lines, "line", n="count(*)")).where(IS_OK)
+    bad = summarise(parse_rating_lines(lines).where(f"NOT {IS_OK}"), "line", "status", n="count(*)")
+    return Screened(identified(good, *RATING_FIELDS), identified(bad, "line", "status"))
 
 
 def screen_movie_lines(lines: DataFrame) -> Screened:

@@ -23,21 +23,28 @@ def top_k(rows: DataFrame, group: str, order: str, k: int) -> DataFrame:
     return numbered.where(f"position <= {k}")
 
 
-def running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
+def running_total(
+    rows: DataFrame, order: Sequence[str], weight: str, name: str, ranges: str | None = None
+) -> DataFrame:
     """Add the sum of an integer ``weight`` up to and including each row, by ascending ``order`` columns.
 
-    The rows are cut into ranges that are summed separately; only one subtotal per range is collected.
+    The rows are cut into ranges that are summed separately; only one subtotal per range is collected. A caller
+    who knows the distribution saves a shuffle by giving ``ranges``: SQL for a small integer, from 0, that never
+    falls along the order.
     """
-    ranged = checkpointed(derive(rows.repartitionByRange(*order), _range="spark_partition_id()"))
+    if ranges:
+        ranged = derive(rows, _range=ranges)
+    else:
+        ranged = checkpointed(derive(rows.repartitionByRange(*order), _range="spark_partition_id()"))
     subtotals = dict(summarise(ranged, "_range", subtotal=f"sum({weight})").collect())
     offsets = accumulate((subtotals.get(index, 0) for index in range(max(subtotals, default=0))), initial=0)
     within = f"sum({weight}) OVER (PARTITION BY _range ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
     return derive(ranged, **{name: f"{array_of(offsets)}[_range] + {within}"}).drop("_range")
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, ranges: str | None = None) -> DataFrame:
     """Number all rows from 1 by ascending ``order`` columns, nulls first."""
-    return running_total(rows, order, "1", name)
+    return running_total(rows, order, "1", name, ranges)
 
 
 def count_up(rows: DataFrame, last: str, name: str) -> DataFrame:

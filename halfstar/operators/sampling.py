@@ -21,6 +21,7 @@ from halfstar.frames import derive, project, summarise
 from halfstar.functions.numeric import array_of, double, map_of
 from halfstar.operators.quantiles import exact_quantiles
 from halfstar.operators.ranking import number_rows
+from halfstar.session import shuffle_partitions
 from halfstar.sources.workspace import stored
 
 SEED = 1
@@ -92,7 +93,9 @@ def assign_folds(ratings: DataFrame, n_folds: int, seed: int = SEED) -> DataFram
     """Add ``fold``, from 1: each stratum is dealt out in ticket order, like a pack of cards."""
     strata = Strata.of(ratings)
     ticketed = derive(ratings, _stratum=strata.number, _ticket=_ticket(seed, VALIDATION_DRAW))
-    numbered = number_rows(ticketed, ["_stratum", "_ticket"], "_place")
+    n_ranges = shuffle_partitions(ratings.sparkSession)
+    ranges = f"_stratum * {n_ranges} + int(bigint(conv(left(_ticket, 8), 16, 10)) * {n_ranges} div {16**8})"
+    numbered = number_rows(ticketed, ["_stratum", "_ticket"], "_place", ranges)
     first_places = array_of(sum(strata.sizes[:stratum]) + 1 for stratum in range(len(strata.sizes)))
     folded = derive(numbered, fold=f"1 + int((_place - {first_places}[_stratum]) % {n_folds})")
     return folded.drop("_stratum", "_ticket", "_place")

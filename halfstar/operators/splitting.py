@@ -12,6 +12,7 @@ IS_TRAIN = "subset = 'train'"
 IS_VALIDATION = "subset = 'validation'"
 
 _SIDES = {"movie_id": "_movie_flag", "user_id": "_user_flag"}
+_UNFLAGGED = "(_movie_flag IS NULL AND _user_flag IS NULL)"
 
 
 class CoverageError(ValueError):
@@ -26,9 +27,8 @@ def split_ratings(ratings: DataFrame) -> DataFrame:
     """
     drawn = project(draw_holdouts(ratings, [VALIDATION_DRAW]), *ratings.columns, _drawn="size(held_out) > 0")
     flagged = attach(drawn, *_keys_where(drawn, "bool_and(_drawn)"))
-    returned = "(_movie_flag IS NOT NULL OR _user_flag IS NOT NULL)"
-    split = derive(flagged, subset=f"IF(_drawn AND NOT {returned}, 'validation', 'train')", returned=returned)
-    return split.drop("_drawn", *_SIDES.values())
+    subset = f"IF(_drawn AND {_UNFLAGGED}, 'validation', 'train')"
+    return project(flagged, *ratings.columns, subset=subset, returned=f"NOT {_UNFLAGGED}")
 
 
 def mark_validated(split: DataFrame) -> DataFrame:
@@ -47,14 +47,20 @@ def prune_training(split: DataFrame) -> DataFrame:
 
 
 def prune_mutually(split: DataFrame) -> DataFrame:
-    """The largest part of a split in which both subsets have exactly the same users and movies."""
-    rows = stored(split)
+    """The largest part of a split in which both subsets have exactly the same users and movies.
+
+    The first pass removes nearly all that will go, and its result is stored. Later passes rewrite no rows: they
+    only grow the short lists of users and movies that are out, until those lists stay as they are.
+    """
+    rows = stored(prune_training(split))
+    is_out = f"NOT (bool_or(_stays AND {IS_TRAIN}) AND bool_or(_stays AND {IS_VALIDATION}))"
+    judged, known_size = derive(rows, _stays="true"), 0
     while True:
-        one_sided = _keys_where(rows, f"bool_and({IS_TRAIN}) OR bool_and({IS_VALIDATION})")
-        if all(keys.is_empty for keys in one_sided):
-            return rows
-        kept = attach(rows, *one_sided).where("_movie_flag IS NULL AND _user_flag IS NULL")
-        rows = stored(kept.select(split.columns))
+        excluded = _keys_where(judged, is_out)
+        size = sum(keys.n_bytes for keys in excluded)
+        if size == known_size:
+            return judged.where("_stays").select(split.columns)
+        judged, known_size = derive(attach(rows, *excluded), _stays=_UNFLAGGED), size
 
 
 def check_coverage(split: DataFrame) -> None:

@@ -123,7 +123,9 @@ def log_histograms(sizes: DataFrame, n_bins: int = HISTOGRAM_BINS) -> DataFrame:
 
 def rating_spread_by_activity(ratings: DataFrame) -> DataFrame:
     """How often, and by how many users, each star value is given in each power-of-two band of activity."""
-    bands = Lookup.of_query(summarise(ratings, "user_id", band=power_of_two_band("count(*)")), "user_id")
-    habits = attach(summarise(ratings, "user_id", "rating", n="count(*)"), bands)
+    activity = summarise(ratings, "user_id", activity="count(*)", band=power_of_two_band("count(*)"))
+    users = Lookup.of_query(activity, "user_id")
+    habits = attach(summarise(ratings, "user_id", "rating", n="count(*)"), users)
     cells = summarise(habits, "band", "rating", n_ratings="sum(n)", n_users="count(*)")
-    return derive(cells, share="n_ratings / sum(n_ratings) OVER (PARTITION BY band)")
+    bands = summarise(users.rows, "band", n="sum(activity)").hint("broadcast")  # at most 63 powers of two
+    return project(cells.join(bands, "band"), *cells.columns, share="n_ratings / n")

@@ -20,8 +20,8 @@ def preview_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Reports the name and type of each column as ``columns``.
     """
     first = read_table(spark, data_dir, "ratings").orderBy("rating_id").limit(n_rows)
-    titled = first.join(read_table(spark, data_dir, "movies"), "movie_id", "left")
-    preview = titled.select(*first.columns, "title", "genres")
+    entries = read_table(spark, data_dir, "movies").join(first.select("movie_id"), "movie_id", "left_semi")
+    preview = first.join(entries, "movie_id", "left").select(*first.columns, "title", "genres")
     Output.for_job(spark, "preview_ratings", out_dir).report("columns", **dict(preview.dtypes))
     return preview
 

@@ -18,6 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from halfstar.frames import named
+from halfstar.session import is_local
 from halfstar.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="halfstar-")
     if not context.getCheckpointDir():

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.validity import IS_USABLE
+from halfstar.session import is_local
 from halfstar.sources.outputs import Output
 
 Trigger = Mapping[str, Any]
@@ -56,7 +57,7 @@ class StreamJob(ABC):
         self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**self.trigger)
-        with _defaults(stream.sparkSession, STATE_SETTINGS):
+        with _state_defaults(stream.sparkSession):
             return writer.start(checkpointLocation=self.out.path(f"_checkpoints/{name}"))
 
 
@@ -76,8 +77,12 @@ def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings for a moment. A query copies the session's settings when it starts."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's default of 200 stores would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
