@@ -9,5 +9,3 @@ The layers, each built on those before it:
 ``streaming``  Structured Streaming jobs over live ratings and requests.
 ``plans``      Complete jobs, each called as ``job(spark, data_dir)``.
 """
-
-__version__ = "0.1.0"

@@ -54,13 +54,13 @@ def prune_mutually(split: DataFrame) -> DataFrame:
     """
     rows = stored(prune_training(split))
     is_out = f"NOT (bool_or(_stays AND {IS_TRAIN}) AND bool_or(_stays AND {IS_VALIDATION}))"
-    judged, known_size = derive(rows, _stays="true"), 0
+    marked, known_size = derive(rows, _stays="true"), 0
     while True:
-        excluded = _keys_where(judged, is_out)
+        excluded = _keys_where(marked, is_out)
         size = sum(keys.n_bytes for keys in excluded)
         if size == known_size:
-            return judged.where("_stays").select(split.columns)
-        judged, known_size = derive(attach(rows, *excluded), _stays=_UNFLAGGED), size
+            return marked.where("_stays").select(split.columns)
+        marked, known_size = derive(attach(rows, *excluded), _stays=_UNFLAGGED), size
 
 
 def check_coverage(split: DataFrame) -> None:

@@ -59,7 +59,7 @@ def drawn(name: str, source: str, draws: str) -> str:
 def labelled(source: str) -> str:
     """``labelled``: ``source`` with ``subset`` and ``returned``."""
     return f"""{drawn("candidates", source, "[0]")},
-    judged_candidates AS (
+    checked_candidates AS (
         SELECT *, user_id IN (SELECT user_id FROM candidates WHERE NOT held_out)
             AND movie_id IN (SELECT movie_id FROM candidates WHERE NOT held_out) AS covered
         FROM candidates),
@@ -67,7 +67,7 @@ def labelled(source: str) -> str:
         SELECT rating_id, user_id, movie_id, rating, ts,
             CASE WHEN held_out AND covered THEN 'validation' ELSE 'train' END AS subset,
             held_out AND NOT covered AS returned
-        FROM judged_candidates)"""
+        FROM checked_candidates)"""
 
 
 def prepared(source: str, catalogue: str) -> str:

@@ -65,7 +65,7 @@ RANKING_QUALITY = statement(
     """hits AS (
         SELECT ranker, user_id, count(*) AS n_hits, sum(1 / log2(position + 1)) AS gain
         FROM lists SEMI JOIN liked USING (user_id, movie_id) GROUP BY ALL)""",
-    """judged AS (
+    """ideals AS (
         SELECT ranker, user_id, n_liked,
             list_sum([1 / log2(place + 2) FOR place IN range(least(n_liked, 10))]) AS ideal
         FROM (SELECT unnest(['effect', 'popular']) AS ranker) LEFT JOIN users ON true)""",
@@ -74,7 +74,7 @@ RANKING_QUALITY = statement(
         coalesce(sum(n_hits / 10), 0) / nullif(n_users, 0) AS precision_at_10,
         coalesce(sum(n_hits / n_liked), 0) / nullif(n_users, 0) AS recall_at_10,
         coalesce(sum(gain / ideal), 0) / nullif(n_users, 0) AS ndcg_at_10
-    FROM judged LEFT JOIN hits USING (ranker, user_id) GROUP BY ranker""",
+    FROM ideals LEFT JOIN hits USING (ranker, user_id) GROUP BY ranker""",
 )
 
 MOVIE_NEIGHBOURS = statement(LOGGED_FIT, _NEIGHBOURS, "FROM neighbours")

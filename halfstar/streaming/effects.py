@@ -75,7 +75,7 @@ class LiveUserEffects(StreamJob):
         return self.users.read()
 
     def _update(self, events: DataFrame, batch_id: int) -> None:
-        judged = project(
+        residuals = project(
             self._model.with_terms(events),
             "user_id",
             "movie_id",
@@ -84,7 +84,7 @@ class LiveUserEffects(StreamJob):
             residual=f"rating - {double(self._model.mu)} - coalesce(b_i, 0)",
             is_new="b_u IS NULL",
         )
-        self.standing.upsert(judged, batch_id)
+        self.standing.upsert(residuals, batch_id)
         changed = summarise(
             self.standing.read(among=events.select("user_id")),
             "user_id",

@@ -32,7 +32,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir(tmp_path_factory) -> str:
     """The smallest sample tables, with the odd rows added."""
-    return made_up.extend_with_odd_rows(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", tmp_path_factory.mktemp("sample"))
+    smallest = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    return made_up.extend_with_odd_rows(smallest, tmp_path_factory.mktemp("sample"))
 
 
 @pytest.fixture(scope="session")

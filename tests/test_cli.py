@@ -21,6 +21,7 @@ def test_run_stores_and_prints_the_result(spark, world, out, capsys):
 
 
 def test_an_analysis_resumes_after_a_stop_and_restarts_for_new_input(spark, world, out, tmp_path, monkeypatch):
+    # A made-up archive, with an empty line, a header and a repeated id put in on purpose.
     rating_lines = ["", *(f"{r.user_id}::{r.movie_id}::{r.rating}::{r.ts}" for r in world.ratings.itertuples())]
     movie_lines = ["id::title::genres", "0::First (2001)::Heist", "0::Second (2002)::Farce"]
     (tmp_path / "ratings.dat").write_text("\n".join(rating_lines))
@@ -37,7 +38,9 @@ def test_an_analysis_resumes_after_a_stop_and_restarts_for_new_input(spark, worl
     monkeypatch.setattr(archive, "explore", stop)
     cli.main(command)
 
-    data_dir = write_tables(tmp_path, rating_lines=[(line, "") for line in rating_lines], movie_lines=[*zip(movie_lines)])
+    data_dir = write_tables(
+        tmp_path, rating_lines=[(line, "") for line in rating_lines], movie_lines=[(line,) for line in movie_lines]
+    )
     assert_same_table(out.read("scores"), run_sql(data_dir, archive_sql.ARCHIVE_TO_SCORES))
     assert [out.read(name).count() for name in ("lambdas", "smooth_weekly", "smooth_user_activity")] == [9, 80, 80]
     counts = {"ratings": len(world.ratings), "rejected_ratings": 1, "movies": 1, "rejected_movies": 2}

@@ -1,4 +1,4 @@
-"""The row-level expressions, against Python's own calendar and hand-worked cases."""
+"""The row-level expressions, against Python's own calendar and made-up text, some of it broken on purpose."""
 
 import random
 from datetime import UTC, datetime, timedelta

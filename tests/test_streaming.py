@@ -84,6 +84,7 @@ def test_a_crash_and_a_second_delivery_of_everything(spark, sample_dir, inputs,
 def test_text_files_are_loaded_once(spark, out, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
+    # Made-up files, with an empty line and a bad rating put in on purpose.
     (landing / "a.dat").write_text("1::2::3::40\r\n\r\n1::2::3::40\r\n1::2::3::50")
     crash_after_storing(RatingFileIntake(out), stream_text_files(spark, str(landing)))
     (landing / "b 100%+.dat").write_text("1::2::NA::60\n")
