@@ -27,6 +27,7 @@ from halfstar.operators.lookup import Lookup, attach, total_bytes
 from halfstar.sources.workspace import checkpointed, checkpointed_with
 
 ALL_ROWS = 0
+CALENDAR = (WEEK, TIME)
 
 
 class Splits(NamedTuple):
@@ -51,9 +52,16 @@ class EffectFits:
         self.sizes: dict[int, int] = {}
         self.means: dict[int, float | None] = {}
         self._tables: dict[Effect, Lookup] = {}
+        # A base is the movie and user part of a variant that goes on to further effects.
+        self._bases = _distinct(variant.before(WEEK) for variant in variants if variant.without(MOVIE, USER).effects)
+
         self._fit_movies(ratings)
         self._fit_users(ratings)
-        self._fit_calendar_and_genres(ratings)
+        if self._bases:
+            margins = self._sum_margins(ratings)
+            for effect in CALENDAR:
+                self._fit_calendar(effect, margins.where(f"{WEEK.key} IS NOT NULL"))
+            self._fit_genres(ratings, margins.where(f"{WEEK.key} IS NULL"))
 
     @property
     def mu(self) -> str:
@@ -97,6 +105,7 @@ class EffectFits:
         return AdditiveModel(self.means[split], self.sizes[split], variant, tables)
 
     def _fit_movies(self, ratings: DataFrame) -> None:
+        """Sum the raw ratings, and take each split's mean off once the same pass has revealed it."""
         labels = self.splits.labels
         table = self._sum_up(MOVIE, self._parts(MOVIE, self._training_rows(ratings), "1L", ["rating"]))
         table, figures = checkpointed_with(
@@ -115,36 +124,34 @@ class EffectFits:
         if residuals := [f"rating - {self.prediction(earlier)}" for earlier in self._predecessors(USER)]:
             self._store(USER, self._parts(USER, self._training_rows(ratings, MOVIE), "1L", residuals))
 
-    def _fit_calendar_and_genres(self, ratings: DataFrame) -> None:
-        bases = _distinct(v.before(WEEK) for v in self.variants if v.without(MOVIE, USER).effects)
-        if not bases:
-            return
-        sums = {f"e{index}": f"sum(rating - {self.prediction(base)})" for index, base in enumerate(bases)}
+    def _sum_margins(self, ratings: DataFrame) -> DataFrame:
+        """What each base leaves, summed per calendar cell and, in rows without a week, per genre."""
+        sums = {self._margin_of(base): f"sum(rating - {self.prediction(base)})" for base in self._bases}
         cell, genre = ["split", WEEK.key, TIME.key], ["split", GENRE.key]
         rows = self._training_rows(ratings, MOVIE, USER)
-        with_genres = bool(self._predecessors(GENRE))
-        groups = rows.groupingSets([cell, genre], *cell, GENRE.key) if with_genres else rows.groupBy(*cell)
-        margins = checkpointed(groups.agg(*named(n="count(*)", **sums)))
-
-        def base_sum(earlier: Shrinkage) -> str:
-            return f"e{bases.index(earlier.before(WEEK))}"
-
-        def calendar_terms(earlier: Shrinkage) -> str:
-            return self._terms(earlier, (WEEK, TIME))
-
-        cells = margins.where(f"{WEEK.key} IS NOT NULL")
-        for effect in (WEEK, TIME):
-            if left := [f"{base_sum(e)} - n * {calendar_terms(e)}" for e in self._predecessors(effect)]:
-                weighed = self._pick_split(attach(cells, *self._fitted(WEEK)), WEEK)
-                self._store(effect, self._parts(effect, weighed, "n", left))
-        if with_genres:
-            earlier = self._predecessors(GENRE)
-            genres = margins.where(f"{WEEK.key} IS NULL")
-            dated = self._training_rows(ratings, WEEK, TIME)
-            totals = self._parts(GENRE, genres, "n", [base_sum(e) for e in earlier])
-            explained = self._parts(GENRE, dated, "0L", [f"-{calendar_terms(e)}" for e in earlier])
+        if self._predecessors(GENRE):
+            return checkpointed(rows.groupingSets([cell, genre], *cell, GENRE.key).agg(*named(n="count(*)", **sums)))
+        return checkpointed(summarise(rows, *cell, n="count(*)", **sums))
+
+    def _fit_calendar(self, effect: Effect, cells: DataFrame) -> None:
+        """Fit a calendar effect on cells, each standing for ``n`` ratings with the same two calendar levels."""
+        if earlier := self._predecessors(effect):
+            residuals = [f"{self._margin_of(model)} - n * {self._terms(model, CALENDAR)}" for model in earlier]
+            rows = self._pick_split(attach(cells, *self._fitted(WEEK)), WEEK)
+            self._store(effect, self._parts(effect, rows, "n", residuals))
+
+    def _fit_genres(self, ratings: DataFrame, margins: DataFrame) -> None:
+        """Take the calendar effects of each genre's ratings off its margin."""
+        if earlier := self._predecessors(GENRE):
+            totals = self._parts(GENRE, margins, "n", [self._margin_of(model) for model in earlier])
+            corrections = [f"-{self._terms(model, CALENDAR)}" for model in earlier]
+            explained = self._parts(GENRE, self._training_rows(ratings, *CALENDAR), "0L", corrections)
             self._store(GENRE, stack([totals, explained]))
 
+    def _margin_of(self, variant: Shrinkage) -> str:
+        """The column of ``_sum_margins`` for a variant's base."""
+        return f"margin{self._bases.index(variant.before(WEEK))}"
+
     def _predecessors(self, effect: Effect) -> list[Shrinkage]:
         """The distinct partial models whose residuals an effect is fitted on, one per stored sum."""
         return _distinct(variant.before(effect) for variant in self.variants if effect in variant.effects)
@@ -175,6 +182,7 @@ class EffectFits:
         return project(rows, effect.key, "split", n=count, **columns)
 
     def _sum_up(self, effect: Effect, parts: DataFrame) -> DataFrame:
+        """Add up the parts by level and split, and pack each level's splits into one map."""
         fields = ", ".join(f"sum({name}) AS {name}" for name in parts.columns[2:])
         sums = summarise(parts, effect.key, "split", sums=f"struct({fields})")
         column = f"{effect.name}_sums"
