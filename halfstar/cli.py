@@ -70,7 +70,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     inputs = TextFiles(options.ratings), TextFiles(options.movies)
-    return archive.analyse_archive(*inputs, Output(spark, options.out), options.lambdas)
+    return archive.analyse_archive(*inputs, Output(spark, options.out), options.lambdas, options.prune)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -101,5 +101,6 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--movies", required=True, help="file or folder of movie::title::genres lines")
     analyse.add_argument("--out", required=True, help="output folder; a rerun resumes from it")
     analyse.add_argument("--lambdas", type=float, nargs="+", default=SWEEP_LAMBDAS, help="shrinkages to try")
+    analyse.add_argument("--no-prune", dest="prune", action="store_false", help="train on all users and movies")
     analyse.set_defaults(action=_analyse)
     return parser

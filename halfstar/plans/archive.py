@@ -17,7 +17,8 @@ from halfstar.plans.evaluation import compare_models
 from halfstar.plans.exploration import explore
 from halfstar.plans.inputs import Subsets
 from halfstar.session import concurrently
-from halfstar.sources.archive import TextFiles, fingerprint, unpack
+from halfstar.sources.archive import TextFiles, unpack
+from halfstar.sources.files import describe_files
 from halfstar.sources.outputs import Output
 from halfstar.sources.tables import table_path
 
@@ -63,14 +64,14 @@ def load_movies(movie_files: TextFiles, out: Output) -> Screened:
     return Screened(*out.write_all(movies=accepted, rejected_movies=rejected))
 
 
-def build_model_tables(rating_files: TextFiles, movie_files: TextFiles, out: Output) -> Subsets:
+def build_model_tables(rating_files: TextFiles, movie_files: TextFiles, out: Output, prune: bool = True) -> Subsets:
     """Load, split, check coverage, prune and add features; write ``train``, ``validation``, ``row_counts``."""
     ratings, movies = concurrently(
         out.spark, lambda: load_ratings(rating_files, out), lambda: load_movies(movie_files, out)
     )
     split = split_ratings(ratings.accepted)
     check_coverage(split)
-    featured = with_model_features(prune_training(split), genre_lookup(movies.accepted))
+    featured = with_model_features(prune_training(split) if prune else split, genre_lookup(movies.accepted))
     prepared = featured.select("rating_id", "subset", *MODEL_COLUMNS)
     written = Subsets(*out.write_all(**Subsets.of(prepared)._asdict()))
     counts = count_rows(
@@ -89,21 +90,21 @@ def analyse_archive(
     movie_files: TextFiles,
     out: Output,
     lambdas: Sequence[float] = SWEEP_LAMBDAS,
+    prune: bool = True,
     origins: Sequence[str] = (),
 ) -> DataFrame:
     """Run the whole analysis in three stages (tables, exploration, model) and return the eight scores.
 
-    Run again with the same ``out``, it skips the stages that finished, unless the input files or the lambdas
+    Run again with the same ``out``, it skips the stages that finished, unless the input files or the settings
     have changed. If the text files are fresh copies, ``origins`` names the paths to watch in their place.
     """
-    source = fingerprint(out.spark, *(origins or [rating_files.path, movie_files.path]))
-    out.run_stage("tables", source, lambda: build_model_tables(rating_files, movie_files, out))
+    inputs = [prune, *(describe_files(out.spark, path) for path in origins or [rating_files.path, movie_files.path])]
+    out.run_stage("tables", inputs, lambda: build_model_tables(rating_files, movie_files, out, prune))
     subsets = Subsets(out.read("train"), out.read("validation"))
-    grid = f"{source}-{abs(hash(tuple(lambdas))):x}"
     concurrently(
         out.spark,
-        lambda: out.run_stage("exploration", source, lambda: explore(subsets.train, out)),
-        lambda: out.run_stage("model", grid, lambda: compare_models(subsets, out, lambdas)),
+        lambda: out.run_stage("exploration", inputs, lambda: explore(subsets.train, out)),
+        lambda: out.run_stage("model", [*inputs, *lambdas], lambda: compare_models(subsets, out, lambdas)),
     )
     return out.read("scores")
 

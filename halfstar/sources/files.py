@@ -6,6 +6,8 @@ from typing import Any
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_temporary_folders: list[str] = []
+
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
@@ -68,9 +70,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
         raise FileExistsError(folder)
     system.mkdirs(path)
     system.deleteOnExit(path)
+    _temporary_folders.append(folder)
     return folder
 
 
+def remove_temporary_folders(spark: SparkSession) -> None:
+    """Remove, ahead of the application's end, the folders that ``make_temporary_folder`` made in this process."""
+    while _temporary_folders:
+        system, path = _locate(spark, _temporary_folders.pop())
+        system.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

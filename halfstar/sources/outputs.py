@@ -12,6 +12,8 @@ Readers take the newest committed version. They never see half a table or a mix
 rerun leaves the earlier result in place. One job writes to a folder at a time.
 """
 
+import hashlib
+import json
 import logging
 import re
 from collections.abc import Callable, Iterator
@@ -128,8 +130,9 @@ class Output:
         """The current figures of a report."""
         return files.read_json(self.spark, f"{self.current(name)}/report.json")
 
-    def run_stage(self, name: str, fingerprint: str, run: Callable[[], object]) -> None:
-        """Run one stage of a long job, unless its last run finished and had the same ``fingerprint``."""
+    def run_stage(self, name: str, inputs: object, run: Callable[[], object]) -> None:
+        """Run one stage of a long job, unless its last run finished with the same ``inputs``, a JSON value."""
+        fingerprint = hashlib.sha256(json.dumps(inputs).encode()).hexdigest()[:16]
         runs = self.versions(f"_stages/{name}")
         if [version.label for version in runs.committed()[-1:]] == [fingerprint]:
             logger.info("stage %s is already finished", name)

@@ -52,6 +52,11 @@ def scratch_path(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), f"scratch-{uuid4().hex}") + "/data"
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Free every table made by ``stored`` so far. For long sessions, once earlier results are no longer in use."""
+    files.remove_temporary_folders(spark)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and continue from a reliable checkpoint."""
     shared_folder(rows.sparkSession)
@@ -66,14 +71,6 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def spread(scan: DataFrame, id_column: str) -> DataFrame:
-    """Deal a table of one or two small files out over all cores, ahead of costly work on each row."""
-    spark, paths = scan.sparkSession, scan.inputFiles()
-    if len(paths) in (1, 2) and sum(files.size_of(spark, unquote(path)) for path in paths) in SMALL_SCAN_BYTES:
-        return scan.repartition(spark.sparkContext.defaultParallelism, id_column)
-    return scan
-
-
 def checkpointed_with(rows: DataFrame, /, **measures: str) -> Measured:
     """``checkpointed``, also computing aggregate ``measures`` of the rows."""
     observation = Observation()
@@ -84,3 +81,11 @@ def stored_with(rows: DataFrame, /, **measures: str) -> Measured:
     """``stored``, also computing aggregate ``measures`` of the rows."""
     observation = Observation()
     return Measured(stored(rows.observe(observation, *named(**measures))), observation.get)
+
+
+def spread(scan: DataFrame, id_column: str) -> DataFrame:
+    """Deal a table of one or two small files out over all cores, ahead of costly work on each row."""
+    spark, paths = scan.sparkSession, scan.inputFiles()
+    if len(paths) in (1, 2) and sum(files.size_of(spark, unquote(path)) for path in paths) in SMALL_SCAN_BYTES:
+        return scan.repartition(spark.sparkContext.defaultParallelism, id_column)
+    return scan

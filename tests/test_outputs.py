@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,11 +11,11 @@ from halfstar.frames import derive, small_table
 from halfstar.models.additive import AdditiveModel
 from halfstar.operators.merging import Catalogue, CurrentRatings
 from halfstar.plans import maintenance, maintenance_sql, preparation
-from halfstar.sources import batched
+from halfstar.sources import batched, files
 from halfstar.sources.batched import AppendTable, UpsertTable
 from halfstar.sources.landing import deliveries
 from halfstar.sources.tables import read_table
-from halfstar.sources.workspace import shared_folder
+from halfstar.sources.workspace import release_scratch, shared_folder, stored
 from tests.compare import assert_same_table, run_sql
 from tests.made_up import ODD_ROWS, write_tables
 
@@ -102,6 +103,15 @@ def test_the_audit_quarantines_unusable_rows_with_their_faults(spark, out, tmp_p
     }
 
 
+def test_releasing_scratch_tables_leaves_published_ones(spark, out, monkeypatch):
+    monkeypatch.setattr(files, "_temporary_folders", [])
+    scratch = stored(small_table(spark, [(1, "kept")], SCHEMA))
+    out.write("table", scratch)
+    release_scratch(spark)
+    assert not any(Path(urlparse(file).path).exists() for file in scratch.inputFiles())
+    assert contents(out.read("table")) == [(1, "kept")]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
