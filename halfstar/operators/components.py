@@ -29,7 +29,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     nodes = stack(
         [
             project(movies, "n_ratings", node="movie_id", first_movie_id="movie_id", n_movies="1L"),
-            project(anchors.rows, node="anchor", n_users="1L"),
+            summarise(project(anchors.rows, node="anchor"), "node", n_users="count(*)"),
         ]
     )
     edges = _distinct_edges(attach(ratings, anchors), "movie_id", "anchor")
@@ -40,17 +40,18 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     return summarise(nodes, "node", **_TOTALS).drop("node")
 
 
-def _contract(nodes: DataFrame, edges: DataFrame, seed: int) -> list:
+def _contract(nodes: DataFrame, edges: DataFrame, seed: int) -> tuple[DataFrame, Measured]:
     """Merge every node into its leader, returning the new nodes and edges."""
     ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
     leaders = Lookup.of_query(summarise(ends, "node", leader=f"min_by(other, xxhash64({seed}, other))"), "node")
     led_nodes = derive(attach(nodes, leaders), node="coalesce(leader, node)")
     led_edges = attach(edges, leaders.giving(new_a="leader").on("a"), leaders.giving(new_b="leader").on("b"))
-    return concurrently(
+    new_nodes, new_edges = concurrently(
         nodes.sparkSession,
         lambda: stored(summarise(led_nodes, "node", **_TOTALS)),
         lambda: _distinct_edges(led_edges, "new_a", "new_b"),
     )
+    return new_nodes, new_edges
 
 
 def _distinct_edges(links: DataFrame, one: str, other: str) -> Measured:

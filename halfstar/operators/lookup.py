@@ -5,6 +5,7 @@ measured size. ``attach`` broadcasts it if that is under a limit, and otherwise
 the keys that would overload a task.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 from weakref import WeakKeyDictionary
@@ -78,6 +79,12 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return joined
 
 
+def sharing_key_with(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows whose ``key`` occurs in ``keys``: a semi join with the same care as ``attach``."""
+    wanted = Lookup.of_query(project(keys, key, _wanted="true").distinct(), key)
+    return lambda rows: attach(rows, wanted).where("_wanted").select(rows.columns)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which a lookup is broadcast; zero if Spark's own broadcasts are off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):

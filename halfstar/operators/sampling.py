@@ -13,7 +13,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +31,7 @@ QUARTILES = (0, 0.25, 0.5, 0.75, 1)
 
 # How far, in standard deviations, to look on each side of where the last winning ticket is expected.
 SEARCH_MARGIN = 6.0
+MAX_ATTEMPTS = 9  # by then the band spans all tickets, for up to 10^14 rows
 
 # Stands for every ticket below the band, and sorts before any real one.
 _BELOW = "-"
@@ -73,7 +73,7 @@ def draw_holdouts(
         raise ValueError(f"A holdout's share must be above 0 and at most 1, not {share}")
     strata = Strata.of(ratings)
     numbers, columns = range(len(strata.sizes)), {draw: f"_ticket_{draw}" for draw in draws}
-    for attempt in count():
+    for attempt in range(MAX_ATTEMPTS):
         lows, highs = _band(strata, share, SEARCH_MARGIN * 8**attempt)
         tickets = {name: _ticket(seed, draw) for draw, name in columns.items()}
         banded = {name: f"IF({name} < {lows}, '{_BELOW}', IF({name} < {highs}, {name}, NULL))" for name in tickets}
@@ -81,6 +81,8 @@ def draw_holdouts(
         cutoffs = _find_cutoffs(rows, columns, strata.quotas(share))
         if len(cutoffs) == len(draws) * sum(size > 0 for size in strata.sizes):
             break
+    else:
+        raise ValueError("The quotas cannot be met: every row needs a rating_id and a finite rating")
 
     def mark(draw: int) -> str:
         cutoff = _by_stratum([cutoffs.get((draw, stratum), _BELOW) for stratum in numbers])

@@ -132,7 +132,8 @@ def explore(train: DataFrame, out: Output) -> DataFrame:
         "popular_genres": partial(statistics.popular_compound_genres, totals),
         "single_genre_mean": lambda: singles,
     }
-    return map_concurrently(out.spark, lambda name: out.write(name, tables[name]()), tables)[0]
+    group_statistics, *_ = map_concurrently(out.spark, lambda name: out.write(name, tables[name]()), tables)
+    return group_statistics
 
 
 def _section(name: str, groups: DataFrame, level: str, count: str = "n_ratings") -> DataFrame:

@@ -8,6 +8,7 @@ from halfstar.functions.numeric import double, shrunk_mean
 from halfstar.functions.validity import IS_USABLE
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.effects import DEFAULT_LAMBDA, USER
+from halfstar.operators.lookup import sharing_key_with
 from halfstar.sources.batched import UpsertTable
 from halfstar.sources.outputs import Output
 from halfstar.streaming.job import CATCH_UP, StreamJob, Trigger, usable_events
@@ -76,7 +77,7 @@ class LiveUserEffects(StreamJob):
 
     def _update(self, events: DataFrame, batch_id: int) -> None:
         residuals = project(
-            self._model.with_terms(events),
+            self._model.with_terms(events.distinct()),
             "user_id",
             "movie_id",
             "ts",
@@ -86,7 +87,7 @@ class LiveUserEffects(StreamJob):
         )
         self.standing.upsert(residuals, batch_id)
         changed = summarise(
-            self.standing.read(among=events.select("user_id")),
+            self.standing.read(only=sharing_key_with(events, "user_id")),
             "user_id",
             n_movies="count(*)",
             b_u=shrunk_mean("residual", self._model.shrinkage.user),

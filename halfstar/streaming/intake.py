@@ -12,7 +12,7 @@ from halfstar.session import concurrently
 from halfstar.sources.batched import AppendTable
 from halfstar.sources.outputs import Output
 from halfstar.sources.tables import SCHEMAS
-from halfstar.streaming.job import CATCH_UP, StreamJob, Trigger, computed_once
+from halfstar.streaming.job import CATCH_UP, StreamJob, Trigger, computed_once, distinct_events
 
 
 class RatingFileIntake(StreamJob):
@@ -60,7 +60,7 @@ class FeedPreparation(StreamJob):
 
     def start(self, feed: DataFrame) -> list[StreamingQuery]:
         """Follow the rating feed."""
-        return [self._for_each_batch("events", feed.dropDuplicates(["event_id"]), self._store)]
+        return [self._for_each_batch("events", distinct_events(feed), self._store)]
 
     def read(self) -> DataFrame:
         """The model-ready rows."""

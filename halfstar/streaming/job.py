@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.validity import IS_USABLE
+from halfstar.operators.copies import thin_copies
 from halfstar.session import is_local
 from halfstar.sources.outputs import Output
 
@@ -61,9 +62,14 @@ class StreamJob(ABC):
             return writer.start(checkpointLocation=self.out.path(f"_checkpoints/{name}"))
 
 
+def distinct_events(feed: DataFrame) -> DataFrame:
+    """Each event once. Its id is remembered for good, because a copy may come at any time."""
+    return thin_copies(feed, "event_id").dropDuplicates(["event_id"])
+
+
 def usable_events(feed: DataFrame) -> DataFrame:
-    """Each usable event once. Its id is remembered for good, because a copy may come at any time."""
-    return feed.where(IS_USABLE).dropDuplicates(["event_id"])
+    """Each usable event once."""
+    return distinct_events(feed.where(IS_USABLE))
 
 
 @contextmanager

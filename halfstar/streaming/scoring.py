@@ -78,6 +78,6 @@ class ErrorMonitor(StreamJob):
                 return
             dated = derive(events, received_day=utc_date("received_at"))
             predicted = self._model.predict_with_fallback(with_model_features(dated, self._genres))
-            earlier = self.days.read(among=dated.select("received_day"))
-            both = stack([earlier, summarise(predicted, "received_day", **sums)])
-            self.days.upsert(summarise(both, "received_day", **{name: f"sum({name})" for name in sums}), batch_id)
+            both = stack([summarise(predicted, "received_day", **sums, changed="true"), self.days.read()])
+            days = summarise(both, "received_day", **{name: f"sum({name})" for name in sums}, changed="any(changed)")
+            self.days.upsert(days.where("changed").drop("changed"), batch_id)

@@ -8,6 +8,7 @@ from halfstar.frames import derive, named, project, stack, summarise
 from halfstar.functions.calendar import DAY, EPOCH_INTO_WEEK, HALF_WEEK, WEEK
 from halfstar.functions.validity import IS_USABLE
 from halfstar.operators.charts import LIST_LENGTH
+from halfstar.operators.copies import thin_copies
 from halfstar.operators.features import with_calendar
 from halfstar.operators.ranking import top_k
 from halfstar.sources.batched import UpsertTable
@@ -63,8 +64,9 @@ class WeeklyCharts(StreamJob):
 
     def start(self, feed: DataFrame) -> list[StreamingQuery]:
         """Follow the rating feed."""
+        arrivals = thin_copies(feed.where(f"{IS_USABLE} AND {_IS_TIMELY}"), "event_id")
         timely = (
-            derive(feed.where(f"{IS_USABLE} AND {_IS_TIMELY}"), rated_at="timestamp_seconds(ts)")
+            derive(arrivals, rated_at="timestamp_seconds(ts)")
             .withWatermark("rated_at", f"{MAX_DELAY + MAX_CLOCK_LEAD + 1} seconds")
             .dropDuplicates(["event_id", "rated_at"])
         )

@@ -62,7 +62,7 @@ def test_upserts_survive_compaction_and_a_failed_batch(spark, out, monkeypatch):
     table.upsert(small_table(spark, [(3, None), (4, "c")], SCHEMA))
     assert [version.label for version in out.versions("table").committed()][-2:] == ["snapshot", "changes"]
     assert contents(reader.read()) == [(1, "a"), (2, "b"), (3, None), (4, "c")]
-    assert contents(reader.read(among=small_table(spark, [(1,), (3,), (3,)], "key long"))) == [(1, "a"), (3, None)]
+    assert contents(reader.read(only=lambda rows: rows.where("key IN (1, 3)"))) == [(1, "a"), (3, None)]
 
 
 @pytest.mark.parametrize(

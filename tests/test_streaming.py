@@ -4,7 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from halfstar.frames import project
 from halfstar.models.fitting import fit_additive
+from halfstar.operators.copies import thin_copies
 from halfstar.plans import replays_sql
 from halfstar.plans.inputs import Inputs
 from halfstar.sources.landing import stream_table, stream_text_files
@@ -81,6 +83,11 @@ def test_a_crash_and_a_second_delivery_of_everything(spark, sample_dir, inputs,
     assert_same_table(job.read(), run_sql(sample_dir, getattr(replays_sql, statement)))
 
 
+def test_a_flood_of_copies_is_thinned_where_it_is_read(spark):
+    flood = project(spark.range(0, 9000, numPartitions=3), event_id="IF(id % 3 = 0, id, -1)")
+    assert sorted(row.event_id for row in thin_copies(flood, "event_id").collect()) == [-1] * 3 + [*range(0, 9000, 3)]
+
+
 def test_text_files_are_loaded_once(spark, out, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
