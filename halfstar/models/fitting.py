@@ -43,8 +43,8 @@ UNSPLIT = Splits([ALL_ROWS], "true")
 class EffectFits:
     """Every variant fitted on every split. Constructing it runs the fit.
 
-    ``ratings`` needs ``rating`` and the keys of the effects in use. It is read once per pass, so it should be
-    a stored table.
+    ``ratings`` needs ``rating`` and the keys of the effects in use. It is read once per pass, so reading it
+    should not involve a shuffle.
     """
 
     def __init__(self, ratings: DataFrame, variants: Sequence[Shrinkage], splits: Splits = UNSPLIT) -> None:

@@ -57,6 +57,11 @@ class Lookup:
         """Whether the table has no rows."""
         return self.n_bytes == 0
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is small enough to be sent to every executor."""
+        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
+
     def giving(self, **columns: str) -> "Lookup":
         """The same keys with other value columns, no wider than the measured ones."""
         return replace(self, rows=project(self.rows, self.key, **columns))
@@ -68,11 +73,10 @@ class Lookup:
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add each lookup's value columns to every row; they are null where the key is not found."""
-    limit = broadcast_limit(rows.sparkSession)
-    hot = _hot_keys(rows, {lookup.key for lookup in lookups if lookup.n_bytes > limit})
+    hot = _hot_keys(rows, {lookup.key for lookup in lookups if not lookup.is_broadcast})
     joined = rows
     for lookup in lookups:
-        if lookup.n_bytes <= limit:
+        if lookup.is_broadcast:
             joined = _left_join(joined, F.broadcast(lookup.rows), [lookup.key], lookup.match_null)
         else:
             joined = _salted_join(joined, lookup, hot[lookup.key])

@@ -43,8 +43,9 @@ class Inputs:
         return with_model_features(rows, self.genres)
 
     def model_rows(self) -> DataFrame:
-        """All usable ratings with their features, stored for the passes of a fit."""
-        return stored(self.with_features(self.ratings).select("rating_id", *MODEL_COLUMNS))
+        """All usable ratings with their features. They are copied only if each pass would repeat a shuffle."""
+        rows = self.with_features(self.ratings).select("rating_id", *MODEL_COLUMNS)
+        return rows if self.genres.is_broadcast else stored(rows)
 
     def prepared(self, prune: bool = True) -> DataFrame:
         """The split ratings with their features. Pruning keeps only validated users and movies in training."""
