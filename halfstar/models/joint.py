@@ -26,7 +26,7 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.models.effects import DEFAULT_LAMBDA, EFFECTS, GENRE, MOVIE, TIME, USER, WEEK, Effect, Shrinkage
 from halfstar.operators.lookup import Lookup, attach, total_bytes
 from halfstar.session import concurrently
-from halfstar.sources.workspace import checkpointed, stored_with
+from halfstar.sources.workspace import checkpointed, spread, stored_with
 
 logger = logging.getLogger("halfstar")
 
@@ -74,6 +74,15 @@ def _is(effect: Effect) -> str:
     return f"effect = {EFFECTS.index(effect)}"
 
 
+def _coefficient(value: float) -> str:
+    """SQL for a number that changes with every iteration.
+
+    Spark compiles a scalar literal into its generated code, but passes an array in as data. Reading the number
+    from an array lets all iterations share the same compiled code.
+    """
+    return f"array_repeat({double(value)}, {len(EFFECTS)})[effect]"
+
+
 class _Solver:
     """Conjugate gradients on a table of levels, keyed by the effect's number and a bigint ``level``.
 
@@ -87,6 +96,7 @@ class _Solver:
         self._effects, self._lam = effects, lam
         self._keys = {effect: "genre_id" if effect == GENRE else effect.key for effect in effects}
         self._genre_ids = None
+        ratings = spread(ratings, "rating_id")
         if GENRE in effects:
             ids = Lookup.of_query(summarise(ratings, GENRE.key, genre_id="min(movie_id)"), GENRE.key)
             self._genre_ids = replace(ids, match_null=True)
@@ -114,10 +124,10 @@ class _Solver:
             logger.info("joint fit: %s", progress)
             if is_close(progress) or iteration == max_iterations:
                 break
-            levels = derive(levels, p=f"z + {double(rz / previous_rz)} * p").drop("z")
+            levels = derive(levels, p=f"z + {_coefficient(rz / previous_rz)} * p").drop("z")
             levels, figures = stored_with(self._with_image(levels), pq="sum(p * q)")
             step = rz / figures["pq"]
-            levels = derive(levels, x=f"x + {double(step)} * p", r=f"r - {double(step)} * q").drop("q")
+            levels = derive(levels, x=f"x + {_coefficient(step)} * p", r=f"r - {_coefficient(step)} * q").drop("q")
             cost, previous_rz = cost - step * rz, rz
         return JointFit(self._model(levels), is_close(progress), progress)
 

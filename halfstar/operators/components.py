@@ -1,11 +1,14 @@
 """Connected components of the graph in which every rating links a user to a movie.
 
-Each user is first folded into their smallest movie. The graph of movies that remains is shrunk by randomised
-contraction (Boegeholz, Brand and Todor 2020): every node joins whichever of itself and its neighbours has the
-lowest hash. A pass removes a steady share of the nodes, so even a long chain needs only logarithmically many.
+Each user is first folded into their smallest movie. The graph of movies that remains is then contracted: in each
+pass, every node joins whichever of itself and its neighbours ranks lowest.
+
+The first passes rank by id, which collapses everything around the well-connected small ids. Any later ones rank by
+a fresh hash (Boegeholz, Brand and Todor 2020). Those remove a steady share of the nodes of any graph, so even a
+long chain needs only logarithmically many.
 """
 
-from itertools import count
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +17,8 @@ from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import concurrently
 from halfstar.sources.workspace import Measured, stored, stored_with
 
+PASSES_BY_ID = 3
+
 _TOTALS = {
     "first_movie_id": "min(first_movie_id)",
     "n_users": "sum(n_users)",
@@ -33,17 +38,16 @@ def connected_components(ratings: DataFrame) -> DataFrame:
         ]
     )
     edges = _distinct_edges(attach(ratings, anchors), "movie_id", "anchor")
-    for seed in count():
-        if not edges.figures["n_edges"]:
-            break
-        nodes, edges = _contract(nodes, edges.rows, seed)
+    ranks = chain(["other"] * PASSES_BY_ID, (f"xxhash64({seed}, other)" for seed in count()))
+    while edges.figures["n_edges"]:
+        nodes, edges = _contract(nodes, edges.rows, next(ranks))
     return summarise(nodes, "node", **_TOTALS).drop("node")
 
 
-def _contract(nodes: DataFrame, edges: DataFrame, seed: int) -> tuple[DataFrame, Measured]:
-    """Merge every node into its leader, returning the new nodes and edges."""
+def _contract(nodes: DataFrame, edges: DataFrame, rank: str) -> tuple[DataFrame, Measured]:
+    """Merge every node into the ``other`` node of lowest ``rank``, returning the new nodes and edges."""
     ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-    leaders = Lookup.of_query(summarise(ends, "node", leader=f"min_by(other, xxhash64({seed}, other))"), "node")
+    leaders = Lookup.of_query(summarise(ends, "node", leader=f"min_by(other, {rank})"), "node")
     led_nodes = derive(attach(nodes, leaders), node="coalesce(leader, node)")
     led_edges = attach(edges, leaders.giving(new_a="leader").on("a"), leaders.giving(new_b="leader").on("b"))
     new_nodes, new_edges = concurrently(
