@@ -4,7 +4,7 @@ Every rating draws a ticket: the MD5 of the seed, the number of the draw and its
 the ratings with the lowest tickets in each stratum. So it meets its quota exactly, and depends neither on the
 order of the rows nor on their partitioning.
 
-A stratum can hold half of all rows, so it is never sorted to draw a holdout. Tickets are uniform, which puts
+A stratum can hold most of the rows, so it is never sorted to draw a holdout. Tickets are uniform, which puts
 the last winning one in a narrow band. Tickets below the band win and those above it lose; only the few times
 ``sqrt(n)`` inside it are shuffled and sorted. If the band misses, the draw is repeated with a wider one.
 """

@@ -15,13 +15,13 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A local session in a time zone far from UTC, which no result may depend on."""
+    """A local session that retries a failed task once, in a time zone that no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "4g",
     }
-    session = start_session("local[8]", settings)
+    session = start_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
