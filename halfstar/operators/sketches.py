@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from halfstar.frames import derive, project, summarise
+from halfstar.frames import derive, project, stack, summarise
 from halfstar.functions.numeric import array_of, double
-from halfstar.sources.workspace import checkpointed_with
+from halfstar.sources.workspace import checkpointed, checkpointed_with
 
 # 2^14 HyperLogLog registers have a standard error of 0.8%.
 HLL_BITS = 14
+N_SPANS = 8
 # Quantile summaries misplace a value by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 10_000
 SIZE_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.98)
@@ -19,7 +20,8 @@ POPULAR_SHARE = 0.005
 def weekly_reach(ratings: DataFrame) -> DataFrame:
     """Each week's distinct users and movies, and the distinct users up to and including that week.
 
-    Only sketches are shuffled. The running union is a single window, over 52 sketches per year.
+    Only sketches are shuffled. For the running union the weeks are cut into spans that are worked through
+    separately, each starting from the sketches of the spans before it.
     """
     weeks = summarise(
         ratings,
@@ -28,14 +30,19 @@ def weekly_reach(ratings: DataFrame) -> DataFrame:
         users=f"hll_sketch_agg(user_id, {HLL_BITS})",
         n_movies=f"hll_sketch_estimate(hll_sketch_agg(movie_id, {HLL_BITS}))",
     )
-    return project(
-        weeks,
+    spanned = checkpointed(derive(weeks.repartitionByRange(N_SPANS, "week_ts"), span="spark_partition_id()"))
+    spans = summarise(spanned, "span", users="hll_union_agg(users)")
+    carried = derive(spans, span=f"explode(sequence(span + 1, {N_SPANS}))")
+    so_far = "hll_union_agg(users) OVER (PARTITION BY span ORDER BY week_ts NULLS FIRST)"
+    reach = project(
+        stack([spanned, carried]),
         "week_ts",
         "n_ratings",
         n_users="hll_sketch_estimate(users)",
         n_movies="n_movies",
-        users_to_date="hll_sketch_estimate(hll_union_agg(users) OVER (ORDER BY week_ts))",
+        users_to_date=f"hll_sketch_estimate({so_far})",
     )
+    return reach.where("n_ratings IS NOT NULL")
 
 
 def size_quantiles(sizes: DataFrame, probabilities: Sequence[float] = SIZE_QUANTILES) -> DataFrame:
