@@ -26,6 +26,7 @@ from halfstar.llm.arrays import owners_of, run_bounds
 from halfstar.llm.cuckoo import SLOTS_PER_BUCKET, CuckooFilter
 from halfstar.llm.steps import (
     DOCUMENT_KEY,
+    WORD_PATTERN,
     Columns,
     Table,
     beside,
@@ -46,6 +47,7 @@ LINES_PER_LANE = 500_000
 _KEY = ["high", "low"]
 _LINE_SCHEMA = "doc_id long, digest long, line int, high long, low long"
 _FILTER_SCHEMA = "shard long, content binary"
+_LINES = "split(coalesce(doc.text, ''), '\\n')"
 
 
 @dataclass(frozen=True)
@@ -113,19 +115,25 @@ class LineIndex:
         A null or empty text is one empty line, and comes back empty. Every row comes back once, with its other
         columns as they were; those named like the two new ones are replaced.
         """
+        n_lines = f"bigint(size({_LINES}))"
+        return unwrap(self._rewritten(docs), text="remaining", n_lines=n_lines, n_dropped="coalesce(n_dropped, 0)")
+
+    def clean(self, docs: DataFrame) -> DataFrame:
+        """``deduplicate`` without new columns. A shortened row gets its ``n_chars`` updated, or goes if no word is left."""
+        rows = self._rewritten(docs).where(f"mask IS NULL OR remaining RLIKE r'{WORD_PATTERN}'")
+        updates = {"text": "remaining", "n_chars": "length(remaining)"}
+        changed = {name: f"IF(mask IS NULL, doc.{name}, {new})" for name, new in updates.items() if name in docs.columns}
+        return unwrap(rows, **changed)
+
+    def _rewritten(self, docs: DataFrame) -> DataFrame:
+        """Each row as ``doc``, with its ``remaining`` text and, if it loses lines, their ``mask`` and number."""
         surplus = self._screen(self._lines(docs)).join(self.repeated.lookup, _KEY).where("NOT doc_id <=> keeper")
         numbers = summarise(surplus, *DOCUMENT_KEY, lines="sort_array(collect_set(line))")
         stretch = "array_append(array_repeat(false, line - coalesce(get(lines, i - 1), -1) - 1), true)"
         mask = f"flatten(transform(lines, (line, i) -> {stretch}))"
         masks = settle(project(numbers, *DOCUMENT_KEY, n_dropped="bigint(size(lines))", mask=mask))
-        lines = "split(coalesce(doc.text, ''), '\\n')"
-        remaining = f"array_join(zip_with({lines}, mask, (line, is_dropped) -> IF(is_dropped, NULL, line)), '\\n')"
-        return unwrap(
-            beside(docs, masks),
-            text=f"IF(mask IS NULL, coalesce(doc.text, ''), {remaining})",
-            n_lines=f"bigint(size({lines}))",
-            n_dropped="coalesce(n_dropped, 0)",
-        )
+        remaining = f"array_join(zip_with({_LINES}, mask, (line, is_dropped) -> IF(is_dropped, NULL, line)), '\\n')"
+        return derive(beside(docs, masks), remaining=f"IF(mask IS NULL, coalesce(doc.text, ''), {remaining})")
 
     def _lines(self, docs: DataFrame) -> DataFrame:
         hash_lines = partial(_hash_lines, min_chars=self.rules.min_chars)

@@ -13,8 +13,11 @@ import numpy as np
 # Pieces of up to this share of a bin are small.
 SMALL_SHARE = 1 / 16
 # The linear programme stops once it is proven to be this close to its optimum.
-OPTIMALITY_GAP = 1e-4
-MAX_PRICING_ROUNDS = 2000
+OPTIMALITY_GAP = 2e-3
+# Every basis is a valid packing, so running out of pricings would cost bins but lose no piece.
+MAX_PRICINGS = 300
+PIVOTS_PER_PRICING = 32
+PRICE_DAMPING = 0.97
 
 
 class Layout(NamedTuple):
@@ -85,33 +88,51 @@ def _substitute(layout: Layout, group: deque) -> list[Layout]:
 def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> Iterator[tuple[list[int], int]]:
     """The whole bins in the solution of the configuration programme (Gilmore and Gomory 1961).
 
-    This is the revised simplex method, with new columns from a knapsack over the dual prices.
+    New configurations come from a knapsack over the dual prices. Those swing widely, so they are drawn towards the
+    prices that gave the best lower bound so far (Wentges 1997).
     """
-    basis = np.diag(capacity // sizes)
-    inverse = np.linalg.inv(basis)
-    # Equal demands would make the pivots stall, so each is raised by a different sliver of a piece.
-    amounts = inverse @ (demands + np.random.default_rng(0).uniform(1e-4, 1e-3, len(sizes)))
-    for _ in range(MAX_PRICING_ROUNDS):
-        pool = _fullest_bins(sizes, inverse.sum(axis=0), capacity)
-        n_pivots = 0
-        while n_pivots < len(sizes) and (values := pool @ inverse.sum(axis=0)).max() > 1 + OPTIMALITY_GAP:
-            entering = pool[values.argmax()]
-            direction = inverse @ entering
-            shrinking = np.flatnonzero(direction > 1e-7)
-            leaving = shrinking[np.argmin(amounts[shrinking] / direction[shrinking])]
-            step = direction / direction[leaving]
-            step[leaving] -= 1 / direction[leaving]
-            amounts -= step * amounts[leaving]
-            inverse -= np.outer(step, inverse[leaving])
-            basis[leaving] = entering
-            n_pivots += 1
-        if not n_pivots:
+    programme = _Simplex(np.diag(capacity // sizes), demands)
+    steady = sizes / capacity
+    for _ in range(MAX_PRICINGS):
+        if programme.amounts.sum() <= (1 + OPTIMALITY_GAP) * (steady @ demands):
             break
-    for configuration, count in zip(basis, np.floor(inverse @ demands + 1e-6)):
+        prices = PRICE_DAMPING * steady + (1 - PRICE_DAMPING) * programme.prices.clip(0)
+        pool = _fullest_bins(sizes, prices, capacity)
+        steady = max(steady, prices / (pool @ prices).max(), key=demands.dot)
+        programme.improve(pool)
+    for configuration, count in zip(programme.basis, np.floor(programme.inverse @ demands + 1e-6)):
         if count > 0:
             yield np.repeat(sizes, configuration).tolist(), int(count)
 
 
+class _Simplex:
+    """The revised simplex method for: use the fewest bins of the ``basis`` configurations that meet the demands."""
+
+    def __init__(self, basis: np.ndarray, demands: np.ndarray) -> None:
+        self.basis, self.inverse = basis, np.linalg.inv(basis.T)
+        self.prices = self.inverse.sum(axis=0)
+        # Equal demands would make the pivots stall, so each is raised by a different sliver of a piece.
+        self.amounts = self.inverse @ (demands + np.random.default_rng(0).uniform(1e-4, 1e-3, len(demands)))
+
+    def improve(self, pool: np.ndarray) -> None:
+        """Bring the most valuable configurations of a pool into the basis, while any is worth more than a bin."""
+        for _ in range(PIVOTS_PER_PRICING):
+            entering = pool[np.argmax(pool @ self.prices)]
+            gain = entering @ self.prices - 1
+            if gain < 1e-6:
+                return
+            direction = self.inverse @ entering
+            shrinking = np.flatnonzero(direction > 1e-7)
+            leaving = shrinking[np.argmin(self.amounts[shrinking] / direction[shrinking])]
+            self.prices = self.prices - gain / direction[leaving] * self.inverse[leaving]
+            step = direction / direction[leaving]
+            step[leaving] -= 1 / direction[leaving]
+            moved = np.flatnonzero(np.abs(step) > 1e-12)
+            self.amounts -= step * self.amounts[leaving]
+            self.inverse[moved] -= np.outer(step[moved], self.inverse[leaving])
+            self.basis[leaving] = entering
+
+
 def _fullest_bins(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the most valuable bin that holds it, as a row of piece counts."""
     value, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)

@@ -11,8 +11,13 @@ from halfstar.frames import derive, project
 from halfstar.llm.html_extraction import extract_main_text
 from halfstar.llm.jaccard_join import Similarity, group_near_copies
 from halfstar.llm.line_dedup import LineRules, deduplicate_lines
+from halfstar.llm.lm_scoring import train_language_model
 from halfstar.llm.mixing import Recipe, plan_mix
 from halfstar.llm.packing import cut_pieces, pack_pieces
+from halfstar.llm.personal_data import find_personal_data, train_tagger
+from halfstar.llm.personal_data_examples import labelled_examples
+from halfstar.llm.personal_data_rules import PATTERNS
+from halfstar.llm.quality import QualityRules, judge_quality
 from halfstar.llm.substring_dedup import Passages, remove_repeated_passages
 from halfstar.llm.top_k import quantise, top_k_search
 from halfstar.llm.vocabularies import Vocabulary
@@ -23,6 +28,8 @@ MIX = Recipe(weights=(3, 1, 2), scale=1.5, max_epochs=2)
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+IS_HELD_OUT = "crc32(string(doc_id)) % 7 <=> 2"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -59,6 +66,40 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return pack_pieces(derive(pieces, ids_crc32="crc32(ids)").drop("ids"), SEQUENCE_TOKENS)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model trained on six sevenths of them. A null id is not held out."""
+    docs = read_input(spark, data_dir)
+    model = train_language_model(docs.where(f"NOT ({IS_HELD_OUT})"))
+    scores = derive(model.score(docs), held_out=IS_HELD_OUT, train_tokens=f"{model.n_tokens}L")
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a hash of what the rules alone find."""
+    tagger = train_tagger(labelled_examples(spark))
+    found = find_personal_data(read_input(spark, data_dir).select("doc_id", "text"), tagger)
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    return project(
+        derive(found, base="filter(spans, span -> span.by_rule)"),
+        "doc_id",
+        **{f"n_{kind}": f"bigint(size(filter(base, span -> span.kind = '{kind}')))" for kind in PATTERNS},
+        base_sha256=f"sha2({listed.format('base')}, 256)",
+        spans=listed.format("spans"),
+    )
+
+
+def quality_rules() -> QualityRules:
+    """The rules with two public vocabularies: one with byte fallback, and one built on bytes."""
+    return QualityRules({"piece": Vocabulary.from_file(PIECE_VOCABULARY), "byte": Vocabulary.from_file(BYTE_VOCABULARY)})
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, whether it is kept, and if not, why."""
+    judged = judge_quality(read_input(spark, data_dir), quality_rules()).drop("digest")
+    leading = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
+    return judged.select(*leading, *judged.drop(*leading).columns)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     pages = extract_main_text(read_input(spark, data_dir, "pages").select("page_id", "url", "html"))

@@ -8,15 +8,15 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
 from halfstar.llm.arrays import raw_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-CACHE_BYTES = 2**26
+CACHE_BYTES = 2**24
 
-_BYTES_PER_CACHE_ENTRY = 150
 # The second-last byte of every white-space character outside ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = np.array([0x80, 0x81, 0x9A, 0xA0, 0xC2], np.uint8)
 
@@ -36,38 +36,47 @@ class Vocabulary:
 
 
 class Encoder:
-    """A loaded vocabulary, with a cache of bounded size. ``fallback_ids`` are its tokens for raw bytes."""
+    """A loaded vocabulary, with a cache of bounded size. ``fallback_ids`` stand for single bytes outside ASCII."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         load = _load_sentencepiece if vocabulary.is_sentencepiece else _load_tokenizers
         self._encode, self.fallback_ids = load(vocabulary.content)
-        self._cache: dict[str, bytes] = {}
-        self._cache_bytes = 0
+        self._word_start = "" if vocabulary.is_sentencepiece else " "
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known, self._tokens = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def encode_words(self, distinct: pa.Array, indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``encode_pieces`` for words, each as it would be after a space."""
+        return self.encode_pieces(pc.binary_replace_slice(distinct, 0, 0, self._word_start), indices)
 
     def encode_pieces(self, distinct: pa.Array, indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of the strings ``distinct[indices]``, each encoded alone, and the bounds of each string's."""
-        if self._cache_bytes > CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        packed = list(map(self._cache.get, pieces))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(unknown, self._encode(pieces[unknown].tolist())):
-            packed[index] = self._cache[pieces[index]] = pack(f"<{len(ids)}I", *ids)
-            self._cache_bytes += _BYTES_PER_CACHE_ENTRY + 2 * len(packed[index])
-        data, bounds = raw_bytes(pa.array(packed, pa.large_binary()).take(indices))
+        if self._known.nbytes + self._tokens.nbytes > CACHE_BYTES:
+            self._forget()
+        distinct = distinct.cast(pa.large_string())
+        places = pc.index_in(distinct, self._known).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        packed = pa.array((pack(f"<{len(ids)}I", *ids) for ids in self._encode(new.to_pylist())), pa.large_binary())
+        self._known, self._tokens = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._tokens, packed])
+        data, bounds = raw_bytes(self._tokens.take(places).take(indices))
         return data.view("<u4"), bounds // 4
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of whole texts under a byte-level BPE vocabulary, and the bounds of each text's.
 
-        No token of such a vocabulary runs from a visible character into white space. The texts are cut at those
-        places, so the result is that of encoding each text in one piece.
+        No token of such a vocabulary runs from a visible character into white space, or from a letter into a full
+        stop or comma. The texts are cut at such places, so the result is that of encoding each text in one piece.
         """
         data, bounds = raw_bytes(texts)
         spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
         last = data[spaces - 1]
         follows_visible = (last > ord(" ")) & ((last < 0x80) | ~np.isin(data[spaces - 2], _WIDE_SPACE_BYTES))
         is_cut = np.zeros(len(data) + 1, bool)
+        is_letter, is_stop = (data >= ord("a")) & (data <= ord("z")), (data == ord(".")) | (data == ord(","))
+        is_cut[1:-1] = is_letter[:-1] & is_stop[1:]
         is_cut[spaces[follows_visible]] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -78,7 +87,8 @@ class Encoder:
 
 def _load_sentencepiece(content: bytes) -> tuple[Callable, list[int]]:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
-    return (lambda pieces: model.encode(pieces, num_threads=1)), list(filter(model.is_byte, range(len(model))))
+    high_bytes = model.piece_to_id([f"<0x{byte:02X}>" for byte in range(0x80, 0x100)])
+    return (lambda pieces: model.encode(pieces, num_threads=1)), list(filter(model.is_byte, high_bytes))
 
 
 def _load_tokenizers(content: bytes) -> tuple[Callable, list[int]]:
@@ -90,4 +100,5 @@ def _load_tokenizers(content: bytes) -> tuple[Callable, list[int]]:
             for encoding in model.encode_batch_fast(pieces[first : first + at_once], add_special_tokens=False):
                 yield encoding.ids
 
-    return encode, []
+    single_bytes = {model.token_to_id(symbol) for symbol in tokenizers.pre_tokenizers.ByteLevel.alphabet()} - {None}
+    return encode, [token for token in single_bytes if not model.decode([token]).isascii()]
