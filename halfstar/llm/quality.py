@@ -4,8 +4,8 @@ Public vocabularies were fitted to ordinary prose. Junk breaks into more tokens
 back on raw bytes, or repeats few tokens. A document is rejected if
 
 * it fails the base rules: too few words, or too many in repeated five-word windows;
-* all vocabularies put one of its measures outside the fixed band of its script; or
-* all of them put it beyond the fence of its *peers*, the texts of the same language, script and order of length.
+* a measure, averaged over the vocabularies, lies outside the fixed band of its script; or
+* every vocabulary puts a measure beyond the fence of its *peers*: texts of the same language, script and length.
 
 Fences come from the quartiles of all distinct peer texts in the corpus, so a flood of copies cannot move them.
 """
@@ -97,7 +97,7 @@ def _quartiles(rows: DataFrame, columns: list[str], min_peers: int) -> Table:
 
 
 def _is_outside(measure: str, rules: QualityRules) -> str:
-    """SQL: whether every vocabulary puts a measure outside its script's band or beyond its peers' fence."""
+    """SQL: whether a measure is outside its script's band on average, or beyond its peers' fence throughout."""
     limits = {script: "array({}D, {}D)".format(*getattr(band, measure)) for script, band in rules.bands.items()}
     cases = " ".join(f"WHEN '{script}' THEN {limit}" for script, limit in limits.items())
     band = f"(CASE script {cases} ELSE {limits['Other']} END)"
@@ -110,5 +110,6 @@ def _is_outside(measure: str, rules: QualityRules) -> str:
             "fallback_share": f"{value} > greatest({q}[2] + {width}, {q}[1] + {FALLBACK_MARGIN})",
             "entropy": f"{value} < least({q}[0] - {width}, {q}[1] - {ENTROPY_MARGIN})",
         }[measure]
-        verdicts.append(f"({value} NOT BETWEEN {band}[0] AND {band}[1] OR {is_beyond_fence})")
-    return " AND ".join(verdicts)
+        verdicts.append(is_beyond_fence)
+    mean = f"({' + '.join(f'{name}_{measure}' for name in rules.vocabularies)}) / {len(rules.vocabularies)}"
+    return f"{mean} NOT BETWEEN {band}[0] AND {band}[1] OR {' AND '.join(verdicts)}"

@@ -37,7 +37,8 @@ class RunLengthIndex:
         self._shifts[by_symbol] = bounds_of(np.diff(runs)[by_symbol])[:-1] - self._run_starts[by_symbol]
         self._run_before = np.empty(self.n_runs, np.int64)
         self._run_before[by_symbol] = np.roll(by_symbol, 1)
-        self._end_samples = suffixes[runs[1:] - 1]
+        # Terminators rank by position, not by what follows them, so the lowest of their rows is the text's last.
+        self._end_samples = np.where(transform[self._run_starts] == _TERMINATOR, len(suffixes), suffixes[runs[1:] - 1])
 
     @property
     def n_runs(self) -> int:
