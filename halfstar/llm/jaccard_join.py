@@ -134,7 +134,7 @@ def _suspects(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     entries = project(sets, "set_id", shingle="explode(head)")
     shared = settle(summarise(entries, "shingle", n_sets="count(*)").where("n_sets > 1"))
-    held = summarise(entries.join(shared.lookup, "shingle"), "set_id", held="sort_array(collect_list((n_sets, shingle)))")
+    held = summarise(entries.join(shared.rows, "shingle"), "set_id", held="sort_array(collect_list((n_sets, shingle)))")
     numerator, denominator = (threshold / HEAD_PARTS).as_integer_ratio()
     spare = f"size(held) - int((n_shingles * {numerator} + {denominator - 1}) div {denominator})"
     enough = derive(held.join(sets.drop("head"), "set_id"), spare=spare).where("spare >= 0")
