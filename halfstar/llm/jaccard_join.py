@@ -83,7 +83,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """The first row of each component of ``group_near_copies``, with all its columns."""
     linked = group_near_copies(docs, similarity).where("n_links > 0")
     verdicts = settle(summarise(linked, *DOCUMENT_KEY, stays="bool_or(is_first)", n_rows="count(*)"))
-    judged = beside(docs, verdicts)
+    judged = beside(docs, verdicts.lookup)
     repeated = judged.where("stays AND n_rows > 1").dropDuplicates(DOCUMENT_KEY)
     return unwrap(stack([judged.where("stays IS NULL OR stays AND n_rows = 1"), repeated]))
 
@@ -179,7 +179,7 @@ def _join_cells(docs: DataFrame, residents: DataFrame, similarity: Similarity) -
     hosting = derive(_with_ways(residents, crowded, "cell"), part="explode(sequence(0L, ways - 1))", is_visitor="false")
     seats = project(stack([hosting, visiting]), "set_id", "is_visitor", tile="xxhash64(cell, part)", is_probe="is_visitor OR part = 0")
     wanted = settle(residents.select(*DOCUMENT_KEY, "set_id", "copies"))
-    texts = beside(docs.select("doc_id", "text"), wanted).where("set_id IS NOT NULL")
+    texts = beside(docs.select("doc_id", "text"), wanted.lookup).where("set_id IS NOT NULL")
     seated = seats.join(texts.select("set_id", "copies", "doc.text").dropDuplicates(["set_id"]), "set_id")
     tiles = seated.repartition(F.col("tile")).sortWithinPartitions("tile", "is_visitor", "set_id")
     return tiles.mapInArrow(partial(_join_tiles, similarity=similarity), "set_id long, n_links long, root long")

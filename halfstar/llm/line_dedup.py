@@ -133,7 +133,7 @@ class LineIndex:
         mask = f"flatten(transform(lines, (line, i) -> {stretch}))"
         masks = settle(project(numbers, *DOCUMENT_KEY, n_dropped="bigint(size(lines))", mask=mask))
         remaining = f"array_join(zip_with({_LINES}, mask, (line, is_dropped) -> IF(is_dropped, NULL, line)), '\\n')"
-        return derive(beside(docs, masks), remaining=f"IF(mask IS NULL, coalesce(doc.text, ''), {remaining})")
+        return derive(beside(docs, masks.lookup), remaining=f"IF(mask IS NULL, coalesce(doc.text, ''), {remaining})")
 
     def _lines(self, docs: DataFrame) -> DataFrame:
         hash_lines = partial(_hash_lines, min_chars=self.rules.min_chars)

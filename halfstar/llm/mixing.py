@@ -38,7 +38,7 @@ class Recipe:
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as ``plan_mix`` takes it."""
     copies = settle(plan_mix(docs, recipe).where("copies > 0").select("source", *DOCUMENT_KEY, "copies"))
-    return unwrap(project(beside(docs, copies, "source"), "doc", copy="explode(sequence(1, copies))"))
+    return unwrap(project(beside(docs, copies.lookup, "source"), "doc", copy="explode(sequence(1, copies))"))
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:

@@ -85,7 +85,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules) -> DataFrame:
 def filter_quality(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
     rejected = judge_quality(docs, rules).where("NOT kept").select(*DOCUMENT_KEY, "lang").distinct()
-    return unwrap(beside(docs, settle(rejected), "lang").where("digest IS NULL"))
+    return unwrap(beside(docs, settle(rejected).lookup, "lang").where("digest IS NULL"))
 
 
 def _quartiles(rows: DataFrame, columns: list[str], min_peers: int) -> Table:

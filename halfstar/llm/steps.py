@@ -23,9 +23,6 @@ from halfstar.sources.workspace import stored_with
 DOCUMENT_KEY = ["doc_id", "digest"]
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-# A query joins up to this many measured tables, which share the session's broadcast limit.
-LOOKUPS_PER_QUERY = 4
-
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
@@ -41,8 +38,7 @@ class Table(NamedTuple):
     @property
     def lookup(self) -> DataFrame:
         """The rows as the right side of a join: broadcast if they are small, and shuffled otherwise."""
-        is_small = self.n_bytes * LOOKUPS_PER_QUERY <= broadcast_limit(self.rows.sparkSession)
-        return F.broadcast(self.rows) if is_small else self.rows
+        return F.broadcast(self.rows) if self.n_bytes <= broadcast_limit(self.rows.sparkSession) else self.rows
 
 
 def settle(rows: DataFrame) -> Table:
@@ -67,10 +63,10 @@ def keyed_texts(docs: DataFrame, *kept: str) -> DataFrame:
     return project(docs, *kept, doc_id="bigint(doc_id)", digest="xxhash64(text)", text="coalesce(text, '')")
 
 
-def beside(docs: DataFrame, facts: Table, *also_on: str) -> DataFrame:
+def beside(docs: DataFrame, facts: DataFrame, *also_on: str) -> DataFrame:
     """Each row as the struct ``doc``, with the columns of its document in ``facts``; null where there is none."""
     matches = ["xxhash64(doc.text) = digest", *(f"doc.{name} <=> {name}" for name in ("doc_id", *also_on))]
-    return project(docs, doc="struct(*)").join(facts.lookup, F.expr(" AND ".join(matches)), "left")
+    return project(docs, doc="struct(*)").join(facts, F.expr(" AND ".join(matches)), "left")
 
 
 def unwrap(rows: DataFrame, **outputs: str) -> DataFrame:

@@ -53,15 +53,15 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     all get its result. A null text is empty. ``kept`` is binary because a span may end within a character. Other
     columns pass through, unless they are named like the new ones. An empty table stays empty.
     """
-    suspects = settle(_suspects(docs, passages.window))
+    suspects = settle(_suspects(docs, passages.window)).rows
     texts = beside(docs.select("doc_id", "text"), suspects).where("suspects IS NOT NULL")
     extract = partial(_extract, window=passages.window)
     segments = map_slices(texts.select(*DOCUMENT_KEY, "doc.text", "suspects"), lambda: extract, _SEGMENT_SCHEMA)
     shards = _bounded_variants(segments, passages).repartition(F.col("anchor"))
     in_order = shards.sortWithinPartitions("anchor", F.asc_nulls_last("doc_id"), "digest", "start")
     firsts = in_order.mapInArrow(partial(_first_windows, window=passages.window), "doc_id long, digest long, firsts long")
-    both = stack([summarise(firsts, *DOCUMENT_KEY, firsts="collect_list(firsts)"), suspects.rows])
-    marks = settle(summarise(both, *DOCUMENT_KEY, suspects="first(suspects, true)", firsts="first(firsts, true)"))
+    both = stack([summarise(firsts, *DOCUMENT_KEY, firsts="collect_list(firsts)"), suspects])
+    marks = settle(summarise(both, *DOCUMENT_KEY, suspects="first(suspects, true)", firsts="first(firsts, true)")).rows
     cut = partial(_cut_out, window=passages.window)
     result = annotate(beside(docs, marks), lambda: cut, _RESULT_SCHEMA, "coalesce(doc.text, '')", "suspects", "firsts")
     return unwrap(result, kept="kept", removed="removed")
