@@ -1,19 +1,28 @@
-"""Local quadratic regression with tricube weights (Cleveland 1979), for series with a point per week.
+"""Local quadratic regression with tricube weights (Cleveland 1979), for series over integers such as weeks.
 
-The ratings are reduced to weeks by Spark. Each local fit then weighs three quarters of all weeks, so the
-series is broadcast, behind a check of its length, and the fits are shared out over tasks.
+Every local fit weighs three quarters of all points, yet no point is ever paired with another. On each side of its
+target a tricube weight is a polynomial, so the weighted sums of a fit follow from running sums of powers of ``x``
+at three ranks: before its window, at its target and at the end of its window. Spark sorts the series into ranges,
+accumulates the sums, and joins each target to those three rows.
+
+The sums are exact integers. In floating point their differences would cancel, all the more where a wrong clock has
+put a point decades from the others.
 """
 
 import math
 from collections.abc import Iterator
+from fractions import Fraction
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from halfstar.frames import derive, project, small_table, stack
+from halfstar.frames import derive, project, small_table, stack, summarise
 from halfstar.functions.numeric import double
+from halfstar.operators.ranking import running_total
 from halfstar.sources.workspace import checkpointed, checkpointed_with
 
 CURVE_SCHEMA = "grid_no int, x double, fit double, low double, high double"
@@ -22,82 +31,137 @@ BAND_SIGMAS = 1.96
 
 SPAN = 0.75
 MIN_POINTS = 8
-MAX_POINTS = 1_000_000  # 19,000 years of weeks, in 16 MB
-WEIGHTS_PER_STEP = 1_000_000
-WEIGHTS_PER_TASK = 100_000_000
 
-_FIT_COLUMNS = ("fit", "variance", "leverage")
+# Places are counted in these fractions of x, which makes every grid place an integer. So is y in its units.
+_STEPS = GRID_POINTS - 1
+_Y_UNITS = 2**80
+_PLACE = f"CAST(x AS decimal(30)) * {_STEPS}"
+# A squared weight has degree 18 and meets up to x^4; a weight has degree 9 and meets up to x^2 y.
+_X_POWERS, _XY_POWERS = 23, 12
+_FIT_COLUMNS = ["fit", "variance", "leverage"]
+
+
+class _Series(NamedTuple):
+    """The points with their ``rank`` from 1, and the running sums ``before`` and ``through`` each."""
+
+    rows: DataFrame
+    n: int
+    first: int
+    last: int
 
 
 def loess_curve(points: DataFrame, span: float = SPAN) -> DataFrame:
-    """The smooth of ``y`` on distinct ``x`` at evenly spaced places, with a 95% confidence band."""
-    spark = points.sparkSession
-    points = checkpointed(project(points, x="double(x)", y="y"))
-    series = _collect_series(points)
-    if len(series) < MIN_POINTS:
-        return small_table(spark, [], CURVE_SCHEMA)
-    places = np.linspace(series[0, 0], series[-1, 0], GRID_POINTS)
-    grid = small_table(spark, enumerate(places), "grid_no int, x double")
+    """The smooth of ``y`` on distinct integers ``x`` at evenly spaced places, with a 95% confidence band."""
+    series = _accumulate(points.select("x", "y"))
+    if series is None:
+        return small_table(points.sparkSession, [], CURVE_SCHEMA)
     fits, noise = checkpointed_with(
-        _fit_at(stack([grid, points]), series, span),
+        _fit_at(stack([_grid(series), series.rows.select("place", "rank", "y")]), series, span),
         squares="sum(pow(y - fit, 2))",
         freedom="sum(IF(grid_no IS NULL, 1 - 2 * leverage + variance, 0))",
     )
     margin = f"{double(BAND_SIGMAS)} * sqrt(variance * {double(noise['squares'] / noise['freedom'])})"
-    curve = fits.where("grid_no IS NOT NULL")
+    curve = derive(fits.where("grid_no IS NOT NULL"), x=f"double(place) / {_STEPS}")
     return project(curve, "grid_no", "x", "fit", low=f"fit - {margin}", high=f"fit + {margin}")
 
 
 def loess_at_points(points: DataFrame, span: float = SPAN) -> DataFrame:
     """Add ``fit``, the smooth at each point's own ``x``; null if there are too few points."""
-    points = checkpointed(derive(points, x="double(x)"))
-    series = _collect_series(points)
-    if len(series) < MIN_POINTS:
+    series = _accumulate(points)
+    if series is None:
         return derive(points, fit=double(None))
-    return _fit_at(points, series, span).drop("variance", "leverage")
+    return _fit_at(series.rows.select(*points.columns, "place", "rank"), series, span).select(*points.columns, "fit")
+
+
+def _accumulate(points: DataFrame) -> _Series | None:
+    """Sum within ranges of ``x``, and carry between them. Only one subtotal per range is collected."""
+    ranged = derive(points.repartitionByRange("x"), place=_PLACE, part="spark_partition_id()")
+    ranged, extent = checkpointed_with(ranged, n="count(*)", first="bigint(min(x))", last="bigint(max(x))")
+    if extent["n"] < MIN_POINTS:
+        return None
+    subtotals = sorted(ranged.groupBy("part").applyInArrow(_subtotal, "part int, sums string").collect())
+    carried = accumulate((_unpack(row.sums) for row in subtotals), initial=np.zeros(_X_POWERS + _XY_POWERS, object))
+    carries = {row.part: carry for row, carry in zip(subtotals, carried)}
+
+    def add_running_sums(part: pa.Table) -> pa.Table:
+        part = part.sort_by("x")
+        running = list(accumulate(_powers(part), initial=carries[part["part"][0].as_py()]))
+        ranks, packed = pa.array(sums[0] for sums in running[1:]), pa.array(map(_pack, running))
+        return part.append_column("rank", ranks).append_column("before", packed[:-1]).append_column("through", packed[1:])
+
+    schema = StructType([*ranged.schema, *StructType.fromDDL("rank bigint, before string, through string")])
+    return _Series(checkpointed(ranged.groupBy("part").applyInArrow(add_running_sums, schema)), **extent)
+
+
+def _grid(series: _Series) -> DataFrame:
+    """The evenly spaced places, each with the ``rank`` of the last point up to it."""
+    origin, width = _STEPS * series.first, series.last - series.first
+    cells = derive(series.rows, cell=f"(place - ({origin}BD) + {width - 1}BD) div {width}BD")
+    counts = dict(summarise(cells, "cell", n="count(*)").collect())
+    ranks = accumulate(counts.get(cell, 0) for cell in range(GRID_POINTS))
+    grid = small_table(series.rows.sparkSession, enumerate(ranks), "grid_no int, rank bigint")
+    return derive(grid, place=f"{origin}BD + grid_no * {width}BD")
+
+
+def _fit_at(targets: DataFrame, series: _Series, span: float) -> DataFrame:
+    """Add ``fit``, its ``variance`` per unit of noise, and the ``leverage`` of a point at the target."""
+    k = math.floor(span * series.n)
+    # The window of the k nearest points moves up by one wherever a target passes the middle of two points k apart.
+    pairs = series.rows.select("rank", "place").join(project(series.rows, rank=f"rank - {k}", far="place"), "rank")
+    events = stack([project(pairs, doubled="place + far", moves="1"), derive(targets, doubled="place + place", moves="0")])
+    found = running_total(events, ["doubled", "moves"], "moves", "skipped").where("moves = 0")
+    for name, rank, sums in (("low", "skipped + 1", "before"), ("own", "rank", "through"), ("high", f"skipped + {k}", "through")):
+        wanted = project(series.rows, wanted="rank", **{f"{name}_place": "place", f"{name}_sums": sums})
+        found = derive(found, wanted=rank).join(wanted, "wanted")
+    kept = targets.columns
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            inputs = batch.select(["place", "low_place", "high_place", "low_sums", "own_sums", "high_sums"])
+            results = zip(*(_local_quadratic(**row) for row in inputs.to_pylist()))
+            yield pa.record_batch([*batch.select(kept).columns, *map(pa.array, results)], kept + _FIT_COLUMNS)
 
-def _collect_series(points: DataFrame) -> np.ndarray:
-    table = points.select("x", "y").limit(MAX_POINTS + 1).toArrow().sort_by("x")
-    if len(table) > MAX_POINTS:
-        raise ValueError(f"Local regression takes at most {MAX_POINTS} points; use spline_curve for more")
-    return np.column_stack([table["x"].to_numpy(), table["y"].to_numpy()])
+    added = StructType.fromDDL(", ".join(f"{name} double" for name in _FIT_COLUMNS))
+    return found.mapInArrow(fit, StructType([*found.select(kept).schema, *added]))
 
 
-def _fit_at(targets: DataFrame, series: np.ndarray, span: float) -> DataFrame:
-    shared = targets.sparkSession.sparkContext.broadcast(series)
-    targets_per_step = max(WEIGHTS_PER_STEP // len(series), 1)
+def _powers(points: pa.Table) -> Iterator[np.ndarray]:
+    for place, y in zip(map(int, points["place"].to_pylist()), points["y"].to_pylist()):
+        powers = np.array([place**exponent for exponent in range(_X_POWERS)], object)
+        yield np.append(powers, powers[:_XY_POWERS] * round(Fraction(y) * _Y_UNITS))
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), targets_per_step):
-                step = batch.slice(start, targets_per_step)
-                results = _local_quadratics(step["x"].to_numpy(), *shared.value.T, span)
-                yield pa.record_batch([*step.columns, *results], [*step.schema.names, *_FIT_COLUMNS])
-
-    schema = StructType([*targets.schema, *(StructField(name, DoubleType()) for name in _FIT_COLUMNS)])
-    return targets.repartition(math.ceil(len(series) ** 2 / WEIGHTS_PER_TASK)).mapInArrow(fit, schema)
-
-
-def _local_quadratics(targets: np.ndarray, x: np.ndarray, y: np.ndarray, span: float) -> list[np.ndarray]:
-    """Per target: the fit, its variance per unit of noise, and the weight in it of a point at the target.
-
-    The quadratic is built from polynomials that are orthogonal under the weights. Unlike the normal
-    equations, this stays accurate where a wrong clock has put a target decades from most points.
-    """
-    offsets = x - targets[:, None]
-    nearest = math.floor(span * len(x)) - 1
-    u = offsets / np.partition(np.abs(offsets), nearest, axis=1)[:, nearest, None]
-    weights = np.clip(1 - np.abs(u) ** 3, 0, None) ** 3
-
-    # A last column without weight stands for the target itself.
-    u, weights = np.pad(u, [(0, 0), (0, 1)]), np.pad(weights, [(0, 0), (0, 1)])
-    basis, polynomial = [], np.ones_like(u)
-    for _ in range(3):
-        for lower in basis:
-            polynomial = polynomial - lower * (weights * lower * polynomial).sum(axis=1, keepdims=True)
-        basis.append(polynomial / np.sqrt((weights * polynomial**2).sum(axis=1, keepdims=True)))
-        polynomial = basis[-1] * u
-    kernel = sum(member * member[:, -1:] for member in basis)
-    smoother = (weights * kernel)[:, :-1]
-    return [smoother @ y, (smoother**2).sum(axis=1), kernel[:, -1]]
+
+def _subtotal(part: pa.Table) -> pa.Table:
+    return pa.table({"part": part["part"][:1], "sums": [_pack(sum(_powers(part)))]})
+
+
+def _pack(sums: np.ndarray) -> str:
+    return " ".join(map(hex, sums))
+
+
+def _unpack(text: str) -> np.ndarray:
+    return np.array([int(number, 16) for number in text.split()], object)
+
+
+def _local_quadratic(place, low_place, high_place, low_sums: str, own_sums: str, high_sums: str) -> tuple[float, ...]:
+    """One target's fit, variance and leverage. Polynomials are arrays of their coefficients of 1, x, x^2 and so on."""
+    target = int(place)
+    reach = max(target - int(low_place), int(high_place) - target)
+    offset = [np.array([math.comb(n, k) * (-target) ** (n - k) for k in range(n + 1)], object) for n in range(5)]
+    low, own, high = map(_unpack, (low_sums, own_sums, high_sums))
+
+    def moments(weight: np.ndarray, sums: np.ndarray, count: int) -> np.ndarray:
+        return np.array([np.convolve(weight, offset[n]) @ sums[: len(weight) + n] for n in range(count)], object)
+
+    s = of_squares = of_y = 0
+    for sign, sums in ((1, own - low), (-1, high - own)):
+        root = sign * offset[3]
+        root[0] += reach**3
+        weight = np.convolve(np.convolve(root, root), root)
+        s = s + moments(weight, sums, 5)
+        of_squares = of_squares + moments(np.convolve(weight, weight), sums, 5)
+        of_y = of_y + moments(weight, sums[_X_POWERS:], 3)
+    cofactors = np.array([s[2] * s[4] - s[3] ** 2, s[2] * s[3] - s[1] * s[4], s[1] * s[3] - s[2] ** 2], object)
+    determinant = cofactors @ s[:3]
+    variance = np.convolve(cofactors, cofactors) @ of_squares / determinant**2
+    return cofactors @ of_y / (determinant * _Y_UNITS), variance, reach**9 * cofactors[0] / determinant

@@ -55,3 +55,11 @@ def no_broadcasts(spark) -> Iterator[None]:
     yield
     spark.conf.unset(BROADCAST_LIMIT_SETTING)
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def many_tasks(spark) -> Iterator[None]:
+    """Keeps small shuffles from being merged into one task."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -76,11 +76,21 @@ def test_the_smooth_time_effect_follows_the_model(spark, world):
     np.testing.assert_allclose(found, expected, rtol=1e-6, atol=1e-9)
 
 
-def test_a_quadratic_is_reproduced_across_tasks(spark, monkeypatch):
-    monkeypatch.setattr(loess, "WEIGHTS_PER_TASK", 30)
-    x = np.array([0, 1, 2, 4, 7, 11, 16, 40])
-    for row in loess.loess_curve(points(spark, x, 3 - x + x**2 / 8)).collect():
-        assert (row.fit, row.low, row.high) == pytest.approx([3 - row.x + row.x**2 / 8] * 3)
+@pytest.mark.parametrize("far_off", [[], [-(10**15), 10**12]], ids=["plain", "wrong clocks"])
+def test_a_quadratic_is_reproduced_across_tasks(spark, many_tasks, far_off):
+    x = np.array([0, 1, 2, 4, 7, 11, 16, 40, *far_off], object)
+    y = 3 - x + x**2 / 8 if not far_off else 3 - x / 2**40
+    for row in loess.loess_curve(points(spark, x, y)).collect():
+        expected = 3 - row.x / 2**40 if far_off else 3 - row.x + row.x**2 / 8
+        assert (row.fit, row.low, row.high) == pytest.approx([expected] * 3)
+
+
+def test_targets_in_wide_gaps_find_their_nearest_points(spark, many_tasks):
+    x = np.array([-900, -890, *range(0, 60, 3), 61, 700, 2000], float)
+    y = np.random.default_rng(1).normal(size=len(x))
+    grid = np.linspace(x[0], x[-1], 80)
+    found = [row.fit for row in sorted(loess.loess_curve(points(spark, x, y)).collect())]
+    np.testing.assert_allclose(found, loess_matrix(x, grid) @ y, rtol=1e-6)
 
 
 def test_too_few_points_give_no_curve(spark):
