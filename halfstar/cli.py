@@ -4,10 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.tuning import SWEEP_LAMBDAS
+from halfstar.operators.sampling import Sampling
 from halfstar.plans import (
     archive,
     evaluation,
@@ -63,14 +66,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = JOBS[options.job]
-    publishes = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, out_dir=options.out) if publishes else job(spark, options.data)
+    accepted = inspect.signature(job).parameters
+    wishes = {"sampling": _sampling(options), "model_dir": options.model}
+    arguments = {name: value for name, value in wishes.items() if value}
+    if refused := sorted(arguments.keys() - accepted.keys()):
+        raise SystemExit(f"{options.job} takes no {' and no '.join(refused)}")
+    if "out_dir" in accepted:
+        arguments["out_dir"] = options.out
+    result = job(spark, options.data, **arguments)
     return Output(spark, options.out).write("result", result) if options.out else result
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     inputs = TextFiles(options.ratings), TextFiles(options.movies)
-    return archive.analyse_archive(*inputs, Output(spark, options.out), options.lambdas, options.prune)
+    sampling = _sampling(options) or Sampling()
+    return archive.analyse_archive(*inputs, Output(spark, options.out), options.lambdas, options.prune, sampling)
+
+
+def _sampling(options: argparse.Namespace) -> Sampling | None:
+    given = {field.name: value for field in fields(Sampling) if (value := getattr(options, field.name)) is not None}
+    return Sampling(**given) if given else None
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -85,6 +100,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     common.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+    common.add_argument("--seed", type=int, help="seed of all holdouts; 1 by default")
+    common.add_argument("--holdout-share", dest="share", type=Fraction, help="share held out; 1/10 by default")
+    common.add_argument("--holdouts", dest="n_holdouts", type=int, help="holdouts to tune on; 5 by default")
 
     parser = argparse.ArgumentParser(prog="halfstar", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -94,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--out", help="folder for the job's outputs and its result")
+    run.add_argument("--model", help="folder of a saved model to score with, instead of fitting one")
     run.set_defaults(action=_run)
 
     analyse = commands.add_parser("analyse", parents=[common], help="run the whole analysis on raw text files")

@@ -23,7 +23,6 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 # Hot keys are spotted in a sample. It only decides where rows are joined, never which rows.
 HOT_KEY_SAMPLE = 0.01
-MAX_HOT_KEYS = 1000
 
 _WORD = 8
 _known_hot_keys: WeakKeyDictionary[DataFrame, dict[str, list[int]]] = WeakKeyDictionary()
@@ -33,13 +32,15 @@ _known_hot_keys: WeakKeyDictionary[DataFrame, dict[str, list[int]]] = WeakKeyDic
 class Lookup:
     """A table with at most one row per ``key``, and its uncompressed size.
 
-    With ``match_null``, a null key is a value like any other.
+    With ``match_null``, a null key is a value like any other. Unless ``hot_hashes`` are known, the keys to salt
+    are found in the rows that the table is attached to.
     """
 
     rows: DataFrame
     key: str
     n_bytes: int
     match_null: bool = False
+    hot_hashes: list[int] | None = None
 
     @classmethod
     def of_table(cls, rows: DataFrame, key: str) -> "Lookup":
@@ -70,16 +71,25 @@ class Lookup:
         """The same table, matched against a column of another name."""
         return replace(self, rows=self.rows.withColumnRenamed(self.key, key), key=key)
 
+    def skewed_like(self, rows: DataFrame) -> "Lookup":
+        """Take the hot keys from rows that are cheap to read, so that costly ones need not be computed for a sample."""
+        return self if self.is_broadcast else replace(self, hot_hashes=_hot_keys(rows, {self.key})[self.key])
+
+    def skewed_by(self, count: str) -> "Lookup":
+        """Take the hot keys from a column that counts each key's rows. A stream cannot be sampled for them."""
+        counts = project(self.rows, key_hash=f"xxhash64({self.key})", n=count)
+        return self if self.is_broadcast else replace(self, hot_hashes=_heaviest(counts))
+
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add each lookup's value columns to every row; they are null where the key is not found."""
-    hot = _hot_keys(rows, {lookup.key for lookup in lookups if not lookup.is_broadcast})
+    hot = _hot_keys(rows, {lookup.key for lookup in lookups if not lookup.is_broadcast and lookup.hot_hashes is None})
     joined = rows
     for lookup in lookups:
         if lookup.is_broadcast:
             joined = _left_join(joined, F.broadcast(lookup.rows), [lookup.key], lookup.match_null)
         else:
-            joined = _salted_join(joined, lookup, hot[lookup.key])
+            joined = _salted_join(joined, lookup, hot[lookup.key] if lookup.hot_hashes is None else lookup.hot_hashes)
     return joined
 
 
@@ -112,11 +122,15 @@ def total_bytes(rows: DataFrame) -> str:
 
 def hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
     """Hashes of the keys that would fill more than half of an average shuffle partition."""
-    sample = project(rows, key_hash=f"xxhash64({key})").sample(HOT_KEY_SAMPLE, seed=1)
-    largest = sample.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
-    counts = {key_hash: count for key_hash, count in largest}
-    fair_share = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    return sorted(key_hash for key_hash, count in counts.items() if count > fair_share / 2)
+    return _heaviest(project(rows, key_hash=f"xxhash64({key})", n="1").sample(HOT_KEY_SAMPLE, seed=1))
+
+
+def _heaviest(counts: DataFrame) -> list[int]:
+    """Fewer than two keys per partition can each fill half of one, so fetching that many misses none."""
+    n_halves = 2 * shuffle_partitions(counts.sparkSession)
+    largest = dict(counts.rollup("key_hash").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).take(n_halves + 1))
+    half_share = largest.pop(None, 0) / n_halves
+    return sorted(key_hash for key_hash, count in largest.items() if count > half_share)
 
 
 def _hot_keys(rows: DataFrame, keys: set[str]) -> dict[str, list[int]]:

@@ -37,6 +37,28 @@ MAX_ATTEMPTS = 9  # by then the band spans all tickets, for up to 10^14 rows
 _BELOW = "-"
 
 
+@dataclass(frozen=True)
+class Sampling:
+    """How ratings are held out: the seed of the tickets, the share of each draw, and the number of tuning draws."""
+
+    seed: int = SEED
+    share: Fraction = HOLDOUT_SHARE
+    n_holdouts: int = len(TUNING_DRAWS)
+
+    @property
+    def tuning_draws(self) -> list[int]:
+        """The numbers of the draws on which models are compared."""
+        return list(range(1, self.n_holdouts + 1))
+
+    def draw_validation(self, ratings: DataFrame) -> DataFrame:
+        """``draw_holdouts`` for the validation draw."""
+        return draw_holdouts(ratings, [VALIDATION_DRAW], self.share, self.seed)
+
+    def draw_for_tuning(self, ratings: DataFrame) -> DataFrame:
+        """``draw_holdouts`` for the tuning draws."""
+        return draw_holdouts(ratings, self.tuning_draws, self.share, self.seed)
+
+
 @dataclass(frozen=True)
 class Strata:
     """Up to four classes of rating, cut at the distinct quartiles and closed on the right."""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from halfstar.frames import derive, measure, project, summarise
+from halfstar.frames import derive, measure, project, stack, summarise
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.sampling import VALIDATION_DRAW, draw_holdouts
+from halfstar.operators.sampling import Sampling
 from halfstar.session import map_concurrently
 from halfstar.sources.workspace import stored
 
@@ -19,23 +19,25 @@ class CoverageError(ValueError):
     """A validation user or movie has no training row."""
 
 
-def split_ratings(ratings: DataFrame) -> DataFrame:
-    """Add ``subset``: a stratified tenth is 'validation' and the rest is 'train'.
+def split_ratings(ratings: DataFrame, sampling: Sampling = Sampling()) -> DataFrame:
+    """Add ``subset``: a stratified share, by default a tenth, is 'validation' and the rest is 'train'.
 
     A drawn rating whose user or movie has no other rating left to learn from goes back to training, with
-    ``returned`` true.
+    ``returned`` true. Only the drawn ratings are joined, and only once: the result is read from stored tables.
     """
-    drawn = project(draw_holdouts(ratings, [VALIDATION_DRAW]), *ratings.columns, _drawn="size(held_out) > 0")
-    flagged = attach(drawn, *_keys_where(drawn, "bool_and(_drawn)"))
-    subset = f"IF(_drawn AND {_UNFLAGGED}, 'validation', 'train')"
-    return project(flagged, *ratings.columns, subset=subset, returned=f"NOT {_UNFLAGGED}")
+    drawn = project(sampling.draw_validation(ratings), *ratings.columns, _drawn="size(held_out) > 0")
+    flagged = attach(drawn.where("_drawn"), *_keys_where(drawn, "bool_and(_drawn)"))
+    subset = f"IF({_UNFLAGGED}, 'validation', 'train')"
+    judged = stored(project(flagged, *ratings.columns, subset=subset, returned=f"NOT {_UNFLAGGED}"))
+    return stack([project(drawn.where("NOT _drawn"), *ratings.columns, subset="'train'", returned="false"), judged])
 
 
 def mark_validated(split: DataFrame) -> DataFrame:
     """Add ``validated``: whether the row's user and its movie each occur in validation."""
-    flagged = attach(split, *_keys_where(split.where(IS_VALIDATION), "count(*) > 0"))
-    validated = "_movie_flag IS NOT NULL AND _user_flag IS NOT NULL"
-    return derive(flagged, validated=validated).drop(*_SIDES.values())
+    validation = split.where(IS_VALIDATION)
+    flagged = attach(split.where(IS_TRAIN), *_keys_where(validation, "count(*) > 0"))
+    train = derive(flagged, validated="_movie_flag IS NOT NULL AND _user_flag IS NOT NULL").drop(*_SIDES.values())
+    return stack([train, derive(validation, validated="true")])
 
 
 def prune_training(split: DataFrame) -> DataFrame:

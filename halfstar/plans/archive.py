@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.frames import count_rows, derive, stack
 from halfstar.models.tuning import SWEEP_LAMBDAS
-from halfstar.operators.features import MODEL_COLUMNS, genre_lookup, with_model_features
+from halfstar.operators.features import genre_lookup
 from halfstar.operators.ingest import RATING_FIELDS, Screened, screen_movie_lines, screen_rating_lines
-from halfstar.operators.splitting import check_coverage, prune_training, split_ratings
+from halfstar.operators.sampling import Sampling
+from halfstar.operators.splitting import check_coverage, split_ratings
 from halfstar.plans.evaluation import compare_models
 from halfstar.plans.exploration import explore
-from halfstar.plans.inputs import Subsets
+from halfstar.plans.inputs import Subsets, prepare
 from halfstar.session import concurrently
 from halfstar.sources.archive import TextFiles, unpack
 from halfstar.sources.files import describe_files
@@ -53,27 +54,25 @@ def archive_to_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def load_ratings(rating_files: TextFiles, out: Output) -> Screened:
-    """Write the lines that parse to ``ratings``, and the others with their reason to ``rejected_ratings``."""
-    accepted, rejected = screen_rating_lines(rating_files.read(out.spark))
-    return Screened(*out.write_all(ratings=accepted, rejected_ratings=rejected))
+    """Publish ``ratings``: the lines that parse as ``accepted``, and the others with their reason as ``rejected``."""
+    return Screened(*out.write_together("ratings", **screen_rating_lines(rating_files.read(out.spark))._asdict()))
 
 
 def load_movies(movie_files: TextFiles, out: Output) -> Screened:
-    """Write one entry per movie to ``movies``, and the other lines with their reason to ``rejected_movies``."""
-    accepted, rejected = screen_movie_lines(movie_files.read(out.spark))
-    return Screened(*out.write_all(movies=accepted, rejected_movies=rejected))
+    """Publish ``movies``: one entry per movie as ``accepted``, and the other lines with a reason as ``rejected``."""
+    return Screened(*out.write_together("movies", **screen_movie_lines(movie_files.read(out.spark))._asdict()))
 
 
-def build_model_tables(rating_files: TextFiles, movie_files: TextFiles, out: Output, prune: bool = True) -> Subsets:
-    """Load, split, check coverage, prune and add features; write ``train``, ``validation``, ``row_counts``."""
+def build_model_tables(
+    rating_files: TextFiles, movie_files: TextFiles, out: Output, prune: bool = True, sampling: Sampling = Sampling()
+) -> Subsets:
+    """Load, split, check coverage, prune and add features; publish ``subsets`` and ``row_counts``."""
     ratings, movies = concurrently(
         out.spark, lambda: load_ratings(rating_files, out), lambda: load_movies(movie_files, out)
     )
-    split = split_ratings(ratings.accepted)
+    split = split_ratings(ratings.accepted, sampling)
     check_coverage(split)
-    featured = with_model_features(prune_training(split) if prune else split, genre_lookup(movies.accepted))
-    prepared = featured.select("rating_id", "subset", *MODEL_COLUMNS)
-    written = Subsets(*out.write_all(**Subsets.of(prepared)._asdict()))
+    written = Subsets.of(prepare(split, genre_lookup(movies.accepted), prune)).publish(out)
     counts = count_rows(
         ratings=ratings.accepted,
         rejected_ratings=ratings.rejected,
@@ -91,6 +90,7 @@ def analyse_archive(
     out: Output,
     lambdas: Sequence[float] = SWEEP_LAMBDAS,
     prune: bool = True,
+    sampling: Sampling = Sampling(),
     origins: Sequence[str] = (),
 ) -> DataFrame:
     """Run the whole analysis in three stages (tables, exploration, model) and return the eight scores.
@@ -98,13 +98,14 @@ def analyse_archive(
     Run again with the same ``out``, it skips the stages that finished, unless the input files or the settings
     have changed. If the text files are fresh copies, ``origins`` names the paths to watch in their place.
     """
-    inputs = [prune, *(describe_files(out.spark, path) for path in origins or [rating_files.path, movie_files.path])]
-    out.run_stage("tables", inputs, lambda: build_model_tables(rating_files, movie_files, out, prune))
-    subsets = Subsets(out.read("train"), out.read("validation"))
+    watched = origins or [rating_files.path, movie_files.path]
+    inputs = [prune, sampling.seed, str(sampling.share), *(describe_files(out.spark, path) for path in watched)]
+    out.run_stage("tables", inputs, lambda: build_model_tables(rating_files, movie_files, out, prune, sampling))
+    subsets, model_inputs = Subsets.read(out), [*inputs, sampling.n_holdouts, *lambdas]
     concurrently(
         out.spark,
         lambda: out.run_stage("exploration", inputs, lambda: explore(subsets.train, out)),
-        lambda: out.run_stage("model", [*inputs, *lambdas], lambda: compare_models(subsets, out, lambdas)),
+        lambda: out.run_stage("model", model_inputs, lambda: compare_models(subsets, out, lambdas, sampling)),
     )
     return out.read("scores")
 

@@ -20,8 +20,8 @@ from halfstar.models.tuning import (
     score_predictions,
     score_splits,
 )
-from halfstar.operators.features import MODEL_COLUMNS
-from halfstar.operators.sampling import assign_folds
+from halfstar.operators.features import MODEL_COLUMNS, with_model_features
+from halfstar.operators.sampling import Sampling, assign_folds
 from halfstar.operators.splitting import mark_validated, split_ratings
 from halfstar.plans.inputs import Inputs, Subsets
 from halfstar.session import concurrently, map_concurrently
@@ -35,33 +35,42 @@ _SCORE = "rmse double, n_scored bigint, n_dropped bigint"
 _PREDICTION_COLUMNS = ("rating_id", "user_id", "movie_id", "rating", "prediction")
 
 
-def effect_ladder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def effect_ladder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sampling: Sampling = Sampling()
+) -> DataFrame:
     """The holdout error of the global mean, and after adding each unshrunk effect to it.
 
     Writes ``scores``.
     """
-    scores = _trial(spark, data_dir).compare(LADDER)
+    scores = _trial(spark, data_dir, sampling).compare(LADDER)
     steps = [(step, method, *score) for step, (method, score) in enumerate(scores.items(), 1)]
     table = small_table(spark, steps, f"step int, method string, {_SCORE}")
     return Output.for_job(spark, "effect_ladder", out_dir).write("scores", table)
 
 
 def lambda_sweep(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, lambdas: Sequence[float] = SWEEP_LAMBDAS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    lambdas: Sequence[float] = SWEEP_LAMBDAS,
+    sampling: Sampling = Sampling(),
 ) -> DataFrame:
     """The holdout error of the full model at each lambda of a grid, with the best one marked.
 
     Writes ``lambdas``.
     """
-    return _write_sweep(Output.for_job(spark, "lambda_sweep", out_dir), _trial(spark, data_dir).sweep(lambdas))
+    scores = _trial(spark, data_dir, sampling).sweep(lambdas)
+    return _write_sweep(Output.for_job(spark, "lambda_sweep", out_dir), scores)
 
 
-def lambda_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def lambda_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sampling: Sampling = Sampling()
+) -> DataFrame:
     """The best lambda between 0 and 50 to within 0.1, found by refining a grid instead of trusting one.
 
     Writes every lambda tried to ``lambdas``.
     """
-    scores = _trial(spark, data_dir).search()
+    scores = _trial(spark, data_dir, sampling).search()
     _write_sweep(Output.for_job(spark, "lambda_search", out_dir), scores)
     best = scores[lam := best_choice(scores)]
     found = (lam if best.n_scored else None, best.rmse, best.n_scored)
@@ -69,14 +78,14 @@ def lambda_search(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def separate_lambda_sweep(
-    spark: SparkSession, data_dir: str, lambdas: Sequence[float] = SEPARATE_LAMBDAS
+    spark: SparkSession, data_dir: str, lambdas: Sequence[float] = SEPARATE_LAMBDAS, sampling: Sampling = Sampling()
 ) -> DataFrame:
     """The holdout error for every combination of separate movie, user and genre lambdas."""
     variants = {
         (movie, user, genre): FULL_MODEL._replace(movie=movie, user=user, genre=genre)
         for movie, user, genre in product(lambdas, repeat=3)
     }
-    scores = _trial(spark, data_dir).compare(variants)
+    scores = _trial(spark, data_dir, sampling).compare(variants)
     best = best_choice(scores)
     return small_table(
         spark,
@@ -85,23 +94,25 @@ def separate_lambda_sweep(
     )
 
 
-def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_ablation(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
     """Which effects earn their place: the holdout error, on the same rows, of refits without each one."""
     variants = {"none": FULL_MODEL, **{effect.name: FULL_MODEL.without(effect) for effect in EFFECTS}}
-    scores = _trial(spark, data_dir).compare(variants, same_rows=True)
+    scores = _trial(spark, data_dir, sampling).compare(variants, same_rows=True)
     results = [(left_out, score.n_scored, score.rmse) for left_out, score in scores.items()]
     return small_table(spark, results, "left_out string, n_scored bigint, rmse double")
 
 
-def final_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def final_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sampling: Sampling = Sampling()
+) -> DataFrame:
     """Fit all training rows at the tuned lambda, and score the validation rows once.
 
     Publishes the ``model``, its ``predictions`` and the ``score``. ``strict_rmse`` is null unless every
     validation row got a prediction.
     """
     out = Output.for_job(spark, "final_validation", out_dir)
-    train, validation = Inputs(spark, data_dir).subsets()
-    tuned = HoldoutTrial(train).tune(SWEEP_LAMBDAS)
+    train, validation = Inputs(spark, data_dir, sampling).subsets()
+    tuned = HoldoutTrial(train, sampling).tune(SWEEP_LAMBDAS)
     score = _validate(out, tuned.model, validation)
     result = (tuned.lam, tuned.model.mu, tuned.model.n_ratings, *score)
     table = small_table(spark, [result], f"lam double, mu double, n_train bigint, {_SCORE}").selectExpr(
@@ -110,43 +121,45 @@ def final_validation(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return out.write("score", table)
 
 
-def model_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sampling: Sampling = Sampling()
+) -> DataFrame:
     """The whole story in eight rows: the effect ladder, the tuned model and its final validation error."""
     out = Output.for_job(spark, "model_report", out_dir)
-    return compare_models(Inputs(spark, data_dir).subsets(), out, REPORT_LAMBDAS)
+    return compare_models(Inputs(spark, data_dir, sampling).subsets(), out, REPORT_LAMBDAS, sampling)
 
 
-def validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_predictions(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
     """Every validation rating beside its prediction from the training rows, null where a level is unseen."""
-    return _predicted_validation(spark, data_dir).select(*_PREDICTION_COLUMNS)
+    return _predicted_validation(spark, data_dir, sampling).select(*_PREDICTION_COLUMNS)
 
 
-def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_calibration(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
     """Whether a predicted four stars means four: validation ratings by half star of prediction.
 
     ``clipped_rmse`` shows what holding the predictions to the rating scale would gain at its ends.
     """
-    return diagnostics.calibration(_predicted_validation(spark, data_dir))
+    return diagnostics.calibration(_predicted_validation(spark, data_dir, sampling))
 
 
-def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_genre(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
     """Which single genres the model over- or underrates in validation, and which are hardest to predict."""
-    return diagnostics.errors_by_single_genre(_predicted_validation(spark, data_dir))
+    return diagnostics.errors_by_single_genre(_predicted_validation(spark, data_dir, sampling))
 
 
-def bootstrap_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_rmse(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
     """The validation error with a standard error and a 95% interval from 200 reproducible resamples."""
-    return diagnostics.bootstrap_error(_predicted_validation(spark, data_dir))
+    return diagnostics.bootstrap_error(_predicted_validation(spark, data_dir, sampling))
 
 
-def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_support(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
     """Where shrinkage helps: validation error by how many training ratings the movie or the user has."""
-    return diagnostics.errors_by_support(*Inputs(spark, data_dir).subsets())
+    return diagnostics.errors_by_support(*Inputs(spark, data_dir, sampling).subsets())
 
 
-def split_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_rmse(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
     """How much the score varies: the full model's error on each of five holdouts of the whole log."""
-    trial = HoldoutTrial(Inputs(spark, data_dir).model_rows())
+    trial = HoldoutTrial(Inputs(spark, data_dir).model_rows(), sampling)
     fits = trial.fit([FULL_MODEL])
     scores = trial.score_each(fits)[FULL_MODEL]
     return small_table(
@@ -156,10 +169,10 @@ def split_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kfold_rmse(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
+def kfold_rmse(spark: SparkSession, data_dir: str, n_folds: int = 5, sampling: Sampling = Sampling()) -> DataFrame:
     """Stratified cross-validation of the full model, in which every rating is held out exactly once."""
     inputs = Inputs(spark, data_dir)
-    folded = inputs.with_features(assign_folds(inputs.ratings, n_folds))
+    folded = inputs.with_features(assign_folds(inputs.ratings, n_folds, sampling.seed))
     rows = stored(folded.select("rating_id", "fold", *MODEL_COLUMNS))
     fits = EffectFits(rows, [FULL_MODEL], Splits(range(1, n_folds + 1), "fold != split"))
     scores = score_splits(fits, derive(rows, split="fold"))[FULL_MODEL]
@@ -176,10 +189,11 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.backtest_by_year(inputs.with_features(inputs.ratings))
 
 
-def prune_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def prune_impact(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
     """What pruning the training set costs: its size and validation error, whole and pruned."""
     inputs = Inputs(spark, data_dir)
-    marked = inputs.with_features(mark_validated(split_ratings(inputs.ratings)))
+    split = split_ratings(inputs.ratings, sampling)
+    marked = with_model_features(mark_validated(split), inputs.genres.skewed_like(split))
     train, validation = Subsets.of(stored(marked.select("rating_id", "subset", "validated", *MODEL_COLUMNS)))
     names = {0: "full", 1: "pruned"}
     fits = EffectFits(train, [FULL_MODEL], Splits(list(names), "split = 0 OR validated"))
@@ -198,13 +212,15 @@ def prune_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compare_models(subsets: Subsets, out: Output, lambdas: Sequence[float]) -> DataFrame:
+def compare_models(
+    subsets: Subsets, out: Output, lambdas: Sequence[float], sampling: Sampling = Sampling()
+) -> DataFrame:
     """Score the ladder and the lambdas on holdouts, then the best model on the validation rows.
 
     All these fits share their passes over the training rows. Publishes ``lambdas``, the final ``model``, its
     ``predictions`` and the eight ``scores``, which are returned.
     """
-    tuned = HoldoutTrial(subsets.train).tune(lambdas, LADDER)
+    tuned = HoldoutTrial(subsets.train, sampling).tune(lambdas, LADDER)
     final, _ = concurrently(
         out.spark, partial(_validate, out, tuned.model, subsets.validation), partial(_write_sweep, out, tuned.sweep)
     )
@@ -214,13 +230,13 @@ def compare_models(subsets: Subsets, out: Output, lambdas: Sequence[float]) -> D
     return out.write("scores", small_table(out.spark, numbered, f"step int, method string, lam double, {_SCORE}"))
 
 
-def _predicted_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, validation = Inputs(spark, data_dir).subsets()
+def _predicted_validation(spark: SparkSession, data_dir: str, sampling: Sampling) -> DataFrame:
+    train, validation = Inputs(spark, data_dir, sampling).subsets()
     return fit_additive(train).predict(validation)
 
 
-def _trial(spark: SparkSession, data_dir: str) -> HoldoutTrial:
-    return HoldoutTrial(Inputs(spark, data_dir).subsets().train)
+def _trial(spark: SparkSession, data_dir: str, sampling: Sampling) -> HoldoutTrial:
+    return HoldoutTrial(Inputs(spark, data_dir, sampling).subsets().train, sampling)
 
 
 def _write_sweep(out: Output, scores: Mapping[float, Score]) -> DataFrame:

@@ -1,5 +1,6 @@
 """The first steps that many jobs share."""
 
+from collections.abc import Callable
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models.additive import AdditiveModel
 from halfstar.operators.features import MODEL_COLUMNS, genre_lookup, with_model_features
 from halfstar.operators.lookup import Lookup
+from halfstar.operators.sampling import Sampling
 from halfstar.operators.splitting import IS_TRAIN, IS_VALIDATION, prune_training, split_ratings
 from halfstar.sources.outputs import Output
 from halfstar.sources.tables import read_table, read_usable_ratings
@@ -25,11 +27,21 @@ class Subsets(NamedTuple):
         """Separate rows by their ``subset``."""
         return cls(split.where(IS_TRAIN), split.where(IS_VALIDATION))
 
+    @classmethod
+    def read(cls, out: Output) -> "Subsets":
+        """The pair that was published last."""
+        return cls(*out.read_together("subsets", *cls._fields))
+
+    def publish(self, out: Output) -> "Subsets":
+        """Write ``train`` and ``validation`` as one version of ``subsets``, and return what was written."""
+        return Subsets(*out.write_together("subsets", **self._asdict()))
+
 
 class Inputs:
     """The input tables of one data folder, and the usual ways to get them ready for a model."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> None:
+        self.sampling = sampling
         self.ratings = read_usable_ratings(spark, data_dir)
         self.movies = read_table(spark, data_dir, "movies")
 
@@ -49,15 +61,26 @@ class Inputs:
 
     def prepared(self, prune: bool = True) -> DataFrame:
         """The split ratings with their features. Pruning keeps only validated users and movies in training."""
-        split = split_ratings(self.ratings)
-        kept = prune_training(split) if prune else split
-        return self.with_features(kept).select("rating_id", "subset", *MODEL_COLUMNS)
+        return prepare(split_ratings(self.ratings, self.sampling), self.genres, prune)
 
     def subsets(self, prune: bool = True) -> Subsets:
         """``prepared``, stored and separated."""
         return Subsets.of(stored(self.prepared(prune)))
 
 
+def prepare(split: DataFrame, genres: Lookup, prune: bool) -> DataFrame:
+    """Split ratings with their features, and pruned if asked."""
+    featured = with_model_features(prune_training(split) if prune else split, genres.skewed_like(split))
+    return featured.select("rating_id", "subset", *MODEL_COLUMNS)
+
+
+def frozen_model(out: Output, model_dir: str | None, fit: Callable[[], AdditiveModel]) -> AdditiveModel:
+    """The model in ``model_dir``; or else the job's own, which is fitted and published on its first run only."""
+    if model_dir or out.versions("model").committed():
+        return AdditiveModel.load(out.spark, model_dir or out.current("model"))
+    return publish_model(out, fit())
+
+
 def publish_model(out: Output, model: AdditiveModel) -> AdditiveModel:
     """Store a model as the job's current one, and return the copy that any other job would load."""
     return AdditiveModel.load(out.spark, out.publish("model", partial(model.save, out.spark)))

@@ -15,7 +15,7 @@ from halfstar.plans.inputs import Inputs
 from halfstar.sources.landing import deliveries
 from halfstar.sources.outputs import Output
 from halfstar.sources.tables import read_table
-from halfstar.sources.workspace import stored
+from halfstar.sources.workspace import scratch_path, stored
 
 
 def merge_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,7 +46,8 @@ def refresh_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Refit with the feed's ratings appended to the log, and show every effect before and after.
 
     Both fits share their passes. They are published as successive versions of ``model``: the old one stays
-    readable, and readers switch to the new one only when it is complete.
+    readable, and readers switch to the new one only when it is complete. A folder that already has a model gets
+    only the new one, so a rerun never takes readers back.
     """
     out, inputs = Output.for_job(spark, "refresh_model", out_dir), Inputs(spark, data_dir)
     events = read_table(spark, data_dir, "rating_feed").where(IS_USABLE).drop("received_at").distinct()
@@ -54,12 +55,14 @@ def refresh_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
     rows = stored(inputs.with_features(both).select("rating_id", "live", *MODEL_COLUMNS))
     fits = EffectFits(rows, [FULL_MODEL], Splits([0, 1], "split = 1 OR NOT live"))
 
-    def publish(split: int, age: str) -> DataFrame:
-        folder = out.publish("model", partial(fits.model(FULL_MODEL, split).save, spark))
+    def store(split: int, age: str, is_published: bool) -> DataFrame:
+        save = partial(fits.model(FULL_MODEL, split).save, spark)
+        folder = (out if is_published else Output(spark, scratch_path(spark))).publish("model", save)
         return read_model_table(spark, folder).toDF("effect", "level", f"{age}_n", f"{age}_value")
 
+    is_first = not out.versions("model").committed()
     return summarise(
-        stack([publish(0, "old"), publish(1, "new")]),
+        stack([store(0, "old", is_published=is_first), store(1, "new", is_published=True)]),
         "effect",
         "level",
         old_n="coalesce(max(old_n), 0)",

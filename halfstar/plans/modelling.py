@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.frames import count_rows, derive, measure, project
 from halfstar.functions.numeric import double
 from halfstar.models import joint, refinements
-from halfstar.models.additive import read_model_table
+from halfstar.models.additive import AdditiveModel, read_model_table
 from halfstar.models.effects import (
     BASELINE,
     DEFAULT_LAMBDA,
@@ -45,13 +45,19 @@ def fit_model(
     return read_model_table(spark, out.publish("model", partial(model.save, spark)))
 
 
-def predict_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score every request with the stored model, showing each term; an unseen level gives no prediction.
 
-    Publishes the ``model`` and the ``predictions``, and reports how many got none in ``row_counts``.
+    The model is the one saved in ``model_dir``; without that, it is fitted and published as ``model``. Publishes
+    the ``predictions``, and reports how many got none in ``row_counts``.
     """
     out, inputs = Output.for_job(spark, "predict_requests", out_dir), Inputs(spark, data_dir)
-    model = publish_model(out, fit_additive(inputs.model_rows()))
+    if model_dir:
+        model = AdditiveModel.load(spark, model_dir)
+    else:
+        model = publish_model(out, fit_additive(inputs.model_rows()))
     predicted = model.predict(inputs.with_features(read_table(spark, data_dir, "score_requests")))
     terms = [effect.term for effect in model.tables]
     written = out.write("predictions", predicted.select("request_id", TIME.key, WEEK.key, *terms, "prediction"))

@@ -7,7 +7,7 @@ from halfstar.functions.genres import genre_pieces
 from halfstar.operators.audit import count_findings, unusable_rows
 from halfstar.operators.features import with_calendar
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.sampling import TUNING_DRAWS, VALIDATION_DRAW, Strata, draw_holdouts
+from halfstar.operators.sampling import Sampling, Strata
 from halfstar.operators.splitting import check_coverage, prune_mutually, split_ratings
 from halfstar.plans.inputs import Inputs, Subsets
 from halfstar.sources.outputs import Output
@@ -56,10 +56,10 @@ def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(pieces, "movie_id", position="index + 1", genre="genre")
 
 
-def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_strata(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
     """The quartile classes of rating that sampling keeps in proportion, with their sizes and holdout quotas."""
     strata = Strata.of(read_usable_ratings(spark, data_dir))
-    classes = zip(strata.breaks, strata.breaks[1:] or strata.breaks, strata.sizes, strata.quotas())
+    classes = zip(strata.breaks, strata.breaks[1:] or strata.breaks, strata.sizes, strata.quotas(sampling.share))
     return small_table(
         spark,
         [(number, *figures) for number, figures in enumerate(classes) if strata.sizes[number]],
@@ -67,26 +67,28 @@ def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_holdout(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
     """A reproducible sample of exactly a tenth of each rating stratum, rounded up."""
-    drawn = draw_holdouts(read_usable_ratings(spark, data_dir).drop("ts"), [VALIDATION_DRAW])
+    drawn = sampling.draw_validation(read_usable_ratings(spark, data_dir).drop("ts"))
     return drawn.where("size(held_out) > 0").select("rating_id", "stratum", "user_id", "movie_id", "rating")
 
 
-def repeated_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_holdouts(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
     """Five independent stratified tenths, numbered by ``rep``. Unlike folds, they may overlap."""
-    drawn = draw_holdouts(read_usable_ratings(spark, data_dir).select("rating_id", "rating"), TUNING_DRAWS)
+    drawn = sampling.draw_for_tuning(read_usable_ratings(spark, data_dir).select("rating_id", "rating"))
     return drawn.selectExpr("explode(held_out) AS rep", "rating_id", "stratum")
 
 
-def train_validation_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_validation_split(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sampling: Sampling = Sampling()
+) -> DataFrame:
     """The stratified 90/10 split of the usable ratings, with every validation user and movie in training.
 
-    Writes ``train`` and ``validation``, checks their coverage and reports ``row_counts``.
+    Publishes both as ``subsets``, checks their coverage and reports ``row_counts``.
     """
     out = Output.for_job(spark, "train_validation_split", out_dir)
-    split = split_ratings(read_usable_ratings(spark, data_dir))
-    train, validation = out.write_all(**Subsets.of(split)._asdict())
+    split = split_ratings(read_usable_ratings(spark, data_dir), sampling)
+    train, validation = Subsets.of(split).publish(out)
     written = stack([train, validation])
     check_coverage(written)
     unusable = unusable_rows(read_table(spark, data_dir, "ratings"))
@@ -94,19 +96,21 @@ def train_validation_split(spark: SparkSession, data_dir: str, out_dir: str | No
     return written.select("rating_id", "subset", "returned", "user_id", "movie_id", "rating")
 
 
-def prepare_model_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_model_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sampling: Sampling = Sampling()
+) -> DataFrame:
     """The split ratings with genres and calendar features, training cut to validated users and movies.
 
-    Writes ``train`` and ``validation``, and reports in ``row_counts`` how many rows were pruned.
+    Publishes both as ``subsets``, and reports in ``row_counts`` how many rows were pruned.
     """
-    out, inputs = Output.for_job(spark, "prepare_model_tables", out_dir), Inputs(spark, data_dir)
-    train, validation = out.write_all(**Subsets.of(inputs.prepared())._asdict())
+    out, inputs = Output.for_job(spark, "prepare_model_tables", out_dir), Inputs(spark, data_dir, sampling)
+    train, validation = Subsets.of(inputs.prepared()).publish(out)
     counts = count_rows(usable=inputs.ratings, train=train, validation=validation)
     out.report("row_counts", **counts, pruned=counts["usable"] - counts["train"] - counts["validation"])
     return stack([train, validation])
 
 
-def mutual_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def mutual_coverage(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
     """The split, pruned back and forth until training and validation have the same users and movies."""
-    split = split_ratings(read_usable_ratings(spark, data_dir))
+    split = split_ratings(read_usable_ratings(spark, data_dir), sampling)
     return prune_mutually(split.select("rating_id", "subset", "user_id", "movie_id"))

@@ -21,12 +21,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry[:-1] for entry in listing.split(prefix)[1:])
 
 
-def size_of(spark: SparkSession, location: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    system, path = _locate(spark, location)
-    return system.getContentSummary(path).getLength()
-
-
 def describe_files(spark: SparkSession, location: str) -> list[tuple[str, int, int]]:
     """Path, size and modification time of a file, or of every file below a folder."""
     system, path = _locate(spark, location)
@@ -47,6 +41,14 @@ def create_file(spark: SparkSession, location: str, text: str = "") -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    system, path = _locate(spark, location)
+    _, new_path = _locate(spark, new_location)
+    if system.exists(new_path) or not system.rename(path, new_path):
+        raise OSError(f"Cannot rename {location} to {new_location}")
+
+
 def write_json(spark: SparkSession, location: str, content: dict[str, Any]) -> None:
     """Create a JSON file. Fails if the file exists."""
     create_file(spark, location, json.dumps(content, indent=2) + "\n")

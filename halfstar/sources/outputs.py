@@ -82,12 +82,7 @@ class Output:
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, out_dir: str | None) -> "Output":
         """``out_dir``, or else a new folder named after the job in the shared folder."""
-        return cls(spark, str(out_dir)) if out_dir else cls.fresh(spark, job)
-
-    @classmethod
-    def fresh(cls, spark: SparkSession, job: str, parent: str | None = None) -> "Output":
-        """A new folder named after the job, below ``parent`` or else in the shared folder."""
-        folder = f"{parent or shared_folder(spark)}/{job}-{uuid4().hex[:12]}"
+        folder = str(out_dir or f"{shared_folder(spark)}/{job}-{uuid4().hex[:12]}")
         logger.info("%s writes to %s", job, folder)
         return cls(spark, folder)
 
@@ -113,14 +108,22 @@ class Output:
         """Replace a Parquet table and return what was written."""
         return self.spark.read.schema(rows.schema).parquet(self.publish(name, rows.write.parquet))
 
-    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
-        """Write several independent tables side by side."""
-        return map_concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
+    def write_together(self, name: str, /, **tables: DataFrame) -> list[DataFrame]:
+        """Replace several tables as one version, so that no reader can pair a new one with an old one."""
+        with self.versions(name).new() as version:
+            paths = {part: f"{version.path}/{part}" for part in tables}
+            map_concurrently(self.spark, lambda part: tables[part].write.parquet(paths[part]), tables)
+        return [self.spark.read.schema(rows.schema).parquet(paths[part]) for part, rows in tables.items()]
 
     def read(self, name: str) -> DataFrame:
         """The current version of a table."""
         return self.spark.read.parquet(self.current(name))
 
+    def read_together(self, name: str, *parts: str) -> list[DataFrame]:
+        """Tables that were written together, all from the current version."""
+        folder = self.current(name)
+        return [self.spark.read.parquet(f"{folder}/{part}") for part in parts]
+
     def report(self, name: str, /, **figures: Any) -> None:
         """Log a few figures and publish them as JSON."""
         logger.info("%s: %s", name, figures)

@@ -12,7 +12,6 @@ Both can compute aggregates of the rows in the same pass.
 
 import tempfile
 from typing import Any, NamedTuple
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,9 +22,6 @@ from halfstar.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Sizes at which a table is worth several tasks, but Spark would read it with only one or two.
-SMALL_SCAN_BYTES = range(2**20, 2**26)
-
 
 class Measured(NamedTuple):
     """Materialised rows, with the aggregates that were computed while they were written."""
@@ -81,11 +77,3 @@ def stored_with(rows: DataFrame, /, **measures: str) -> Measured:
     """``stored``, also computing aggregate ``measures`` of the rows."""
     observation = Observation()
     return Measured(stored(rows.observe(observation, *named(**measures))), observation.get)
-
-
-def spread(scan: DataFrame, id_column: str) -> DataFrame:
-    """Deal a table of one or two small files out over all cores, ahead of costly work on each row."""
-    spark, paths = scan.sparkSession, scan.inputFiles()
-    if len(paths) in (1, 2) and sum(files.size_of(spark, unquote(path)) for path in paths) in SMALL_SCAN_BYTES:
-        return scan.repartition(spark.sparkContext.defaultParallelism, id_column)
-    return scan

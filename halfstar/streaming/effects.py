@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.frames import measure, project, stack, summarise
-from halfstar.functions.numeric import double, shrunk_mean
+from halfstar.functions.numeric import double
 from halfstar.functions.validity import IS_USABLE
 from halfstar.models.additive import AdditiveModel
-from halfstar.models.effects import DEFAULT_LAMBDA, USER
-from halfstar.operators.lookup import sharing_key_with
+from halfstar.models.effects import DEFAULT_LAMBDA, MOVIE, USER
+from halfstar.operators.lookup import attach
+from halfstar.operators.revisions import rating_revisions
 from halfstar.sources.batched import UpsertTable
 from halfstar.sources.outputs import Output
-from halfstar.streaming.job import CATCH_UP, StreamJob, Trigger, usable_events
+from halfstar.streaming.job import CATCH_UP, StreamJob, Trigger, computed_once, usable_events
 
 
 class LiveMovieEffects(StreamJob):
@@ -50,47 +51,29 @@ class LiveMovieEffects(StreamJob):
 class LiveUserEffects(StreamJob):
     """Keeps a user effect from live ratings alone, against the frozen mean and movie effects of ``model``.
 
-    A user's latest rating of a movie replaces their earlier ones, whenever it arrives. The table ``standing``
-    holds those ratings, and after each batch only the users in it are summed again.
+    A user's latest rating of a movie replaces their earlier ones, whenever it arrives. The stream's state holds those
+    ratings and each user's sums, so a batch reads and writes only what it changes.
     """
 
     def __init__(self, out: Output, model: AdditiveModel, trigger: Trigger = CATCH_UP) -> None:
         super().__init__(out, trigger)
         self._model = model.through(USER)
-        self.standing = UpsertTable(
-            out,
-            "standing",
-            "user_id bigint, movie_id bigint, ts bigint, event_id bigint, residual double, is_new boolean",
-            key=["user_id", "movie_id"],
-            precedence=["ts", "event_id"],
-        )
         schema = "user_id bigint, n_movies bigint, b_u double, is_new boolean"
         self.users = UpsertTable(out, "users", schema, ["user_id"])
 
     def start(self, feed: DataFrame) -> list[StreamingQuery]:
         """Follow the rating feed. Copies need no state: an event cannot outrank itself."""
-        return [self._for_each_batch("users", feed.where(IS_USABLE), self._update)]
+        revisions = attach(rating_revisions(feed.where(IS_USABLE)), self._model.tables[MOVIE].skewed_by(MOVIE.support))
+        residuals = f"sum(change - IF(is_first, {double(self._model.mu)} + coalesce(b_i, 0), 0))"
+        sums = summarise(revisions, "user_id", n_movies="count_if(is_first)", residuals=residuals)
+        return [self._for_each_batch("users", sums, self._update, mode="update")]
 
     def read(self) -> DataFrame:
         """One row per user with a live rating; ``is_new`` marks those whom the model has not seen."""
         return self.users.read()
 
-    def _update(self, events: DataFrame, batch_id: int) -> None:
-        residuals = project(
-            self._model.with_terms(events.distinct()),
-            "user_id",
-            "movie_id",
-            "ts",
-            "event_id",
-            residual=f"rating - {double(self._model.mu)} - coalesce(b_i, 0)",
-            is_new="b_u IS NULL",
-        )
-        self.standing.upsert(residuals, batch_id)
-        changed = summarise(
-            self.standing.read(only=sharing_key_with(events, "user_id")),
-            "user_id",
-            n_movies="count(*)",
-            b_u=shrunk_mean("residual", self._model.shrinkage.user),
-            is_new="bool_and(is_new)",
-        )
-        self.users.upsert(changed, batch_id)
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch) as sums:
+            known = attach(sums, self._model.tables[USER].giving(is_known="true"))
+            b_u = f"residuals / (n_movies + {double(self._model.shrinkage.user)})"
+            self.users.upsert(project(known, "user_id", "n_movies", b_u=b_u, is_new="is_known IS NULL"), batch_id)

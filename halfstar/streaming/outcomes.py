@@ -10,6 +10,7 @@ from halfstar.sources.outputs import Output
 from halfstar.streaming.job import CATCH_UP, StreamJob, Trigger, usable_events
 
 MATCH_WINDOW = DAY
+LANES = 3
 
 _PERIOD = f"(ts div {MATCH_WINDOW} - int(ts % {MATCH_WINDOW} < 0))"
 
@@ -20,10 +21,16 @@ class RequestOutcomes(StreamJob):
     Either side may come at any time and any clock may be wrong, so the join has no watermark. That rules out
     an outer join, which waits for one. Instead a request is stored as unanswered at once, and its first match
     withdraws that row. The day is part of the join key, so a pair's requests meet only its nearby ratings.
+
+    Each side is dealt into ``lanes`` by its id and copied to every lane of the other side. One flooded user, movie
+    and day thus spreads over ``lanes`` squared keys, for ``lanes`` times the state. A folder keeps its number.
     """
 
-    def __init__(self, out: Output, trigger: Trigger = CATCH_UP) -> None:
+    def __init__(self, out: Output, trigger: Trigger = CATCH_UP, lanes: int = LANES) -> None:
         super().__init__(out, trigger)
+        if not out.versions("layout").committed():
+            out.report("layout", lanes=lanes)
+        self._lanes = out.read_report("layout")["lanes"]
         self.outcomes = UpsertTable(
             out,
             "outcomes",
@@ -40,7 +47,11 @@ class RequestOutcomes(StreamJob):
         periods = f"explode(array({_PERIOD}, {_PERIOD} + 1))"
         asked = project(complete, "request_id", *pair, asked_ts="ts", period=periods)
         rated = project(usable_events(feed), "event_id", *pair, "rating", "ts", period=_PERIOD)
-        nearby = derive(asked.join(rated, [*pair, "period"]), delay_seconds="ts - asked_ts")
+        every_lane = f"explode(sequence(0L, {self._lanes - 1}))"
+        asked = derive(asked, request_lane=f"pmod(xxhash64(request_id), {self._lanes})", event_lane=every_lane)
+        rated = derive(rated, request_lane=every_lane, event_lane=f"pmod(xxhash64(event_id), {self._lanes})")
+        joined = asked.join(rated, [*pair, "period", "request_lane", "event_lane"])
+        nearby = derive(joined, delay_seconds="ts - asked_ts")
         matches = nearby.where(f"delay_seconds BETWEEN 0 AND {MATCH_WINDOW}")
         news = stack([matches.select("request_id", "event_id", "rating", "delay_seconds"), complete[["request_id"]]])
         return [self._for_each_batch("outcomes", news, self._store)]

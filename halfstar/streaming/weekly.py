@@ -1,20 +1,18 @@
 """Weekly figures kept up to date from the live feed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.frames import derive, named, project, stack, summarise
-from halfstar.functions.calendar import DAY, EPOCH_INTO_WEEK, HALF_WEEK, WEEK
+from halfstar.frames import stack, summarise
+from halfstar.functions.calendar import DAY, WEEK
 from halfstar.functions.validity import IS_USABLE
 from halfstar.operators.charts import LIST_LENGTH
-from halfstar.operators.copies import thin_copies
 from halfstar.operators.features import with_calendar
 from halfstar.operators.ranking import top_k
 from halfstar.sources.batched import UpsertTable
 from halfstar.sources.outputs import Output
 from halfstar.sources.tables import SCHEMAS
-from halfstar.streaming.job import CATCH_UP, StreamJob, Trigger, usable_events
+from halfstar.streaming.job import CATCH_UP, StreamJob, Trigger, computed_once, usable_events
 
 LATE_AFTER = DAY
 MAX_DELAY = WEEK
@@ -51,9 +49,8 @@ class WeeklyMeans(StreamJob):
 class WeeklyCharts(StreamJob):
     """Keeps each week's most-rated movies, counting only events whose clock agrees with their arrival.
 
-    Untimely events go to the table ``untimely`` before the watermark sees them, so a wrong clock cannot close
-    a week. The state of closed weeks is dropped. First copies must come in order of ``received_at`` from one
-    batch to the next; then no timely event can be behind the watermark.
+    The others go to the table ``untimely``. A week is thus closed to whatever arrives over a week after its end.
+    That is a test of each row, not a watermark, so no order of batches can lose a timely event.
     """
 
     def __init__(self, out: Output, trigger: Trigger = CATCH_UP) -> None:
@@ -64,14 +61,8 @@ class WeeklyCharts(StreamJob):
 
     def start(self, feed: DataFrame) -> list[StreamingQuery]:
         """Follow the rating feed."""
-        arrivals = thin_copies(feed.where(f"{IS_USABLE} AND {_IS_TIMELY}"), "event_id")
-        timely = (
-            derive(arrivals, rated_at="timestamp_seconds(ts)")
-            .withWatermark("rated_at", f"{MAX_DELAY + MAX_CLOCK_LEAD + 1} seconds")
-            .dropDuplicates(["event_id", "rated_at"])
-        )
-        week = F.window("rated_at", f"{WEEK} seconds", startTime=f"{WEEK - EPOCH_INTO_WEEK} seconds")
-        counts = timely.groupBy(week, "movie_id").agg(*named(n_ratings="count(*)", mean_rating="avg(rating)"))
+        timely = with_calendar(usable_events(feed.where(_IS_TIMELY)))
+        counts = summarise(timely, "week_ts", "movie_id", n_ratings="count(*)", mean_rating="avg(rating)")
         untimely = feed.where(f"{IS_USABLE} AND NOT {_IS_TIMELY}")
         return [
             self._for_each_batch("counts", counts, self._update_charts, mode="update"),
@@ -84,13 +75,13 @@ class WeeklyCharts(StreamJob):
 
     def _update_charts(self, changed: DataFrame, batch_id: int) -> None:
         """Counts only grow, so a movie can be on a new chart only if it was on the old one or has changed."""
-        sunday = f"unix_seconds(window.start) + {HALF_WEEK}"
-        fresh = project(changed, "movie_id", "n_ratings", "mean_rating", week_ts=sunday)
-        contenders = summarise(
-            stack([self.charts.read(), fresh]),
-            "week_ts",
-            "movie_id",
-            n_ratings="max(n_ratings)",
-            mean_rating="max_by(mean_rating, n_ratings)",
-        )
-        self.charts.replace(top_k(contenders, "week_ts", "n_ratings DESC, movie_id", LIST_LENGTH))
+        with computed_once(changed) as fresh:
+            charted = self.charts.read(only=lambda rows: rows.join(fresh[["week_ts"]].distinct(), "week_ts", "semi"))
+            contenders = summarise(
+                stack([charted, fresh]),
+                "week_ts",
+                "movie_id",
+                n_ratings="max(n_ratings)",
+                mean_rating="max_by(mean_rating, n_ratings)",
+            )
+            self.charts.upsert(top_k(contenders, "week_ts", "n_ratings DESC, movie_id", LIST_LENGTH), batch_id)

@@ -52,7 +52,7 @@ def test_a_batch_is_appended_once(spark, out):
 
 
 def test_upserts_survive_compaction_and_a_failed_batch(spark, out, monkeypatch):
-    monkeypatch.setattr(batched, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(batched, "RUNS_PER_MERGE", 2)
     table, reader = (UpsertTable(out, "table", SCHEMA, ["key"]) for _ in range(2))
     table.upsert(small_table(spark, [(1, "a"), (2, "a"), (3, "a")], SCHEMA))
     table.upsert(small_table(spark, [(2, "b")], SCHEMA))
@@ -60,11 +60,30 @@ def test_upserts_survive_compaction_and_a_failed_batch(spark, out, monkeypatch):
         table.upsert(failing(spark))
     assert contents(reader.read()) == [(1, "a"), (2, "b"), (3, "a")]
     table.upsert(small_table(spark, [(3, None), (4, "c")], SCHEMA))
-    assert [version.label for version in out.versions("table").committed()][-2:] == ["snapshot", "changes"]
+    assert [version.label for version in out.versions("table").committed()][-2:] == ["level-1-from-1", "changes"]
     assert contents(reader.read()) == [(1, "a"), (2, "b"), (3, None), (4, "c")]
     assert contents(reader.read(only=lambda rows: rows.where("key IN (1, 3)"))) == [(1, "a"), (3, None)]
 
 
+def test_merging_runs_never_rewrites_the_snapshot(spark, out, monkeypatch):
+    monkeypatch.setattr(batched, "RUNS_PER_MERGE", 2)
+    table = UpsertTable(out, "table", SCHEMA, ["key"])
+    table.replace(derive(spark.range(1000).toDF("key"), value="'old'"))
+    for batch in range(5):
+        table.upsert(small_table(spark, [(0, str(batch)), (1 + batch, "new")], SCHEMA), batch)
+    _, *runs = out.versions("table").committed()
+    assert spark.read.parquet(*(run.path for run in runs)).count() == 5 * 2 + 2 * 3 + 5
+    assert contents(table.read().where("key < 7")) == [(0, "4"), *((key, "new") for key in range(1, 6)), (6, "old")]
+
+
+def test_tables_written_together_are_replaced_together(spark, out):
+    first, second = (small_table(spark, [(1, value)], SCHEMA) for value in ("first", "second"))
+    out.write_together("pair", left=first, right=first)
+    with pytest.raises(PySparkException):
+        out.write_together("pair", left=second, right=failing(spark))
+    assert [contents(rows) for rows in out.read_together("pair", "left", "right")] == [[(1, "first")]] * 2
+
+
 @pytest.mark.parametrize(
     ("kind", "start", "changes", "statement"),
     [
@@ -85,11 +104,11 @@ def test_batches_may_come_backwards_and_twice(spark, out, tmp_path, kind, start,
     assert merged.quarantine.read().count() == 1
 
 
-def test_a_refresh_keeps_the_old_model_readable(spark, out, tmp_path):
-    maintenance.refresh_model(spark, write_tables(tmp_path, **ODD_ROWS), out.folder)
-    old, new = out.versions("model").committed()
-    assert new.path == out.current("model")
-    assert [AdditiveModel.load(spark, version.path).n_ratings for version in (old, new)] == [9, 14]
+def test_a_refresh_keeps_the_old_model_readable_and_never_returns_to_it(spark, out, tmp_path):
+    data_dir = write_tables(tmp_path, **ODD_ROWS)
+    assert_same_table(*(maintenance.refresh_model(spark, data_dir, out.folder) for _ in range(2)))
+    versions = out.versions("model").committed()
+    assert [AdditiveModel.load(spark, version.path).n_ratings for version in versions] == [9, 14, 14]
 
 
 def test_the_audit_quarantines_unusable_rows_with_their_faults(spark, out, tmp_path):

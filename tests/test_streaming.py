@@ -1,5 +1,6 @@
 """Streaming jobs resume after a crash and cope with late copies, in whatever order the rows come."""
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -7,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 from halfstar.frames import project
 from halfstar.models.fitting import fit_additive
 from halfstar.operators.copies import thin_copies
-from halfstar.plans import replays_sql
+from halfstar.plans import replays, replays_sql
 from halfstar.plans.inputs import Inputs
 from halfstar.sources.landing import stream_table, stream_text_files
+from halfstar.sources.outputs import Output
 from halfstar.sources.tables import table_path
 from halfstar.streaming.effects import LiveMovieEffects, LiveUserEffects
 from halfstar.streaming.intake import FeedPreparation, RatingFileIntake
@@ -18,7 +20,7 @@ from halfstar.streaming.outcomes import RequestOutcomes
 from halfstar.streaming.scoring import ErrorMonitor, RequestScoring
 from halfstar.streaming.weekly import WeeklyCharts, WeeklyMeans
 from tests.compare import assert_same_table, run_sql
-from tests.made_up import DAY, NOON, as_table, instant
+from tests.made_up import DAY, NOON, as_table, instant, write_tables
 
 FEED, REQUESTS = ["rating_feed"], ["score_requests"]
 
@@ -26,6 +28,7 @@ FEED, REQUESTS = ["rating_feed"], ["score_requests"]
 CASES = {
     "STREAM_PREPARE_RATINGS": (FEED, lambda out, inputs, model: FeedPreparation(out, inputs.movies)),
     "STREAM_WEEKLY_MEAN": (FEED, lambda out, inputs, model: WeeklyMeans(out)),
+    "STREAM_WEEKLY_TOP_MOVIES": (FEED, lambda out, inputs, model: WeeklyCharts(out)),
     "STREAM_MOVIE_EFFECT": (FEED, lambda out, inputs, model: LiveMovieEffects(out, inputs.ratings)),
     "STREAM_USER_EFFECT": (FEED, lambda out, inputs, model: LiveUserEffects(out, model)),
     "STREAM_MODEL_ERROR": (FEED, lambda out, inputs, model: ErrorMonitor(out, model, inputs.movies)),
@@ -104,7 +107,7 @@ def test_text_files_are_loaded_once(spark, out, tmp_path):
     ]
 
 
-def test_charts_close_old_weeks_but_not_for_a_wrong_clock(spark, out, tmp_path):
+def test_charts_set_untimely_events_aside_and_ignore_a_wrong_clock(spark, out, tmp_path):
     old, now = NOON - 70 * DAY, NOON + 7 * DAY - 1
     first = [
         (1, 1, 10, 4.0, old, instant(old)),
@@ -118,9 +121,63 @@ def test_charts_close_old_weeks_but_not_for_a_wrong_clock(spark, out, tmp_path):
     crash_after_storing(WeeklyCharts(out), stream_table(spark, str(tmp_path / "feed"), "rating_feed"))
 
     job = WeeklyCharts(out)
-    counting, setting_aside = job.start(stream_table(spark, str(tmp_path / "feed"), "rating_feed"))
-    counting.awaitTermination()
-    setting_aside.awaitTermination()
+    job.run(stream_table(spark, str(tmp_path / "feed"), "rating_feed"))
     assert sorted((row.movie_id, row.n_ratings) for row in job.read().collect()) == [(10, 1), (20, 1), (40, 1)]
     assert sorted(row.event_id for row in job.untimely.read().collect()) == [3, 5]
-    assert [state.numRowsTotal for state in counting.lastProgress.stateOperators] == [2, 2]
+
+
+@pytest.mark.parametrize("order", ["interleaved", "reversed"])
+def test_charts_do_not_depend_on_the_batches(spark, sample_dir, out, tmp_path, order):
+    feed = pq.read_table(table_path(sample_dir, "rating_feed"))
+    rows = np.arange(len(feed))
+    batches = [rows[first::4] for first in range(4)] if order == "interleaved" else np.array_split(rows[::-1], 4)
+    for number, batch in enumerate(batches):
+        land(feed.take(batch), tmp_path / "feed", number)
+    job = WeeklyCharts(out)
+    job.run(stream_table(spark, str(tmp_path / "feed"), "rating_feed", files_per_batch=1))
+    assert_same_table(job.read(), run_sql(sample_dir, replays_sql.STREAM_WEEKLY_TOP_MOVIES))
+
+
+def test_a_replay_that_was_stopped_resumes_in_its_folder(spark, out, tmp_path, monkeypatch):
+    # Made-up lines and file names, with byte-order marks and awkward characters put in on purpose.
+    names = ["a.dat", "_b 100%+é/=.d", "", "c", "d"]
+    lines = [(line, name) for name in names for line in ["\ufeff1::2::3::4"] * 2 + ["1::2::3::4", "1::2::3::4\r", ""]]
+    data_dir, run = write_tables(tmp_path, rating_lines=lines), RatingFileIntake.run
+
+    def run_and_stop(job, *streams):
+        run(job, *streams)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(RatingFileIntake, "run", run_and_stop)
+        replays.stream_ingest_rating_log(spark, data_dir, out.folder)
+    assert 0 < sum(row.n_lines for row in RatingFileIntake(out).read().collect()) < len(lines)
+    resumed = replays.stream_ingest_rating_log(spark, data_dir, out.folder)
+    assert_same_table(resumed, run_sql(data_dir, replays_sql.STREAM_INGEST_RATING_LOG))
+    assert len(out.versions("ratings").committed()) == 3
+
+
+def test_a_user_effect_batch_touches_only_what_it_changes(spark, sample_dir, model, out, tmp_path, no_broadcasts):
+    feed = pq.read_table(table_path(sample_dir, "rating_feed"))
+    land(feed, tmp_path / "feed", "history")
+    job = LiveUserEffects(out, model)
+    job.run(stream_table(spark, str(tmp_path / "feed"), "rating_feed"))
+    assert_same_table(job.read(), run_sql(sample_dir, replays_sql.STREAM_USER_EFFECT))
+
+    flood = [(10**9 + number, -77, 5, 1.0 + number % 3, NOON + number, instant(NOON)) for number in range(300)]
+    land(as_table("rating_feed", flood), tmp_path / "feed", "news")
+    (query,) = job.start(stream_table(spark, str(tmp_path / "feed"), "rating_feed"))
+    query.awaitTermination()
+    assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == [1, 1]
+    assert out.read("users").select("user_id", "n_movies").collect() == [(-77, 1)]
+
+
+def test_one_flooded_user_movie_and_day_spreads_over_the_state(spark, tmp_path):
+    out = Output(spark, str(tmp_path / "out"))
+    land(as_table("score_requests", [(number, 1, 2, NOON) for number in range(40)]), tmp_path / "requests", "all")
+    land(as_table("rating_feed", [(number, 1, 2, 3.0, NOON, instant(NOON)) for number in range(40)]), tmp_path / "feed", "all")
+    job = RequestOutcomes(out)
+    job.run(stream_table(spark, str(tmp_path / "requests"), *REQUESTS), stream_table(spark, str(tmp_path / "feed"), *FEED))
+    assert job.read().count() == 40 * 40
+    state = spark.read.format("statestore").load(out.path("_checkpoints/outcomes"), joinSide="right")
+    assert state.select("partition_id").distinct().count() > 1
