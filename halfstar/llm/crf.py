@@ -102,7 +102,9 @@ def train_chain(
     return ChainModel(features, weights.astype(np.float32), transitions.astype(np.float32), outside)
 
 
-def forward_backward(emissions: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    emissions: np.ndarray, bounds: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each word's label probabilities, and the expected number of each transition over all chains."""
     steps, moves = _steps(bounds), np.exp(transitions)
     odds = np.exp(emissions - emissions.max(axis=1, keepdims=True))

@@ -15,14 +15,16 @@ BLOCK_TAGS = frozenset(
 BREAK_TAGS = frozenset("body head hr html".split())
 # Elements whose content is never shown as text.
 OPAQUE_TAGS = "audio canvas iframe noscript object script style svg template textarea title video".split()
-# The open elements that a start tag ends, besides a paragraph.
+# The open elements that a start tag ends. Any other block ends only a paragraph.
 IMPLIED_ENDS = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
+    "li": {"p", "li"},
+    "dd": {"p", "dd", "dt"},
+    "dt": {"p", "dd", "dt"},
+    "td": {"p", "td", "th"},
+    "th": {"p", "td", "th"},
+    "tr": {"p", "td", "th", "tr"},
+    "button": set(),
+    "select": set(),
 }
 
 _MARKUP = re.compile(
@@ -111,14 +113,14 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if text:
-            self.pieces.append(html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
+            self.pieces.append(html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             if self.in_link:
                 self.link_chars += len(self.pieces[-1].strip())
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
             self.finish_block()
-            while self.path.tag == "p" and tag not in ("button", "select") or self.path.tag in IMPLIED_ENDS.get(tag, ()):
+            while self.path.tag in IMPLIED_ENDS.get(tag, {"p"}):
                 self._leave()
             self._enter(tag, _labels(attributes) if attributes else frozenset())
         elif tag == "a":

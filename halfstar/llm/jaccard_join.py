@@ -68,7 +68,8 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
         label="coalesce(label, set_id)",
         n_links="copies - 1 + coalesce(n_links, 0)",
     )
-    firsts = settle(summarise(rows.where("n_links > 0"), "label", lead="min(struct(isnull(doc_id), doc_id, digest, row))"))
+    lead = "min(struct(isnull(doc_id), doc_id, digest, row))"
+    firsts = settle(summarise(rows.where("n_links > 0"), "label", lead=lead))
     return project(
         rows.join(firsts.lookup, "label", "left"),
         *DOCUMENT_KEY,
@@ -141,7 +142,10 @@ def _suspects(sets: DataFrame, threshold: Fraction) -> DataFrame:
     alike = "entry -> entry.n_sets BETWEEN held[spare].n_sets / 2 AND held[spare].n_sets * 2"
     return project(
         enough,
-        *("set_id", *DOCUMENT_KEY, "n_shingles", "copies"),
+        "set_id",
+        *DOCUMENT_KEY,
+        "n_shingles",
+        "copies",
         prefix="slice(held.shingle, 1, spare + 1)",
         home=f"array_min(filter(held, {alike}).shingle)",
     )
@@ -155,7 +159,8 @@ def _assign_cells(suspects: DataFrame, cell_shingles: int) -> DataFrame:
 
 def _crowded(sets: DataFrame, key: str, cell_shingles: int) -> Table:
     """The keys whose sets are too many for one task, with the number of ``ways`` to deal them."""
-    return settle(summarise(sets, key, ways=f"least(count(*), ceil(sum(n_shingles) / {cell_shingles}))").where("ways > 1"))
+    ways = f"least(count(*), ceil(sum(n_shingles) / {cell_shingles}))"
+    return settle(summarise(sets, key, ways=ways).where("ways > 1"))
 
 
 def _with_ways(sets: DataFrame, crowded: Table, key: str) -> DataFrame:
@@ -165,10 +170,12 @@ def _with_ways(sets: DataFrame, crowded: Table, key: str) -> DataFrame:
 def _visits(residents: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set with the earlier cells that hold one of its prefix shingles in a set of a fitting size."""
     probes = project(residents, "set_id", "n_shingles", "cell", shingle="explode(prefix)")
-    hosts = summarise(derive(probes, host="cell"), "shingle", "host", smallest="min(n_shingles)", largest="max(n_shingles)")
+    sizes = {"smallest": "min(n_shingles)", "largest": "max(n_shingles)"}
+    hosts = summarise(derive(probes, host="cell"), "shingle", "host", **sizes)
     low, high = threshold.as_integer_ratio()
     fits = f"host < cell AND n_shingles * {low} <= largest * {high} AND smallest * {low} <= n_shingles * {high}"
-    return settle(project(probes.join(hosts, "shingle").where(fits), "set_id", "n_shingles", cell="host").distinct()).rows
+    visits = project(probes.join(hosts, "shingle").where(fits), "set_id", "n_shingles", cell="host")
+    return settle(visits.distinct()).rows
 
 
 def _join_cells(docs: DataFrame, residents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -177,7 +184,8 @@ def _join_cells(docs: DataFrame, residents: DataFrame, similarity: Similarity) -
     crowded = _crowded(visits, "cell", similarity.cell_shingles)
     visiting = derive(_with_ways(visits, crowded, "cell"), part="pmod(xxhash64(cell, set_id), ways)", is_visitor="true")
     hosting = derive(_with_ways(residents, crowded, "cell"), part="explode(sequence(0L, ways - 1))", is_visitor="false")
-    seats = project(stack([hosting, visiting]), "set_id", "is_visitor", tile="xxhash64(cell, part)", is_probe="is_visitor OR part = 0")
+    everyone = stack([hosting, visiting])
+    seats = project(everyone, "set_id", "is_visitor", tile="xxhash64(cell, part)", is_probe="is_visitor OR part = 0")
     wanted = settle(residents.select(*DOCUMENT_KEY, "set_id", "copies"))
     texts = beside(docs.select("doc_id", "text"), wanted.lookup).where("set_id IS NOT NULL")
     seated = seats.join(texts.select("set_id", "copies", "doc.text").dropDuplicates(["set_id"]), "set_id")

@@ -119,11 +119,11 @@ class LineIndex:
         return unwrap(self._rewritten(docs), text="remaining", n_lines=n_lines, n_dropped="coalesce(n_dropped, 0)")
 
     def clean(self, docs: DataFrame) -> DataFrame:
-        """``deduplicate`` without new columns. A shortened row gets its ``n_chars`` updated, or goes if no word is left."""
+        """``deduplicate`` without new columns. A shortened row gets a new ``n_chars``, or goes if it has no word."""
         rows = self._rewritten(docs).where(f"mask IS NULL OR remaining RLIKE r'{WORD_PATTERN}'")
         updates = {"text": "remaining", "n_chars": "length(remaining)"}
-        changed = {name: f"IF(mask IS NULL, doc.{name}, {new})" for name, new in updates.items() if name in docs.columns}
-        return unwrap(rows, **changed)
+        present = [name for name in updates if name in docs.columns]
+        return unwrap(rows, **{name: f"IF(mask IS NULL, doc.{name}, {updates[name]})" for name in present})
 
     def _rewritten(self, docs: DataFrame) -> DataFrame:
         """Each row as ``doc``, with its ``remaining`` text and, if it loses lines, their ``mask`` and number."""

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from halfstar.llm.arrays import run_bounds
+from halfstar.llm.arrays import owners_of, run_bounds
 
 _NOISE_ROWS = 512
 _SCORE_LIMIT = 30.0
@@ -42,7 +42,7 @@ class LogBilinear:
         n_tokens, width = len(unigram), network.dimensions
         self.network = network
         self._class_bounds = np.append(np.arange(0, math.sqrt(n_tokens), 2).astype(np.int64) ** 2, n_tokens)
-        self._class_of = np.repeat(np.arange(len(self._class_bounds) - 1), np.diff(self._class_bounds)).astype(np.uint16)
+        self._class_of = owners_of(self._class_bounds).astype(np.uint16)
         class_mass = np.add.reduceat(unigram, self._class_bounds[:-1])
         # The outputs are the tokens and then the classes. A *choice* is a slice of them that shares one softmax.
         self.prior = np.concatenate([unigram / class_mass[self._class_of], class_mass])

@@ -93,7 +93,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 def redact(found: DataFrame) -> DataFrame:
     """Replace each of the ``spans`` in ``text`` by its kind, as in ``[EMAIL]``. A null text becomes empty."""
-    redacted = annotate(project(found, doc="struct(*)"), lambda: _redact, "text string", "coalesce(doc.text, '')", "doc.spans")
+    wrapped = project(found, doc="struct(*)")
+    redacted = annotate(wrapped, lambda: _redact, "text string", "coalesce(doc.text, '')", "doc.spans")
     return unwrap(redacted, text="text").drop("spans")
 
 
@@ -115,7 +116,7 @@ def _tag(word: re.Match, spans: list) -> tuple[str, bool]:
 
 
 def _shapes(words: pa.Array) -> pa.Array:
-    """Each word with ``A``, ``a`` or ``9`` for each letter or digit; then a space, and the cue that it gives, if any."""
+    """Each word with ``A``, ``a`` or ``9`` for each letter or digit; then a space, and any cue that it gives."""
     data, bounds = raw_bytes(words)
     content = pa.py_buffer(data.tobytes().translate(_SHAPE_TABLE))
     shapes = pa.LargeStringArray.from_buffers(len(words), pa.py_buffer(bounds), content).cast(pa.string())

@@ -31,7 +31,11 @@ PERSONAL_FORMATS = {
         "«{l3-9} {[at]|(at)} {l3-8} {[dot]|(dot)} {l2-3}»",
         "«{l3-9}{[at]|(at)}{l3-8}.{l2-3}»",
     ),
-    "ip": ("«{d1-3}.{d1-3}.{d1-3}.{d1-3}»", "«{h4}:{h3-4}:{h1-4}:{h1-4}:{h4}:{h1-4}:{h4}:{h4}»", "«{h4}:{h3-4}::{h2-4}»"),
+    "ip": (
+        "«{d1-3}.{d1-3}.{d1-3}.{d1-3}»",
+        "«{h4}:{h3-4}:{h1-4}:{h1-4}:{h4}:{h1-4}:{h4}:{h4}»",
+        "«{h4}:{h3-4}::{h2-4}»",
+    ),
     "card": ("{card|} «{d13-16}»", "{card|} «{d4} {d4} {d4} {d4}»", "«{d4}-{d4}-{d4}-{d4}»", "«{d4}.{d4}.{d4}.{d4}»"),
     "phone": (
         "«+{d1-2} ({d3}) {d3}-{d4}»",

@@ -90,7 +90,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules() -> QualityRules:
     """The rules with two public vocabularies: one with byte fallback, and one built on bytes."""
-    return QualityRules({"piece": Vocabulary.from_file(PIECE_VOCABULARY), "byte": Vocabulary.from_file(BYTE_VOCABULARY)})
+    names = {"piece": PIECE_VOCABULARY, "byte": BYTE_VOCABULARY}
+    return QualityRules({prefix: Vocabulary.from_file(name) for prefix, name in names.items()})
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

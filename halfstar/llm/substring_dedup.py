@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.frames import project, stack, summarise
+from halfstar.frames import derive, stack, summarise
 from halfstar.llm.anchors import cut_segments
 from halfstar.llm.arrays import bounds_of, owners_of, ranges, raw_bytes, run_bounds, runs_of_size, whole_groups
 from halfstar.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
@@ -34,12 +34,13 @@ ANCHOR_SLICE_BYTES = 2**24
 # A row of windows is one number: its start times this, plus its count.
 _COUNT_LIMIT = 2 * REACHES[0]
 _SEGMENT_SCHEMA = "anchor long, text binary, doc_id long, digest long, start long"
+_FIRSTS_SCHEMA = "doc_id long, digest long, firsts long"
 _RESULT_SCHEMA = "kept binary, removed array<struct<start: long, end: long>>"
 
 
 @dataclass(frozen=True)
 class Passages:
-    """Strings of ``window`` bytes count as passages. ``max_variants`` bounds a shard and has no effect on the result."""
+    """Strings of ``window`` bytes count as passages. ``max_variants`` bounds a shard; results ignore it."""
 
     window: int = 100
     max_variants: int = 10_000
@@ -59,7 +60,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     segments = map_slices(texts.select(*DOCUMENT_KEY, "doc.text", "suspects"), lambda: extract, _SEGMENT_SCHEMA)
     shards = _bounded_variants(segments, passages).repartition(F.col("anchor"))
     in_order = shards.sortWithinPartitions("anchor", F.asc_nulls_last("doc_id"), "digest", "start")
-    firsts = in_order.mapInArrow(partial(_first_windows, window=passages.window), "doc_id long, digest long, firsts long")
+    firsts = in_order.mapInArrow(partial(_first_windows, window=passages.window), _FIRSTS_SCHEMA)
     both = stack([summarise(firsts, *DOCUMENT_KEY, firsts="collect_list(firsts)"), suspects])
     marks = settle(summarise(both, *DOCUMENT_KEY, suspects="first(suspects, true)", firsts="first(firsts, true)")).rows
     cut = partial(_cut_out, window=passages.window)
@@ -71,7 +72,7 @@ def _suspects(docs: DataFrame, window: int) -> DataFrame:
     """Per document, the rows of windows whose anchor occurs more than once in the corpus."""
     schema = "anchor long, doc_id long, digest long, windows long, is_repeated boolean"
     listed = map_slices(keyed_texts(docs), lambda: partial(_list_anchors, window=window), schema, ANCHOR_SLICE_BYTES)
-    counted = project(listed, *DOCUMENT_KEY, "windows", is_suspect="is_repeated OR count(*) OVER (PARTITION BY anchor) > 1")
+    counted = derive(listed, is_suspect="is_repeated OR count(*) OVER (PARTITION BY anchor) > 1")
     return summarise(counted.where("is_suspect"), *DOCUMENT_KEY, suspects="sort_array(collect_set(windows))")
 
 

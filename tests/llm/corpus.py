@@ -39,7 +39,7 @@ ODD_TEXTS = [
     (902, " \t\r\n\x0b\x0c "),
     (903, "One"),
     (904, "oNE"),
-    (905, "Élan vital   naïve 🙂 \x1c 漢字\x85 \x00 end\n\n"),
+    (905, "Élan\xa0vital \u2003 naïve 🙂 \x1c 漢字\x85 \x00 end\n\n"),
     (906, prose(40_000, 906)),
     (907, "x" * 20_000),
     (908, prose(60, 908)),

@@ -36,6 +36,7 @@ PAGES = {
     "deep": ("<div>" * 20_000 + A + "<a " * 20_000, A),
     "long": (f"<p>{A}</p>" * 3000, " ".join([A] * 3000)),
 }
+ODD_PAGES = [PAGES["semantic"], PAGES["semantic"], PAGES["long"], (None, ""), ("", "")]
 
 
 @pytest.mark.parametrize("layout", PAGES)
@@ -44,7 +45,7 @@ def test_main_text(layout):
     assert main_text(source) == expected
 
 
-@pytest.mark.parametrize("pages", [[PAGES["semantic"]] * 2 + [PAGES["long"], (None, ""), ("", "")], []], ids=["odd", "none"])
+@pytest.mark.parametrize("pages", [ODD_PAGES, []], ids=["odd rows", "no rows"])
 def test_every_row_gets_its_text(spark, pages):
     rows = [(None, source, "stale") for source, _ in pages]
     found = extract_main_text(table(spark, rows, "page_id long, html string, text string")).collect()

@@ -100,5 +100,4 @@ def test_a_family_searches_the_index_once(monkeypatch):
 @pytest.mark.parametrize("n_nodes", [0, 60])
 def test_chains_contract_to_one_label_each(spark, n_nodes):
     labels = dict(component_labels(project(spark.range(n_nodes), a="id", b="id + 2")).rows.collect())
-    assert [len({label for node, label in labels.items() if node % 2 == side}) for side in (0, 1)] == [bool(n_nodes)] * 2
-    assert len(set(labels.values())) == 2 * bool(n_nodes)
+    assert len({(node % 2, label) for node, label in labels.items()}) == len(set(labels.values())) == 2 * bool(n_nodes)

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from itertools import cycle
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from halfstar.llm import queries, queries_sql
+from halfstar.llm.__main__ import main
 from halfstar.sources.workspace import stored
 from tests.compare import assert_same_table
 from tests.llm.corpus import ODD_TEXTS, bag, edited, has_own_columns, prose, table
@@ -51,15 +53,18 @@ def test_job_matches_its_statement(spark, data_dir, job):
 
 
 @pytest.mark.parametrize("job", LEADING_COLUMNS)
-def test_job_covers_its_whole_table(spark, data_dir, job):
-    result, names = job(spark, data_dir), [column.split()[0] for column in LEADING_COLUMNS[job].split(", ")]
+def test_job_covers_its_whole_table(spark, data_dir, tmp_path, job):
+    main([job.__name__, "--data", data_dir, "--out", f"{tmp_path}/result"])
+    result = spark.read.parquet(f"{tmp_path}/result")
+    names = [column.split()[0] for column in LEADING_COLUMNS[job].split(", ")]
     assert ", ".join(map(" ".join, result.dtypes)).startswith(LEADING_COLUMNS[job])
     inputs = queries.read_input(spark, data_dir, "pages" if job is queries.page_texts else "documents")
     assert bag(result.dropna(subset=names), names[0]).keys() == bag(inputs, names[0]).keys()
 
 
 def documents(texts):
-    return [(doc_id, text, None, ["a", "b", None][number % 3], text and len(text)) for number, (doc_id, text) in enumerate(texts)]
+    sources = cycle(["a", "b", None])
+    return [(doc_id, text, None, next(sources), len(text) if text else None) for doc_id, text in texts]
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
@@ -86,7 +91,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []], ids=["odd rows", "no rows"])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_every_stage_takes_any_input(spark, name, texts):
-    docs = table(spark, [(*row[:4], None) for row in documents(texts)], SCHEMA)
+    docs = table(spark, documents(texts), SCHEMA)
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
     assert result.dtypes == docs.dtypes or name == corpus_pipeline.STAGES[-1][0]
     assert bool(result.count()) == bool(texts)

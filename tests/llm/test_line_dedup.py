@@ -64,7 +64,8 @@ def test_deleting_documents_undoes_inserting_them(spark, tmp_path):
     assert bag(after.deduplicate(table(spark, early)), *COLUMNS) == bag(brute_force(early))
     filters = {shard: CuckooFilter(4, content) for shard, content in after.filters.collect()}
     keys = both.repeated.rows.collect()
-    assert sum(filters[key.high % after.n_shards].contains(np.array([key.low]))[0] for key in keys) == after.repeated.n_rows
+    n_passing = sum(filters[key.high % after.n_shards].contains(np.array([key.low]))[0] for key in keys)
+    assert n_passing == after.repeated.n_rows
 
 
 @pytest.mark.parametrize("n_members", [200, 300], ids=["roomy", "overfull"])

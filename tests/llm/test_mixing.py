@@ -50,11 +50,10 @@ def test_the_mix_repeats_whole_rows(spark, texts):
     assert all(map(has_own_columns, mixed))
 
 
-def test_a_running_sum_carries_across_ranges(spark):
+def test_a_running_sum_carries_across_ranges(spark, many_tasks):
     rows = spark.range(300).selectExpr("id", "IF(id % 10 = 0, 'small', NULL) AS kind")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        found = sum_before(rows, "kind", ["id"], "id", "before").collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert all(row.before == sum(other.id for other in found if other.kind == row.kind and other.id < row.id) for row in found)
+    totals = Counter()
+    for row in sorted(sum_before(rows, "kind", ["id"], "id", "before").collect()):
+        assert row.before == totals[row.kind]
+        totals[row.kind] += row.id
+    assert totals.total() == sum(range(300))

@@ -34,7 +34,7 @@ def encoder(vocabulary):
     return Encoder(vocabulary)
 
 
-AWKWARD = [*" \n\t\r.,'aZ9é!\x1c\x85\xa0    　🙂", "'s", "'ll", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r.,'aZ9é!\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000🙂", "'s", "'ll", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=300, database=None)

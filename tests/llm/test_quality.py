@@ -32,13 +32,15 @@ def measures(text, model):
     fallback = sum(n for token, n in tokens.items() if model.is_byte(token) and model.id_to_piece(token) >= "<0x80>")
     entropy = sum(n / n_tokens * math.log2(n_tokens / n) for n in tokens.values())
     symbols = sum(character in "#*$%&|<>" for character in text or "")
-    base = len(words), n_chars, symbols, len(lines) - len(set(lines)), repeated, len(words) < 10 or 5 * repeated > len(words)
+    failed = len(words) < 10 or 5 * repeated > len(words)
+    base = len(words), n_chars, symbols, len(lines) - len(set(lines)), repeated, failed
     return *base, *(round(value, 8) for value in (n_chars / n_tokens, fallback / n_tokens, entropy))
 
 
 def test_measures_follow_their_definitions(spark, rules):
     five = "a b c d e"
-    texts = [f"{five} {prose(n, 1)} {five}" for n in (39, 40)] + ["x x x x x x", "<a> #1\n\n \n<a> #1\n \n<a> #1 ", five]
+    texts = [f"{five} {prose(n, 1)} {five}" for n in (39, 40)]
+    texts += ["x x x x x x", "<a> #1\n\n \n<a> #1\n \n<a> #1 ", five]
     rows = [(doc_id, text, None) for doc_id, text in [*enumerate(texts), *ODD_TEXTS]]
     model = sentencepiece.SentencePieceProcessor(model_proto=rules.vocabularies["piece"].content)
     found = judge_quality(table(spark, rows, SCHEMA), rules).collect()

@@ -61,10 +61,10 @@ def test_crowded_anchors_are_cut_again(spark, no_broadcasts):
 def test_matching_statistics_are_those_of_the_sorted_suffixes(strings):
     index = RunLengthIndex(*raw_bytes(pa.array(strings)))
     pointers, lengths = index.matching_statistics()
-    suffixes = sorted((own[skip:], start + skip) for own, start in zip(strings, index.starts) for skip in range(len(own) + 1))
+    at = {start + skip: own[skip:] for own, start in zip(strings, index.starts) for skip in range(len(own) + 1)}
+    suffixes = sorted((suffix, position) for position, suffix in at.items())
     for (above, _), (suffix, position) in zip(suffixes, suffixes[1:]):
         assert lengths[position] == len(commonprefix([above, suffix]))
-    at = {position: suffix for suffix, position in suffixes}
     assert all(at[pointers[p]][: lengths[p]] == at[p][: lengths[p]] for p in np.flatnonzero(lengths))
     assert index.seen_before(3).tolist() == [
         len(at[p]) >= 3 and any(at[q][:3] == at[p][:3] for q in range(p)) for p in range(len(at))

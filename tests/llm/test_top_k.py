@@ -2,6 +2,7 @@
 
 import math
 import random
+from operator import mul
 
 import pytest
 
@@ -24,7 +25,7 @@ def brute_force(rows, k):
         if None not in (vec_id, vector) and all(x is not None and math.isfinite(x) for x in vector)
     ]
     for query_id, query in {row for row in vectors if row[0] % 10 == 0}:
-        ranked = sorted((-sum(a * b for a, b in zip(query, own)), vec_id) for vec_id, own in vectors if vec_id != query_id)
+        ranked = sorted((-sum(map(mul, query, own)), vec_id) for vec_id, own in vectors if vec_id != query_id)
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(ranked[:k], 1))
 
 
