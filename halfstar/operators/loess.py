@@ -11,6 +11,7 @@ put a point decades from the others.
 
 import math
 from collections.abc import Iterator
+from decimal import Decimal
 from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
@@ -87,7 +88,7 @@ def _accumulate(points: DataFrame) -> _Series | None:
         part = part.sort_by("x")
         running = list(accumulate(_powers(part), initial=carries[part["part"][0].as_py()]))
         ranks, packed = pa.array(sums[0] for sums in running[1:]), pa.array(map(_pack, running))
-        return part.append_column("rank", ranks).append_column("before", packed[:-1]).append_column("through", packed[1:])
+        return pa.table([*part.columns, ranks, packed[:-1], packed[1:]], schema.names)
 
     schema = StructType([*ranged.schema, *StructType.fromDDL("rank bigint, before string, through string")])
     return _Series(checkpointed(ranged.groupBy("part").applyInArrow(add_running_sums, schema)), **extent)
@@ -108,9 +109,11 @@ def _fit_at(targets: DataFrame, series: _Series, span: float) -> DataFrame:
     k = math.floor(span * series.n)
     # The window of the k nearest points moves up by one wherever a target passes the middle of two points k apart.
     pairs = series.rows.select("rank", "place").join(project(series.rows, rank=f"rank - {k}", far="place"), "rank")
-    events = stack([project(pairs, doubled="place + far", moves="1"), derive(targets, doubled="place + place", moves="0")])
+    middles = project(pairs, doubled="place + far", moves="1")
+    events = stack([middles, derive(targets, doubled="place + place", moves="0")])
     found = running_total(events, ["doubled", "moves"], "moves", "skipped").where("moves = 0")
-    for name, rank, sums in (("low", "skipped + 1", "before"), ("own", "rank", "through"), ("high", f"skipped + {k}", "through")):
+    for name, rank in {"low": "skipped + 1", "own": "rank", "high": f"skipped + {k}"}.items():
+        sums = "before" if name == "low" else "through"
         wanted = project(series.rows, wanted="rank", **{f"{name}_place": "place", f"{name}_sums": sums})
         found = derive(found, wanted=rank).join(wanted, "wanted")
     kept = targets.columns
@@ -143,7 +146,9 @@ def _unpack(text: str) -> np.ndarray:
     return np.array([int(number, 16) for number in text.split()], object)
 
 
-def _local_quadratic(place, low_place, high_place, low_sums: str, own_sums: str, high_sums: str) -> tuple[float, ...]:
+def _local_quadratic(
+    place: Decimal, low_place: Decimal, high_place: Decimal, low_sums: str, own_sums: str, high_sums: str
+) -> tuple[float, ...]:
     """One target's fit, variance and leverage. Polynomials are arrays of their coefficients of 1, x, x^2 and so on."""
     target = int(place)
     reach = max(target - int(low_place), int(high_place) - target)

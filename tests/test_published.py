@@ -4,8 +4,8 @@ import math
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar import cli
 from halfstar.frames import stack
@@ -98,10 +98,11 @@ def test_the_final_model_and_its_predictions_are_published(spark, world, pruned,
 
 def test_the_exploration_tables_are_those_of_the_training_rows(spark, world, pruned, out, tmp_path):
     exploration.exploration_report(spark, world.folder, out.folder)
-    ratings, movies = (pd.read_parquet(f"{world.folder}/{name}.parquet", dtype_backend="pyarrow") for name in ("ratings", "movies"))
-    train_dir = write_tables(tmp_path)
-    ratings[ratings.rating_id.isin(pruned.rating_id)].to_parquet(f"{train_dir}/ratings.parquet", index=False)
-    movies.to_parquet(f"{train_dir}/movies.parquet", index=False)
+    train_dir = write_tables(
+        tmp_path,
+        ratings=read_table(spark, world.folder, "ratings").where(F.col("rating_id").isin(*pruned.rating_id)).collect(),
+        movies=read_table(spark, world.folder, "movies").collect(),
+    )
 
     def compare(name):
         expected = run_sql(train_dir, STATEMENTS[name]) if name in STATEMENTS else cli.JOBS[name](spark, train_dir)
@@ -111,7 +112,8 @@ def test_the_exploration_tables_are_those_of_the_training_rows(spark, world, pru
 
 
 def test_unusable_events_are_quarantined_once(spark, out, tmp_path):
-    good, no_user, no_rating = [(*event, NOON, instant(NOON)) for event in [(1, 1, 2, 3.0), (2, None, 2, 3.0), (3, 1, 2, math.nan)]]
+    events = [(1, 1, 2, 3.0), (2, None, 2, 3.0), (3, 1, 2, math.nan)]
+    good, no_user, no_rating = [(*event, NOON, instant(NOON)) for event in events]
     data_dir = write_tables(tmp_path, rating_feed=[good, no_user, no_user, no_rating])
     replays.stream_prepare_ratings(spark, data_dir, out.folder)
     quarantine = FeedPreparation(out, read_table(spark, data_dir, "movies")).quarantine.read()
@@ -120,11 +122,13 @@ def test_unusable_events_are_quarantined_once(spark, out, tmp_path):
 
 def test_loading_again_replaces_both_tables_and_loses_no_character(spark, out, tmp_path):
     # Made-up lines. The byte-order marks are put in on purpose, and make their lines bad wherever they stand.
-    for lines in (["9::9::1::9", "stale"], ["﻿1::2::3::4", "﻿1::2::3::5", "1::2::3::6"]):
-        archive.ingest_rating_log(spark, write_tables(tmp_path, rating_lines=[(line, "a") for line in lines]), out.folder)
+    for lines in (["9::9::1::9", "stale"], ["\ufeff1::2::3::4", "\ufeff1::2::3::5", "1::2::3::6"]):
+        data_dir = write_tables(tmp_path, rating_lines=[(line, "a") for line in lines])
+        archive.ingest_rating_log(spark, data_dir, out.folder)
     accepted, rejected = out.read_together("ratings", "accepted", "rejected")
     assert [row.ts for row in accepted.collect()] == [6]
-    assert sorted((row.rating_id[:11], row.status) for row in rejected.collect()) == [(line, "bad_value") for line in lines[:2]]
+    reasons = sorted((row.rating_id[:11], row.status) for row in rejected.collect())
+    assert reasons == [(line, "bad_value") for line in lines[:2]]
 
 
 def test_the_seed_share_and_number_of_holdouts_can_be_set(spark, world, out):

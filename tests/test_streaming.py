@@ -174,10 +174,14 @@ def test_a_user_effect_batch_touches_only_what_it_changes(spark, sample_dir, mod
 
 def test_one_flooded_user_movie_and_day_spreads_over_the_state(spark, tmp_path):
     out = Output(spark, str(tmp_path / "out"))
-    land(as_table("score_requests", [(number, 1, 2, NOON) for number in range(40)]), tmp_path / "requests", "all")
-    land(as_table("rating_feed", [(number, 1, 2, 3.0, NOON, instant(NOON)) for number in range(40)]), tmp_path / "feed", "all")
+    floods = {
+        "score_requests": [(number, 1, 2, NOON) for number in range(40)],
+        "rating_feed": [(number, 1, 2, 3.0, NOON, instant(NOON)) for number in range(40)],
+    }
+    for table, rows in floods.items():
+        land(as_table(table, rows), tmp_path / table, "all")
     job = RequestOutcomes(out)
-    job.run(stream_table(spark, str(tmp_path / "requests"), *REQUESTS), stream_table(spark, str(tmp_path / "feed"), *FEED))
+    job.run(*(stream_table(spark, str(tmp_path / table), table) for table in floods))
     assert job.read().count() == 40 * 40
     state = spark.read.format("statestore").load(out.path("_checkpoints/outcomes"), joinSide="right")
     assert state.select("partition_id").distinct().count() > 1
