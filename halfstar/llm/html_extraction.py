@@ -28,13 +28,16 @@ FURNITURE_LABELS = frozenset(
     notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
     widget""".split()
 )
-# Elements by which a page declares its content.
+# Elements by which a page declares its content, and elements that merely divide it into regions.
 CONTENT_TAGS = frozenset({"article", "main"})
+REGION_TAGS = frozenset({"div", "section", "table"})
 
-# What is left of a ratio after one step up the tree, and after a step out of a content element.
+# What is left of a ratio after a step up the tree, and after a step down into a region outside an article.
 CLIMB_DECAY = 0.6
-EXIT_DECAY = 0.1
-# The weight of text outside the content elements, on a page that has text in one.
+REGION_DECAY = 0.3
+# What is left of it after a step out of a content element, or from the body into a region.
+BORDER_DECAY = 0.1
+# The weight of text outside a kind of content element, on a page that has text inside one.
 OUTSIDE_WEIGHT = 0.05
 
 
@@ -78,7 +81,8 @@ def main_text(source: str, threshold: float = 0.25) -> str:
 
 
 def _path_scores(page: Page) -> dict[Path, float]:
-    weights = _path_weights(page)
+    inside = {tag: _within(page, tag) for tag in CONTENT_TAGS}
+    weights = _path_weights(page, inside)
     totals: dict[Path, _Totals] = defaultdict(_Totals)
     for block in page.blocks:
         if weights[block.path]:
@@ -87,43 +91,66 @@ def _path_scores(page: Page) -> dict[Path, float]:
             total.chars += len(block.text)
             total.link_chars += block.link_chars
             total.marks += sum(map(block.text.count, PUNCTUATION))
-    text = _smooth(page, {path: weights[path] * total.ratio(total.chars) for path, total in totals.items()})
-    marks = _smooth(page, {path: weights[path] * total.ratio(total.marks + 1) for path, total in totals.items()})
+    text = {path: weights[path] * total.ratio(total.chars) for path, total in totals.items()}
+    marks = {path: weights[path] * total.ratio(total.marks + 1) for path, total in totals.items()}
+    text, marks = (_smooth(page, ratios, inside["article"]) for ratios in (text, marks))
     return {path: math.sqrt(text[path] * marks[path]) * total.plain_share for path, total in totals.items()}
 
 
-def _smooth(page: Page, ratios: dict[Path, float]) -> dict[Path, float]:
-    """Give each path the best ratio that reaches it: in full within an element, and fading on the way out of it."""
+def _smooth(page: Page, ratios: dict[Path, float], in_article: set[Path]) -> dict[Path, float]:
+    """Give each path the best ratio that reaches it: in full among siblings, and fading with distance in the tree."""
     reach = dict.fromkeys(page.paths, 0.0)
     for path in reversed(page.paths):
         own = ratios.get(path, 0.0)
         if path.parent:
             is_content = path.tag in CONTENT_TAGS
-            passed = EXIT_DECAY * max(own, reach[path]) if is_content else max(own, CLIMB_DECAY * reach[path])
+            passed = BORDER_DECAY * max(own, reach[path]) if is_content else max(own, CLIMB_DECAY * reach[path])
             reach[path.parent] = max(reach[path.parent], passed)
         reach[path] = max(reach[path], own)
     for path in page.paths[1:]:
-        is_region = path.parent.parent is None and path.tag in ("div", "table")
-        reach[path] = max(reach[path], reach[path.parent] * (EXIT_DECAY if is_region else 1))
+        inherited = reach[path.parent]
+        if path.tag in REGION_TAGS and path not in in_article:
+            inherited *= REGION_DECAY if path.parent.parent else BORDER_DECAY
+        reach[path] = max(reach[path], inherited)
     return reach
 
 
-def _path_weights(page: Page) -> dict[Path, float]:
-    """How far the markup itself speaks for each path; zero within furniture."""
-    wrappers = set()
-    for path in reversed(page.paths):
-        if path.tag in CONTENT_TAGS or path in wrappers:
-            wrappers.add(path.parent)
-    furniture, declared = set(), set()
+def _path_weights(page: Page, inside: dict[str, set[Path]]) -> dict[Path, float]:
+    """How far the markup itself speaks for each path; zero within furniture.
+
+    What encloses the main element or a titled article is a layout, whatever its labels say. So is a form that
+    encloses the title.
+    """
+    titles = [path for path in page.paths if path.tag == "h1"]
+    layouts = _enclosing([*inside["article"].intersection(titles), *(p for p in page.paths if p.tag == "main")])
+    titled, weights = _enclosing(titles), {page.paths[0]: 1.0}
     for path in page.paths[1:]:
         signs = path.labels & FURNITURE_LABELS | {path.tag} & FURNITURE_TAGS
-        if path.parent in declared:
+        if path in inside["article"]:
             signs -= {"header"}
-        if path in wrappers:
+        if path in titled:
             signs -= {"form"}
-        if path.tag != "main" and (signs or path.parent in furniture):
-            furniture.add(path)
-        elif path.tag in CONTENT_TAGS or path.parent in declared:
-            declared.add(path)
-    outside = OUTSIDE_WEIGHT if any(block.path in declared for block in page.blocks) else 1.0
-    return {path: 0.0 if path in furniture else 1.0 if path in declared else outside for path in page.paths}
+        weights[path] = weights[path.parent] if path in layouts or not signs else 0.0
+    for declared in inside.values():
+        if any(block.path in declared and weights[block.path] for block in page.blocks):
+            weights = {path: own if path in declared else OUTSIDE_WEIGHT * own for path, own in weights.items()}
+    return weights
+
+
+def _within(page: Page, tag: str) -> set[Path]:
+    """The paths that lead through an element."""
+    found = set()
+    for path in page.paths:
+        if path.tag == tag or path.parent in found:
+            found.add(path)
+    return found
+
+
+def _enclosing(paths: list[Path]) -> set[Path]:
+    """The paths, and all that lead to them."""
+    found = set()
+    for path in paths:
+        while path and path not in found:
+            found.add(path)
+            path = path.parent
+    return found

@@ -25,6 +25,16 @@ PAGES = {
         f"Title {A} Yes. {B} a link {C}",
     ),
     "wrapped in a form": (f"<form><div class='has-sidebar'><main><p>{A}</main><div hidden>{NOISE}", A),
+    "regions in a wrapper": (
+        f"<div id=page><div class=k>We use biscuits, you know.</div><h1>Title</h1><div class=z><p>{A}<p>{B}"
+        f"<div class=y>A caption</div></div><div class=w><p>Made by us, with care.</div></div>",
+        f"Title {A} {B} A caption",
+    ),
+    "misleading labels": (
+        f"<div class='sidebar-left'><article><h1>Title</h1><div><div>Deep</div></div><p>{A}</article>"
+        f"<div class=sidebar><article><p>{NOISE}</article></div></div>",
+        f"Title Deep {A}",
+    ),
     "short article": (f"<div class=ad>{NOISE}</div><article><p>Brief</article>", "Brief"),
     "references and spaces": (
         "<P title='a > b'> 1 &lt;b&gt; &amp;amp;\n\t caf&eacute;&#33; un<i>bro</i>ken<BR/>2 < 3 </P><p> </p>",
