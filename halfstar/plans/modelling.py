@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.frames import count_rows, derive, measure, project
+from halfstar.frames import derive, measure, project
 from halfstar.functions.numeric import double
 from halfstar.models import joint, refinements
 from halfstar.models.additive import AdditiveModel, read_model_table
@@ -22,7 +22,6 @@ from halfstar.models.effects import (
     Shrinkage,
 )
 from halfstar.models.fitting import EffectFits, fit_additive
-from halfstar.operators.audit import unusable_rows
 from halfstar.operators.features import with_calendar
 from halfstar.operators.loess import loess_at_points
 from halfstar.operators.lookup import attach
@@ -40,8 +39,8 @@ def fit_model(
     """
     out = Output.for_job(spark, "fit_model", out_dir)
     model = fit_additive(Inputs(spark, data_dir).model_rows(), Shrinkage.shared(lam))
-    unusable = unusable_rows(read_table(spark, data_dir, "ratings"))
-    out.report("row_counts", usable=model.n_ratings, **count_rows(unusable=unusable))
+    n_logged = read_table(spark, data_dir, "ratings").count()
+    out.report("row_counts", usable=model.n_ratings, unusable=n_logged - model.n_ratings)
     return read_model_table(spark, out.publish("model", partial(model.save, spark)))
 
 
