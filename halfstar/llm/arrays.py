@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
 ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 

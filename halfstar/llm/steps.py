@@ -6,6 +6,7 @@ struct named ``doc``, where they cannot clash with the operator's own.
 """
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,10 @@ from halfstar.sources.workspace import stored_with
 DOCUMENT_KEY = ["doc_id", "digest"]
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
@@ -42,14 +46,16 @@ class Table(NamedTuple):
 
 
 def settle(rows: DataFrame) -> Table:
-    """Write rows to the shared folder, measure them, and let Spark free the shuffle files that led to them."""
+    """Write rows to the shared folder and measure them.
+
+    Meanwhile text reaches Python in small batches, and afterwards Spark frees the shuffle files behind the rows.
+    """
     conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
-    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in _WRITE_SETTINGS.items():
+            restore.callback(conf.set, name, conf.get(name))
+            conf.set(name, value)
         written, figures = stored_with(rows, n_rows="count(*)", n_bytes=total_bytes(rows))
-    finally:
-        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return Table(written, **figures)
 
 

@@ -29,7 +29,7 @@ from halfstar.llm.steps import DOCUMENT_KEY, Columns, annotate, beside, keyed_te
 # The most windows in a segment: at first, and after each further cut of a crowded anchor.
 REACHES = (64, 8, 1)
 SHARD_BYTES = 2**17
-ANCHOR_SLICE_BYTES = 2**24
+ANCHOR_SLICE_BYTES = 2**23
 
 # A row of windows is one number: its start times this, plus its count.
 _COUNT_LIMIT = 2 * REACHES[0]
