@@ -101,7 +101,7 @@ class _Solver:
             self._genre_ids = replace(ids, match_null=True)
             ratings = attach(ratings, self._genre_ids)
         self._ratings, self._overall = stored_with(
-            ratings.select("rating_id", "rating", *self._keys.values()),
+            ratings.hint("rebalance", "user_id").select("rating_id", "rating", *self._keys.values()),
             n="count(*)",
             mu="avg(rating)",
             squares="coalesce(var_pop(rating) * count(*), 0)",

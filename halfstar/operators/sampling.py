@@ -54,9 +54,9 @@ class Sampling:
         """``draw_holdouts`` for the validation draw."""
         return draw_holdouts(ratings, [VALIDATION_DRAW], self.share, self.seed)
 
-    def draw_for_tuning(self, ratings: DataFrame) -> DataFrame:
+    def draw_for_tuning(self, ratings: DataFrame, cluster_by: str | None = None) -> DataFrame:
         """``draw_holdouts`` for the tuning draws."""
-        return draw_holdouts(ratings, self.tuning_draws, self.share, self.seed)
+        return draw_holdouts(ratings, self.tuning_draws, self.share, self.seed, cluster_by)
 
 
 @dataclass(frozen=True)
@@ -85,21 +85,27 @@ class Strata:
 
 
 def draw_holdouts(
-    ratings: DataFrame, draws: Sequence[int], share: Fraction = HOLDOUT_SHARE, seed: int = SEED
+    ratings: DataFrame,
+    draws: Sequence[int],
+    share: Fraction = HOLDOUT_SHARE,
+    seed: int = SEED,
+    cluster_by: str | None = None,
 ) -> DataFrame:
     """Store the ratings with their ``stratum`` and ``held_out``, the array of the draws that hold them out.
 
-    Each number in ``draws`` gives an independent holdout. ``rating_id`` must be unique.
+    Each number in ``draws`` gives an independent holdout. ``rating_id`` must be unique. With ``cluster_by``, rows
+    with the same value of that column are stored together, unless they are too many for one task.
     """
     if not 0 < share <= 1:
         raise ValueError(f"A holdout's share must be above 0 and at most 1, not {share}")
     strata = Strata.of(ratings)
     numbers, columns = range(len(strata.sizes)), {draw: f"_ticket_{draw}" for draw in draws}
+    laid_out = ratings.hint("rebalance", cluster_by) if cluster_by else ratings
     for attempt in range(MAX_ATTEMPTS):
         lows, highs = _band(strata, share, SEARCH_MARGIN * 8**attempt)
         tickets = {name: _ticket(seed, draw) for draw, name in columns.items()}
         banded = {name: f"IF({name} < {lows}, '{_BELOW}', IF({name} < {highs}, {name}, NULL))" for name in tickets}
-        rows = stored(derive(derive(ratings, stratum=strata.number, **tickets), **banded))
+        rows = stored(derive(derive(laid_out, stratum=strata.number, **tickets), **banded))
         cutoffs = _find_cutoffs(rows, columns, strata.quotas(share))
         if len(cutoffs) == len(draws) * sum(size > 0 for size in strata.sizes):
             break
