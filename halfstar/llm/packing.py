@@ -32,9 +32,10 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: i
     token. All its pieces but the first are ``capacity`` long. Each row is a document, even if its id is null or
     repeated. Other columns are ignored.
     """
+    encoder = vocabulary.shared_encoder(docs.sparkSession)
     cut = partial(_cut, end_id=end_id, capacity=capacity)
     texts = keyed_texts(docs).drop("digest")
-    return map_slices(texts, lambda: partial(cut, encoder=Encoder(vocabulary)), _PIECE_SCHEMA)
+    return map_slices(texts, lambda: partial(cut, encoder=encoder()), _PIECE_SCHEMA)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, n_groups: int = 256) -> DataFrame:

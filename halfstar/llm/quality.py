@@ -67,16 +67,17 @@ def judge_quality(docs: DataFrame, rules: QualityRules) -> DataFrame:
     words and fails the base rules. Null is a language like any other, and ids play no part. Repeated rows get the
     same verdict, and a value on a limit passes. Other columns are ignored; an empty table gives no rows.
     """
-    vocabularies = rules.vocabularies
-    columns = [f"{name}_{measure}" for name in vocabularies for measure in FERTILITY_MEASURES]
+    encoders = {name: own.shared_encoder(docs.sparkSession) for name, own in rules.vocabularies.items()}
+    columns = [f"{name}_{measure}" for name in encoders for measure in FERTILITY_MEASURES]
     schema = ", ".join([COUNT_SCHEMA, *(f"{column} double" for column in columns)])
-    measured = annotate(keyed_texts(docs, "lang"), lambda: Measurer(vocabularies).measure, schema, "text")
+    measured = annotate(keyed_texts(docs, "lang"), lambda: Measurer(encoders).measure, schema, "text")
     rows = derive(
         settle(measured.drop("text")).rows,
         base_failed=f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words",
         length_class="int(2 * log2(word_chars + 1))",
     )
-    fenced = rows.join(_quartiles(rows, columns, rules.min_peers).lookup, F.expr(f"peers = ({', '.join(_PEERS)})"), "left")
+    quartiles = _quartiles(rows, columns, rules.min_peers)
+    fenced = rows.join(quartiles.lookup, F.expr(f"peers = ({', '.join(_PEERS)})"), "left")
     cases = " ".join(f"WHEN {_is_outside(measure, rules)} THEN '{measure}'" for measure in FERTILITY_MEASURES)
     judged = project(fenced, *rows.columns, reason=f"CASE WHEN base_failed THEN 'base' {cases} END")
     return derive(judged, kept="reason IS NULL").drop("length_class")

@@ -1,20 +1,20 @@
 """What the quality rules measure in a text: repetition, and how public vocabularies cope with its words."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from halfstar.llm.arrays import Words, owners_of, raw_bytes, run_bounds, split_words, sums, window_hashes
+from halfstar.llm.arrays import Words, owners_of, raw_bytes, split_words, sums, window_hashes
 from halfstar.llm.steps import Columns
-from halfstar.llm.vocabularies import Encoder, Vocabulary
+from halfstar.llm.vocabularies import Encoder
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 5
 # Unicode scripts that are told apart. A text whose words have no letter of these has the script "Other".
-SCRIPTS = ("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Thai", "Hangul", "Hiragana", "Katakana", "Han")
+SCRIPTS = "Latin Cyrillic Greek Arabic Hebrew Devanagari Thai Hangul Hiragana Katakana Han".split()
 
 COUNT_SCHEMA = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string"
 FERTILITY_MEASURES = ("chars_per_token", "fallback_share", "entropy")
@@ -34,8 +34,8 @@ class Measurer:
     All three are zero for a text without words.
     """
 
-    def __init__(self, vocabularies: Mapping[str, Vocabulary]) -> None:
-        self._encoders = {name: Encoder(vocabulary) for name, vocabulary in vocabularies.items()}
+    def __init__(self, encoders: Mapping[str, Callable[[], Encoder]]) -> None:
+        self._encoders = {name: encoder() for name, encoder in encoders.items()}
 
     def measure(self, texts: pa.Array) -> Columns:
         """The columns of ``COUNT_SCHEMA``, and the fertility measures."""

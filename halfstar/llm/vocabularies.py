@@ -1,21 +1,23 @@
-"""Public tokenizers inside tasks. Text repeats its words, so a task tokenises each distinct word only once."""
+"""Public tokenizers inside tasks. Text repeats its words, so a worker tokenises each distinct word only once."""
 
 import os
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from itertools import chain
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from pyspark.sql import SparkSession
 
-from halfstar.llm.arrays import raw_bytes
+from halfstar.llm.arrays import bounds_of, raw_bytes, text_slices
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-CACHE_BYTES = 2**24
+CACHE_BYTES = 24 * 2**20
+BYTES_PER_CALL = 2**12
 
 # The second-last byte of every white-space character outside ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = np.array([0x80, 0x81, 0x9A, 0xA0, 0xC2], np.uint8)
@@ -23,7 +25,7 @@ _WIDE_SPACE_BYTES = np.array([0x80, 0x81, 0x9A, 0xA0, 0xC2], np.uint8)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a tokenizer file. It travels with the tasks, so only the submitting machine needs the file."""
+    """The content of a tokenizer file. It is broadcast, so only the submitting machine needs the file."""
 
     content: bytes
     is_sentencepiece: bool
@@ -34,6 +36,17 @@ class Vocabulary:
         path = Path(folder or os.environ[FOLDER_VARIABLE], name)
         return cls(path.read_bytes(), path.suffix == ".model")
 
+    def shared_encoder(self, spark: SparkSession) -> Callable[[], "Encoder"]:
+        """A function that gives a task its encoder. It is kept in the broadcast, which a worker holds between tasks."""
+        shared = spark.sparkContext.broadcast({"vocabulary": astuple(self)})
+
+        def encoder() -> Encoder:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = Encoder(Vocabulary(*shared.value["vocabulary"]))
+            return shared.value["encoder"]
+
+        return encoder
+
 
 class Encoder:
     """A loaded vocabulary, with a cache of bounded size. ``fallback_ids`` stand for single bytes outside ASCII."""
@@ -42,10 +55,7 @@ class Encoder:
         load = _load_sentencepiece if vocabulary.is_sentencepiece else _load_tokenizers
         self._encode, self.fallback_ids = load(vocabulary.content)
         self._word_start = "" if vocabulary.is_sentencepiece else " "
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known, self._tokens = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._known, self._tokens = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode_words(self, distinct: pa.Array, indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``encode_pieces`` for words, each as it would be after a space."""
@@ -54,14 +64,18 @@ class Encoder:
     def encode_pieces(self, distinct: pa.Array, indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of the strings ``distinct[indices]``, each encoded alone, and the bounds of each string's."""
         if self._known.nbytes + self._tokens.nbytes > CACHE_BYTES:
-            self._forget()
-        distinct = distinct.cast(pa.large_string())
-        places = pc.index_in(distinct, self._known).fill_null(-1).to_numpy().copy()
+            # Common words turn up early, so the latest entries are the ones to drop.
+            self._known, self._tokens = (column[: len(column) * 3 // 4] for column in (self._known, self._tokens))
+        distinct = distinct.cast(pa.string())
+        asked_as = pc.index_in(self._known, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid()).to_numpy()
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        packed = pa.array((pack(f"<{len(ids)}I", *ids) for ids in self._encode(new.to_pylist())), pa.large_binary())
-        self._known, self._tokens = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._tokens, packed])
+        encoded = (_packed(*self._encode(new[part].to_pylist())) for part in text_slices(new, BYTES_PER_CALL))
+        self._known, self._tokens = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._tokens, *encoded])
         data, bounds = raw_bytes(self._tokens.take(places).take(indices))
+        pa.default_memory_pool().release_unused()
         return data.view("<u4"), bounds // 4
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,20 +99,31 @@ class Encoder:
         return tokens, piece_bounds[np.searchsorted(cuts, bounds)]
 
 
+def _packed(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The tokens of each string as one binary value."""
+    buffers = [None, pa.py_buffer((tokens.itemsize * bounds).astype(np.int32)), pa.py_buffer(tokens)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(lists), "<u4"), bounds_of(list(map(len, lists)))
+
+
 def _load_sentencepiece(content: bytes) -> tuple[Callable, list[int]]:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     high_bytes = model.piece_to_id([f"<0x{byte:02X}>" for byte in range(0x80, 0x100)])
-    return (lambda pieces: model.encode(pieces, num_threads=1)), list(filter(model.is_byte, high_bytes))
+    return (lambda pieces: _flattened(model.encode(pieces, num_threads=1))), list(filter(model.is_byte, high_bytes))
 
 
 def _load_tokenizers(content: bytes) -> tuple[Callable, list[int]]:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     model = tokenizers.Tokenizer.from_buffer(content)
+    # A byte-level vocabulary spells each byte with one character.
+    widths = np.array([len(model.id_to_token(token)) for token in range(model.get_vocab_size())])
 
-    def encode(pieces: list[str], at_once: int = 4096):
-        for first in range(0, len(pieces), at_once):
-            for encoding in model.encode_batch_fast(pieces[first : first + at_once], add_special_tokens=False):
-                yield encoding.ids
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        (encoding,) = model.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
+        tokens = np.array(encoding.ids, "<u4")
+        return tokens, np.searchsorted(bounds_of(widths[tokens]), bounds_of([len(piece.encode()) for piece in pieces]))
 
-    single_bytes = {model.token_to_id(symbol) for symbol in tokenizers.pre_tokenizers.ByteLevel.alphabet()} - {None}
-    return encode, [token for token in single_bytes if not model.decode([token]).isascii()]
+    return encode, [token for token in np.flatnonzero(widths == 1).tolist() if not model.decode([token]).isascii()]
