@@ -11,6 +11,7 @@ Only the bounded *head* of the count table goes to the tasks. The tokens beyond
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -85,14 +86,21 @@ def train_language_model(docs: DataFrame, network: Network = Network(), head_siz
     tallies = map_slices(texts, lambda: _count_tokens, "token string, n long")
     counts = settle(summarise(tallies, "token", n="sum(n)"))
     n_tokens = measure(counts.rows, n="coalesce(sum(n), 0)").n
-    short = counts.rows.where(f"octet_length(token) <= {HEAD_TOKEN_BYTES}")
-    commonest = short.orderBy(F.desc("n"), "token").limit(max(head_size, network.shortlist)).toArrow()
+    commonest = _commonest(counts.rows.where(f"octet_length(token) <= {HEAD_TOKEN_BYTES}"), head_size)
     head = _Head(commonest["token"].combine_chunks(), commonest["n"].to_numpy(), n_tokens + counts.n_rows + 1, network)
     for _ in range(network.epochs if n_tokens else 0):
         head = replace(head, parameters=_train_epoch(texts, head))
     return LanguageModel(counts.rows, n_tokens, head)
 
 
+def _commonest(counts: DataFrame, limit: int) -> pa.Table:
+    """The tokens above the lowest count that leaves at most ``limit``. Only they and a histogram are gathered."""
+    histogram = summarise(counts, "n", n_tokens="count(*)").orderBy(F.desc("n")).take(limit + 1)
+    totals = accumulate(row.n_tokens for row in histogram)
+    too_low = next((row.n for row, total in zip(histogram, totals) if total > limit), 0)
+    return counts.where(f"n > {too_low}").toArrow().sort_by([("n", "descending"), ("token", "ascending")])
+
+
 def _train_epoch(texts: DataFrame, head: _Head) -> np.ndarray:
     trained = texts.mapInArrow(lambda batches: _Reader(head).train(batches), "n long, parameters array<float>")
     weights = trained.where("n > 0").selectExpr("n", "posexplode(parameters) AS (place, value)")
