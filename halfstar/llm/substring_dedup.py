@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 
 from halfstar.frames import derive, stack, summarise
 from halfstar.llm.anchors import cut_segments
-from halfstar.llm.arrays import bounds_of, owners_of, ranges, raw_bytes, run_bounds, runs_of_size, whole_groups
+from halfstar.llm.arrays import (
+    SLICE_BYTES,
+    bounds_of,
+    owners_of,
+    ranges,
+    raw_bytes,
+    run_bounds,
+    runs_of_size,
+    whole_groups,
+)
 from halfstar.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
 from halfstar.llm.steps import DOCUMENT_KEY, Columns, annotate, beside, keyed_texts, keys_at, map_slices, settle, unwrap
 
@@ -33,7 +42,7 @@ ANCHOR_SLICE_BYTES = 2**23
 
 # A row of windows is one number: its start times this, plus its count.
 _COUNT_LIMIT = 2 * REACHES[0]
-_SEGMENT_SCHEMA = "anchor long, text binary, doc_id long, digest long, start long"
+_STRETCH_SCHEMA = "text binary, doc_id long, digest long, start long"
 _FIRSTS_SCHEMA = "doc_id long, digest long, firsts long"
 _RESULT_SCHEMA = "kept binary, removed array<struct<start: long, end: long>>"
 
@@ -57,8 +66,8 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     suspects = settle(_suspects(docs, passages.window)).rows
     texts = beside(docs.select("doc_id", "text"), suspects).where("suspects IS NOT NULL")
     extract = partial(_extract, window=passages.window)
-    segments = map_slices(texts.select(*DOCUMENT_KEY, "doc.text", "suspects"), lambda: extract, _SEGMENT_SCHEMA)
-    shards = _bounded_variants(segments, passages).repartition(F.col("anchor"))
+    stretches = map_slices(texts.select(*DOCUMENT_KEY, "doc.text", "suspects"), lambda: extract, _STRETCH_SCHEMA)
+    shards = _bounded_variants(settle(stretches).rows, passages).repartition(F.col("anchor"))
     in_order = shards.sortWithinPartitions("anchor", F.asc_nulls_last("doc_id"), "digest", "start")
     firsts = in_order.mapInArrow(partial(_first_windows, window=passages.window), _FIRSTS_SCHEMA)
     both = stack([summarise(firsts, *DOCUMENT_KEY, firsts="collect_list(firsts)"), suspects])
@@ -92,12 +101,12 @@ def _list_anchors(batch: pa.RecordBatch, window: int) -> Columns:
 
 
 def _extract(batch: pa.RecordBatch, window: int) -> Columns:
-    """The segments in the suspect stretches of some documents."""
+    """The suspect stretches of some documents."""
     data, bounds = raw_bytes(batch["text"])
     starts, stops = _union(*_window_rows(batch["suspects"], bounds))
     owners = np.searchsorted(bounds, starts, "right") - 1
-    stretches = {"text": _substrings(data, starts, stops + window - 1), "start": starts - bounds[owners]}
-    return _segments(pa.record_batch({**stretches, **keys_at(batch, owners)}), window, REACHES[0])
+    stretches = _substrings(data, starts, stops + window - 1)
+    return {"text": stretches, **keys_at(batch, owners), "start": starts - bounds[owners]}
 
 
 def _segments(stretches: pa.RecordBatch, window: int, reach: int) -> Columns:
@@ -113,23 +122,24 @@ def _segments(stretches: pa.RecordBatch, window: int, reach: int) -> Columns:
     }
 
 
-def _bounded_variants(segments: DataFrame, passages: Passages) -> DataFrame:
+def _bounded_variants(stretches: DataFrame, passages: Passages) -> DataFrame:
     """The earliest segment with each content, cut until no anchor has more of them than a shard can hold."""
     limit = min(passages.max_variants, (MAX_SYMBOLS - SHARD_BYTES) // (passages.window + REACHES[0]))
     finished = []
-    for reach in REACHES[1:]:
-        variants = settle(_earliest(segments)).rows
+    for reach in REACHES[:-1]:
+        variants = settle(_earliest(_cut(stretches, passages.window, reach))).rows
         crowded = settle(summarise(variants, "anchor", n="count(*)").where(f"n > {limit}"))
         if not crowded.n_rows:
             return stack([*finished, variants])
         finished.append(variants.join(crowded.lookup, "anchor", "left_anti"))
-        segments = _cut_again(variants.join(crowded.lookup, "anchor", "left_semi"), passages.window, reach)
-    return stack([*finished, _earliest(segments)])
+        stretches = variants.join(crowded.lookup, "anchor", "left_semi")
+    return stack([*finished, _earliest(_cut(stretches, passages.window, REACHES[-1]))])
 
 
-def _cut_again(segments: DataFrame, window: int, reach: int) -> DataFrame:
+def _cut(stretches: DataFrame, window: int, reach: int) -> DataFrame:
+    """The shorter the segments, the more they overlap; so the slices shrink with the reach."""
     cut = partial(_segments, window=window, reach=reach)
-    return map_slices(segments, lambda: cut, _SEGMENT_SCHEMA, SHARD_BYTES)
+    return map_slices(stretches, lambda: cut, f"anchor long, {_STRETCH_SCHEMA}", SLICE_BYTES * reach // REACHES[0])
 
 
 def _earliest(segments: DataFrame) -> DataFrame:
