@@ -3,6 +3,9 @@
 Queries are dealt into blocks and candidates into shards, both of bounded size. A task multiplies one block with
 one shard, tile by tile, and keeps ``k`` candidates per query by partial selection. The lists of a query are then
 merged along a tree, so no task sees more than ``fan_in`` of them.
+
+Blocks take turns, and each stores its finished lists before the next starts. So the shuffle files on disk stay
+proportional to the candidates however many queries there are, and a lost executor costs no finished block.
 """
 
 import math
@@ -11,12 +14,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from halfstar.frames import derive, measure, project, summarise
-from halfstar.llm.arrays import bounds_of
+from halfstar.frames import derive, measure, project, stack, summarise
+from halfstar.llm.arrays import bounds_of, ranges
+from halfstar.llm.steps import settle
 
-TILE_SCORES = 2**20
+TILE_SCORES = 2**22
+STRIP_COLUMNS = 128
 
 _NO_SCORE = np.iinfo(np.int64).min
 _LARGEST_SCORE = np.iinfo(np.int64).max
@@ -35,7 +40,7 @@ def quantise(embeddings: DataFrame, steps: int) -> DataFrame:
 
 
 def top_k_search(
-    queries: DataFrame, candidates: DataFrame, k: int, block_components: int = 2**19, fan_in: int = 16
+    queries: DataFrame, candidates: DataFrame, k: int, block_components: int = 2**22, fan_in: int = 16
 ) -> DataFrame:
     """The ``k`` best candidates of each query, as ``query_id, rank, vec_id, score``. Ties go to the smaller id.
 
@@ -44,21 +49,19 @@ def top_k_search(
     query rows are one query, while repeated candidates each take a rank. Scores beyond 64 bits are held at the
     largest such value. A query without candidates has no rows.
     """
-    queries, candidates = _complete(queries).distinct(), _complete(candidates)
+    queries = settle(derive(_complete(queries).distinct(), digest="xxhash64(vector)")).rows
+    candidates = settle(summarise(_complete(candidates), "vec_id", "vector", n_rows="count(*)")).rows
     n_blocks, n_shards = (_count_blocks(side, block_components) for side in (queries, candidates))
-    asking = derive(
-        queries,
-        digest="xxhash64(vector)",
-        block=f"pmod(xxhash64(vec_id, vector), {n_blocks})",
-        shard=f"explode(sequence(0L, {n_shards - 1}))",
-    )
-    offered = derive(
-        summarise(candidates, "vec_id", "vector", n_rows="count(*)"),
-        block=f"explode(sequence(0L, {n_blocks - 1}))",
-        shard=f"pmod(xxhash64(vec_id, vector), {n_shards})",
-    )
-    pairs = asking.groupBy("block", "shard").cogroup(offered.groupBy("block", "shard"))
-    lists = _merge_lists(pairs.applyInArrow(partial(_search_shard, k=k), _LIST_SCHEMA), n_shards, k, fan_in)
+    n_shards = max(n_shards, candidates.sparkSession.sparkContext.defaultParallelism)
+    shards = _by_shard(candidates, f"pmod(xxhash64(vec_id, vector), {n_shards})", n_shards)
+
+    def search(block: int) -> DataFrame:
+        asking = queries.where(f"pmod(xxhash64(vec_id, vector), {n_blocks}) = {block}")
+        copied = _by_shard(asking, f"explode(sequence(0L, {n_shards - 1}))", n_shards)
+        found = copied.cogroup(shards).applyInArrow(partial(_search_shard, k=k), _LIST_SCHEMA)
+        return settle(_merge_lists(found, n_shards, k, fan_in)).rows
+
+    lists = stack(map(search, range(n_blocks)))
     hits = lists.selectExpr("query_id", "posexplode(hits) AS (place, hit)")
     return project(hits, "query_id", rank="place + 1", vec_id="~hit.not_id", score="hit.score")
 
@@ -73,6 +76,11 @@ def _count_blocks(vectors: DataFrame, block_components: int) -> int:
     return math.ceil((components or 1) / block_components)
 
 
+def _by_shard(vectors: DataFrame, shard: str, n_shards: int) -> GroupedData:
+    """A fixed number of tasks: the products cost far more than their input's size, by which Spark would merge them."""
+    return derive(vectors, shard=shard).repartition(n_shards, "shard").groupBy("shard")
+
+
 def _merge_lists(lists: DataFrame, n_nodes: int, k: int, fan_in: int) -> DataFrame:
     best = f"slice(sort_array(flatten(collect_list(hits)), false), 1, {k})"
     while n_nodes > 1:
@@ -89,19 +97,39 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     left, right = _exact_operands(block["vector"], shard["vector"])
     columns = np.zeros((len(block), min(k, len(shard))), np.int64)
     scores = np.zeros_like(columns)
-    height = math.ceil(TILE_SCORES / max(len(shard), 1))
+    first_own = np.searchsorted(ids, query_ids)
+    n_own = np.searchsorted(ids, query_ids, "right") - first_own
+    height = math.ceil(TILE_SCORES / max(len(shard), k * STRIP_COLUMNS))
     for top in range(0, len(block) if len(shard) else 0, height):
         rows = slice(top, top + height)
-        tile = (left[rows] @ right.T).clip(-_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
-        tile[query_ids[rows, None] == ids] = _NO_SCORE
-        columns[rows] = _best_columns(tile, columns.shape[1])
-        scores[rows] = np.take_along_axis(tile, columns[rows], axis=1)
+        tile = left[rows] @ right.T
+        tile[np.repeat(np.arange(len(tile)), n_own[rows]), ranges(first_own[rows], n_own[rows])] = -math.inf
+        columns[rows], scores[rows] = _best_of_tile(tile, columns.shape[1])
     found = scores != _NO_SCORE
     hits = pa.StructArray.from_arrays([scores[found], ~ids[columns[found]]], ["score", "not_id"])
     lists = pa.ListArray.from_arrays(bounds_of(found.sum(axis=1)), hits)
     return pa.table({"query_id": query_ids, "digest": block["digest"], "node": block["shard"], "hits": lists})
 
 
+def _best_of_tile(tile: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and scores of each row's ``k`` best products. They lie in the ``k`` strips with the highest peaks."""
+    width = tile.shape[1]
+    peaks = _as_scores(np.maximum.reduceat(tile, np.arange(0, width, STRIP_COLUMNS), axis=1))
+    strips = np.sort(_best_columns(peaks, min(k, peaks.shape[1])), axis=1)
+    columns = (strips[:, :, None] * STRIP_COLUMNS + np.arange(STRIP_COLUMNS)).reshape(len(tile), -1)
+    scores = _as_scores(np.take_along_axis(tile, columns.clip(max=width - 1), axis=1))
+    scores[columns >= width] = _NO_SCORE
+    best = _best_columns(scores, k)
+    return np.take_along_axis(columns, best, axis=1), np.take_along_axis(scores, best, axis=1)
+
+
+def _as_scores(products: np.ndarray) -> np.ndarray:
+    """Products as 64-bit integers. Minus infinity marks a query's own rows."""
+    is_own = products == -math.inf
+    scores = np.where(is_own, 0, products).clip(-_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
+    return np.where(is_own, _NO_SCORE, scores)
+
+
 def _best_columns(tile: np.ndarray, k: int) -> np.ndarray:
     """The columns of each row's ``k`` highest scores, best first, without sorting the row. Ties go left."""
     cut = np.partition(tile, -k, axis=1)[:, -k, None]

@@ -30,7 +30,11 @@ def brute_force(rows, k):
 
 
 LARGE = [(vec_id, [2.0**21 + vec_id, (vec_id % 3 + 1) / 256]) for vec_id in range(12)]
+# Enough rows for many strips in each shard. Scores tie often, and some queries are their own best match.
+TIED = [(vec_id, [vec_id % 7 - 3.0, vec_id * vec_id % 1009 // 100 - 5.0]) for vec_id in range(1, 16_000, 2)]
+TIED += [(10 * n, [n % 5 * 4.0 - 8, n % 3 * 6.0 - 6]) for n in range(0, 1600, 53)]
 CASES = {
+    "many strips": (TIED, 2**19),
     "one tile": (embeddings(), 2**19),
     "many tiles and a deep tree": (embeddings(), 60),
     "scores beyond a double": (LARGE, 2**19),
