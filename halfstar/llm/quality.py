@@ -90,10 +90,13 @@ def filter_quality(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _quartiles(rows: DataFrame, columns: list[str], min_peers: int) -> Table:
-    """Exact quartiles of the measures in thousandths. Rounding bounds the tally that Spark keeps per group."""
+    """Exact quartiles of the measures in thousandths. Values are counted first, so a task sees each only once."""
     texts = rows.where("NOT base_failed").select("digest", *_PEERS, *columns).distinct()
-    quartiles = {f"{column}_q": f"percentile(round({column}, 3), array(0.25, 0.5, 0.75))" for column in columns}
-    groups = summarise(texts, *_PEERS, n_peers="count(*)", **quartiles).where(f"n_peers >= {min_peers}")
+    values = derive(texts.unpivot(list(_PEERS), columns, "measure", "value"), value="round(value, 3)")
+    tallies = summarise(values, *_PEERS, "measure", "value", n="count(*)")
+    found = summarise(tallies, *_PEERS, "measure", n_peers="sum(n)", q="percentile(value, array(0.25, 0.5, 0.75), n)")
+    quartiles = {f"{column}_q": f"first(IF(measure = '{column}', q, NULL), true)" for column in columns}
+    groups = summarise(found.where(f"n_peers >= {min_peers}"), *_PEERS, **quartiles)
     return settle(project(groups, *quartiles, peers=f"struct({', '.join(_PEERS)})"))
 
 
