@@ -9,6 +9,7 @@ from halfstar.functions.validity import IS_USABLE
 from halfstar.operators import sketches, statistics
 from halfstar.operators.components import connected_components
 from halfstar.operators.features import with_calendar
+from halfstar.operators.sampling import Sampling
 from halfstar.operators.trend import Trend
 from halfstar.plans.inputs import Inputs
 from halfstar.plans.trends import curve_over_counts, curve_over_weeks
@@ -91,10 +92,12 @@ def approx_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitters(read_usable_ratings(spark, data_dir), "movie_id")
 
 
-def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def exploration_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sampling: Sampling = Sampling()
+) -> DataFrame:
     """Every table behind the exploratory charts, from the training rows alone. See ``explore``."""
     out = Output.for_job(spark, "exploration_report", out_dir)
-    return explore(Inputs(spark, data_dir).subsets().train, out)
+    return explore(Inputs(spark, data_dir, sampling).subsets().train, out)
 
 
 def explore(train: DataFrame, out: Output) -> DataFrame:

@@ -11,7 +11,7 @@ from halfstar import cli
 from halfstar.frames import stack
 from halfstar.models.additive import AdditiveModel
 from halfstar.operators.sampling import Sampling
-from halfstar.plans import archive, evaluation, exploration, modelling, preparation, replays
+from halfstar.plans import archive, evaluation, exploration, learning, modelling, preparation, replays
 from halfstar.plans.inputs import Subsets
 from halfstar.session import map_concurrently
 from halfstar.sources.tables import read_table
@@ -141,6 +141,10 @@ def test_the_seed_share_and_number_of_holdouts_can_be_set(spark, world, out):
     assert len(quarter) == len(reseeded) == pytest.approx(len(world.ratings) / 4, abs=4)
     assert quarter > set(world.validation.rating_id) and len(quarter & reseeded) < len(quarter) / 3
 
+    predicted = learning.linear_rating_model(spark, world.folder, sampling=Sampling(share=Fraction(1, 4)))
+    validation = Subsets.read(out).validation
+    assert sorted(predicted.select("rating_id").collect()) == sorted(validation.select("rating_id").collect())
+
     scores = evaluation.split_rmse(spark, world.folder, Sampling(share=Fraction(1, 4), n_holdouts=2)).collect()
     assert [(row.rep, row.n_scored + row.n_dropped) for row in scores] == [(1, len(quarter)), (2, len(quarter))]
     with pytest.raises(SystemExit, match="takes no sampling"):
