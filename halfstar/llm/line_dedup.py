@@ -11,7 +11,7 @@ Deleting documents gives the index that would exist had they never been inserted
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -127,7 +127,7 @@ class LineIndex:
 
     def _rewritten(self, docs: DataFrame) -> DataFrame:
         """Each row as ``doc``, with its ``remaining`` text and, if it loses lines, their ``mask`` and number."""
-        surplus = self._screen(self._lines(docs)).join(self.repeated.lookup, _KEY).where("NOT doc_id <=> keeper")
+        surplus = self._screened_lines(docs).join(self.repeated.lookup, _KEY).where("NOT doc_id <=> keeper")
         numbers = summarise(surplus, *DOCUMENT_KEY, lines="sort_array(collect_set(line))")
         stretch = "array_append(array_repeat(false, line - coalesce(get(lines, i - 1), -1) - 1), true)"
         mask = f"flatten(transform(lines, (line, i) -> {stretch}))"
@@ -164,13 +164,14 @@ class LineIndex:
     def _sharded(self, keys: DataFrame) -> DataFrame:
         return derive(keys, shard=f"pmod(high, {self.n_shards})")
 
-    def _screen(self, lines: DataFrame) -> DataFrame:
+    def _screened_lines(self, docs: DataFrame) -> DataFrame:
         """The lines that pass the filters. Small filters go to the lines; otherwise the lines go to the filters."""
-        spark, n_buckets, lines = lines.sparkSession, self.rules.buckets_per_shard, self._sharded(lines)
+        spark, n_buckets = docs.sparkSession, self.rules.buckets_per_shard
         if self.n_shards * CuckooFilter.size_in_bytes(n_buckets) <= broadcast_limit(spark):
             contents = spark.sparkContext.broadcast(dict(self.filters.collect()))
-            return lines.mapInArrow(lambda batches: _screen_batches(batches, contents.value, n_buckets), lines.schema)
-        lines = settle(lines).rows
+            screener = partial(_screener, rules=self.rules, n_shards=self.n_shards)
+            return map_slices(keyed_texts(docs), lambda: screener(contents.value), _LINE_SCHEMA)
+        lines = settle(self._sharded(self._lines(docs))).rows
         widths = settle(summarise(lines, "shard", n_lanes=f"ceil(count(*) / {LINES_PER_LANE})")).lookup
         dealt = derive(lines.join(widths, "shard"), lane="pmod(xxhash64(doc_id, digest, line), n_lanes)")
         filters = self.filters.join(widths, "shard")
@@ -215,14 +216,17 @@ def _screen_lane(lines: pa.Table, stored: pa.Table, n_buckets: int) -> pa.Table:
     return lines.filter(CuckooFilter(n_buckets, *stored["content"].to_pylist()).contains(lines["low"].to_numpy()))
 
 
-def _screen_batches(
-    batches: Iterator[pa.RecordBatch], contents: dict[int, bytes], n_buckets: int
-) -> Iterator[pa.RecordBatch]:
-    filters = {shard: CuckooFilter(n_buckets, content) for shard, content in contents.items()}
-    for batch in filter(len, batches):
-        shards, hashes = batch["shard"].to_numpy(), batch["low"].to_numpy()
-        passes, order = np.zeros(len(batch), bool), np.argsort(shards)
-        for rows in np.split(order, run_bounds(shards[order])[1:-1]):
+def _screener(contents: dict[int, bytes], rules: LineRules, n_shards: int) -> Callable[[pa.RecordBatch], Columns]:
+    """Hash and screen in one step. Two chained Python steps would double the worker processes of every executor."""
+    filters = {shard: CuckooFilter(rules.buckets_per_shard, content) for shard, content in contents.items()}
+
+    def passing_lines(batch: pa.RecordBatch) -> Columns:
+        lines = _hash_lines(batch, rules.min_chars)
+        shards = lines["high"] % n_shards
+        passes, order = np.zeros(len(shards), bool), np.argsort(shards)
+        for rows in filter(len, np.split(order, run_bounds(shards[order])[1:-1])):
             if cuckoo := filters.get(shards[rows[0]]):
-                passes[rows] = cuckoo.contains(hashes[rows])
-        yield batch.filter(passes)
+                passes[rows] = cuckoo.contains(lines["low"][rows])
+        return {name: values.take(np.flatnonzero(passes)) for name, values in lines.items()}
+
+    return passing_lines
