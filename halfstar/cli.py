@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or analyse a raw archive."""
+"""The command line: list the jobs, run one, analyse a raw archive, or judge a candidate model."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.models.promotion import Promotions
 from halfstar.models.tuning import SWEEP_LAMBDAS
 from halfstar.operators.sampling import Sampling
 from halfstar.plans import (
@@ -83,6 +84,11 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return archive.analyse_archive(*inputs, Output(spark, options.out), options.lambdas, options.prune, sampling)
 
 
+def _promote(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    events, movies = spark.read.parquet(options.events), spark.read.parquet(options.movies)
+    return Promotions(Output(spark, options.out)).judge(options.current, options.candidate, events, movies)
+
+
 def _sampling(options: argparse.Namespace) -> Sampling | None:
     given = {field.name: value for field in fields(Sampling) if (value := getattr(options, field.name)) is not None}
     return Sampling(**given) if given else None
@@ -100,26 +106,35 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     common.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
-    common.add_argument("--seed", type=int, help="seed of all holdouts; 1 by default")
-    common.add_argument("--holdout-share", dest="share", type=Fraction, help="share held out; 1/10 by default")
-    common.add_argument("--holdouts", dest="n_holdouts", type=int, help="holdouts to tune on; 5 by default")
+    splits = argparse.ArgumentParser(add_help=False)
+    splits.add_argument("--seed", type=int, help="seed of all holdouts; 1 by default")
+    splits.add_argument("--holdout-share", dest="share", type=Fraction, help="share held out; 1/10 by default")
+    splits.add_argument("--holdouts", dest="n_holdouts", type=int, help="holdouts to tune on; 5 by default")
 
     parser = argparse.ArgumentParser(prog="halfstar", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    run = commands.add_parser("run", parents=[common], help="run one job over the input tables")
+    run = commands.add_parser("run", parents=[common, splits], help="run one job over the input tables")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--out", help="folder for the job's outputs and its result")
     run.add_argument("--model", help="folder of a saved model to score with, instead of fitting one")
     run.set_defaults(action=_run)
 
-    analyse = commands.add_parser("analyse", parents=[common], help="run the whole analysis on raw text files")
+    analyse = commands.add_parser("analyse", parents=[common, splits], help="run the whole analysis on raw text files")
     analyse.add_argument("--ratings", required=True, help="file or folder of user::movie::rating::time lines")
     analyse.add_argument("--movies", required=True, help="file or folder of movie::title::genres lines")
     analyse.add_argument("--out", required=True, help="output folder; a rerun resumes from it")
     analyse.add_argument("--lambdas", type=float, nargs="+", default=SWEEP_LAMBDAS, help="shrinkages to try")
     analyse.add_argument("--no-prune", dest="prune", action="store_false", help="train on all users and movies")
     analyse.set_defaults(action=_analyse)
+
+    promote = commands.add_parser("promote", parents=[common], help="judge a saved model against the live one")
+    promote.add_argument("--current", required=True, help="folder of the saved model that is live")
+    promote.add_argument("--candidate", required=True, help="folder of the saved model that may replace it")
+    promote.add_argument("--events", required=True, help="Parquet feed events that neither model was fitted on")
+    promote.add_argument("--movies", required=True, help="Parquet catalogue")
+    promote.add_argument("--out", required=True, help="folder that records the trials and the live model")
+    promote.set_defaults(action=_promote)
     return parser

@@ -1,8 +1,10 @@
 """Jobs that tune the additive model and measure its error on ratings it has not seen."""
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from functools import partial
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +27,7 @@ from halfstar.operators.sampling import Sampling, assign_folds
 from halfstar.operators.splitting import mark_validated, split_ratings
 from halfstar.plans.inputs import Inputs, Subsets
 from halfstar.session import concurrently, map_concurrently
+from halfstar.sources import files
 from halfstar.sources.outputs import Output
 from halfstar.sources.workspace import stored
 
@@ -35,6 +38,28 @@ _SCORE = "rmse double, n_scored bigint, n_dropped bigint"
 _PREDICTION_COLUMNS = ("rating_id", "user_id", "movie_id", "rating", "prediction")
 
 
+class StudyRun(NamedTuple):
+    """The settings of one run of the whole study."""
+
+    seed: int
+    holdout_percent: int
+    n_holdouts: int
+
+    @property
+    def sampling(self) -> Sampling:
+        """How this run holds ratings out."""
+        return Sampling(self.seed, Fraction(self.holdout_percent, 100), self.n_holdouts)
+
+    @property
+    def name(self) -> str:
+        """The name of this run's folder."""
+        return f"seed-{self.seed}-percent-{self.holdout_percent}-holdouts-{self.n_holdouts}"
+
+
+STUDY_RUNS = (StudyRun(1, 10, 5), StudyRun(2, 10, 5), StudyRun(3, 20, 3))
+RUNS_AT_ONCE = 3
+
+
 def effect_ladder(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sampling: Sampling = Sampling()
 ) -> DataFrame:
@@ -121,6 +146,25 @@ def final_validation(
     return out.write("score", table)
 
 
+def replicate_study(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: Sequence[tuple[int, int, int]] = STUDY_RUNS
+) -> DataFrame:
+    """Whether the tuned lambda and the final error hold under other seeds, holdout shares and numbers of holdouts.
+
+    Each distinct run splits, prunes, tunes, refits and validates on its own. Under ``runs/<name>`` it publishes its
+    ``lambdas``, and its ``model`` with the run's settings inside. Writes the ``comparison``.
+    """
+    out = Output.for_job(spark, "replicate_study", out_dir)
+    distinct, results = list(dict.fromkeys(StudyRun(*run) for run in runs)), []
+    for start in range(0, len(distinct), RUNS_AT_ONCE):
+        results += map_concurrently(spark, partial(_run_study, out, data_dir), distinct[start : start + RUNS_AT_ONCE])
+    schema = (
+        "seed int, holdout_percent int, n_holdouts int, lam double, holdout_rmse double, "
+        "n_train bigint, n_scored bigint, n_dropped bigint, rmse double"
+    )
+    return out.write("comparison", small_table(spark, results, schema))
+
+
 def model_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sampling: Sampling = Sampling()
 ) -> DataFrame:
@@ -235,6 +279,18 @@ def _predicted_validation(spark: SparkSession, data_dir: str, sampling: Sampling
     return fit_additive(train).predict(validation)
 
 
+def _run_study(study: Output, data_dir: str, run: StudyRun) -> tuple:
+    spark, out = study.spark, Output(study.spark, study.path(f"runs/{run.name}"))
+    train, validation = Inputs(spark, data_dir, run.sampling).subsets()
+    lam, model, sweep, _ = HoldoutTrial(train, run.sampling).tune(SWEEP_LAMBDAS)
+    _write_sweep(out, sweep)
+    with out.versions("model").new() as version:
+        model.save(spark, version.path)
+        files.write_json(spark, f"{version.path}/settings.json", {**run._asdict(), "lam": lam})
+    score = score_predictions(model.predict(validation))
+    return *run, lam, sweep[lam].rmse, model.n_ratings, score.n_scored, score.n_dropped, score.rmse
+
+
 def _trial(spark: SparkSession, data_dir: str, sampling: Sampling) -> HoldoutTrial:
     return HoldoutTrial(Inputs(spark, data_dir, sampling).subsets().train, sampling)
 

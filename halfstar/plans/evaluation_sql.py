@@ -5,11 +5,13 @@ from halfstar.plans.inputs_sql import (
     PREPARED,
     SCORE,
     SINGLE_GENRES,
+    USABLE,
     WITH_FALLBACK,
     YEAR,
     drawn,
     featured,
     fitted,
+    prepared,
     shared_lambdas,
     statement,
 )
@@ -86,6 +88,23 @@ def model_comparison(tables: str, lambdas: list[float]) -> str:
     )
 
 
+def study_run(seed: int, percent: int, n_holdouts: int) -> str:
+    """The tuned lambda and the validation error of the whole study under these settings."""
+    return statement(
+        USABLE,
+        prepared("usable", "movies", seed, percent),
+        drawn("holdouts", "train", str(list(range(1, n_holdouts + 1))), seed, percent),
+        _tuned(SWEEP_LAMBDAS),
+        f"""
+        SELECT {seed} AS seed, {percent} AS holdout_percent, {n_holdouts} AS n_holdouts,
+            (SELECT variant FROM sweep WHERE is_best) AS lam, (SELECT rmse FROM sweep WHERE is_best) AS holdout_rmse,
+            n_train, n_scored, n_dropped, rmse
+        FROM by_split""",
+    )
+
+
+REPLICATE_STUDY = " UNION ALL ".join(f"({study_run(*run)})" for run in [(1, 10, 5), (2, 10, 5), (3, 20, 3)])
+
 EFFECT_LADDER = statement(PREPARED, _HOLDOUTS, _LADDER, f"SELECT {_STEP}, rmse, n_scored, n_dropped FROM ladder")
 
 LAMBDA_SWEEP = sweep(SWEEP_LAMBDAS)

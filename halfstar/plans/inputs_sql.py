@@ -41,7 +41,7 @@ def featured(name: str, source: str, catalogue: str = "movies") -> str:
         FROM {source} LEFT JOIN {catalogue} USING (movie_id))"""
 
 
-def drawn(name: str, source: str, draws: str) -> str:
+def drawn(name: str, source: str, draws: str, seed: int = 1, percent: int = 10) -> str:
     """``source`` once per draw (``split``), with its ``stratum``, its ``place`` there and ``held_out``."""
     return f"""{name}_strata AS (
         SELECT *, CAST(len(list_filter(breaks[2:], lambda edge: edge < rating)) AS INTEGER) AS stratum
@@ -50,15 +50,15 @@ def drawn(name: str, source: str, draws: str) -> str:
             FROM {source})),
     {name} AS (
         SELECT *,
-            row_number() OVER (PARTITION BY split, stratum ORDER BY md5('1:' || split || ':' || rating_id))
+            row_number() OVER (PARTITION BY split, stratum ORDER BY md5('{seed}:' || split || ':' || rating_id))
                 AS place,
-            place <= ceil(count(*) OVER (PARTITION BY split, stratum) / 10) AS held_out
+            place <= ceil(count(*) OVER (PARTITION BY split, stratum) * {percent} / 100) AS held_out
         FROM {name}_strata, (SELECT unnest({draws}) AS split))"""
 
 
-def labelled(source: str) -> str:
+def labelled(source: str, seed: int = 1, percent: int = 10) -> str:
     """``labelled``: ``source`` with ``subset`` and ``returned``."""
-    return f"""{drawn("candidates", source, "[0]")},
+    return f"""{drawn("candidates", source, "[0]", seed, percent)},
     checked_candidates AS (
         SELECT *, user_id IN (SELECT user_id FROM candidates WHERE NOT held_out)
             AND movie_id IN (SELECT movie_id FROM candidates WHERE NOT held_out) AS covered
@@ -70,9 +70,9 @@ def labelled(source: str) -> str:
         FROM checked_candidates)"""
 
 
-def prepared(source: str, catalogue: str) -> str:
+def prepared(source: str, catalogue: str, seed: int = 1, percent: int = 10) -> str:
     """``prepared``: the split of ``source``, pruned and with features; and its part ``train``."""
-    return f"""{labelled(source)},
+    return f"""{labelled(source, seed, percent)},
     pruned AS (
         FROM labelled
         WHERE user_id IN (SELECT user_id FROM labelled WHERE subset = 'validation')

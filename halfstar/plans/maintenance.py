@@ -1,22 +1,28 @@
 """Batch jobs that bring stored tables and models up to date."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.frames import project, stack, summarise
 from halfstar.functions.validity import IS_USABLE
-from halfstar.models.additive import read_model_table
+from halfstar.models.additive import AdditiveModel, read_model_table
 from halfstar.models.effects import FULL_MODEL
 from halfstar.models.fitting import EffectFits, Splits
+from halfstar.models.promotion import Promotions
 from halfstar.operators.features import MODEL_COLUMNS
 from halfstar.operators.merging import Catalogue, CurrentRatings
 from halfstar.plans.inputs import Inputs
+from halfstar.session import map_concurrently
 from halfstar.sources.landing import deliveries
 from halfstar.sources.outputs import Output
 from halfstar.sources.tables import read_table
 from halfstar.sources.workspace import scratch_path, stored
 
+TEST_FROM = datetime(2025, 1, 1, tzinfo=UTC)
+
 
 def merge_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each user's current rating of each movie: the log, with the feed upserted into it batch by batch.
@@ -49,20 +55,17 @@ def refresh_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
     readable, and readers switch to the new one only when it is complete. A folder that already has a model gets
     only the new one, so a rerun never takes readers back.
     """
-    out, inputs = Output.for_job(spark, "refresh_model", out_dir), Inputs(spark, data_dir)
-    events = read_table(spark, data_dir, "rating_feed").where(IS_USABLE).drop("received_at").distinct()
-    both = stack([project(inputs.ratings, "*", live="false"), project(events, "*", rating_id="event_id", live="true")])
-    rows = stored(inputs.with_features(both).select("rating_id", "live", *MODEL_COLUMNS))
-    fits = EffectFits(rows, [FULL_MODEL], Splits([0, 1], "split = 1 OR NOT live"))
+    out = Output.for_job(spark, "refresh_model", out_dir)
+    old, new = _fit_before_and_after(Inputs(spark, data_dir), read_table(spark, data_dir, "rating_feed"))
 
-    def store(split: int, age: str, is_published: bool) -> DataFrame:
-        save = partial(fits.model(FULL_MODEL, split).save, spark)
+    def store(model: AdditiveModel, age: str, is_published: bool) -> DataFrame:
+        save = partial(model.save, spark)
         folder = (out if is_published else Output(spark, scratch_path(spark))).publish("model", save)
         return read_model_table(spark, folder).toDF("effect", "level", f"{age}_n", f"{age}_value")
 
     is_first = not out.versions("model").committed()
     return summarise(
-        stack([store(0, "old", is_published=is_first), store(1, "new", is_published=True)]),
+        stack([store(old, "old", is_published=is_first), store(new, "new", is_published=True)]),
         "effect",
         "level",
         old_n="coalesce(max(old_n), 0)",
@@ -70,3 +73,32 @@ def refresh_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
         new_n="max(new_n)",
         new_value="max(new_value)",
     )
+
+
+def promote_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_from: datetime = TEST_FROM
+) -> DataFrame:
+    """Put a refitted model live only if it clearly beats the current one on the newest live ratings.
+
+    The current model is fitted on the log, and the candidate also on the events received before ``test_from``; the
+    later events test both. The pair is published as ``models`` on the first run in a folder, and its predictions and
+    the verdict as ``trials``. A rerun finishes that trial, or returns its result. To judge models that are stored
+    already, use ``Promotions.judge``.
+    """
+    out, inputs = Output.for_job(spark, "promote_model", out_dir), Inputs(spark, data_dir)
+    feed, is_test = read_table(spark, data_dir, "rating_feed"), F.col("received_at") >= test_from
+    if not out.versions("models").committed():
+        models = dict(zip(("current", "candidate"), _fit_before_and_after(inputs, feed.where(~is_test))))
+        with out.versions("models").new() as version:
+            map_concurrently(spark, lambda name: models[name].save(spark, f"{version.path}/{name}"), models)
+    folder = out.current("models")
+    return Promotions(out).judge(f"{folder}/current", f"{folder}/candidate", feed.where(is_test), inputs.movies)
+
+
+def _fit_before_and_after(inputs: Inputs, feed: DataFrame) -> tuple[AdditiveModel, AdditiveModel]:
+    """The model of the log, and that of the log with each usable event appended once, from the same passes."""
+    events = feed.where(IS_USABLE).drop("received_at").distinct()
+    both = stack([project(inputs.ratings, "*", live="false"), project(events, "*", rating_id="event_id", live="true")])
+    rows = stored(inputs.with_features(both).select("rating_id", "live", *MODEL_COLUMNS))
+    fits = EffectFits(rows, [FULL_MODEL], Splits([0, 1], "split = 1 OR NOT live"))
+    return fits.model(FULL_MODEL, 0), fits.model(FULL_MODEL, 1)

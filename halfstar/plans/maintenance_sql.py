@@ -1,6 +1,15 @@
 """The results of the maintenance jobs, stated in DuckDB SQL over all changes at once."""
 
-from halfstar.plans.inputs_sql import EVENTS, LOGGED_FIT, USABLE, featured, fitted, model_levels, statement
+from halfstar.plans.inputs_sql import (
+    EVENTS,
+    LOGGED_FIT,
+    USABLE,
+    WITH_FALLBACK,
+    featured,
+    fitted,
+    model_levels,
+    statement,
+)
 
 MERGE_RATING_FEED = statement(
     USABLE,
@@ -38,3 +47,28 @@ REFRESH_MODEL = statement(
         later.n AS new_n, later.value AS new_value
     FROM later LEFT JOIN earlier ON earlier.effect = later.effect AND earlier.level IS NOT DISTINCT FROM later.level""",
 )
+
+PROMOTE_MODEL = statement(
+    USABLE,
+    EVENTS,
+    """appended AS (
+        SELECT *, coalesce(epoch_us(received_at) >= epoch_us(TIMESTAMP '2025-01-01'), false) AS is_test
+        FROM (FROM usable UNION ALL BY NAME FROM events))""",
+    featured("everything", "appended"),
+    "models AS (SELECT unnest(['current', 'candidate']) AS split)",
+    fitted(
+        "fit", "SELECT *, NOT is_test AND (split = 'candidate' OR event_id IS NULL) AS trains FROM everything, models"
+    ),
+    f"errors AS (SELECT split, event_id, ({WITH_FALLBACK} - rating) ** 2 AS square FROM fit WHERE is_test)",
+    """scores AS (
+        SELECT own.split, count(*) AS n_test, sqrt(avg(own.square)) AS rmse, avg(other.square - own.square) AS gain,
+            stddev_samp(other.square - own.square) / sqrt(count(*)) AS gain_se
+        FROM errors AS own JOIN errors AS other ON own.event_id = other.event_id AND own.split != other.split
+        GROUP BY own.split)""",
+    """
+    SELECT split AS model, (SELECT count(*) FROM fit WHERE trains AND fit.split = models.split) AS n_train,
+        coalesce(n_test, 0) AS n_test, rmse, gain, gain_se,
+        (split = 'candidate') = EXISTS (FROM scores WHERE split = 'candidate' AND gain > 1e-9 AND gain > 2 * gain_se)
+            AS is_live
+    FROM models LEFT JOIN scores USING (split)""",
+)

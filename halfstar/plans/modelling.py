@@ -22,6 +22,7 @@ from halfstar.models.effects import (
     Shrinkage,
 )
 from halfstar.models.fitting import EffectFits, fit_additive
+from halfstar.models.variance import analyse_variance
 from halfstar.operators.features import with_calendar
 from halfstar.operators.loess import loess_at_points
 from halfstar.operators.lookup import attach
@@ -65,6 +66,16 @@ def predict_requests(
     return written
 
 
+def variance_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether movies, users, weeks and genres differ by more than noise, and the lambda that each calls for.
+
+    ``implied_lambda`` is the variance within an effect's levels over that between them. The figures are null for an
+    effect with a single level, or with a single rating in every level.
+    """
+    rows = Inputs(spark, data_dir).model_rows()
+    return analyse_variance(rows, fit_additive(rows))
+
+
 def movie_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each movie is rated above the global mean: as a plain mean, and shrunk for want of ratings."""
     return _plain_and_shrunk(read_usable_ratings(spark, data_dir), MOVIE)

@@ -88,3 +88,31 @@ USER_DRIFT = statement(
     ) AS dated
     GROUP BY user_id""",
 )
+
+VARIANCE_COMPONENTS = statement(
+    LOGGED_FIT,
+    """residuals AS (
+        SELECT 'movie' AS effect, CAST(movie_id AS VARCHAR) AS level, rating - mu AS y FROM fit
+        UNION ALL SELECT 'user', CAST(user_id AS VARCHAR), rating - mu - b_i FROM fit
+        UNION ALL SELECT 'week', CAST(week_of_year AS VARCHAR), rating - mu - b_i - b_u FROM fit
+        UNION ALL SELECT 'time', CAST(week_ts AS VARCHAR), rating - mu - b_i - b_u - b_w FROM fit
+        UNION ALL SELECT 'genre', genres, rating - mu - b_i - b_u - b_w - b_t FROM fit)""",
+    """centred AS (
+        SELECT *, count(*) OVER same_level AS n, avg(y) OVER same_level AS level_mean,
+            row_number() OVER same_level = 1 AS is_first, avg(y) OVER (PARTITION BY effect) AS overall_mean
+        FROM residuals WINDOW same_level AS (PARTITION BY effect, level))""",
+    """squares AS (
+        SELECT effect, count(y) AS n_ratings, count(*) FILTER (is_first) AS n_levels,
+            CASE WHEN 1 < n_levels AND n_levels < n_ratings
+                THEN sum((y - level_mean) ** 2) / (n_ratings - n_levels) END AS noise_variance,
+            sum((level_mean - overall_mean) ** 2) / (n_levels - 1) AS between_levels,
+            (between_levels - noise_variance) * (n_levels - 1) / (n_ratings - sum(n) / n_ratings) AS excess
+        FROM (SELECT unnest(['movie', 'user', 'week', 'time', 'genre']) AS effect) LEFT JOIN centred USING (effect)
+        GROUP BY effect)""",
+    """
+    SELECT effect, n_ratings, n_levels, noise_variance,
+        CASE WHEN noise_variance >= 1e-9 THEN between_levels / noise_variance END AS f_ratio,
+        CASE WHEN excess < 0 THEN 0 ELSE excess END AS effect_variance,
+        CASE WHEN excess >= 1e-9 THEN noise_variance / excess END AS implied_lambda
+    FROM squares""",
+)

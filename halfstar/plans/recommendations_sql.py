@@ -8,7 +8,7 @@ _MOVIES = """rated_movies AS (
 
 _USERS = "users AS (SELECT user_id, min(b_u) AS b_u FROM fit GROUP BY user_id)"
 
-_NEIGHBOURS = """
+NEIGHBOURS = """
 residuals AS (SELECT user_id, movie_id, avg(rating - mu - b_i - b_u) AS x FROM fit GROUP BY ALL),
 pairs AS (
     SELECT a.movie_id, b.movie_id AS neighbour_id, count(*) AS n_common,
@@ -77,13 +77,13 @@ RANKING_QUALITY = statement(
     FROM ideals LEFT JOIN hits USING (ranker, user_id) GROUP BY ranker""",
 )
 
-MOVIE_NEIGHBOURS = statement(LOGGED_FIT, _NEIGHBOURS, "FROM neighbours")
+MOVIE_NEIGHBOURS = statement(LOGGED_FIT, NEIGHBOURS, "FROM neighbours")
 
 NEIGHBOUR_PREDICTIONS = statement(
     LOGGED_FIT,
     _MOVIES,
     _USERS,
-    _NEIGHBOURS,
+    NEIGHBOURS,
     """evidence AS (
         SELECT request_id, count(*) AS n, sum(similarity * x) / (1 + sum(similarity)) AS adjustment
         FROM score_requests JOIN neighbours USING (movie_id)

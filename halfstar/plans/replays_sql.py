@@ -3,6 +3,7 @@
 from halfstar.plans.archive_sql import RATING_LINES
 from halfstar.plans.inputs_sql import (
     EVENTS,
+    LOGGED_FIT,
     USABLE,
     WEEK_TS,
     WITH_FALLBACK,
@@ -10,6 +11,8 @@ from halfstar.plans.inputs_sql import (
     scored_by_logged_model,
     statement,
 )
+from halfstar.plans.maintenance_sql import MERGE_RATING_FEED
+from halfstar.plans.recommendations_sql import NEIGHBOURS
 
 _DELAY = "(floor(epoch_us(received_at) / 1000000) - ts)"
 
@@ -95,3 +98,19 @@ STREAM_REQUEST_OUTCOMES = statement(
         AND events.ts - requests.ts BETWEEN 0 AND 86400
     WHERE requests.user_id IS NOT NULL AND requests.movie_id IS NOT NULL AND requests.ts IS NOT NULL""",
 )
+
+STREAM_RECOMMENDATIONS = statement(
+    LOGGED_FIT,
+    NEIGHBOURS,
+    EVENTS,
+    f"standing AS (FROM ({MERGE_RATING_FEED}) SEMI JOIN events USING (user_id))",
+    """candidates AS (
+        SELECT user_id, neighbour_id AS movie_id, sum(similarity) AS score,
+            first(standing.movie_id ORDER BY round(similarity, 9) DESC, standing.movie_id) AS because_of
+        FROM standing JOIN neighbours USING (movie_id) WHERE rating >= 4 GROUP BY user_id, neighbour_id)""",
+    """
+    SELECT user_id,
+        CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS INTEGER) AS position,
+        movie_id, score, because_of
+    FROM candidates ANTI JOIN standing USING (user_id, movie_id) QUALIFY position <= 10""",
+)

@@ -11,9 +11,11 @@ from halfstar import cli
 from halfstar.frames import stack
 from halfstar.models.additive import AdditiveModel
 from halfstar.operators.sampling import Sampling
-from halfstar.plans import archive, evaluation, exploration, learning, modelling, preparation, replays
+from halfstar.plans import archive, evaluation, evaluation_sql, exploration, learning, modelling, preparation, replays
 from halfstar.plans.inputs import Subsets
 from halfstar.session import map_concurrently
+from halfstar.sources import files
+from halfstar.sources.outputs import Output
 from halfstar.sources.tables import read_table
 from halfstar.streaming.intake import FeedPreparation
 from tests.compare import assert_same_table, run_sql
@@ -149,3 +151,15 @@ def test_the_seed_share_and_number_of_holdouts_can_be_set(spark, world, out):
     assert [(row.rep, row.n_scored + row.n_dropped) for row in scores] == [(1, len(quarter)), (2, len(quarter))]
     with pytest.raises(SystemExit, match="takes no sampling"):
         cli.main(["run", "global_mean", "--data", world.folder, "--seed", "2"])
+
+
+def test_a_replicated_run_stores_its_sweep_and_its_model_with_its_settings(spark, world, out):
+    [run] = evaluation.replicate_study(spark, world.folder, out.folder, runs=[(9, 35, 2), (9, 35, 2)]).collect()
+    assert_same_table(out.read("comparison"), run_sql(world.folder, evaluation_sql.study_run(9, 35, 2)))
+    own = Output(spark, out.path("runs/seed-9-percent-35-holdouts-2"))
+    sweep = own.read("lambdas").collect()
+    assert len(sweep) == 9 and [(row.lam, row.rmse) for row in sweep if row.is_best] == [(run.lam, run.holdout_rmse)]
+    model = AdditiveModel.load(spark, own.current("model"))
+    assert (model.n_ratings, model.shrinkage.movie) == (run.n_train, run.lam)
+    settings = files.read_json(spark, f"{own.current('model')}/settings.json")
+    assert settings == {"seed": 9, "holdout_percent": 35, "n_holdouts": 2, "lam": run.lam}

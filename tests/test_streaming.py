@@ -5,8 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from halfstar.frames import project
+from halfstar.frames import project, small_table
 from halfstar.models.fitting import fit_additive
+from halfstar.models.neighbours import NeighbourModel
+from halfstar.models.residuals import Residuals
 from halfstar.operators.copies import thin_copies
 from halfstar.plans import replays, replays_sql
 from halfstar.plans.inputs import Inputs
@@ -17,6 +19,7 @@ from halfstar.streaming.effects import LiveMovieEffects, LiveUserEffects
 from halfstar.streaming.intake import FeedPreparation, RatingFileIntake
 from halfstar.streaming.job import StreamJob
 from halfstar.streaming.outcomes import RequestOutcomes
+from halfstar.streaming.recommendations import LiveRecommendations
 from halfstar.streaming.scoring import ErrorMonitor, RequestScoring
 from halfstar.streaming.weekly import WeeklyCharts, WeeklyMeans
 from tests.compare import assert_same_table, run_sql
@@ -24,6 +27,11 @@ from tests.made_up import DAY, NOON, as_table, instant, write_tables
 
 FEED, REQUESTS = ["rating_feed"], ["score_requests"]
 
+
+def live_recommendations(out, inputs, model):
+    return LiveRecommendations(out, NeighbourModel.fit(Residuals.of(inputs.ratings)).neighbours, inputs.ratings)
+
+
 # Each job's statement, its streams, and how to build it from an output folder, the inputs and a model.
 CASES = {
     "STREAM_PREPARE_RATINGS": (FEED, lambda out, inputs, model: FeedPreparation(out, inputs.movies)),
@@ -32,6 +40,7 @@ CASES = {
     "STREAM_MOVIE_EFFECT": (FEED, lambda out, inputs, model: LiveMovieEffects(out, inputs.ratings)),
     "STREAM_USER_EFFECT": (FEED, lambda out, inputs, model: LiveUserEffects(out, model)),
     "STREAM_MODEL_ERROR": (FEED, lambda out, inputs, model: ErrorMonitor(out, model, inputs.movies)),
+    "STREAM_RECOMMENDATIONS": (FEED, live_recommendations),
     "STREAM_SCORE_REQUESTS": (REQUESTS, lambda out, inputs, model: RequestScoring(out, model, inputs.movies)),
     "STREAM_REQUEST_OUTCOMES": (REQUESTS + FEED, lambda out, inputs, model: RequestOutcomes(out)),
 }
@@ -86,6 +95,25 @@ def test_a_crash_and_a_second_delivery_of_everything(spark, sample_dir, inputs,
     assert_same_table(job.read(), run_sql(sample_dir, getattr(replays_sql, statement)))
 
 
+def test_a_suggestion_goes_once_it_is_rated_or_loses_its_support(spark, out, tmp_path, no_broadcasts):
+    similar = [(1, 10, 0.5), (1, 11, 0.25), (2, 11, 0.25), (2, 1, 0.75), (2, 12, 0.125)]
+    neighbours = small_table(spark, similar, "movie_id bigint, neighbour_id bigint, similarity double")
+    logged = spark.createDataFrame(as_table("ratings", [(900, 7, 1, 5.0, NOON), (901, 8, 1, 5.0, NOON)]))
+    job = LiveRecommendations(out, neighbours, logged)
+
+    def list_after(*events):
+        rows = [(event, 7, movie, rating, ts, instant(NOON)) for event, movie, rating, ts in events]
+        land(as_table("rating_feed", rows), tmp_path / "feed", str(events[0][0]))
+        job.run(stream_table(spark, str(tmp_path / "feed"), "rating_feed"))
+        return sorted(map(tuple, job.read().collect()))
+
+    outdated_dislike = (2, 1, 1.0, NOON - 1)
+    both_liked = [(7, 1, 10, 0.5, 1), (7, 2, 11, 0.5, 1), (7, 3, 12, 0.125, 2)]
+    assert list_after((1, 2, 4.0, NOON), outdated_dislike) == both_liked
+    assert list_after((3, 1, 3.5, NOON), (4, 12, 2.0, NOON)) == [(7, 1, 11, 0.25, 2)]
+    assert list_after((5, 2, 1.0, NOON + 1)) == []
+
+
 def test_a_flood_of_copies_is_thinned_where_it_is_read(spark):
     flood = project(spark.range(0, 9000, numPartitions=3), event_id="IF(id % 3 = 0, id, -1)")
     assert sorted(row.event_id for row in thin_copies(flood, "event_id").collect()) == [-1] * 3 + [*range(0, 9000, 3)]
