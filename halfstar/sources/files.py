@@ -33,14 +33,35 @@ def describe_files(spark: SparkSession, location: str) -> list[tuple[str, int, i
 
 def create_file(spark: SparkSession, location: str, text: str = "") -> None:
     """Create a UTF-8 text file. Fails if the file exists."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a file. Fails if the file exists."""
     system, path = _locate(spark, location)
     stream = system.create(path, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The whole content of a file."""
+    system, path = _locate(spark, location)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as a URI that names its file system."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toUri().toString()
+
+
 def rename(spark: SparkSession, location: str, new_location: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     system, path = _locate(spark, location)
@@ -56,12 +77,7 @@ def write_json(spark: SparkSession, location: str, content: dict[str, Any]) -> N
 
 def read_json(spark: SparkSession, location: str) -> dict[str, Any]:
     """Read a file made by ``write_json``."""
-    system, path = _locate(spark, location)
-    stream = system.open(path)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+    return json.loads(read_bytes(spark, location))
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
