@@ -22,8 +22,13 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word in turn, which is the same in all tasks."""
-        distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False))
-        return np.fromiter(distinct, np.uint64, len(self.vocabulary))[self.ids]
+        return string_hashes(self.vocabulary)[self.ids]
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    hashes = map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(strings))
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -54,6 +59,17 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def from_raw_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The parts of an array as binary values. For bytes, this undoes ``raw_bytes``."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * data.itemsize), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def list_parts(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in lists, end to end, and the bounds of each list. A null list is empty."""
+    return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     """Cut a column of texts into runs of at most ``limit`` bytes plus one text."""
     return runs_of_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit)

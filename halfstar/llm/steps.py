@@ -5,8 +5,11 @@ and repeated ids never make a join multiply rows. While an operator works, the c
 struct named ``doc``, where they cannot clash with the operator's own.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack
+from contextlib import contextmanager
+from itertools import accumulate
+from threading import Lock
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.frames import named, project, small_table
+from halfstar.frames import named, project, small_table, summarise
 from halfstar.llm.arrays import SLICE_BYTES, text_slices
 from halfstar.operators.lookup import broadcast_limit, total_bytes
 from halfstar.sources.workspace import stored_with
@@ -28,6 +31,9 @@ _WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_settings_lock = Lock()
+_n_writers: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
@@ -39,10 +45,19 @@ class Table(NamedTuple):
     n_rows: int
     n_bytes: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be sent to every executor."""
+        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
+
     @property
     def lookup(self) -> DataFrame:
-        """The rows as the right side of a join: broadcast if they are small, and shuffled otherwise."""
-        return F.broadcast(self.rows) if self.n_bytes <= broadcast_limit(self.rows.sparkSession) else self.rows
+        """The rows as the right side of a join on keys that cannot be hot. For other keys, see ``joins.look_up``."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def renamed(self, *names: str) -> "Table":
+        """The same table under other column names."""
+        return self._replace(rows=self.rows.toDF(*names))
 
 
 def settle(rows: DataFrame) -> Table:
@@ -50,15 +65,42 @@ def settle(rows: DataFrame) -> Table:
 
     Meanwhile text reaches Python in small batches, and afterwards Spark frees the shuffle files behind the rows.
     """
-    conf = rows.sparkSession.conf
-    with ExitStack() as restore:
-        for name, value in _WRITE_SETTINGS.items():
-            restore.callback(conf.set, name, conf.get(name))
-            conf.set(name, value)
+    with _write_settings(rows.sparkSession):
         written, figures = stored_with(rows, n_rows="count(*)", n_bytes=total_bytes(rows))
     return Table(written, **figures)
 
 
+@contextmanager
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    """Of writes that overlap, the first changes the session's settings and the last puts them back."""
+    with _settings_lock:
+        if not _n_writers[spark]:
+            _own_settings[spark] = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
+            for name, value in _WRITE_SETTINGS.items():
+                spark.conf.set(name, value)
+        _n_writers[spark] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _n_writers[spark] -= 1
+            if not _n_writers[spark]:
+                del _n_writers[spark]
+                for name, value in _own_settings.pop(spark).items():
+                    spark.conf.set(name, value)
+
+
+def commonest(counts: DataFrame, key: str, limit: int) -> pa.Table:
+    """The keys above the lowest count ``n`` that leaves at most ``limit``, commonest first.
+
+    Only they and a histogram are gathered.
+    """
+    histogram = summarise(counts, "n", n_keys="count(*)").orderBy(F.desc("n")).take(limit + 1)
+    totals = accumulate(row.n_keys for row in histogram)
+    too_low = next((row.n for row, total in zip(histogram, totals) if total > limit), 0)
+    return counts.where(f"n > {too_low}").toArrow().sort_by([("n", "descending"), (key, "ascending")])
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, which the optimiser removes from joins and unions."""
     return small_table(spark, [], schema).limit(0)
