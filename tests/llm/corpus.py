@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.frames import small_table
 
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = "an ber co de ell for gen hi is ju ka lo men ne on pa re sta ti un ver wo".split()
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = ("doc", "digest", "row", "n", "size", "copies", "mask", "tie", "rank", "label", "_result", "a.b c")
