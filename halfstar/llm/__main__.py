@@ -17,6 +17,9 @@ JOBS = (
     queries.source_mix,
     queries.packed_sequences,
     queries.nearest_vectors,
+    queries.dataset_manifest,
+    queries.token_round_trip,
+    queries.spelling_variants,
 )
 
 

@@ -8,16 +8,19 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.frames import derive, project
+from halfstar.llm.bpe import Codec
 from halfstar.llm.html_extraction import extract_main_text
 from halfstar.llm.jaccard_join import Similarity, group_near_copies
 from halfstar.llm.line_dedup import LineRules, deduplicate_lines
 from halfstar.llm.lm_scoring import train_language_model
+from halfstar.llm.manifest import Manifest
 from halfstar.llm.mixing import Recipe, plan_mix
 from halfstar.llm.packing import cut_pieces, pack_pieces
 from halfstar.llm.personal_data import find_personal_data, train_tagger
 from halfstar.llm.personal_data_examples import labelled_examples
 from halfstar.llm.personal_data_rules import PATTERNS
 from halfstar.llm.quality import QualityRules, judge_quality
+from halfstar.llm.spelling import VariantRules, group_variants, letter_runs
 from halfstar.llm.substring_dedup import Passages, remove_repeated_passages
 from halfstar.llm.top_k import quantise, top_k_search
 from halfstar.llm.vocabularies import Vocabulary
@@ -29,6 +32,8 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
+VARIANT_RULES = VariantRules(min_length=7, min_count=2, dominance=10)
 IS_HELD_OUT = "crc32(string(doc_id)) % 7 <=> 2"
 
 
@@ -125,3 +130,33 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
     vectors = quantise(read_input(spark, data_dir, "embeddings"), steps=256)
     return top_k_search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree over the corpus, and whether its proof leads to the root."""
+    docs = read_input(spark, data_dir)
+    return audit_report(Manifest.build(docs), docs)
+
+
+def audit_report(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """Verify documents, listing each with its recorded leaf and a hash in place of its proof."""
+    siblings = "array_join(transform(proof, step -> concat_ws('', step.left, step.right)), '')"
+    checked = derive(manifest.verify(docs), leaf="listed_leaf", proof_sha256=f"sha2({siblings}, 256)")
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of BPE tokens, with hashes of their ids and of the text that they decode to."""
+    docs = read_input(spark, data_dir).select("doc_id", "text")
+    return project(
+        Codec.fit(docs, Vocabulary.from_file(WORD_VOCABULARY)).encode(docs, decoded=True),
+        "doc_id",
+        n_tokens="bigint(size(ids))",
+        ids_sha256="sha2(array_join(CAST(ids AS array<string>), ' '), 256)",
+        decoded_sha256="sha2(decoded, 256)",
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every longer word of the corpus, with the far commoner spelling, if any, that lies one edit away."""
+    return group_variants(letter_runs(read_input(spark, data_dir)), VARIANT_RULES)
