@@ -1,166 +1,154 @@
 """Scoring documents with a log-bilinear model that is trained on the corpus itself.
 
-Tokens are the words of a text with A-Z in lower case, and then one end token. Every training token is counted, and
-every one takes part in training: each task makes a pass over its own texts, and Spark averages the results
-(McDonald, Hall and Mann 2010). The network predicts the commonest tokens and one *rare* token, whose probability
-is shared among all others, unseen ones included, in proportion to their count plus one.
+Every training token is counted, takes part in training, and has a leaf of the network (``lm_tokens``). Tokens that
+share a leaf divide its probability in proportion to their count plus one. All unseen tokens are one more event, which
+keeps its add-one probability. So after any context, the probabilities of the vocabulary and that event sum to one.
 
 Only the bounded *head* of the count table goes to the tasks. The tokens beyond it get their counts by a join.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from itertools import accumulate
+from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.frames import derive, measure, project, summarise
-from halfstar.llm.arrays import Words, bounds_of, ranges, split_words, sums, text_slices
-from halfstar.llm.log_bilinear import LogBilinear, Network, NoiseContrastiveTrainer
-from halfstar.llm.steps import Columns, keyed_texts, map_slices, settle
+from halfstar.frames import derive, project, summarise
+from halfstar.llm.arrays import bounds_of, sums
+from halfstar.llm.joins import salted_join
+from halfstar.llm.lm_tokens import Leaves, examples, tokenise
+from halfstar.llm.lm_training import train_weights
+from halfstar.llm.log_bilinear import LogBilinear, Network
+from halfstar.llm.steps import Columns, commonest, keyed_texts, map_slices, settle
+from halfstar.sources import files
 
-END_TOKEN = ""
-HEAD_TOKEN_BYTES = 64
+HEAD_SIZE = 2**18
 
-_RARE = 0
-_PARTIAL_SCHEMA = "doc_id long, n_tokens long, n_known long, log_counts double, score double, tail array<string>"
+_PARTIAL_SCHEMA = """doc_id long, n_tokens long, n_known long, log_counts double, lift double,
+    tail array<struct<token: string, lift: float>>"""
 
 
 @dataclass(frozen=True)
-class _Head:
-    """What a task needs: the commonest tokens and their counts, ``N + V + 1``, and the network."""
-
-    tokens: pa.Array
-    counts: np.ndarray
-    smoothed_total: int
-    network: Network
-    parameters: np.ndarray | None = None
-
-    @property
-    def smoothed_counts(self) -> np.ndarray:
-        """Count plus one for each token of the network. That of the rare token is all the rest."""
-        listed = self.counts[: self.network.shortlist - 1] + 1
-        return np.append(self.smoothed_total - listed.sum(), listed)
+class TokenCounts:
+    """The table of ``token, n``, its ``head``, and the summed count plus one, or ``mass``, of each leaf's tokens."""
+
+    rows: DataFrame
+    n_distinct: int
+    head: pa.Table
+    leaves: Leaves
+    mass: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, network: Network, head_size: int) -> "TokenCounts":
+        """Summarise a stored table of counts."""
+        listed = commonest(rows, "token", max(head_size, network.n_leaves))
+        cut = listed["n"][network.n_leaves].as_py() if len(listed) > network.n_leaves else 0
+        leaves = Leaves.of(listed.filter(pc.field("n") > cut)["token"].combine_chunks(), network)
+        weigh = partial(_weigh_leaves, leaves=leaves)
+        weighed = map_slices(project(rows, "n", text="token"), lambda: weigh, "leaf long, mass long, n_distinct long")
+        found = summarise(weighed, "leaf", mass="sum(mass)", n_distinct="sum(n_distinct)").toArrow()
+        mass = np.zeros(network.n_leaves, np.int64)
+        mass[found["leaf"].to_numpy()] = found["mass"].to_numpy()
+        return cls(rows, int(found["n_distinct"].to_numpy().sum()), listed[:head_size], leaves, mass)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network, and the table of ``token, n`` over all ``n_tokens`` training tokens."""
+    """The counts of all training tokens, and the weights of the trained network."""
+
+    counts: TokenCounts
+    weights: np.ndarray
 
-    counts: DataFrame
-    n_tokens: int
-    head: _Head
+    @property
+    def n_tokens(self) -> int:
+        """The number of training tokens."""
+        return int(self.counts.mass.sum()) - self.counts.n_distinct
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, head_size: int = HEAD_SIZE) -> "LanguageModel":
+        """Read a model that ``save`` wrote."""
+        saved = files.read_json(spark, f"{folder}/network.json")
+        network = Network(**saved | {"branching": tuple(saved["branching"])})
+        weights = np.frombuffer(files.read_bytes(spark, f"{folder}/weights"), "<f4").reshape(-1, network.dimensions)
+        return cls(TokenCounts.of(spark.read.parquet(f"{folder}/counts"), network, head_size), weights)
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder."""
+        spark = self.counts.rows.sparkSession
+        self.counts.rows.write.parquet(f"{folder}/counts")
+        files.write_bytes(spark, f"{folder}/weights", self.weights.astype("<f4").tobytes())
+        files.write_json(spark, f"{folder}/network.json", asdict(self.counts.leaves.network))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id, n_tokens, n_known``, and the text's log10 probability under two models.
 
         ``base_score`` is that of the add-one unigram model, and ``score`` that of the network. A null or empty
-        text is the end token alone. Rows are scored one by one, whatever their ids; other columns are ignored.
+        text is the end token alone. A very long one is held whole, at some tens of bytes per token, and passes through
+        the network in batches. Rows are scored one by one, whatever their ids, so an empty table gives no rows. Other
+        columns are ignored.
         """
-        head = self.head
-        partial = map_slices(keyed_texts(docs).drop("digest"), lambda: _Reader(head).score, _PARTIAL_SCHEMA)
-        rows = settle(derive(partial, row="monotonically_increasing_id()")).rows
-        tails = project(rows, "row", token="explode(tail)").join(self.counts, "token")
-        found = settle(summarise(tails, "row", tail_known="count(*)", tail_logs="sum(log10(n + 1))"))
-        return project(
-            rows.join(found.lookup, "row", "left").fillna(0, ["tail_known", "tail_logs"]),
-            "doc_id",
-            "n_tokens",
-            n_known="n_known + tail_known",
-            base_score=f"log_counts + tail_logs - n_tokens * log10({head.smoothed_total})",
-            score="score + tail_logs",
-        )
-
-
-def train_language_model(docs: DataFrame, network: Network = Network(), head_size: int = 2**18) -> LanguageModel:
-    """Learn from every row of ``docs``, repeats included. ``head_size`` bounds what is collected and broadcast.
-
-    Without rows, the model knows only the rare token and gives it probability 1.
+        counts = self.counts
+        shared, leaves = docs.sparkSession.sparkContext.broadcast((counts.head, counts.mass, self.weights)), counts.leaves
+        texts = keyed_texts(docs).drop("digest")
+        scored = map_slices(texts, lambda: _Scorer(leaves, *shared.value).score, _PARTIAL_SCHEMA)
+        rows = settle(derive(scored, row="monotonically_increasing_id()")).rows
+        tails = salted_join(rows.selectExpr("row", "inline(tail)"), counts.rows, "token", how="inner")
+        totals = {"tail_known": "count(*)", "tail_logs": "sum(log10(n + 1))", "tail_lift": "sum(lift)"}
+        joined = rows.join(settle(summarise(tails, "row", **totals)).lookup, "row", "left").fillna(0, list(totals))
+        base = f"log_counts + tail_logs - n_tokens * log10({counts.mass.sum() + 1})"
+        columns = {"n_known": "n_known + tail_known", "base_score": base, "score": f"{base} + lift + tail_lift"}
+        return project(joined, "doc_id", "n_tokens", **columns)
+
+
+def train_language_model(docs: DataFrame, network: Network = Network(), head_size: int = HEAD_SIZE) -> LanguageModel:
+    """Learn from every row of ``docs``, repeats included. Without rows, every token is unseen and has probability 1.
+
+    ``head_size`` bounds the counts that are collected and broadcast, and has no effect on a score.
     """
-    texts = keyed_texts(docs).select("text")
-    tallies = map_slices(texts, lambda: _count_tokens, "token string, n long")
-    counts = settle(summarise(tallies, "token", n="sum(n)"))
-    n_tokens = measure(counts.rows, n="coalesce(sum(n), 0)").n
-    commonest = _commonest(counts.rows.where(f"octet_length(token) <= {HEAD_TOKEN_BYTES}"), head_size)
-    head = _Head(commonest["token"].combine_chunks(), commonest["n"].to_numpy(), n_tokens + counts.n_rows + 1, network)
-    for _ in range(network.epochs if n_tokens else 0):
-        head = replace(head, parameters=_train_epoch(texts, head))
-    return LanguageModel(counts.rows, n_tokens, head)
-
-
-def _commonest(counts: DataFrame, limit: int) -> pa.Table:
-    """The tokens above the lowest count that leaves at most ``limit``. Only they and a histogram are gathered."""
-    histogram = summarise(counts, "n", n_tokens="count(*)").orderBy(F.desc("n")).take(limit + 1)
-    totals = accumulate(row.n_tokens for row in histogram)
-    too_low = next((row.n for row, total in zip(histogram, totals) if total > limit), 0)
-    return counts.where(f"n > {too_low}").toArrow().sort_by([("n", "descending"), ("token", "ascending")])
-
-
-def _train_epoch(texts: DataFrame, head: _Head) -> np.ndarray:
-    trained = texts.mapInArrow(lambda batches: _Reader(head).train(batches), "n long, parameters array<float>")
-    weights = trained.where("n > 0").selectExpr("n", "posexplode(parameters) AS (place, value)")
-    averaged = summarise(weights, "place", value="sum(n * double(value)) / sum(n)")
-    return averaged.toArrow().sort_by("place")["value"].to_numpy()
-
-
-def _tokenise(texts: pa.Array) -> Words:
-    vocabulary, ids, bounds = split_words(pc.ascii_lower(texts))
-    with_end = pa.concat_arrays([vocabulary, pa.array([END_TOKEN], vocabulary.type)])
-    return Words(with_end, np.insert(ids, bounds[1:], len(vocabulary)), bounds + np.arange(len(bounds)))
+    texts = keyed_texts(docs)
+    tallies = map_slices(texts.select("text"), lambda: _count_tokens, "token string, n long")
+    counts = TokenCounts.of(settle(summarise(tallies, "token", n="sum(n)")).rows, network, head_size)
+    n_tokens = int(counts.mass.sum()) - counts.n_distinct
+    return LanguageModel(counts, train_weights(texts, n_tokens, counts.leaves, counts.mass))
 
 
 def _count_tokens(batch: pa.RecordBatch) -> Columns:
-    tokens = _tokenise(batch["text"])
+    tokens = tokenise(batch["text"])
     counts = np.bincount(tokens.ids)
     return {"token": tokens.vocabulary.filter(counts > 0), "n": counts[counts > 0]}
 
 
-class _Reader:
-    """A task's copy of the model."""
+def _weigh_leaves(counts: pa.RecordBatch, leaves: Leaves) -> Columns:
+    of_tokens = leaves.of_tokens(counts["text"])
+    used, n_distinct = np.unique(of_tokens, return_counts=True)
+    mass = np.bincount(of_tokens, counts["n"].to_numpy() + 1)[used].astype(np.int64)
+    return {"leaf": used, "mass": mass, "n_distinct": n_distinct}
 
-    def __init__(self, head: _Head) -> None:
-        self._head = head
-        self._log_counts = np.log10(np.append(0, head.counts) + 1)
-        self._model = LogBilinear(head.smoothed_counts / head.smoothed_total, head.network, head.parameters)
 
-    def train(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = NoiseContrastiveTrainer(self._model)
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                tokens = _tokenise(batch["text"][part])
-                trainer.learn(*self._examples(self._rank(tokens), tokens.bounds))
-        yield pa.record_batch({"n": [trainer.n_tokens], "parameters": [self._model.parameters]})
+class _Scorer:
+    """A task's copy of the model."""
+
+    def __init__(self, leaves: Leaves, head: pa.Table, mass: np.ndarray, weights: np.ndarray) -> None:
+        self._leaves, self._head = leaves, head["token"].combine_chunks()
+        self._log_counts = np.log10(np.append(0, head["n"].to_numpy()) + 1)
+        self._model = LogBilinear(mass, leaves.network, weights)
 
     def score(self, batch: pa.RecordBatch) -> Columns:
-        """Scores in which the tokens beyond the head still count as unseen, and those tokens as ``tail``."""
-        tokens = _tokenise(batch["text"])
-        ranks = self._rank(tokens)
-        contexts, targets = self._examples(ranks, tokens.bounds)
-        log_counts = self._log_counts[ranks]
-        within_rare = (targets == _RARE) * (log_counts - math.log10(self._head.smoothed_counts[_RARE]))
-        scores = self._model.log_probabilities(contexts, targets) / math.log(10) + within_rare
+        """Sums over the tokens of the head, and the others as ``tail``: whether they were seen is not known here."""
+        tokens = tokenise(batch["text"])
+        ranks = (pc.index_in(tokens.vocabulary, self._head).fill_null(-1).to_numpy() + 1)[tokens.ids]
+        lifts = self._model.log_lifts(*examples(*self._leaves.padded(tokens), self._leaves.network.context))
+        lifts /= math.log(10)
         n_tail = sums(ranks == 0, tokens.bounds)
+        tail = [tokens.vocabulary.take(tokens.ids[ranks == 0]), lifts[ranks == 0].astype(np.float32)]
         return {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(tokens.bounds),
             "n_known": np.diff(tokens.bounds) - n_tail,
-            "log_counts": sums(log_counts, tokens.bounds),
-            "score": sums(scores, tokens.bounds),
-            "tail": pa.ListArray.from_arrays(bounds_of(n_tail), tokens.vocabulary.take(tokens.ids[ranks == 0])),
+            "log_counts": sums(self._log_counts[ranks], tokens.bounds),
+            "lift": sums(lifts * (ranks > 0), tokens.bounds),
+            "tail": pa.ListArray.from_arrays(bounds_of(n_tail), pa.StructArray.from_arrays(tail, ["token", "lift"])),
         }
-
-    def _rank(self, tokens: Words) -> np.ndarray:
-        """Each token's place in the head, from 1; zero beyond it."""
-        return (pc.index_in(tokens.vocabulary, self._head.tokens).fill_null(-1).to_numpy() + 1)[tokens.ids]
-
-    def _examples(self, ranks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The network's id of each token, after those of the tokens before it in its text."""
-        before_start = len(self._model.vectors) - 1
-        targets, places = np.where(ranks < before_start, ranks, _RARE), ranges(0, np.diff(bounds))
-        lags = range(1, self._head.network.context + 1)
-        return np.column_stack([np.where(places >= lag, np.roll(targets, lag), before_start) for lag in lags]), targets

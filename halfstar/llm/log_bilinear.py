@@ -1,146 +1,187 @@
 """A log-bilinear language model (Mnih and Hinton 2007), trained by noise-contrastive estimation (Mnih and Teh 2012).
 
-The vectors of the preceding tokens, each through its own matrix, add up to a predicted vector. The next token is
-chosen in two steps, first a class and then a token of that class, each by inner products with that vector. Classes
-grow with token rank, so a normalised probability costs about ``2 sqrt(V)`` products. Every score is added to the
-unigram log-probability, which is also the noise distribution: an untrained model is the unigram model.
+The vectors of the preceding tokens, each through its own matrix, add up to a predicted vector. The next token is a
+*leaf* of a class tree (Mnih and Hinton 2008), reached by one softmax per level over inner products with that vector.
+Every score is added to the branch's unigram log-probability, which is also the noise distribution: an untrained model
+is the unigram model.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from halfstar.llm.arrays import owners_of, run_bounds
+from halfstar.llm.arrays import bounds_of, run_bounds
+
+# Before AdaGrad has seen a gradient, it counts this much as seen.
+INITIAL_SQUARES = 0.1
 
-_NOISE_ROWS = 512
 _SCORE_LIMIT = 30.0
+_LEAST_MASS = 1e-12
+
+Noise = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Network:
-    """The shape of a model and how it is trained. Tokens beyond the ``shortlist`` share one vector."""
+    """The shape of a model and how it is trained.
+
+    ``branching`` is the number of branches on each level of the tree, and so bounds the model's size.
+    ``lane_tokens`` is about how many tokens a copy of the model learns from before it is merged with the others.
+    """
 
-    shortlist: int = 4096
+    branching: tuple[int, int, int] = (32, 32, 64)
     context: int = 2
     dimensions: int = 16
     noise_samples: int = 8
     learning_rate: float = 0.1
-    batch_tokens: int = 16384
+    batch_tokens: int = 2**15
+    lane_tokens: int = 2**20
     epochs: int = 1
     seed: int = 1
 
+    @property
+    def n_leaves(self) -> int:
+        """The number of leaves of the tree."""
+        return math.prod(self.branching)
+
+    @property
+    def leaf_type(self) -> np.dtype:
+        """The smallest type that holds the number of a leaf."""
+        return np.min_scalar_type(self.n_leaves - 1).newbyteorder("<")
+
+
+class _Choices(NamedTuple):
+    """How sorted tokens pass one level: the ``rows`` at each of the ``nodes``, and the branch that each row takes."""
+
+    nodes: np.ndarray
+    n_rows: np.ndarray
+    rows: list[slice]
+    taken: tuple[np.ndarray, np.ndarray]
+    outputs: np.ndarray
+    priors: np.ndarray
+
 
 class LogBilinear:
-    """A model of the tokens ``0 .. V - 1``. In a context, ``V`` stands for the places before the start of a text.
+    """A model of leaves with the given unigram ``mass``.
 
-    All weights are views of the one flat array ``parameters``.
+    All parameters are rows of ``weights``: a vector per leaf, one per lowest class, which its leaves share, the
+    context matrices, and an output vector per branch of each level.
     """
 
-    def __init__(self, unigram: np.ndarray, network: Network, parameters: np.ndarray | None = None) -> None:
-        n_tokens, width = len(unigram), network.dimensions
-        self.network = network
-        self._class_bounds = np.append(np.arange(0, math.sqrt(n_tokens), 2).astype(np.int64) ** 2, n_tokens)
-        self._class_of = owners_of(self._class_bounds).astype(np.uint16)
-        class_mass = np.add.reduceat(unigram, self._class_bounds[:-1])
-        # The outputs are the tokens and then the classes. A *choice* is a slice of them that shares one softmax.
-        self.prior = np.concatenate([unigram / class_mass[self._class_of], class_mass])
-        sizes = np.array([n_tokens + 1, network.context * width, len(self.prior)]) * width
-        self._cuts = np.cumsum(sizes)
-        if parameters is None:
-            parameters = np.zeros(self._cuts[-1], np.float32)
-            vectors, matrices, _ = self.split(parameters)
-            vectors[:] = np.random.default_rng(network.seed).normal(0, 0.1, vectors.shape)
-            matrices[:] = np.tile(np.eye(width), (network.context, 1))
-        self.parameters = np.array(parameters, np.float32)
-        self.vectors, self.matrices, self.outputs = self.split(self.parameters)
-
-    def split(self, flat: np.ndarray) -> list[np.ndarray]:
-        """Views of an array shaped like ``parameters``: token vectors, context matrices and output vectors."""
-        return [part.reshape(-1, self.network.dimensions) for part in np.split(flat, self._cuts[:-1])]
-
-    def log_probabilities(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each token's normalised probability after its context."""
-        result = np.empty(len(tokens))
-        for first in range(0, len(tokens), self.network.batch_tokens):
-            batch = first + self.by_class(tokens[first : first + self.network.batch_tokens])
+    def __init__(self, mass: np.ndarray, network: Network, weights: np.ndarray | None = None) -> None:
+        self.network, width = network, network.dimensions
+        n_branches = np.cumprod(network.branching)
+        self.starts = bounds_of([network.n_leaves, n_branches[-2], network.context * width, *n_branches])
+        self.weights = np.zeros((self.starts[-1], width), np.float32) if weights is None else weights.copy()
+        self.vectors, self.class_vectors, self.matrices, *outputs = np.split(self.weights, self.starts[1:-1])
+        if weights is None:
+            self.vectors[:] = np.random.default_rng(network.seed).normal(0, 0.1, self.vectors.shape)
+            self.matrices[:] = np.tile(np.eye(width), (network.context, 1))
+        self.outputs = [own.reshape(-1, n, width) for own, n in zip(outputs, network.branching)]
+        self.priors = []
+        for own in self.outputs:
+            below = mass.clip(_LEAST_MASS).reshape(*own.shape[:2], -1).sum(axis=2)
+            self.priors.append(below / below.sum(axis=1, keepdims=True))
+
+    def log_lifts(self, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each leaf's normalised probability after its context, less that of its mass."""
+        lifts = np.zeros(len(leaves))
+        for first in range(0, len(leaves), self.network.batch_tokens):
+            batch = first + np.argsort(leaves[first : first + self.network.batch_tokens], kind="stable")
             predicted, totals = self.embed(contexts[batch]) @ self.matrices, np.zeros(len(batch))
-            for rows, choice, picks in self.choices(tokens[batch]):
-                odds, prior = self.odds(predicted[rows], choice), self.prior[choice].astype(np.float32)
-                totals[rows] += np.log(prior[picks] * odds[np.arange(len(picks)), picks] / (odds @ prior))
-            result[batch] = totals
-        return result
-
-    def by_class(self, tokens: np.ndarray) -> np.ndarray:
-        """The order in which ``choices`` needs the tokens."""
-        return np.argsort(self._class_of[tokens], kind="stable")
+            for choices in self.choices(leaves[batch]):
+                odds, priors = self.odds(predicted, choices), choices.priors.astype(np.float32)
+                normalisers = np.concatenate([odds[rows].dot(prior) for rows, prior in zip(choices.rows, priors)])
+                totals += np.log(odds[choices.taken] / normalisers)
+            lifts[batch] = totals
+        return lifts
 
     def embed(self, contexts: np.ndarray) -> np.ndarray:
         """The vectors of each context's tokens, side by side."""
-        return self.vectors.take(contexts, axis=0).reshape(len(contexts), -1)
-
-    def choices(self, tokens: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """Each choice that some tokens go through: the rows of these tokens, the outputs, and the one each picks."""
-        classes = self._class_of[tokens]
-        yield slice(None), slice(self._class_bounds[-1], None), classes
-        runs = run_bounds(classes)
-        for start, stop in zip(runs[:-1], runs[1:]):
-            low, high = self._class_bounds[classes[start] : classes[start] + 2]
-            yield slice(start, stop), slice(low, high), tokens[start:stop] - low
-
-    def odds(self, predicted: np.ndarray, choice: slice) -> np.ndarray:
-        """How many times likelier than its prior the model finds each output, before normalising."""
-        scores = predicted @ self.outputs[choice].T
+        embedded = self.vectors.take(contexts, axis=0)
+        embedded += self.class_vectors.take(contexts // self.network.branching[-1], axis=0)
+        return embedded.reshape(len(contexts), -1)
+
+    def choices(self, leaves: np.ndarray) -> Iterator[_Choices]:
+        """The way of sorted leaves through the tree, level by level."""
+        for outputs, priors in zip(self.outputs, self.priors):
+            at, picks = np.divmod(leaves.astype(np.int32) // (self.network.n_leaves // priors.size), priors.shape[1])
+            runs = run_bounds(at)
+            nodes, rows = at[runs[:-1]], [slice(*ends) for ends in pairwise(runs.tolist())]
+            yield _Choices(nodes, np.diff(runs), rows, (np.arange(len(picks)), picks), outputs[nodes], priors[nodes])
+
+    def odds(self, predicted: np.ndarray, choices: _Choices) -> np.ndarray:
+        """How many times likelier than its prior the model finds each branch, before normalising."""
+        scores = np.empty((len(predicted), choices.priors.shape[1]), predicted.dtype)
+        for rows, outputs in zip(choices.rows, choices.outputs.transpose(0, 2, 1)):
+            predicted[rows].dot(outputs, scores[rows])
         return np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
 
+    def gradient(
+        self, contexts: np.ndarray, leaves: np.ndarray, noise: Noise
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows of ``weights``, with the gradient of the log-likelihood of telling sorted leaves' branches from noise.
+
+        Given the priors and numbers of rows of some nodes, ``noise`` says how often per row each branch is drawn.
+        """
+        embedded = self.embed(contexts)
+        predicted = embedded @ self.matrices
+        of_predicted, of_level = np.zeros_like(predicted), np.empty_like(predicted)
+        for start, choices in zip(self.starts[3:], self.choices(leaves)):
+            errors = self.odds(predicted, choices)
+            errors /= errors + self.network.noise_samples
+            missed = 1 - errors[choices.taken]
+            errors *= np.repeat(-noise(choices.priors, choices.n_rows).astype(errors.dtype), choices.n_rows, axis=0)
+            errors[choices.taken] += missed
+            of_outputs = np.empty_like(choices.outputs)
+            for rows, outputs, of_node in zip(choices.rows, choices.outputs, of_outputs):
+                own = errors[rows]
+                own.T.dot(predicted[rows], of_node)
+                own.dot(outputs, of_level[rows])
+            of_predicted += of_level
+            branches = choices.nodes[:, None] * errors.shape[1] + np.arange(errors.shape[1])
+            yield start + branches.ravel(), of_outputs.reshape(branches.size, -1)
+        of_embedded = np.hstack(np.split(self.matrices @ of_predicted.T, self.network.context))
+        yield np.arange(*self.starts[2:4]), embedded.T @ of_predicted
+        used, of_vectors = _sum_columns(contexts.T.ravel(), of_embedded)
+        yield used, of_vectors.T
+        classes, of_classes = _sum_columns(used // self.network.branching[-1], of_vectors)
+        yield self.starts[1] + classes, of_classes.T
+
 
 class NoiseContrastiveTrainer:
-    """Teaches a model to tell each real choice from samples of the prior, with AdaGrad steps."""
+    """AdaGrad steps on a model. Its state is the summed ``squares`` of each row's gradients, after ``n_tokens``.
+
+    The tokens of a batch that pass the same node pool their noise samples (Zoph, Vaswani, May and Knight 2016).
+    """
 
-    def __init__(self, model: LogBilinear) -> None:
-        self.model = model
-        self.n_tokens = 0
-        self._squares = np.ones_like(model.parameters)
-        self._random = np.random.default_rng(model.network.seed)
-        self._noise: dict[int, np.ndarray] = {}
+    def __init__(self, model: LogBilinear, squares: np.ndarray | None = None, n_tokens: int = 0, seed: int = 0) -> None:
+        self.model, self.n_tokens = model, n_tokens
+        self.squares = np.full(len(model.weights), INITIAL_SQUARES) if squares is None else squares.copy()
+        self._random = np.random.default_rng([model.network.seed, seed])
 
-    def learn(self, contexts: np.ndarray, tokens: np.ndarray) -> None:
+    def learn(self, contexts: np.ndarray, leaves: np.ndarray) -> None:
         """One pass over some tokens. Batches start small, so that a small corpus still gives enough steps."""
-        self.n_tokens += len(tokens)
-        n_steps = math.ceil(len(tokens) / min(self.model.network.batch_tokens, 64 + self.n_tokens // 64))
-        for step in range(n_steps):
-            batch = step + n_steps * self.model.by_class(tokens[step::n_steps])
-            gradient = self._gradient(contexts[batch], tokens[batch])
-            self._squares += gradient**2
-            self.model.parameters += self.model.network.learning_rate * gradient / np.sqrt(self._squares)
-
-    def _gradient(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        model = self.model
-        gradient = np.zeros_like(model.parameters)
-        of_vectors, of_matrices, of_outputs = model.split(gradient)
-        embedded = model.embed(contexts)
-        predicted = embedded @ model.matrices
-        of_predicted = np.zeros_like(predicted)
-        for rows, choice, picks in model.choices(tokens):
-            seems_real = model.odds(predicted[rows], choice)
-            seems_real /= seems_real + model.network.noise_samples
-            real = np.arange(len(picks)), picks
-            errors = self._negative_noise(choice, len(picks))
-            errors *= seems_real
-            errors[real] += 1 - seems_real[real]
-            of_outputs[choice] = errors.T @ predicted[rows]
-            of_predicted[rows] += errors @ model.outputs[choice]
-        of_matrices[:] = embedded.T @ of_predicted
-        of_embedded = (model.matrices @ of_predicted.T).reshape(contexts.shape[1], -1, len(tokens))
-        for ids, components in zip(contexts.T.astype(np.int64, order="C"), of_embedded):
-            of_vectors += np.stack([np.bincount(ids, values, len(of_vectors)) for values in components], axis=1)
-        return gradient
-
-    def _negative_noise(self, choice: slice, n_rows: int) -> np.ndarray:
-        """Minus how often each output comes up among a row's noise samples. Rows are picked from a stock of draws."""
-        if choice.start not in self._noise:
-            prior = self.model.prior[choice]
-            draws = self._random.multinomial(self.model.network.noise_samples, prior / prior.sum(), _NOISE_ROWS)
-            self._noise[choice.start] = -draws.astype(np.float32)
-        return self._noise[choice.start].take(self._random.integers(_NOISE_ROWS, size=n_rows), axis=0)
+        network, first = self.model.network, 0
+        while first < len(leaves):
+            size = min(network.batch_tokens, 256 + self.n_tokens // 32)
+            batch = first + np.argsort(leaves[first : first + size], kind="stable")
+            for rows, gradient in list(self.model.gradient(contexts[batch], leaves[batch], self._draw_noise)):
+                self.squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / network.dimensions
+                rates = (network.learning_rate / np.sqrt(self.squares[rows])).astype(np.float32)
+                self.model.weights[rows] = self.model.weights.take(rows, axis=0) + rates[:, None] * gradient
+            first, self.n_tokens = first + len(batch), self.n_tokens + len(batch)
+
+    def _draw_noise(self, priors: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
+        return self._random.multinomial(self.model.network.noise_samples * n_rows, priors) / n_rows[:, None]
+
+
+def _sum_columns(ids: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, and for each the sum of its columns."""
+    ids = ids.astype(np.int64)
+    used = np.flatnonzero(np.bincount(ids))
+    return used, np.stack([np.bincount(ids, values)[used] for values in columns], dtype=columns.dtype)

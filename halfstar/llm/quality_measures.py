@@ -7,17 +7,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from halfstar.llm.arrays import Words, owners_of, raw_bytes, split_words, sums, window_hashes
+from halfstar.llm.arrays import Words, bounds_of, owners_of, ranges, raw_bytes, run_bounds, split_words, sums, window_hashes
 from halfstar.llm.steps import Columns
 from halfstar.llm.vocabularies import Encoder
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 5
+GAP_TOKENS = 32
 # Unicode scripts that are told apart. A text whose words have no letter of these has the script "Other".
 SCRIPTS = "Latin Cyrillic Greek Arabic Hebrew Devanagari Thai Hangul Hiragana Katakana Han".split()
 
 COUNT_SCHEMA = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string"
-FERTILITY_MEASURES = ("chars_per_token", "fallback_share", "entropy")
+FERTILITY_MEASURES = ("chars_per_token", "fallback_share", "entropy", "entropy_gap")
 
 _LETTER = "|".join(rf"(\p{{Script={script}}})" for script in SCRIPTS)
 
@@ -30,8 +31,10 @@ class Measurer:
     ``v_chars_per_token``  Code points per token.
     ``v_fallback_share``   The share of tokens that are raw bytes outside ASCII.
     ``v_entropy``          The entropy of the text's tokens, in bits.
+    ``v_entropy_gap``      How far the entropy of ``GAP_TOKENS`` tokens in a row falls short of the most it could be,
+                           on average over the text. Unlike the entropy, this does not grow with the text's length.
 
-    All three are zero for a text without words.
+    All four are zero for a text without words.
     """
 
     def __init__(self, encoders: Mapping[str, Callable[[], Encoder]]) -> None:
@@ -59,7 +62,7 @@ class Measurer:
 def _fertility(words: Words, word_chars: np.ndarray, encoder: Encoder) -> tuple[np.ndarray, ...]:
     tokens, word_bounds = encoder.encode_words(words.vocabulary, words.ids)
     bounds = word_bounds[words.bounds]
-    n_tokens, tokens = np.diff(bounds).clip(1), tokens.copy()
+    n_tokens, gaps, tokens = np.diff(bounds).clip(1), _entropy_gaps(tokens, bounds), tokens.copy()
     for own in np.split(tokens, bounds[1:-1]):
         own.sort()
     is_start = np.ones(len(tokens) + 1, bool)
@@ -69,7 +72,26 @@ def _fertility(words: Words, word_chars: np.ndarray, encoder: Encoder) -> tuple[
     counts, per_text = np.diff(runs), np.searchsorted(runs, bounds)
     n_fallback = sums(counts * np.isin(tokens[runs[:-1]], encoder.fallback_ids), per_text)
     entropy = np.log2(n_tokens) - sums(counts * np.log2(counts), per_text) / n_tokens
-    return word_chars / n_tokens, n_fallback / n_tokens, entropy
+    return word_chars / n_tokens, n_fallback / n_tokens, entropy, gaps
+
+
+def _entropy_gaps(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Windows lie end to end, except that the last ends with its text. A short text is one short window."""
+    n_windows = -(-np.diff(bounds) // GAP_TOKENS)
+    owners, widths = owners_of(bounds_of(n_windows)), np.minimum(np.diff(bounds), GAP_TOKENS)
+    starts = np.minimum(bounds[owners] + GAP_TOKENS * ranges(0, n_windows), (bounds[1:] - widths)[owners])
+    padded = np.append(tokens, np.zeros(GAP_TOKENS, tokens.dtype))
+    windows = np.lib.stride_tricks.sliding_window_view(padded, GAP_TOKENS)[starts]
+    short, places = np.flatnonzero(widths[owners] < GAP_TOKENS), np.arange(GAP_TOKENS, dtype=tokens.dtype)
+    windows[short] = np.where(places < widths[owners[short], None], windows[short], ~places)
+    windows.sort(axis=1)
+    is_repeat = np.zeros(windows.shape, bool)
+    is_repeat[:, 1:] = windows[:, 1:] == windows[:, :-1]
+    repeats = np.flatnonzero(is_repeat)
+    runs = run_bounds(repeats - np.arange(len(repeats)))
+    counts = np.diff(runs) + 1
+    lost_bits = np.bincount(owners[repeats[runs[:-1]] // GAP_TOKENS], counts * np.log2(counts), len(widths))
+    return lost_bits / (n_windows * widths).clip(1)
 
 
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
