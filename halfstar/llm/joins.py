@@ -1,13 +1,13 @@
 """Joins on one or more keys, of which one value may hold a third of all rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from halfstar.frames import derive, project, summarise
+from halfstar.frames import derive, measure, project, summarise
 from halfstar.llm.steps import Table
 from halfstar.session import shuffle_partitions
-from halfstar.sources.workspace import stored_with
+from halfstar.sources.workspace import stored
 
 # A hot key is dealt out in portions, of which this many fill an average task.
 PORTIONS_PER_TASK = 8
@@ -15,6 +15,11 @@ PORTIONS_PER_TASK = 8
 SAMPLE_SHARE = 0.02
 
 
+def portion_of(n_rows: int, spark: SparkSession) -> int:
+    """How many of these rows may share a key before it must be dealt out."""
+    return 1 + n_rows // (PORTIONS_PER_TASK * shuffle_partitions(spark))
+
+
 def look_up(rows: DataFrame, table: Table, *keys: str, how: str = "left", weight: str | None = None) -> DataFrame:
     """Join rows to a table, which is broadcast if it is small. Otherwise this is ``salted_join``."""
     if table.is_small:
@@ -27,16 +32,18 @@ def salted_join(
 ) -> DataFrame:
     """A shuffled inner or left join, in which each hot key is dealt to as many tasks as its share of rows calls for.
 
-    ``weight`` is a column of the table that says about how many rows each key has. Without it the rows are sampled,
-    and so read twice. The salt is a hash of a row's numbers, so a retried task deals the same way.
+    ``weight`` is a column of a stored table with one row per key, and says about how many rows the key has. Without it
+    the rows are sampled, and so read twice. The salt hashes a row's numbers, so a retried task deals the same way.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     if weight:
         counts = project(table, _hash=key_hash, n=weight)
     else:
-        counts = summarise(project(rows, _hash=key_hash).sample(SAMPLE_SHARE, seed=1), "_hash", n="count(*)")
-    counts, figures = stored_with(counts, total="coalesce(sum(n), 0)")
-    portion = 1 + figures["total"] // (PORTIONS_PER_TASK * shuffle_partitions(rows.sparkSession))
+        counts = stored(summarise(project(rows, _hash=key_hash).sample(SAMPLE_SHARE, seed=1), "_hash", n="count(*)"))
+    total, most = measure(counts, total="coalesce(sum(n), 0)", most="coalesce(max(n), 0)")
+    portion = portion_of(total, rows.sparkSession)
+    if most <= portion:
+        return rows.join(table, list(keys), how)
     # There are fewer keys that fill a portion than there are portions, whatever the size of the data.
     hot = F.broadcast(project(counts.where(f"n > {portion}"), "_hash", _ways=f"ceil(n / {portion})"))
 

@@ -16,7 +16,7 @@ from halfstar.frames import derive, measure, project, stack, summarise
 from halfstar.llm.joins import look_up, salted_join
 from halfstar.llm.prefix_sums import sum_before
 from halfstar.llm.rank_bitmaps import RankIndex
-from halfstar.llm.steps import Table, no_rows, settle
+from halfstar.llm.steps import Table, load_tables, no_rows, save_tables, settle
 from halfstar.operators.ranking import number_rows
 from halfstar.sources import files
 
@@ -86,17 +86,14 @@ class Manifest:
     def load(cls, spark: SparkSession, folder: str) -> "Manifest":
         """Read a manifest that ``save`` wrote."""
         saved = files.read_json(spark, f"{folder}/manifest.json")
-        tables = {name: Table(spark.read.parquet(f"{folder}/{name}"), *size) for name, size in saved["sizes"].items()}
+        tables = load_tables(spark, folder)
         layout = Layout(**saved["layout"] | {"fields": tuple(saved["layout"]["fields"])})
         return cls(layout, saved["root"], RankIndex(tables.pop("containers"), tables.pop("repeats")), **tables)
 
     def save(self, folder: str) -> None:
         """Write the manifest to a new folder."""
-        tables = {**vars(self.index), "ties": self.ties, "tiles": self.tiles}
-        for name, table in tables.items():
-            table.rows.write.parquet(f"{folder}/{name}")
-        sizes = {name: table[1:] for name, table in tables.items()}
-        saved = {"root": self.root, "layout": asdict(self.layout), "sizes": sizes}
+        save_tables(folder, **vars(self.index), ties=self.ties, tiles=self.tiles)
+        saved = {"root": self.root, "layout": asdict(self.layout)}
         files.write_json(self.tiles.rows.sparkSession, f"{folder}/manifest.json", saved)
 
     def verify(self, docs: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     A null text has size 0, and a source without words has target 0. Null is a source, and an id, like any other.
     The ``n_rows`` rows that agree in id, source and text share one draw: each is taken ``copies`` times. Ties in
     size are broken by a seeded hash, so the plan depends on neither the order nor the partitioning of the rows.
-    Other columns are ignored, and an empty table gives an empty plan.
+    A text of any length is only counted and hashed. Other columns are ignored; an empty table gives an empty plan.
     """
     size = f"bigint(regexp_count(text, r'{WORD_PATTERN}'))"
     rows = project(keyed_texts(docs, "source"), "source", *DOCUMENT_KEY, size=size)

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from halfstar.frames import named, project, small_table, summarise
 from halfstar.llm.arrays import SLICE_BYTES, text_slices
 from halfstar.operators.lookup import broadcast_limit, total_bytes
+from halfstar.sources import files
 from halfstar.sources.workspace import stored_with
 
 DOCUMENT_KEY = ["doc_id", "digest"]
@@ -70,6 +71,20 @@ def settle(rows: DataFrame) -> Table:
     return Table(written, **figures)
 
 
+def save_tables(folder: str, **tables: Table) -> None:
+    """Write tables and their sizes to a new folder."""
+    for name, table in tables.items():
+        table.rows.write.parquet(f"{folder}/{name}")
+    sizes = {name: table[1:] for name, table in tables.items()}
+    files.write_json(table.rows.sparkSession, f"{folder}/sizes.json", sizes)
+
+
+def load_tables(spark: SparkSession, folder: str) -> dict[str, Table]:
+    """Read what ``save_tables`` wrote."""
+    sizes = files.read_json(spark, f"{folder}/sizes.json")
+    return {name: Table(spark.read.parquet(f"{folder}/{name}"), *size) for name, size in sizes.items()}
+
+
 @contextmanager
 def _write_settings(spark: SparkSession) -> Iterator[None]:
     """Of writes that overlap, the first changes the session's settings and the last puts them back."""

@@ -1,8 +1,17 @@
 """The corpus operators written the plain and slow way, for the tests to compare with."""
 
 import hashlib
+import html
+import math
+import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import cycle
+from statistics import mean, median
+
+import numpy as np
+
+from tests.llm.corpus import lower, words_of
 
 
 def sha256(*parts: str | bytes) -> str:
@@ -64,3 +73,136 @@ def variants(occurrences: Iterable[str], min_length: int, min_count: int, domina
         while root in forms:
             root = forms[root]
         yield word, forms.get(word), root, n, len(near[word]), counts.get(forms.get(word))
+
+
+def article_text(page: str) -> str:
+    """The text in the ``article`` element of a sample page."""
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.sub("</?b>", "", article))).split())
+
+
+def unigram_scores(training: Iterable[str | None], texts: Iterable[str | None]) -> Iterator[tuple]:
+    """``n_tokens, n_known, train_tokens, base_score`` of each text."""
+    counts = Counter(token for text in training for token in [*words_of(lower(text)), ""])
+    n_tokens = counts.total()
+    for text in texts:
+        tokens = [*words_of(lower(text)), ""]
+        score = sum(math.log10((counts[token] + 1) / (n_tokens + len(counts) + 1)) for token in tokens)
+        yield len(tokens), sum(token in counts for token in tokens), n_tokens, score
+
+
+def leaf_probabilities(model, mass: np.ndarray, context: list[int]) -> np.ndarray:
+    """A log-bilinear model's probability of every leaf, from dense softmaxes. The context starts at its last leaf."""
+    branching, probabilities = model.network.branching, np.ones(1)
+    embedded = [model.vectors[leaf] + model.class_vectors[leaf // branching[-1]] for leaf in context]
+    predicted = np.concatenate(embedded).astype(float) @ model.matrices
+    for outputs in model.outputs:
+        weights = np.exp(outputs @ predicted) * (mass.reshape(*outputs.shape[:2], -1).sum(axis=2) + 1e-30)
+        probabilities = (probabilities[:, None] * weights / weights.sum(axis=1, keepdims=True)).ravel()
+    return probabilities
+
+
+def base_measures(text: str | None) -> tuple:
+    """``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed``."""
+    words = words_of(text)
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+    counts = Counter(windows)
+    repeated = len({start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(5)})
+    symbols = sum(character in "#*$%&|<>" for character in text or "")
+    failed = len(words) < 10 or 5 * repeated > len(words)
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
+
+
+def fertility(text: str | None, encode: Callable[[str], list[int]], is_fallback: Callable[[int], bool]) -> tuple:
+    """Characters per token, the share of fallback tokens, their entropy, and its mean gap in windows of 32."""
+
+    def entropy(tokens: list[int]) -> float:
+        return sum(n / len(tokens) * math.log2(len(tokens) / n) for n in Counter(tokens).values())
+
+    words = words_of(text)
+    if not (tokens := [token for word in words for token in encode(word)]):
+        return 0, 0, 0, 0
+    windows = [*(tokens[start : start + 32] for start in range(0, len(tokens) - 32, 32)), tokens[-32:]]
+    n_fallback = sum(n for token, n in Counter(tokens).items() if is_fallback(token))
+    gap = mean(math.log2(len(window)) - entropy(window) for window in windows)
+    return sum(map(len, words)) / len(tokens), n_fallback / len(tokens), entropy(tokens), gap
+
+
+def fence_verdicts(rows: list, column: str, side: int, margin: Callable[[float], float]) -> list[bool]:
+    """Whether each measured row lies beyond the fence that all the rows give one measure."""
+
+    def noise(row) -> float:
+        return round(math.sqrt(1 + 5000 / max(row.word_chars, 1)), 1)
+
+    def shrunk(deviations: list[float], prior: float) -> float:
+        return (len(deviations) * median(deviations) + 20 * prior) / (len(deviations) + 20)
+
+    scripts, fences = defaultdict(lambda: defaultdict(dict)), {}
+    for row in rows:
+        if not row.base_failed:
+            scripts[row.script][row.lang][row.digest] = math.floor(1000 * row[column] + 0.5) / 1000, noise(row)
+    for script, groups in scripts.items():
+        overall = median(value for texts in groups.values() for value, _ in texts.values())
+        centres = {lang: median([overall, *(value for value, _ in texts.values())]) for lang, texts in groups.items()}
+        deviations = {
+            lang: [round(abs(value - centres[lang]) / own, 4) for value, own in texts.values()]
+            for lang, texts in groups.items()
+        }
+        prior = shrunk(sum(deviations.values(), []), margin(overall) / 7)
+        fences |= {(script, lang): (centres[lang], shrunk(deviations[lang], prior)) for lang in groups}
+    limits = (fences.get((row.script, row.lang), (0, math.inf)) for row in rows)
+    return [
+        side * (row[column] - centre) > max(7 * spread * noise(row), margin(centre))
+        for row, (centre, spread) in zip(rows, limits)
+    ]
+
+
+def without_repeats(texts: Iterable[str | None], window: int) -> Iterator[tuple[bytes, list[tuple[int, int]]]]:
+    """For each text in turn, the bytes outside windows seen before, and the spans of the others."""
+    seen = set()
+    for text in texts:
+        data = (text or "").encode()
+        covered = bytearray(len(data))
+        for start in range(len(data) - window + 1):
+            if data[start : start + window] in seen:
+                covered[start : start + window] = b"x" * window
+            seen.add(data[start : start + window])
+        kept = bytes(byte for byte, is_covered in zip(data, covered) if not is_covered)
+        yield kept, [run.span() for run in re.finditer(b"x+", covered)]
+
+
+def pattern_spans(text: str) -> list[tuple[str, int, int]]:
+    """The personal data that the validated patterns find."""
+
+    def digits(match):
+        return [int(digit) for digit in re.findall("[0-9]", match)]
+
+    def luhn(numbers):
+        return sum(sum(map(int, str(digit * (1 + place % 2)))) for place, digit in enumerate(numbers[::-1])) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda match: max(map(int, match.split("."))) <= 255),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and luhn(digits(match))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
+    }
+    found = [(kind, *m.span()) for kind, (rule, test) in rules.items() for m in re.finditer(rule, text) if test(m[0])]
+    return sorted(found, key=lambda span: span[1])
+
+
+def mix_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
+    """Share 150% of all words by the weights 3, 1, 2, resharing what exceeds twice a source's size."""
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([3, 1, 2])))
+    capped = {}
+    while True:
+        unit = (1.5 * sum(sizes.values()) - sum(capped.values())) / sum(weights[own] for own in sizes.keys() - capped)
+        targets = {source: unit * weight for source, weight in weights.items()} | capped
+        if not (over := {source: 2 * size for source, size in sizes.items() if targets[source] > 2 * size}):
+            return targets
+        capped |= over
+
+
+def systematic_sample(n_documents: int, expected: float, offset: float) -> list[int]:
+    """How many whole numbers each document's stretch of the running sum crosses."""
+    return np.diff(np.floor(offset + expected * np.arange(n_documents + 1))).astype(int).tolist()
