@@ -90,8 +90,8 @@ class LanguageModel:
         the network in batches. Rows are scored one by one, whatever their ids, so an empty table gives no rows. Other
         columns are ignored.
         """
-        counts = self.counts
-        shared, leaves = docs.sparkSession.sparkContext.broadcast((counts.head, counts.mass, self.weights)), counts.leaves
+        counts, leaves = self.counts, self.counts.leaves
+        shared = docs.sparkSession.sparkContext.broadcast((counts.head, counts.mass, self.weights))
         texts = keyed_texts(docs).drop("digest")
         scored = map_slices(texts, lambda: _Scorer(leaves, *shared.value).score, _PARTIAL_SCHEMA)
         rows = settle(derive(scored, row="monotonically_increasing_id()")).rows

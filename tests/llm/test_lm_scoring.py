@@ -1,15 +1,22 @@
-"""Exact unigram scores, normalised probabilities, and a network that learns from context."""
+"""Exact unigram scores, a trained network against dense arithmetic, and training that ignores the partitioning."""
 
 import math
 import random
-from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from halfstar.llm.lm_scoring import train_language_model
+from halfstar.frames import project
+from halfstar.llm.lm_scoring import LanguageModel, train_language_model
+from halfstar.llm.lm_training import rounds
 from halfstar.llm.log_bilinear import LogBilinear, Network, NoiseContrastiveTrainer
-from tests.llm.corpus import ODD_TEXTS, lower, prose, table, words_of
+from tests.llm import plain
+from tests.llm.corpus import ODD_TEXTS, prose, table, words_of
+from tests.task_loads import watched_tasks
+
+# Far fewer leaves than the made-up language has words, and lanes small enough for several rounds.
+SMALL = Network(branching=(4, 2, 4), lane_tokens=6000)
 
 
 def walk(seed, n_words=150):
@@ -20,28 +27,35 @@ def walk(seed, n_words=150):
     return [f"w{word}" for word in words]
 
 
+TRAINING = [(seed, " ".join(walk(seed))) for seed in range(300)] + [(None, None)]
+HELD_OUT = [(seed, " ".join(walk(seed))) for seed in range(1000, 1010)]
+
+
+@pytest.fixture(scope="module")
+def trained(spark):
+    return train_language_model(table(spark, TRAINING).coalesce(1), SMALL, head_size=10)
+
+
+def gain(spark, model):
+    rows = model.score(table(spark, HELD_OUT)).collect()
+    return sum(row.score - row.base_score for row in rows) / sum(row.n_tokens for row in rows)
+
+
 @pytest.mark.parametrize("training", [[*ODD_TEXTS, (1, "one two")], []], ids=["odd rows", "no rows"])
 def test_an_untrained_network_is_the_unigram_model(spark, training):
-    scored = [*ODD_TEXTS, (2, "two unseen words"), (3, prose(80, 3))]
-    counts = Counter(token for _, text in training for token in [*words_of(lower(text)), None])
-    expected = []
-    for doc_id, text in scored:
-        tokens = [*words_of(lower(text)), None]
-        base = sum(math.log10(counts[token] + 1) for token in tokens)
-        base -= len(tokens) * math.log10(counts.total() + len(counts) + 1)
-        expected.append((doc_id or 0, len(tokens), sum(token in counts for token in tokens), base, base))
-
-    model = train_language_model(table(spark, training), Network(shortlist=20, epochs=0), head_size=100)
-    found = sorted(model.score(table(spark, scored)).fillna(0).collect())
-    assert model.n_tokens == counts.total()
-    np.testing.assert_allclose([row[:4] for row in found], [row[:4] for row in sorted(expected)], rtol=1e-10)
+    ids, texts = zip(*ODD_TEXTS, (2, "two unseen words"), (3, prose(80, 3)))
+    scores = plain.unigram_scores([text for _, text in training], texts)
+    expected = sorted((doc_id or 0, *own) for doc_id, own in zip(ids, scores))
+
+    model = train_language_model(table(spark, training), Network(epochs=0), head_size=100)
+    found = sorted(model.score(table(spark, list(zip(ids, texts)))).fillna(0).collect())
+    np.testing.assert_allclose([(*row[:3], model.n_tokens, row.base_score) for row in found], expected, rtol=1e-10)
     np.testing.assert_allclose([row.score for row in found], [row.base_score for row in found], rtol=1e-5)
     assert model.score(table(spark, [])).isEmpty()
 
 
 def test_held_out_text_scores_far_above_unigrams_and_shuffled_text_below(spark):
-    training = [(seed, " ".join(walk(seed))) for seed in range(300)] + [(None, None)]
-    model = train_language_model(table(spark, training), Network(epochs=2))
+    model = train_language_model(table(spark, TRAINING), Network(epochs=2))
     words = walk(1000)
     texts = [(1, " ".join(words)), (2, " ".join(random.Random(1).sample(words, len(words))))]
     natural, shuffled = sorted(model.score(table(spark, texts)).collect())
@@ -49,11 +63,75 @@ def test_held_out_text_scores_far_above_unigrams_and_shuffled_text_below(spark):
     assert shuffled.score < natural.base_score < 2 * natural.score < 0
 
 
+def test_many_partitions_learn_as_much_as_one(spark, trained):
+    scattered = train_language_model(table(spark, TRAINING).repartition(64), SMALL)
+    alone = gain(spark, trained)
+    assert alone > 0.3 and gain(spark, scattered) == pytest.approx(alone, rel=0.01)
+
+
+def test_rounds_use_every_lane_once_and_grow_with_the_corpus():
+    assert [lane for batch in rounds(range(1000)) for lane in batch] == list(range(1000))
+    assert [len(list(rounds(range(n_lanes)))) for n_lanes in (1, 10, 1000, 10**7)] == [1, 7, 18, 41]
+
+
+def test_trained_scores_are_normalised_probabilities_of_a_dense_network(spark, trained, tmp_path, no_broadcasts):
+    counts, mass = dict(trained.counts.rows.collect()), trained.counts.mass
+    network = LogBilinear(mass, SMALL, trained.weights)
+    leaf_of = dict(zip([*counts, "unseen"], trained.counts.leaves.of_tokens(pa.array([*counts, "unseen"])).tolist()))
+
+    def probabilities(context):
+        of_leaves = plain.leaf_probabilities(network, mass, [leaf_of[token] for token in context]) * mass.sum()
+        shares = {token: of_leaves[leaf_of[token]] * (n + 1) / mass[leaf_of[token]] for token, n in counts.items()}
+        return {token: share / (mass.sum() + 1) for token, share in (shares | {"unseen": 1}).items()}
+
+    def score(text):
+        tokens = ["", "", *words_of(text), ""]
+        return sum(math.log10(probabilities([b, a])[token]) for a, b, token in zip(tokens, tokens[1:], tokens[2:]))
+
+    assert len(counts) > SMALL.n_leaves
+    assert sum(probabilities(["w3", "unseen"]).values()) == pytest.approx(1)
+    texts = [(1, None), (2, "w1 unseen w8 w9"), *HELD_OUT[:2]]
+    trained.save(f"{tmp_path}/model")
+    for model in (trained, LanguageModel.load(spark, f"{tmp_path}/model")):
+        found = [row.score for row in sorted(model.score(table(spark, texts)).collect())]
+        assert found == pytest.approx([score(text) for _, text in texts], rel=1e-5)
+
+
+def test_the_gradient_is_that_of_the_noise_contrastive_objective():
+    draw, network = np.random.default_rng(1), Network(branching=(2, 3, 2), dimensions=3)
+    mass = draw.integers(1, 9, network.n_leaves)
+    weights = draw.normal(0, 0.4, LogBilinear(mass, network).weights.shape)
+    contexts, leaves, k = draw.integers(12, size=(20, 2)), np.sort(draw.integers(12, size=20)), network.noise_samples
+
+    def objective(weights):
+        model, total = LogBilinear(mass, network, weights), 0
+        for predicted, leaf in zip(model.embed(contexts) @ model.matrices, leaves):
+            for outputs, priors in zip(model.outputs, model.priors):
+                node, branch = divmod(leaf * priors.size // network.n_leaves, priors.shape[1])
+                odds = np.exp(outputs[node] @ predicted)
+                total += np.log(odds / (odds + k))[branch] + k * priors[node] @ np.log(k / (odds + k))
+        return total
+
+    found = np.zeros_like(weights)
+    for rows, gradient in LogBilinear(mass, network, weights).gradient(contexts, leaves, lambda priors, _: k * priors):
+        found[rows] += gradient
+    steps = 1e-6 * np.eye(weights.size).reshape(-1, *weights.shape)
+    slopes = [(objective(weights + step) - objective(weights - step)) / 2e-6 for step in steps]
+    np.testing.assert_allclose(found.ravel(), slopes, atol=1e-6)
+
+
 def test_probabilities_sum_to_one_after_training():
     draw = np.random.default_rng(1)
-    model = LogBilinear(draw.dirichlet(np.ones(50)), Network(batch_tokens=16))
-    tokens = draw.integers(50, size=2000)
+    mass, tokens = draw.integers(1, 50, SMALL.n_leaves), draw.integers(SMALL.n_leaves, size=2000)
+    model = LogBilinear(mass, SMALL)
     NoiseContrastiveTrainer(model).learn(np.column_stack([tokens, np.roll(tokens, 1)]), tokens)
-    for context in ([3, 4], [50, 50]):
-        probabilities = np.exp(model.log_probabilities(np.tile(context, (50, 1)), np.arange(50)))
-        assert probabilities.sum() == pytest.approx(1, abs=1e-5)
+    for context in ([3, 4], [31, 31]):
+        lifts = model.log_lifts(np.tile(context, (SMALL.n_leaves, 1)), np.arange(SMALL.n_leaves))
+        assert np.exp(lifts) @ mass / mass.sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_a_very_common_token_beyond_the_head_is_spread_over_the_tasks(spark, trained, no_broadcasts):
+    docs = project(spark.range(20_000), doc_id="id", text="concat('everywhere a', id, ' b', id)")
+    with watched_tasks(spark) as loads:
+        assert trained.score(docs).where("n_known = 1").count() == 20_000
+    assert loads.worst_skew(min_rows=10_000) < 3
