@@ -5,9 +5,10 @@ back on raw bytes, or repeats few tokens. A document is rejected if
 
 * it fails the base rules: too few words, or too many in repeated five-word windows;
 * a measure, averaged over the vocabularies, lies outside the fixed band of its script; or
-* every vocabulary puts a measure beyond the fence of its *peers*: texts of the same language, script and length.
+* every vocabulary puts a measure beyond the fence of its language and script (``quality_fences``).
 
-Fences come from the quartiles of all distinct peer texts in the corpus, so a flood of copies cannot move them.
+Fences are learned from the documents being judged, unless stored ones are given. With stored fences a verdict depends
+on its document alone.
 """
 
 from collections.abc import Mapping
@@ -15,11 +16,11 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from halfstar.frames import derive, project, summarise
+from halfstar.frames import derive, project
+from halfstar.llm.quality_fences import NOISE, Fences
 from halfstar.llm.quality_measures import COUNT_SCHEMA, FERTILITY_MEASURES, Measurer
-from halfstar.llm.steps import DOCUMENT_KEY, Table, annotate, beside, keyed_texts, settle, unwrap
+from halfstar.llm.steps import DOCUMENT_KEY, annotate, beside, keyed_texts, settle, unwrap
 from halfstar.llm.vocabularies import Vocabulary
 
 
@@ -31,89 +32,100 @@ class Band(NamedTuple):
     entropy: tuple[float, float] = (2.5, 16.0)
 
 
+class _Fenced(NamedTuple):
+    """The side on which junk lies. However alike the peers are, a fence keeps its ``margin`` from their centre."""
+
+    measure: str
+    side: int
+    margin: str
+
+
 # Wide bands that prose in a script stays within, even under a vocabulary that was made for English.
 SCRIPT_BANDS = {
     "Latin": Band(chars_per_token=(1.3, 9.0), fallback_share=(0.0, 0.35)),
     "Cyrillic": Band(chars_per_token=(0.9, 9.0), fallback_share=(0.0, 0.5)),
     "Other": Band(chars_per_token=(0.25, 9.0), fallback_share=(0.0, 1.0)),
 }
-# However alike the peers are, a fence stays this far from their median.
-CHARS_PER_TOKEN_MARGIN = 0.07
-FALLBACK_MARGIN = 0.1
-ENTROPY_MARGIN = 0.4
-
-_PEERS = ("lang", "script", "length_class")
+_FENCED = {
+    "chars_per_token": _Fenced("chars_per_token", side=-1, margin="0.07D * {centre}"),
+    "fallback_share": _Fenced("fallback_share", side=1, margin="0.1D"),
+    "entropy": _Fenced("entropy_gap", side=1, margin="0.15D"),
+}
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """``vocabularies`` are named by the prefix of their columns. A script without a band takes that of "Other".
 
-    A fence lies ``fence_width`` interquartile ranges beyond the quartile, and needs ``min_peers`` texts.
+    A fence lies ``fence_width`` median deviations from the centre; seven are about 4.7 standard deviations.
     """
 
     vocabularies: Mapping[str, Vocabulary]
     min_words: int = 10
     max_repeat_percent: int = 20
     bands: Mapping[str, Band] = field(default_factory=SCRIPT_BANDS.copy)
-    fence_width: float = 3.0
-    min_peers: int = 20
+    fence_width: float = 7.0
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules) -> DataFrame:
+def fit_fences(docs: DataFrame, rules: QualityRules) -> Fences:
+    """The fences that ``judge_quality`` would learn from these documents. An empty table gives none."""
+    return _fences_of(_measured(docs, rules), rules)
+
+
+def judge_quality(docs: DataFrame, rules: QualityRules, fences: Fences | None = None) -> DataFrame:
     """For each row: ``doc_id, digest, lang``, its measures, ``base_failed``, ``reason`` and ``kept``.
 
     ``reason`` names the first rule that rejects the row, and is null if it is kept. A null or empty text has no
-    words and fails the base rules. Null is a language like any other, and ids play no part. Repeated rows get the
-    same verdict, and a value on a limit passes. Other columns are ignored; an empty table gives no rows.
+    words and fails the base rules. A very long one is measured whole, at some tens of bytes per token. Null is a
+    language like any other, and ids play no part. Repeated rows get the same verdict, and a value on a limit passes.
+    Other columns are ignored; an empty table gives no rows.
     """
-    encoders = {name: own.shared_encoder(docs.sparkSession) for name, own in rules.vocabularies.items()}
-    columns = [f"{name}_{measure}" for name in encoders for measure in FERTILITY_MEASURES]
-    schema = ", ".join([COUNT_SCHEMA, *(f"{column} double" for column in columns)])
-    measured = annotate(keyed_texts(docs, "lang"), lambda: Measurer(encoders).measure, schema, "text")
-    rows = derive(
-        settle(measured.drop("text")).rows,
-        base_failed=f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words",
-        length_class="int(2 * log2(word_chars + 1))",
-    )
-    quartiles = _quartiles(rows, columns, rules.min_peers)
-    fenced = rows.join(quartiles.lookup, F.expr(f"peers = ({', '.join(_PEERS)})"), "left")
-    cases = " ".join(f"WHEN {_is_outside(measure, rules)} THEN '{measure}'" for measure in FERTILITY_MEASURES)
+    rows = _measured(docs, rules)
+    cases = " ".join(f"WHEN {_is_outside(name, rules)} OR {_is_beyond(name, rules)} THEN '{name}'" for name in _FENCED)
+    fenced = (fences or _fences_of(rows, rules)).attach(rows)
     judged = project(fenced, *rows.columns, reason=f"CASE WHEN base_failed THEN 'base' {cases} END")
-    return derive(judged, kept="reason IS NULL").drop("length_class")
+    return derive(judged, kept="reason IS NULL")
 
 
-def filter_quality(docs: DataFrame, rules: QualityRules) -> DataFrame:
+def filter_quality(docs: DataFrame, rules: QualityRules, fences: Fences | None = None) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    rejected = judge_quality(docs, rules).where("NOT kept").select(*DOCUMENT_KEY, "lang").distinct()
+    rejected = judge_quality(docs, rules, fences).where("NOT kept").select(*DOCUMENT_KEY, "lang").distinct()
     return unwrap(beside(docs, settle(rejected).lookup, "lang").where("digest IS NULL"))
 
 
-def _quartiles(rows: DataFrame, columns: list[str], min_peers: int) -> Table:
-    """Exact quartiles of the measures in thousandths. Values are counted first, so a task sees each only once."""
-    texts = rows.where("NOT base_failed").select("digest", *_PEERS, *columns).distinct()
-    values = derive(texts.unpivot(list(_PEERS), columns, "measure", "value"), value="round(value, 3)")
-    tallies = summarise(values, *_PEERS, "measure", "value", n="count(*)")
-    found = summarise(tallies, *_PEERS, "measure", n_peers="sum(n)", q="percentile(value, array(0.25, 0.5, 0.75), n)")
-    quartiles = {f"{column}_q": f"first(IF(measure = '{column}', q, NULL), true)" for column in columns}
-    groups = summarise(found.where(f"n_peers >= {min_peers}"), *_PEERS, **quartiles)
-    return settle(project(groups, *quartiles, peers=f"struct({', '.join(_PEERS)})"))
+def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    encoders = {name: own.shared_encoder(docs.sparkSession) for name, own in rules.vocabularies.items()}
+    columns = [f"{name}_{measure} double" for name in encoders for measure in FERTILITY_MEASURES]
+    schema = ", ".join([COUNT_SCHEMA, *columns])
+    measured = annotate(keyed_texts(docs, "lang"), lambda: Measurer(encoders).measure, schema, "text")
+    base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+    return derive(settle(measured.drop("text")).rows, base_failed=base_failed)
+
+
+def _fences_of(measured: DataFrame, rules: QualityRules) -> Fences:
+    """Before any text is seen, the fence of a very long one lies at its margin."""
+    priors = {
+        f"{name}_{measure}": f"{margin.format(centre='centre')} / {rules.fence_width}"
+        for name in rules.vocabularies
+        for measure, _, margin in _FENCED.values()
+    }
+    return Fences.fit(measured.where("NOT base_failed"), priors)
 
 
 def _is_outside(measure: str, rules: QualityRules) -> str:
-    """SQL: whether a measure is outside its script's band on average, or beyond its peers' fence throughout."""
+    """SQL: whether the mean of a measure over the vocabularies is outside the band of the row's script."""
     limits = {script: "array({}D, {}D)".format(*getattr(band, measure)) for script, band in rules.bands.items()}
     cases = " ".join(f"WHEN '{script}' THEN {limit}" for script, limit in limits.items())
     band = f"(CASE script {cases} ELSE {limits['Other']} END)"
-    verdicts = []
-    for name in rules.vocabularies:
-        value, q = f"{name}_{measure}", f"{name}_{measure}_q"
-        width = f"{rules.fence_width} * ({q}[2] - {q}[0])"
-        is_beyond_fence = {
-            "chars_per_token": f"{value} < least({q}[0] - {width}, {q}[1] * (1 - {CHARS_PER_TOKEN_MARGIN}))",
-            "fallback_share": f"{value} > greatest({q}[2] + {width}, {q}[1] + {FALLBACK_MARGIN})",
-            "entropy": f"{value} < least({q}[0] - {width}, {q}[1] - {ENTROPY_MARGIN})",
-        }[measure]
-        verdicts.append(is_beyond_fence)
     mean = f"({' + '.join(f'{name}_{measure}' for name in rules.vocabularies)}) / {len(rules.vocabularies)}"
-    return f"{mean} NOT BETWEEN {band}[0] AND {band}[1] OR {' AND '.join(verdicts)}"
+    return f"{mean} NOT BETWEEN {band}[0] AND {band}[1]"
+
+
+def _is_beyond(reason: str, rules: QualityRules) -> str:
+    """SQL: whether a measure is beyond the row's fence under every vocabulary."""
+    measure, side, margin = _FENCED[reason]
+    verdicts = []
+    for column in (f"{name}_{measure}" for name in rules.vocabularies):
+        centre, width = f"fences['{column}'].centre", f"{rules.fence_width} * fences['{column}'].spread * {NOISE}"
+        verdicts.append(f"{side} * ({column} - {centre}) > greatest({width}, {margin.format(centre=centre)})")
+    return " AND ".join(verdicts)

@@ -7,7 +7,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from halfstar.llm.arrays import Words, bounds_of, owners_of, ranges, raw_bytes, run_bounds, split_words, sums, window_hashes
+from halfstar.llm.arrays import (
+    Words,
+    bounds_of,
+    owners_of,
+    ranges,
+    raw_bytes,
+    run_bounds,
+    split_words,
+    sums,
+    window_hashes,
+)
 from halfstar.llm.steps import Columns
 from halfstar.llm.vocabularies import Encoder
 

@@ -1,19 +1,25 @@
-"""Measures against their definitions, and verdicts on made-up prose and made-up junk."""
+"""Measures and fences against their definitions, and verdicts on made-up prose and made-up junk."""
 
-import math
+import os
 import random
-from collections import Counter
+from dataclasses import replace
+from functools import cache
+from statistics import mean
 
 import pytest
 import sentencepiece
+import tokenizers
 
-from halfstar.llm.quality import filter_quality, judge_quality
-from halfstar.llm.queries import quality_rules
-from tests.llm.corpus import ODD_TEXTS, bag, has_own_columns, prose, table, words_of
+from halfstar.llm.quality import SCRIPT_BANDS, Band, filter_quality, fit_fences, judge_quality
+from halfstar.llm.quality_fences import Fences
+from halfstar.llm.quality_measures import FERTILITY_MEASURES
+from halfstar.llm.queries import quality_rules, read_input
+from tests.llm import plain
+from tests.llm.corpus import ODD_TEXTS, bag, has_own_columns, prose, table
 
 SCHEMA = "doc_id long, text string, lang string"
 MEASURES = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
-FERTILITY = "piece_chars_per_token piece_fallback_share piece_entropy".split()
+FERTILITY = [f"{name}_{measure}" for name in ("piece", "byte") for measure in FERTILITY_MEASURES]
 
 
 @pytest.fixture(scope="module")
@@ -21,20 +27,14 @@ def rules():
     return quality_rules()
 
 
-def measures(text, model):
-    words = words_of(text)
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
-    counts = Counter(windows)
-    repeated = len({start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(5)})
-    tokens = Counter(token for ids in model.encode(words, num_threads=1) for token in ids)
-    n_chars, n_tokens = sum(map(len, words)), tokens.total() or 1
-    fallback = sum(n for token, n in tokens.items() if model.is_byte(token) and model.id_to_piece(token) >= "<0x80>")
-    entropy = sum(n / n_tokens * math.log2(n_tokens / n) for n in tokens.values())
-    symbols = sum(character in "#*$%&|<>" for character in text or "")
-    failed = len(words) < 10 or 5 * repeated > len(words)
-    base = len(words), n_chars, symbols, len(lines) - len(set(lines)), repeated, failed
-    return *base, *(round(value, 8) for value in (n_chars / n_tokens, fallback / n_tokens, entropy))
+@pytest.fixture(scope="module")
+def sample(spark):
+    return read_input(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+
+
+@pytest.fixture(scope="module")
+def judged_sample(sample, rules):
+    return judge_quality(sample, rules).collect()
 
 
 def test_measures_follow_their_definitions(spark, rules):
@@ -42,11 +42,24 @@ def test_measures_follow_their_definitions(spark, rules):
     texts = [f"{five} {prose(n, 1)} {five}" for n in (39, 40)]
     texts += ["x x x x x x", "<a> #1\n\n \n<a> #1\n \n<a> #1 ", five]
     rows = [(doc_id, text, None) for doc_id, text in [*enumerate(texts), *ODD_TEXTS]]
-    model = sentencepiece.SentencePieceProcessor(model_proto=rules.vocabularies["piece"].content)
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=rules.vocabularies["piece"].content)
+    on_bytes = tokenizers.Tokenizer.from_buffer(rules.vocabularies["byte"].content)
+    vocabularies = [
+        (cache(pieces.encode), lambda token: pieces.is_byte(token) and pieces.id_to_piece(token) >= "<0x80>"),
+        (
+            cache(lambda word: on_bytes.encode(f" {word}").ids),
+            lambda token: len(on_bytes.id_to_token(token)) == 1 and on_bytes.decode([token]) == "�",
+        ),
+    ]
+
+    def expected(doc_id, text, _):
+        fertility = [value for vocabulary in vocabularies for value in plain.fertility(text, *vocabulary)]
+        return doc_id, *plain.base_measures(text), *(round(value, 8) for value in fertility)
+
     found = judge_quality(table(spark, rows, SCHEMA), rules).collect()
     assert bag(
         (row.doc_id, *(row[name] for name in MEASURES), *(round(row[name], 8) for name in FERTILITY)) for row in found
-    ) == bag((doc_id, *measures(text, model)) for doc_id, text, _ in rows)
+    ) == bag(expected(*row) for row in rows)
     assert not any(row.kept and row.base_failed for row in found)
 
 
@@ -71,3 +84,47 @@ def test_junk_is_rejected_and_prose_in_any_script_is_kept(spark, rules):
     kept = filter_quality(docs, rules).collect()
     assert bag(row[:3] for row in kept) == bag(clean + clean[:1])
     assert all(map(has_own_columns, kept))
+
+
+@pytest.mark.parametrize("sizes", [{"few": 5}, {"few": 5, "many": 500}], ids=["alone", "beside a large group"])
+def test_a_group_of_five_rejects_the_same_junk_as_one_of_five_hundred(spark, rules, sizes):
+    within_the_bands = " | ".join(prose(300, 0).split())
+    rows = [(seed, prose(60 + seed * 37 % 300, seed), lang) for lang, size in sizes.items() for seed in range(1, size)]
+    docs = table(spark, rows + [(-1, within_the_bands, lang) for lang in sizes], SCHEMA)
+    assert bag(judge_quality(docs, rules).where("NOT kept"), "doc_id", "lang") == bag((-1, lang) for lang in sizes)
+
+
+def test_verdicts_follow_from_the_measures(judged_sample):
+    fenced = {
+        "chars_per_token": (-1, lambda centre: 0.07 * centre),
+        "fallback_share": (1, lambda _: 0.1),
+        "entropy_gap": (1, lambda _: 0.15),
+    }
+    beyond = [
+        map(min, *(plain.fence_verdicts(judged_sample, f"{name}_{measure}", *rule) for name in ("piece", "byte")))
+        for measure, rule in fenced.items()
+    ]
+    for row, *verdicts in zip(judged_sample, *beyond):
+        band = SCRIPT_BANDS.get(row.script, SCRIPT_BANDS["Other"])._asdict()
+        inside = [low <= mean([row[f"piece_{name}"], row[f"byte_{name}"]]) <= top for name, (low, top) in band.items()]
+        assert row.kept == (not row.base_failed and all(inside) and not any(verdicts)), row
+    assert 0.02 < mean(not row.kept and not row.base_failed for row in judged_sample) < 0.15
+
+
+def test_stored_fences_give_a_subset_the_verdicts_of_the_full_run(
+    spark, rules, sample, judged_sample, tmp_path, no_broadcasts
+):
+    fit_fences(sample, rules).save(f"{tmp_path}/fences")
+    fences = Fences.load(spark, f"{tmp_path}/fences")
+    chosen = {row.doc_id: row.reason for row in judged_sample if not row.kept or row.doc_id % 50 == 0}
+    subset = sample.where(sample.doc_id.isin(*chosen))
+    assert bag(judge_quality(subset, rules, fences), "doc_id", "reason") == bag(chosen.items())
+
+
+def test_unseen_languages_take_their_scripts_fences_and_a_value_on_a_limit_passes(spark, rules):
+    fences = fit_fences(table(spark, [(seed, prose(200, seed), "en") for seed in range(30)], SCHEMA), rules)
+    docs = table(spark, [(1, prose(200, 77), "xx"), (2, " | ".join(prose(300, 0).split()), "xx")], SCHEMA)
+    clean, junk = sorted(judge_quality(docs, rules, fences).collect(), key=lambda row: row.doc_id)
+    assert clean.kept and not junk.kept
+    exact = Band(*([(clean[f"piece_{name}"] + clean[f"byte_{name}"]) / 2] * 2 for name in Band._fields))
+    assert bag(filter_quality(docs, replace(rules, bands={"Other": exact}), fences), "doc_id") == bag([(1,)])
