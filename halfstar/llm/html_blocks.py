@@ -1,10 +1,12 @@
-"""Reading real-world HTML, unclosed tags and all, into blocks of text that know their tag path."""
+"""Reading real-world HTML, unclosed tags and all, into a tree of elements with blocks of visible text."""
 
 import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
 
+from halfstar.llm.html_names import HIDDEN, Name, is_advert, names_in
+
 # Elements that start a new block of text. All others are inline and do not appear in a path.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption
@@ -13,6 +15,8 @@ BLOCK_TAGS = frozenset(
 )
 # Elements that end a block without holding one.
 BREAK_TAGS = frozenset("body head hr html".split())
+# Inline elements that have no content and no end tag.
+VOID_TAGS = frozenset("area base br col embed img input link meta param source track wbr".split())
 # Elements whose content is never shown as text.
 OPAQUE_TAGS = "audio canvas iframe noscript object script style svg template textarea title video".split()
 # The open elements that a start tag ends. Any other block ends only a paragraph.
@@ -33,42 +37,48 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _OPAQUE_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in OPAQUE_TAGS}
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Class names such as "has-sidebar" or "tag-cookies" describe the content; they do not say what the element is.
-_DESCRIPTIVE_CLASS = re.compile(r"(?:has|with|no|tag|category)[-_]|.*[-_](?:has|with|no|and)[-_]")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
-@dataclass(eq=False)
-class Path:
-    """One step of a root-to-leaf tag path. Elements with the same tag and labels under one path share it."""
+@dataclass(eq=False, slots=True)
+class Element:
+    """A block-level element, with the number of characters below it and how many of those are outside links."""
 
-    parent: "Path | None"
+    parent: "Element | None"
     tag: str
-    labels: frozenset[str]
+    names: frozenset[Name] = frozenset()
+    is_hidden: bool = False
+    chars: int = 0
+    plain_chars: int = 0
 
+    @property
+    def plain_share(self) -> float:
+        """The share of the text that is outside links."""
+        return self.plain_chars / self.chars
 
-@dataclass
+
+@dataclass(slots=True)
 class Block:
-    """Text between two block-level tags, with the number of its characters that lie in links."""
+    """Text between two block-level tags, with the number of its characters outside links."""
 
-    path: Path
+    element: Element
     text: str
-    link_chars: int
+    plain_chars: int
 
 
 @dataclass
 class Page:
-    """The paths of a page, parents first, and its blocks in page order."""
+    """The elements that enclose text, from the body on, and the blocks. Both are in page order."""
 
-    paths: list[Path] = field(default_factory=lambda: [Path(None, "body", frozenset())])
+    elements: list[Element] = field(default_factory=lambda: [Element(None, "body")])
     blocks: list[Block] = field(default_factory=list)
 
 
 def read_page(source: str) -> Page:
-    """Scan a page once. Character references are decoded, and each run of white space becomes one space."""
+    """Scan a page once, leaving out what is hidden and the adverts within a block.
+
+    Character references are decoded, and each run of white space becomes one space.
+    """
     reader, position = _Reader(), 0
     while markup := _MARKUP.search(source, position):
         reader.add_text(source[position : markup.start()])
@@ -82,83 +92,83 @@ def read_page(source: str) -> Page:
         else:
             reader.start(tag, attributes)
     reader.add_text(source[position:])
-    reader.finish_block()
-    return reader.page
-
-
-def _labels(attributes: str) -> frozenset[str]:
-    """The words in an element's class, id and role, and ``hidden`` if it is not displayed."""
-    words = []
-    for name, quoted in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), quoted.strip("\"'")
-        if name in ("class", "id", "role"):
-            own = (label for label in value.split() if not _DESCRIPTIVE_CLASS.match(label))
-            words += _NAME_PART.findall(" ".join(own))
-        elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
-            words.append("hidden")
-    return frozenset(map(str.lower, words))
+    return reader.finish_page()
 
 
 class _Reader:
-    """The open elements and the unfinished block."""
+    """The open elements and the unfinished block. ``muted`` counts the open tags of an inline element left out."""
 
     def __init__(self) -> None:
         self.page = Page()
-        self.path = self.page.paths[0]
-        self.known_paths: dict[tuple[Path, str, frozenset[str]], Path] = {}
+        self.element = self.page.elements[0]
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.link_chars = 0
         self.in_link = False
+        self.muted, self.muted_tag, self.muted_in = 0, "", self.element
 
     def add_text(self, text: str) -> None:
-        if text:
+        if text and not self.muted and not self.element.is_hidden:
             self.pieces.append(html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             if self.in_link:
                 self.link_chars += len(self.pieces[-1].strip())
 
     def start(self, tag: str, attributes: str) -> None:
+        names = names_in(attributes)
         if tag in BLOCK_TAGS:
-            self.finish_block()
-            while self.path.tag in IMPLIED_ENDS.get(tag, {"p"}):
+            self._finish_block()
+            while self.element.tag in IMPLIED_ENDS.get(tag, {"p"}):
                 self._leave()
-            self._enter(tag, _labels(attributes) if attributes else frozenset())
+            self.element = Element(self.element, tag, names, self.element.is_hidden or HIDDEN in names)
+            self.page.elements.append(self.element)
+            self.open_tags[tag] += 1
+        elif tag in VOID_TAGS or tag in BREAK_TAGS:
+            self._separate(tag)
+        elif self.muted:
+            self.muted += tag == self.muted_tag
+        elif HIDDEN in names or any(map(is_advert, names)):
+            self.muted, self.muted_tag, self.muted_in = int(not attributes.endswith("/")), tag, self.element
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
-        else:
-            self._separate(tag)
 
     def end(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
-            self.finish_block()
+            self._finish_block()
             still_open = max(self.open_tags[tag] - 1, 0)
             while self.open_tags[tag] > still_open:
                 self._leave()
+        elif self.muted:
+            self.muted -= tag == self.muted_tag
         elif tag == "a":
             self.in_link = False
         else:
             self._separate(tag)
 
-    def finish_block(self) -> None:
+    def finish_page(self) -> Page:
+        self._finish_block()
+        while self.element.parent:
+            self._leave()
+        return Page([element for element in self.page.elements if element.chars], self.page.blocks)
+
+    def _finish_block(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                self.page.blocks.append(Block(self.path, text, min(self.link_chars, len(text))))
+                block = Block(self.element, text, max(len(text) - self.link_chars, 0))
+                self.page.blocks.append(block)
+                self.element.chars += len(text)
+                self.element.plain_chars += block.plain_chars
             self.pieces, self.link_chars = [], 0
 
     def _separate(self, tag: str) -> None:
         if tag == "br":
             self.pieces.append(" ")
         elif tag in BREAK_TAGS:
-            self.finish_block()
-
-    def _enter(self, tag: str, labels: frozenset[str]) -> None:
-        step = (self.path, tag, labels)
-        if step not in self.known_paths:
-            self.known_paths[step] = Path(*step)
-            self.page.paths.append(self.known_paths[step])
-        self.path = self.known_paths[step]
-        self.open_tags[tag] += 1
+            self._finish_block()
 
     def _leave(self) -> None:
-        self.open_tags[self.path.tag] -= 1
-        self.path, self.in_link = self.path.parent, False
+        left, self.element, self.in_link = self.element, self.element.parent, False
+        self.open_tags[left.tag] -= 1
+        self.element.chars += left.chars
+        self.element.plain_chars += left.plain_chars
+        if left is self.muted_in:
+            self.muted = 0

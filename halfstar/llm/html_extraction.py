@@ -1,68 +1,43 @@
 """The main text of web pages, chosen by tag-path ratios (Wu, Li, Hu and Wu 2013).
 
-1. *Aggregate.* Text length and punctuation outside links are added up per root-to-leaf tag path. Paths through
-   page furniture, such as menus and comment threads, count for nothing.
-2. *Smooth.* A path takes on the ratios of stronger paths nearby in the tree, so the headings, lists and quotes of
-   an article stand with its paragraphs.
-3. *Fuse.* The two smoothed ratios are multiplied, and discounted by the share of the path's text in links.
-4. *Threshold.* The blocks on paths that reach a share of the page's best score are its content.
+1. *Aggregate.* Text length and punctuation outside links are added up per root-to-leaf tag path, and set against the
+   number of elements that they are scattered over. What the markup suggests (``html_outline``) weighs both ratios.
+2. *Smooth.* An element takes on the ratios of stronger ones nearby in the tree, so the headings, lists, links and
+   quotes of an article stand with its paragraphs.
+3. *Fuse.* A path's score is the geometric mean of the two smoothed ratios, averaged over its text.
+4. *Threshold.* The page's own scores are split into two classes (Otsu 1979). The blocks on the upper paths stay.
 """
 
 import math
-from collections import defaultdict
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from halfstar.llm.html_blocks import Page, Path, read_page
+from halfstar.llm.html_blocks import Element, Page, read_page
+from halfstar.llm.html_outline import CONTENT_TAGS, HEADING_TAGS, REGION_TAGS, Outline
 from halfstar.llm.steps import Columns, add_columns
 
 # Marks that end a clause or a sentence, in Latin, Arabic, Devanagari and East Asian writing.
 PUNCTUATION = ".,;:!?،।。，、！？"
-# Elements, and words in class, id or role attributes, that mark page furniture.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
-FURNITURE_LABELS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer header hidden masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
-    widget""".split()
-)
-# Elements by which a page declares its content, and elements that merely divide it into regions.
-CONTENT_TAGS = frozenset({"article", "main"})
-REGION_TAGS = frozenset({"div", "section", "table"})
-
-# What is left of a ratio after a step up the tree, and after a step down into a region outside an article.
-CLIMB_DECAY = 0.6
-REGION_DECAY = 0.3
-# What is left of it after a step out of a content element, or from the body into a region.
-BORDER_DECAY = 0.1
-# The weight of text outside a kind of content element, on a page that has text inside one.
-OUTSIDE_WEIGHT = 0.05
-
 
-@dataclass
-class _Totals:
-    blocks: int = 0
-    chars: int = 0
-    link_chars: int = 0
-    marks: int = 0
-
-    @property
-    def plain_share(self) -> float:
-        return 1 - self.link_chars / self.chars
+# A ratio is an amount over this power of the elements that hold it, so one story outweighs a long comment thread.
+SCATTER_POWER = 0.75
+# What is left of a ratio after a step into or out of a region within content, and after crossing to another region.
+INNER_DECAY = 0.85
+BORDER_DECAY = 0.1
 
-    def ratio(self, amount: int) -> float:
-        """The geometric mean of an amount and that amount per block: high for many long blocks."""
-        return amount * self.plain_share / math.sqrt(self.blocks)
+Ratios = dict[Element, float]
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float | None = None) -> DataFrame:
     """Add ``text``: the content blocks of each row's whole ``html``, in page order and joined by one space.
 
-    The text is empty if ``html`` is null or empty, or holds only furniture. Paths that tie are all kept. Rows are
-    independent, so repeated rows repeat and an empty table stays empty. Other columns pass through, nulls
-    included, except that one named ``text`` is replaced.
+    The text is empty if ``html`` is null or empty, or holds only furniture. A page of any length is held whole, and
+    takes time in proportion to it. Paths that tie are all kept. Rows are independent, so repeated rows repeat and an
+    empty table stays empty. Other columns pass through, nulls included, except that one named ``text`` is replaced.
     """
 
     def extract(sources: pa.Array) -> Columns:
@@ -71,86 +46,95 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
     return add_columns(pages, lambda: extract, "text string", "html")
 
 
-def main_text(source: str, threshold: float = 0.25) -> str:
-    """The content of one page: its blocks on paths that score at least ``threshold`` times the best path."""
+def main_text(source: str, threshold: float | None = None) -> str:
+    """The content of one page. A ``threshold``, as a share of the best path's score, replaces the page's own."""
     page = read_page(source)
-    scores = _path_scores(page)
-    cut = threshold * max(scores.values(), default=0)
-    chosen = {path for path, score in scores.items() if score >= cut and score > 0}
-    return " ".join(block.text for block in page.blocks if block.path in chosen)
+    scores = _block_scores(page) if page.blocks else []
+    if not any(scores):
+        return ""
+    cut = upper_class_start(scores) if threshold is None else threshold * max(scores)
+    return " ".join(block.text for block, score in zip(page.blocks, scores) if score >= cut)
+
+
+def upper_class_start(scores: Iterable[float]) -> float:
+    """The lowest score above the split of the distinct scores, zero among them, with most variance between classes."""
+    levels = sorted({0.0, *scores})
+    totals = list(accumulate(levels))
+
+    def variance_between(n_lower: int) -> float:
+        n_upper, lower = len(levels) - n_lower, totals[n_lower - 1]
+        return n_lower * n_upper * ((totals[-1] - lower) / n_upper - lower / n_lower) ** 2
 
+    return levels[max(range(1, len(levels)), key=variance_between)]
 
-def _path_scores(page: Page) -> dict[Path, float]:
-    inside = {tag: _within(page, tag) for tag in CONTENT_TAGS}
-    weights = _path_weights(page, inside)
-    totals: dict[Path, _Totals] = defaultdict(_Totals)
+
+def _block_scores(page: Page) -> list[float]:
+    """The score of each block's path."""
+    outline = Outline(page)
+    paths = _number_paths(page, outline)
+    text, marks = (_smooth(page, outline, ratios) for ratios in _path_ratios(page, paths))
+    fused, chars = Counter(), Counter()
     for block in page.blocks:
-        if weights[block.path]:
-            total = totals[block.path]
-            total.blocks += 1
-            total.chars += len(block.text)
-            total.link_chars += block.link_chars
-            total.marks += sum(map(block.text.count, PUNCTUATION))
-    text = {path: weights[path] * total.ratio(total.chars) for path, total in totals.items()}
-    marks = {path: weights[path] * total.ratio(total.marks + 1) for path, total in totals.items()}
-    text, marks = (_smooth(page, ratios, inside["article"]) for ratios in (text, marks))
-    return {path: math.sqrt(text[path] * marks[path]) * total.plain_share for path, total in totals.items()}
-
-
-def _smooth(page: Page, ratios: dict[Path, float], in_article: set[Path]) -> dict[Path, float]:
-    """Give each path the best ratio that reaches it: in full among siblings, and fading with distance in the tree."""
-    reach = dict.fromkeys(page.paths, 0.0)
-    for path in reversed(page.paths):
-        own = ratios.get(path, 0.0)
-        if path.parent:
-            is_content = path.tag in CONTENT_TAGS
-            passed = BORDER_DECAY * max(own, reach[path]) if is_content else max(own, CLIMB_DECAY * reach[path])
-            reach[path.parent] = max(reach[path.parent], passed)
-        reach[path] = max(reach[path], own)
-    for path in page.paths[1:]:
-        inherited = reach[path.parent]
-        if path.tag in REGION_TAGS and path not in in_article:
-            inherited *= REGION_DECAY if path.parent.parent else BORDER_DECAY
-        reach[path] = max(reach[path], inherited)
-    return reach
-
-
-def _path_weights(page: Page, inside: dict[str, set[Path]]) -> dict[Path, float]:
-    """How far the markup itself speaks for each path; zero within furniture.
-
-    What encloses the main element or a titled article is a layout, whatever its labels say. So is a form that
-    encloses the title.
-    """
-    titles = [path for path in page.paths if path.tag == "h1"]
-    layouts = _enclosing([*inside["article"].intersection(titles), *(p for p in page.paths if p.tag == "main")])
-    titled, weights = _enclosing(titles), {page.paths[0]: 1.0}
-    for path in page.paths[1:]:
-        signs = path.labels & FURNITURE_LABELS | {path.tag} & FURNITURE_TAGS
-        if path in inside["article"]:
-            signs -= {"header"}
-        if path in titled:
-            signs -= {"form"}
-        weights[path] = weights[path.parent] if path in layouts or not signs else 0.0
-    for declared in inside.values():
-        if any(block.path in declared and weights[block.path] for block in page.blocks):
-            weights = {path: own if path in declared else OUTSIDE_WEIGHT * own for path, own in weights.items()}
-    return weights
-
-
-def _within(page: Page, tag: str) -> set[Path]:
-    """The paths that lead through an element."""
-    found = set()
-    for path in page.paths:
-        if path.tag == tag or path.parent in found:
-            found.add(path)
-    return found
-
-
-def _enclosing(paths: list[Path]) -> set[Path]:
-    """The paths, and all that lead to them."""
-    found = set()
-    for path in paths:
-        while path and path not in found:
-            found.add(path)
-            path = path.parent
-    return found
+        fused[paths[block.element]] += len(block.text) * math.sqrt(text[block.element] * marks[block.element])
+        chars[paths[block.element]] += len(block.text)
+    best = max(fused[path] / chars[path] for path in fused) or 1
+    scores = {path: round(fused[path] / chars[path] / best, 6) for path in fused}
+    return [scores[paths[block.element]] for block in page.blocks]
+
+
+def _number_paths(page: Page, outline: Outline) -> dict[Element, int]:
+    """Elements share a path if they and all around them agree in tag and names, and in being a story or a menu."""
+    numbers, paths = {}, {None: -1}
+    for element in page.elements:
+        step = paths[element.parent], element.tag, element.names, element in outline.stories, element in outline.menus
+        paths[element] = numbers.setdefault(step, len(numbers))
+    return paths
+
+
+def _path_ratios(page: Page, paths: dict[Element, int]) -> list[Ratios]:
+    """For each element with text of its own, the text ratio and the punctuation ratio of its path."""
+    chars, marks, holders = defaultdict(lambda: 1), defaultdict(lambda: 1), defaultdict(set)
+    for block in page.blocks:
+        element, path = block.element, paths[block.element]
+        chars[path] += block.plain_chars
+        marks[path] += sum(map(block.text.count, PUNCTUATION)) * block.plain_chars / len(block.text)
+        holders[path].add(element if element.tag in REGION_TAGS else element.parent)
+    placed = {block.element: paths[block.element] for block in page.blocks}
+    return [
+        {element: amounts[path] / len(holders[path]) ** SCATTER_POWER for element, path in placed.items()}
+        for amounts in (chars, marks)
+    ]
+
+
+def _smooth(page: Page, outline: Outline, ratios: Ratios) -> Ratios:
+    """The best weighted ratio that reaches each element: ``near`` from its own region, and ``far`` from another."""
+    near = {element: outline.weights[element] * ratios.get(element, 0.0) for element in page.elements}
+    far = dict.fromkeys(page.elements, 0.0)
+    for element in reversed(page.elements[1:]):
+        from_near, from_far = _passed_up(element, near[element], far[element], outline)
+        near[element.parent] = max(near[element.parent], from_near)
+        far[element.parent] = max(far[element.parent], from_far)
+    for element in page.elements[1:]:
+        parent, weight = element.parent, outline.step_weights[element]
+        from_near, from_far = _passed_down(element, near[parent], far[parent], outline)
+        near[element], far[element] = max(near[element], weight * from_near), max(far[element], weight * from_far)
+    return {element: max(near[element], far[element]) for element in ratios}
+
+
+def _passed_up(element: Element, near: float, far: float, outline: Outline) -> tuple[float, float]:
+    if element.parent in outline.in_article:
+        return max(near, far), 0.0
+    if element.tag in CONTENT_TAGS or element in outline.stories:
+        return 0.0, BORDER_DECAY * max(near, far)
+    if element.tag in REGION_TAGS:
+        return 0.0, max(near, far) * (INNER_DECAY if element.chars < element.parent.chars else 1)
+    return near, far
+
+
+def _passed_down(element: Element, near: float, far: float, outline: Outline) -> tuple[float, float]:
+    if element.parent in outline.in_article or element in outline.title_parts or element.tag in HEADING_TAGS:
+        return near, far
+    share, is_nested = element.plain_share, element.parent.parent is not None
+    if element.tag not in REGION_TAGS or element.tag == "section" and is_nested:
+        return share * near if element in outline.menus else near, share * far
+    return share * max(near * (INNER_DECAY if is_nested else BORDER_DECAY), far * BORDER_DECAY), 0.0

@@ -1,12 +1,22 @@
 """Articles come out whole and alone, from made-up pages in several layouts."""
 
+import os
+import re
+from statistics import mean, pvariance
+
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from halfstar.llm.html_extraction import extract_main_text, main_text
+from halfstar.llm.html_extraction import extract_main_text, main_text, upper_class_start
+from tests.llm import plain
 from tests.llm.corpus import bag, has_own_columns, prose, table
 
 A, B, C, NOISE = prose(60, 1), prose(45, 2), prose(80, 3), prose(150, 4)
 LINKS = "".join(f'<li><a href="/{number}">Section {number}, more</a>' for number in range(30))
+THREAD = "".join(f"<div class=c><div class=d>Reader {n}</div><p>{prose(20 + n % 40, n)}</div>" for n in range(60))
+SOURCES = "<ul><li><a href=/1>First source</a><li><a href=/2>Second source</a></ul>"
 
 PAGES = {
     "semantic": (
@@ -35,6 +45,53 @@ PAGES = {
         f"<div class=sidebar><article><p>{NOISE}</article></div></div>",
         f"Title Deep {A}",
     ),
+    "a wrapper named after its columns": (
+        f'<div class="content-sidebar-wrap"><div class=content><p>{A}<p>{B}</div><div class=sidebar><p>{NOISE}</div>'
+        "</div><div>Made by us</div>",
+        f"{A} {B}",
+    ),
+    "a state among the names": (
+        f'<article class="post comments-open"><h2>Title</h2><p>{A}</article><div id=comments>{THREAD}</div>',
+        f"Title {A}",
+    ),
+    "topics that sound like furniture": (
+        f'<article><p>{A}<section id="social-policy"><p>Yes.</section><section id="related-work"><p>{B}</section>'
+        f'<h2 id="market-share">Share</h2><div id="cookie-recipes"><h2>Baking</h2><p>{C}</div>'
+        f'<div class="related-reading">{SOURCES}</div><div class="share-buttons">Tell a friend</div>'
+        f'<div class="inline-ad">{NOISE}</div><article><p>{NOISE}</article></article>',
+        f"{A} Yes. {B} Share Baking {C}",
+    ),
+    "links in an article": (
+        f"<ul>{LINKS}</ul><article><h1><a href=/here>Title</a></h1><p>{A}</p>{SOURCES}</article>",
+        f"Title {A} First source Second source",
+    ),
+    "links in a plain region": (
+        f"<div><ul>{LINKS}</ul><h1><a href=/here>Title</a></h1><p>{A}</p>{SOURCES}</div><div>{SOURCES}</div>",
+        f"Title {A} First source Second source",
+    ),
+    "a header in the main element": (
+        f"<header><h1>Site</h1></header><main><header><h1>Title</h1></header><div><p>{A}<p>{B}</div></main>",
+        f"Title {A} {B}",
+    ),
+    "a title and byline in a region of their own": (
+        f"<div class=k><div class=q><h1>Title</h1><p>By Ann</div><div class=z><p>{A}<p>{B}</div></div><div>{B}</div>",
+        f"Title By Ann {A} {B}",
+    ),
+    "sections without an article": (
+        f"<div><section id=one><h2>One</h2><p>{A}</section><section id=two><h2>Two</h2><p>Short.</section></div>"
+        "<div>Made by us, with care.</div>",
+        f"One {A} Two Short.",
+    ),
+    "inline adverts and hidden text": (
+        f'<p>{A} <span class="ad">Buy <span>it</span> now</span> <img class=ad> and<span hidden> not this</span> '
+        f'<i style="display: none">nor this</i><span class="token comment">code</span> <b class=sponsored>open<p>{B}',
+        f"{A} and code {B}",
+    ),
+    "comments under neutral names": (
+        f"<div class=k><div class=a><h1>Title</h1><p>{A}<p>{B}</div><div class=b><h2>Views</h2>{THREAD}</div></div>",
+        f"Title {A} {B}",
+    ),
+    "paths that tie": (f"<div class=a><p>{A}</div><div class=b><p>{A}</div><div class=c>Menu</div>", f"{A} {A}"),
     "short article": (f"<div class=ad>{NOISE}</div><article><p>Brief</article>", "Brief"),
     "references and spaces": (
         "<P title='a > b'> 1 &lt;b&gt; &amp;amp;\n\t caf&eacute;&#33; un<i>bro</i>ken<BR/>2 < 3 </P><p> </p>",
@@ -46,6 +103,7 @@ PAGES = {
     "deep": ("<div>" * 20_000 + A + "<a " * 20_000, A),
     "long": (f"<p>{A}</p>" * 3000, " ".join([A] * 3000)),
 }
+PARTS = sorted({part for source, _ in PAGES.values() for part in re.findall("<[^<>]*>|[^<>]{1,250}", source[:3000])})
 ODD_PAGES = [PAGES["semantic"], PAGES["semantic"], PAGES["long"], (None, ""), ("", "")]
 
 
@@ -55,6 +113,42 @@ def test_main_text(layout):
     assert main_text(source) == expected
 
 
+@pytest.fixture(scope="module")
+def sample_pages():
+    return pq.read_table(f"{os.environ['TEST_DATA_DIR']}/sf0.1/pages.parquet")["html"].drop_null().to_pylist()
+
+
+def test_every_sample_page_gives_its_article_and_needs_the_threshold(sample_pages):
+    assert [main_text(page) for page in sample_pages] == [plain.article_text(page) for page in sample_pages]
+    assert all(main_text(page, threshold=0) != main_text(page) for page in sample_pages[:100])
+
+
+@pytest.mark.parametrize("opening", ["<div>", r"<div class=x\1\2y>"], ids=["no names", "neutral names"])
+def test_the_ratios_find_the_article_without_telling_tags_or_names(sample_pages, opening):
+    def disguised(page):
+        opened = re.sub('<(nav|article|footer)>|<div class="(ad)">', opening, page)
+        return re.sub("</(nav|article|footer)>", "</div>", opened)
+
+    assert mean(main_text(disguised(page)) == plain.article_text(page) for page in sample_pages) >= 0.95
+
+
+@settings(deadline=None, max_examples=100, database=None)
+@given(st.sets(st.integers(1, 1000), min_size=1, max_size=12))
+def test_the_threshold_leaves_the_least_variance_within_classes(scores):
+    def within(cut):
+        classes = [[score for score in (0, *scores) if (score >= cut) == side] for side in (False, True)]
+        return sum(len(members) * pvariance(members) for members in classes)
+
+    assert within(upper_class_start(scores)) == pytest.approx(min(map(within, scores)))
+
+
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.sampled_from(PARTS)))
+def test_any_soup_of_tags_gives_trimmed_text(parts):
+    text = main_text("".join(parts))
+    assert text == " ".join(text.split())
+
+
 @pytest.mark.parametrize("pages", [ODD_PAGES, []], ids=["odd rows", "no rows"])
 def test_every_row_gets_its_text(spark, pages):
     rows = [(None, source, "stale") for source, _ in pages]
