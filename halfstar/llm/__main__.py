@@ -10,6 +10,7 @@ JOBS = (
     queries.quality_verdicts,
     queries.shared_lines,
     queries.near_copy_groups,
+    queries.near_copy_links,
     queries.repeated_passages,
     queries.personal_data_spans,
     queries.page_texts,

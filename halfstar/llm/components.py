@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from halfstar.frames import project, summarise
+from halfstar.llm.joins import look_up
 from halfstar.llm.steps import Table, settle
 
 
@@ -15,13 +16,13 @@ def component_labels(edges: DataFrame, depth: int = 0) -> Table:
     """
     ends = edges.where("a != b").selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
     rank = f"xxhash64(other, {depth})" if depth else "other"
-    leaders = settle(summarise(ends, "node", label=f"min_by(other, {rank})"))
+    leaders = settle(summarise(ends, "node", label=f"min_by(other, {rank})", degree="count(*)"))
     renamed = edges
     for end in ("a", "b"):
-        renamed = renamed.join(leaders.lookup.toDF(end, f"new_{end}"), end)
+        renamed = look_up(renamed, leaders.renamed(end, f"new_{end}", "n"), end, how="inner", weight="n").drop("n")
     crossing = project(renamed.where("new_a != new_b"), a="least(new_a, new_b)", b="greatest(new_a, new_b)")
-    remaining = settle(crossing.distinct())
+    remaining, labels = settle(crossing.distinct()), leaders.rows.drop("degree")
     if not remaining.n_rows:
-        return leaders
-    merged = component_labels(remaining.rows, depth + 1).lookup.toDF("label", "merged")
-    return settle(project(leaders.rows.join(merged, "label", "left"), "node", label="coalesce(merged, label)"))
+        return leaders._replace(rows=labels)
+    merged = component_labels(remaining.rows, depth + 1).renamed("label", "merged")
+    return settle(project(look_up(labels, merged, "label"), "node", label="coalesce(merged, label)"))

@@ -4,114 +4,84 @@
 2. Each set offers its *head*: its longest shingles, a ninth more of them than prefix filtering needs. Linked sets
    must then share many head shingles (Wang, Li and Feng 2012), so counting those over the corpus clears nearly
    every set that has no link. The surplus also lets each remaining set ignore its commonest shingles.
-3. The remaining sets live in *cells* of bounded size, similar ones mostly together. A set also visits each earlier
-   cell that may hold a partner, so every linked pair meets exactly once.
-4. ``set_index`` joins each cell with its visitors. Only link counts and one edge per set leave a task; pairs
-   are never written out.
+3. ``cell_join`` brings the remaining sets together in bounded tiles, and ``set_index`` joins each tile. Only link
+   counts and one edge per set leave a task; pairs are never written out.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.frames import derive, project, stack, summarise
-from halfstar.llm.arrays import bounds_of, run_bounds, split_words, text_slices, whole_groups, window_hashes
+from halfstar.llm.cell_join import CellJoin
 from halfstar.llm.components import component_labels
-from halfstar.llm.set_index import similar_sets
-from halfstar.llm.steps import DOCUMENT_KEY, Columns, Table, beside, keyed_texts, map_slices, settle, unwrap
+from halfstar.llm.joins import look_up, salted_join
+from halfstar.llm.shingles import Similarity, shingle_sets
+from halfstar.llm.steps import DOCUMENT_KEY, Columns, beside, keyed_texts, map_slices, settle, unwrap
 
 # Of the overlap that a link needs, one part in this many must lie within both heads.
 HEAD_PARTS = 9
 
-# The top bits of a shingle's 64-bit code fall with its length. Long shingles are rare, and so sort first.
-_LENGTH_BITS = 6
 _HEAD_SCHEMA = "doc_id long, digest long, n_shingles long, fingerprint string, head array<long>"
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Documents link if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
-
-    Words are split at ASCII white space, with A-Z in lower case. A shorter text is one shingle.
-    ``cell_shingles`` bounds the memory of a task and has no effect on the result.
-    """
-
-    width: int = 5
-    threshold: Fraction = Fraction(4, 5)
-    cell_shingles: int = 2**18
+def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False) -> DataFrame:
+    """For each row: ``doc_id, digest, n_shingles, component_id, component_size, is_first``.
 
+    ``component_id`` is the smallest id that links can reach. Exactly one row of each component ``is_first``: one with
+    that id. ``count_links`` adds ``n_links``, the number of other rows linked directly; every link must then be found,
+    even between rows that are already connected.
 
-def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each row: ``doc_id, digest, n_shingles, component_id, n_links, is_first``.
-
-    ``component_id`` is the smallest id that links can reach, and ``n_links`` the number of other rows linked
-    directly. Exactly one row of each component ``is_first``: one with that id. A null text, or one without words,
-    links with nothing. Repeated rows link with each other like any copies. Null ids rank last, so a component's id
-    is null only if all its ids are. Other columns are ignored, and an empty table gives no rows.
+    A null text, or one without words, links with nothing. A very long one is shingled whole, at some tens of bytes per
+    word, and a task holds a few of them at once. Repeated rows link with each other like any copies. Null ids rank
+    last, so a component's id is null only if all its ids are. Other columns are ignored; an empty table gives no rows.
     """
     members = _fold_equal_sets(docs, similarity)
-    residents = _assign_cells(_suspects(members.where("row = set_id"), similarity.threshold), similarity.cell_shingles)
-    found = settle(_join_cells(docs, residents, similarity)).rows
-    labels = component_labels(project(found, a="set_id", b="root")).lookup.toDF("set_id", "label")
-    linked = settle(summarise(found, "set_id", n_links="sum(n_links)").join(labels, "set_id"))
+    suspects = settle(_suspects(members.where("row = set_id"), similarity.threshold)).rows
+    join = CellJoin(_texts_of(suspects, docs), similarity)
+    found = join.every_link(suspects) if count_links else join.spanning_links(suspects)
+    labels = component_labels(project(found, a="set_id", b="root")).renamed("set_id", "label")
+    copied = members.where("row = set_id AND copies > 1").select("set_id", "copies")
+    linked = summarise(stack([found, copied]), "set_id", n_links="sum(n_links)", n_rows="max(copies)")
     rows = derive(
-        members.join(linked.lookup, "set_id", "left"),
+        look_up(members, settle(linked.join(labels.lookup, "set_id", "left")), "set_id", weight="n_rows"),
         label="coalesce(label, set_id)",
         n_links="copies - 1 + coalesce(n_links, 0)",
     )
     lead = "min(struct(isnull(doc_id), doc_id, digest, row))"
-    firsts = settle(summarise(rows.where("n_links > 0"), "label", lead=lead))
-    return project(
-        rows.join(firsts.lookup, "label", "left"),
+    firsts = settle(summarise(rows.where("n_links > 0"), "label", lead=lead, size="count(*)"))
+    grouped = project(
+        look_up(rows, firsts, "label", weight="size"),
         *DOCUMENT_KEY,
         "n_shingles",
         component_id="coalesce(lead.doc_id, doc_id)",
-        n_links="n_links",
+        component_size="coalesce(size, 1)",
         is_first="coalesce(lead.row = row, true)",
+        n_links="n_links",
     )
+    return grouped if count_links else grouped.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first row of each component of ``group_near_copies``, with all its columns."""
-    linked = group_near_copies(docs, similarity).where("n_links > 0")
+    linked = group_near_copies(docs, similarity).where("component_size > 1")
     verdicts = settle(summarise(linked, *DOCUMENT_KEY, stays="bool_or(is_first)", n_rows="count(*)"))
     judged = beside(docs, verdicts.lookup)
     repeated = judged.where("stays AND n_rows > 1").dropDuplicates(DOCUMENT_KEY)
     return unwrap(stack([judged.where("stays IS NULL OR stays AND n_rows = 1"), repeated]))
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The sorted codes of the distinct shingles of each text."""
-    words = split_words(pc.ascii_lower(texts))
-    hashes = words.hashes()
-    ends = bounds_of(np.append(pc.binary_length(words.vocabulary).to_numpy()[words.ids], [0] * (width - 1)))
-    shortness = (2**_LENGTH_BITS - 1 - (ends[width:] - ends[:-width])).clip(0).astype(np.uint64)
-    codes = shortness << np.uint64(64 - _LENGTH_BITS) | window_hashes(hashes, width) >> np.uint64(_LENGTH_BITS)
-    sets = []
-    for start, stop in pairwise(words.bounds.tolist()):
-        if stop - start >= width:
-            own = np.sort(codes[start : stop - width + 1])
-            sets.append(own[run_bounds(own)[:-1]])
-        else:
-            sets.append(window_hashes(hashes[start:stop], width)[:1])
-    return sets
-
-
 def _fold_equal_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row with its head, the ``set_id`` that stands for all equal sets, and their number of ``copies``."""
     heads = map_slices(keyed_texts(docs), lambda: partial(_heads, similarity=similarity), _HEAD_SCHEMA)
     rows = settle(derive(heads, row="monotonically_increasing_id()")).rows
-    sets = summarise(rows.where("n_shingles > 0"), "fingerprint", set_id="min(row)", copies="count(*)")
-    joined = rows.join(settle(sets.where("copies > 1")).lookup, "fingerprint", "left")
+    rows = derive(rows, fingerprint="IF(n_shingles > 0, fingerprint, string(row))")
+    sets = summarise(rows, "fingerprint", set_id="min(row)", copies="count(*)")
+    joined = look_up(rows, settle(sets.where("copies > 1")), "fingerprint", weight="copies")
     return derive(joined, set_id="coalesce(set_id, row)", copies="coalesce(copies, 1)")
 
 
@@ -135,7 +105,8 @@ def _suspects(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     entries = project(sets, "set_id", shingle="explode(head)")
     shared = settle(summarise(entries, "shingle", n_sets="count(*)").where("n_sets > 1"))
-    held = summarise(entries.join(shared.rows, "shingle"), "set_id", held="sort_array(collect_list((n_sets, shingle)))")
+    counted = salted_join(entries, shared.rows, "shingle", how="inner", weight="n_sets")
+    held = summarise(counted, "set_id", held="sort_array(collect_list((n_sets, shingle)))")
     numerator, denominator = (threshold / HEAD_PARTS).as_integer_ratio()
     spare = f"size(held) - int((n_shingles * {numerator} + {denominator - 1}) div {denominator})"
     enough = derive(held.join(sets.drop("head"), "set_id"), spare=spare).where("spare >= 0")
@@ -151,64 +122,8 @@ def _suspects(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _assign_cells(suspects: DataFrame, cell_shingles: int) -> DataFrame:
-    suspects = settle(suspects).rows
-    dealt = _with_ways(suspects, _crowded(suspects, "home", cell_shingles), "home")
-    return derive(dealt, cell="xxhash64(home, pmod(xxhash64(set_id), ways))").drop("ways")
-
-
-def _crowded(sets: DataFrame, key: str, cell_shingles: int) -> Table:
-    """The keys whose sets are too many for one task, with the number of ``ways`` to deal them."""
-    ways = f"least(count(*), ceil(sum(n_shingles) / {cell_shingles}))"
-    return settle(summarise(sets, key, ways=ways).where("ways > 1"))
-
-
-def _with_ways(sets: DataFrame, crowded: Table, key: str) -> DataFrame:
-    return sets.join(crowded.lookup, key, "left").fillna({"ways": 1})
-
-
-def _visits(residents: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set with the earlier cells that hold one of its prefix shingles in a set of a fitting size."""
-    probes = project(residents, "set_id", "n_shingles", "cell", shingle="explode(prefix)")
-    sizes = {"smallest": "min(n_shingles)", "largest": "max(n_shingles)"}
-    hosts = summarise(derive(probes, host="cell"), "shingle", "host", **sizes)
-    low, high = threshold.as_integer_ratio()
-    fits = f"host < cell AND n_shingles * {low} <= largest * {high} AND smallest * {low} <= n_shingles * {high}"
-    visits = project(probes.join(hosts, "shingle").where(fits), "set_id", "n_shingles", cell="host")
-    return settle(visits.distinct()).rows
-
-
-def _join_cells(docs: DataFrame, residents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Join tile by tile. A tile is a cell with a bounded share of its visitors; the first also joins it to itself."""
-    visits = _visits(residents, similarity.threshold)
-    crowded = _crowded(visits, "cell", similarity.cell_shingles)
-    visiting = derive(_with_ways(visits, crowded, "cell"), part="pmod(xxhash64(cell, set_id), ways)", is_visitor="true")
-    hosting = derive(_with_ways(residents, crowded, "cell"), part="explode(sequence(0L, ways - 1))", is_visitor="false")
-    everyone = stack([hosting, visiting])
-    seats = project(everyone, "set_id", "is_visitor", tile="xxhash64(cell, part)", is_probe="is_visitor OR part = 0")
-    wanted = settle(residents.select(*DOCUMENT_KEY, "set_id", "copies"))
+def _texts_of(suspects: DataFrame, docs: DataFrame) -> DataFrame:
+    """One stored text for each suspect set. A text is far smaller than its shingles."""
+    wanted = settle(suspects.select(*DOCUMENT_KEY, "set_id", "copies"))
     texts = beside(docs.select("doc_id", "text"), wanted.lookup).where("set_id IS NOT NULL")
-    seated = seats.join(texts.select("set_id", "copies", "doc.text").dropDuplicates(["set_id"]), "set_id")
-    tiles = seated.repartition(F.col("tile")).sortWithinPartitions("tile", "is_visitor", "set_id")
-    return tiles.mapInArrow(partial(_join_tiles, similarity=similarity), "set_id long, n_links long, root long")
-
-
-def _join_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for rows in whole_groups(batches, "tile"):
-        texts = rows["text"]
-        sets = [codes for part in text_slices(texts) for codes in shingle_sets(texts[part], similarity.width)]
-        ids, copies, is_visitor, is_probe = (
-            rows[name].to_numpy(zero_copy_only=False) for name in ("set_id", "copies", "is_visitor", "is_probe")
-        )
-        n_links, roots = np.zeros(len(rows), np.int64), ids.copy()
-        for start, stop in pairwise(run_bounds(rows["tile"].to_numpy())):
-            tile = slice(start, stop)
-            n_residents, probes = np.count_nonzero(~is_visitor[tile]), np.flatnonzero(is_probe[tile])
-            for probe, answers in similar_sets(sets[tile], n_residents, probes, similarity.threshold):
-                probe, answers = probe + start, answers + start
-                n_links[probe] += copies[answers].sum()
-                n_links[answers] += copies[probe] * is_visitor[probe]
-                if (roots[answers] != roots[probe]).any():
-                    merged = np.append(roots[answers], roots[probe])
-                    roots[tile][np.isin(roots[tile], merged)] = merged.min()
-        yield pa.record_batch({"set_id": ids, "n_links": n_links, "root": roots}).filter(n_links > 0)
+    return settle(texts.select("set_id", "copies", "doc.text").dropDuplicates(["set_id"])).rows

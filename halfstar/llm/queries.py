@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.frames import derive, project
 from halfstar.llm.bpe import Codec
 from halfstar.llm.html_extraction import extract_main_text
-from halfstar.llm.jaccard_join import Similarity, group_near_copies
+from halfstar.llm.jaccard_join import group_near_copies
 from halfstar.llm.line_dedup import LineRules, deduplicate_lines
 from halfstar.llm.lm_scoring import train_language_model
 from halfstar.llm.manifest import Manifest
@@ -20,12 +20,14 @@ from halfstar.llm.personal_data import find_personal_data, train_tagger
 from halfstar.llm.personal_data_examples import labelled_examples
 from halfstar.llm.personal_data_rules import PATTERNS
 from halfstar.llm.quality import QualityRules, judge_quality
+from halfstar.llm.shingles import Similarity
 from halfstar.llm.spelling import VariantRules, group_variants, letter_runs
 from halfstar.llm.substring_dedup import Passages, remove_repeated_passages
 from halfstar.llm.top_k import quantise, top_k_search
 from halfstar.llm.vocabularies import Vocabulary
 from halfstar.sources.tables import table_path
 
+NEAR_COPIES = Similarity(width=3, threshold=Fraction(90, 100))
 LINE_RULES = LineRules(min_chars=20, min_docs=3)
 MIX = Recipe(weights=(3, 1, 2), scale=1.5, max_epochs=2)
 SEQUENCE_TOKENS = 1024
@@ -43,8 +45,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, and its number of links, at 90% similarity of three-word shingles."""
-    groups = group_near_copies(read_input(spark, data_dir), Similarity(width=3, threshold=Fraction(90, 100)))
+    """Each document's group of near copies and its size, at 90% similarity of three-word shingles."""
+    groups = group_near_copies(read_input(spark, data_dir), NEAR_COPIES)
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def near_copy_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same groups with each document's number of direct links, which costs more where groups are large."""
+    groups = group_near_copies(read_input(spark, data_dir), NEAR_COPIES, count_links=True)
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 

@@ -2,7 +2,7 @@
 
 _LOWER = "translate(coalesce({}, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
-NEAR_COPY_GROUPS = rf"""
+NEAR_COPY_LINKS = rf"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all({_LOWER.format("text")}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 sets AS (
@@ -22,6 +22,10 @@ SELECT doc_id, len(shingles) AS n_shingles,
     (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
 FROM sets"""
 
+NEAR_COPY_GROUPS = f"""
+SELECT doc_id, n_shingles, component_id, count(*) OVER (PARTITION BY component_id) AS component_size
+FROM ({NEAR_COPY_LINKS})"""
+
 SHARED_LINES = rf"""
 WITH texts AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
 lines AS (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM texts),

@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 
 from halfstar.frames import project
 from halfstar.llm.components import component_labels
-from halfstar.llm.jaccard_join import Similarity, drop_near_copies, group_near_copies
+from halfstar.llm.jaccard_join import drop_near_copies, group_near_copies
 from halfstar.llm.set_index import SetIndex, similar_sets
+from halfstar.llm.shingles import Similarity
 from tests.llm.corpus import ODD_TEXTS, bag, edited, has_own_columns, lower, prose, table, words_of
+from tests.task_loads import watched_tasks
 
 
 def corpus():
@@ -46,20 +48,45 @@ def brute_force(rows, width, threshold):
         while (wider := reached.union(*(links[j] for j in reached))) != reached:
             reached = wider
         ids = [rows[j][0] for j in reached if rows[j][0] is not None]
-        yield doc_id, len(sets[i]), min(ids, default=None), len(links[i])
+        yield doc_id, len(sets[i]), min(ids, default=None), len(reached), len(links[i])
 
 
-def assert_exact(spark, rows, similarity):
-    found = bag(group_near_copies(table(spark, rows), similarity), "doc_id", "n_shingles", "component_id", "n_links")
-    assert found == bag(brute_force(rows, similarity.width, similarity.threshold))
+def assert_exact(spark, rows, similarity, count_links):
+    found = group_near_copies(table(spark, rows), similarity, count_links).drop("digest", "is_first")
+    expected = brute_force(rows, similarity.width, similarity.threshold)
+    assert bag(found) == bag(row if count_links else row[:-1] for row in expected)
 
 
-def test_components_and_links(spark):
-    assert_exact(spark, corpus(), Similarity(3, Fraction(9, 10)))
+@pytest.mark.parametrize("count_links", [True, False])
+def test_components_and_links(spark, count_links):
+    assert_exact(spark, corpus(), Similarity(3, Fraction(9, 10)), count_links)
 
 
-def test_groups_that_overflow_their_cells(spark, no_broadcasts):
-    assert_exact(spark, corpus(), Similarity(5, Fraction(4, 5), cell_shingles=900))
+@pytest.mark.parametrize("count_links", [True, False])
+def test_groups_that_overflow_their_cells(spark, no_broadcasts, count_links):
+    assert_exact(spark, corpus(), Similarity(5, Fraction(4, 5), cell_shingles=900), count_links)
+
+
+def templated(spark, n_rows, filling="string(id)"):
+    return project(spark.range(n_rows), doc_id="id", text=f"concat('{prose(60, 1)} ', {filling}, ' {prose(60, 2)}')")
+
+
+def test_twice_the_near_copies_take_about_twice_the_shuffle(spark):
+    shuffled = []
+    for n_copies in (3000, 6000):
+        with watched_tasks(spark, n_tasks=2) as loads:
+            groups = group_near_copies(templated(spark, n_copies), Similarity(cell_sets=100))
+            assert bag(groups, "component_id", "component_size") == {(0, n_copies): n_copies}
+        shuffled.append((loads.shuffled_bytes, loads.shuffled_rows))
+    assert all(after < 2.2 * before for before, after in zip(*shuffled))
+
+
+def test_floods_of_copies_and_near_copies_are_spread_over_the_tasks(spark, no_broadcasts):
+    docs = templated(spark, 9000, "IF(id % 3 = 0, 'same', string(id))")
+    docs = project(docs, "doc_id", text="IF(doc_id % 3 = 1, concat('own words ', doc_id), text)")
+    with watched_tasks(spark) as loads:
+        sizes = bag(group_near_copies(docs, Similarity(cell_sets=64)), "component_size")
+    assert sizes == {(1,): 3000, (6000,): 6000} and loads.worst_skew(min_rows=2500) < 3
 
 
 def test_one_row_of_each_group_stays(spark):
