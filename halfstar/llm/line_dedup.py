@@ -1,10 +1,12 @@
 """Removing lines that many documents share, with an index that takes insertions and deletions.
 
-A ``LineIndex`` is three tables in the shared folder:
+A ``LineIndex`` is four tables in the shared folder. Each is cut into parts by its key, and an update reads only the
+parts that its lines or documents fall in.
 
 ``references``  How often each document holds each line key. A deletion appends negative counts.
-``repeated``    The keys that enough documents hold, with their exact count and the document that keeps them.
-``filters``     Cuckoo filters of those keys, one per shard. Keys enter and leave as they cross the threshold.
+``holdings``    The same rows, cut by document instead of by line, so that a deletion needs only ids.
+``counts``      The keys that enough documents hold, with their exact count and the document that keeps them.
+``shards``      Cuckoo filters of those keys, one per shard. Keys enter and leave as they cross the threshold.
 
 Lines are screened by the filters, which take two bytes per slot, and only those that pass meet the exact table.
 Deleting documents gives the index that would exist had they never been inserted.
@@ -24,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.frames import derive, project, stack, summarise
 from halfstar.llm.arrays import owners_of, run_bounds
 from halfstar.llm.cuckoo import SLOTS_PER_BUCKET, CuckooFilter
+from halfstar.llm.joins import look_up, portion_of
+from halfstar.llm.parted import Parted
 from halfstar.llm.steps import (
     DOCUMENT_KEY,
     WORD_PATTERN,
@@ -47,6 +51,8 @@ LINES_PER_LANE = 500_000
 _KEY = ["high", "low"]
 _LINE_SCHEMA = "doc_id long, digest long, line int, high long, low long"
 _FILTER_SCHEMA = "shard long, content binary"
+_TABLES = ("references", "holdings", "counts", "shards")
+_COUNT_BYTES = 48
 _LINES = "split(coalesce(doc.text, ''), '\\n')"
 
 
@@ -54,12 +60,14 @@ _LINES = "split(coalesce(doc.text, ''), '\\n')"
 class LineRules:
     """Keys of ``min_chars`` code points or more, held by ``min_docs`` documents or more, are repeated.
 
-    A line's key is the line without ASCII white space at its ends, and with A-Z in lower case.
+    A line's key is the line without ASCII white space at its ends, and with A-Z in lower case. The other two
+    settings are powers of two, and have no effect on the result.
     """
 
     min_chars: int = 20
     min_docs: int = 3
     buckets_per_shard: int = 2**14
+    n_parts: int = 2**10
 
 
 @dataclass(frozen=True)
@@ -70,34 +78,45 @@ class LineIndex:
     """
 
     rules: LineRules
-    references: DataFrame
-    repeated: Table
-    filters: DataFrame
-    n_shards: int
+    references: Parted
+    holdings: Parted
+    counts: Parted
+    shards: Parted
+    n_repeated: int = 0
+    n_shards: int = 1
 
     @classmethod
     def empty(cls, spark: SparkSession, rules: LineRules = LineRules()) -> "LineIndex":
         """An index without documents."""
-        references = no_rows(spark, "high long, low long, doc_id long, n long")
-        repeated = Table(no_rows(spark, "high long, low long, n_docs long, keeper long"), 0, 0)
-        return cls(rules, references, repeated, no_rows(spark, _FILTER_SCHEMA), 1)
+        references = Parted(no_rows(spark, "high long, low long, doc_id long, n long"), "high", rules.n_parts)
+        counts = replace(references, empty=no_rows(spark, "high long, low long, n_docs long, keeper long"))
+        shards = Parted(no_rows(spark, _FILTER_SCHEMA), "shard", rules.n_parts)
+        return cls(rules, references, replace(references, key="xxhash64(doc_id)"), counts, shards)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LineIndex":
         """Read an index that ``save`` wrote."""
         saved = files.read_json(spark, f"{folder}/index.json")
-        references, repeated, filters = (
-            spark.read.parquet(f"{folder}/{name}") for name in ("references", "repeated", "filters")
-        )
-        return cls(LineRules(**saved["rules"]), references, Table(repeated, *saved["size"]), filters, saved["n_shards"])
+        empty = cls.empty(spark, LineRules(**saved.pop("rules")))
+        return replace(empty, **saved, **{name: getattr(empty, name).loaded(f"{folder}/{name}") for name in _TABLES})
+
+    @property
+    def repeated(self) -> Table:
+        """All repeated keys, with their ``n_docs`` and ``keeper``."""
+        return Table(self.counts.read(), self.n_repeated, self.n_repeated * _COUNT_BYTES)
+
+    @property
+    def filters(self) -> DataFrame:
+        """The ``content`` of each shard's filter."""
+        return self.shards.read()
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder, without the references that deletions have cancelled."""
-        _net(self.references).write.parquet(f"{folder}/references")
-        self.repeated.rows.write.parquet(f"{folder}/repeated")
-        self.filters.write.parquet(f"{folder}/filters")
-        saved = {"rules": asdict(self.rules), "size": self.repeated[1:], "n_shards": self.n_shards}
-        files.write_json(self.filters.sparkSession, f"{folder}/index.json", saved)
+        held = settle(_net(self.references.read())).rows
+        for name, rows in zip(_TABLES, (held, held, self.repeated.rows, self.filters)):
+            getattr(self, name).save(rows, f"{folder}/{name}")
+        saved = {"rules": asdict(self.rules), "n_repeated": self.n_repeated, "n_shards": self.n_shards}
+        files.write_json(held.sparkSession, f"{folder}/index.json", saved)
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Count the lines of more documents. Inserting a document again changes no decision."""
@@ -105,15 +124,16 @@ class LineIndex:
 
     def delete(self, docs: DataFrame) -> "LineIndex":
         """Forget the documents with these ``doc_id`` values; unknown ones are ignored."""
-        gone = project(docs, gone="doc_id")
-        held = self.references.join(gone, self.references.doc_id.eqNullSafe(gone.gone), "left_semi")
-        return self._changed_by(derive(held, n="-n"))
+        gone = settle(project(docs, doc_id="bigint(doc_id)").distinct())
+        held, ids = self.holdings.read(self.holdings.parts_of(gone.rows)), gone.renamed("gone").lookup
+        return self._changed_by(derive(held.join(ids, held.doc_id.eqNullSafe(ids.gone), "left_semi"), n="-n"))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Drop repeated lines from ``text``, except in the largest id that holds them; add ``n_lines, n_dropped``.
 
-        A null or empty text is one empty line, and comes back empty. Every row comes back once, with its other
-        columns as they were; those named like the two new ones are replaced.
+        A null or empty text is one empty line, and comes back empty. A very long one is held whole, at a few times its
+        size. Every row comes back once, with its other columns as they were; those named like the two new ones are
+        replaced.
         """
         n_lines = f"bigint(size({_LINES}))"
         return unwrap(self._rewritten(docs), text="remaining", n_lines=n_lines, n_dropped="coalesce(n_dropped, 0)")
@@ -127,7 +147,7 @@ class LineIndex:
 
     def _rewritten(self, docs: DataFrame) -> DataFrame:
         """Each row as ``doc``, with its ``remaining`` text and, if it loses lines, their ``mask`` and number."""
-        surplus = self._screened_lines(docs).join(self.repeated.lookup, _KEY).where("NOT doc_id <=> keeper")
+        surplus = self._repeated_lines(docs).where("NOT doc_id <=> keeper")
         numbers = summarise(surplus, *DOCUMENT_KEY, lines="sort_array(collect_set(line))")
         stretch = "array_append(array_repeat(false, line - coalesce(get(lines, i - 1), -1) - 1), true)"
         mask = f"flatten(transform(lines, (line, i) -> {stretch}))"
@@ -142,42 +162,62 @@ class LineIndex:
     def _changed_by(self, delta: DataFrame) -> "LineIndex":
         """Append references, and count anew only the keys that they touch."""
         delta = settle(delta).rows
-        touched = delta.select(_KEY).distinct()
-        holders = _net(stack([self.references.join(touched, _KEY, "left_semi"), delta]))
-        counted = summarise(holders, *_KEY, n_docs="count(*)", keeper="max(doc_id)")
-        untouched = self.repeated.rows.join(touched, _KEY, "left_anti")
-        repeated = settle(stack([untouched, counted.where(f"n_docs >= {self.rules.min_docs}")]))
-        return replace(self._with_filters_of(repeated), references=stack([self.references, delta]), repeated=repeated)
-
-    def _with_filters_of(self, repeated: Table) -> "LineIndex":
+        parts = self.references.parts_of(delta)
+        earlier, before = self.references.read(parts), self.counts.read(parts)
+        untouched = before
+        if self.references.runs:
+            touched = settle(delta.select(_KEY).distinct())
+            earlier = look_up(earlier, touched, *_KEY, how="inner")
+            untouched = before.join(touched.lookup, _KEY, "left_anti")
+        counted = summarise(_net(stack([earlier, delta])), *_KEY, n_docs="count(*)", keeper="max(doc_id)")
+        after = settle(stack([untouched, counted.where(f"n_docs >= {self.rules.min_docs}")]))
+        changed = replace(
+            self,
+            references=self.references.appended(delta, parts),
+            holdings=self.holdings.appended(delta, self.holdings.parts_of(delta)),
+            counts=self.counts.replaced(after.rows, parts),
+            n_repeated=self.n_repeated + after.n_rows - before.count(),
+        )
+        return changed._with_new_filters(before, parts)
+
+    def _with_new_filters(self, before: DataFrame, parts: frozenset[int]) -> "LineIndex":
         """Add and remove the keys that crossed the threshold. Once the shards are full, start over with more."""
-        needed = math.ceil(repeated.n_rows / (MAX_FILTER_LOAD * SLOTS_PER_BUCKET * self.rules.buckets_per_shard))
-        old = self
+        needed = math.ceil(self.n_repeated / (MAX_FILTER_LOAD * SLOTS_PER_BUCKET * self.rules.buckets_per_shard))
         if needed > self.n_shards:
-            old = replace(self.empty(self.filters.sparkSession, self.rules), n_shards=2 * needed)
-        steps = stack([project(old.repeated.rows, *_KEY, step="-1"), project(repeated.rows, *_KEY, step="1")])
-        changes = old._sharded(summarise(steps, *_KEY, step="sum(step)").where("step != 0"))
-        shards = changes.groupBy("shard").cogroup(old.filters.groupBy("shard"))
+            larger = replace(self, shards=replace(self.shards, runs=()), n_shards=2 ** (needed - 1).bit_length())
+            return larger._with_new_filters(self.counts.empty, self.counts.all_parts)
+        steps = stack([project(before, *_KEY, step="-1"), project(self.counts.read(parts), *_KEY, step="1")])
+        changes = self._sharded(summarise(steps, *_KEY, step="sum(step)").where("step != 0"))
+        parts = frozenset(part % self.n_shards for part in parts)
+        shards = changes.groupBy("shard").cogroup(self.shards.read(parts).groupBy("shard"))
         updated = shards.applyInArrow(partial(_update_filter, n_buckets=self.rules.buckets_per_shard), _FILTER_SCHEMA)
-        return replace(self, filters=settle(updated).rows, n_shards=old.n_shards)
+        return replace(self, shards=self.shards.replaced(settle(updated).rows, parts))
 
     def _sharded(self, keys: DataFrame) -> DataFrame:
         return derive(keys, shard=f"pmod(high, {self.n_shards})")
 
-    def _screened_lines(self, docs: DataFrame) -> DataFrame:
-        """The lines that pass the filters. Small filters go to the lines; otherwise the lines go to the filters."""
-        spark, n_buckets = docs.sparkSession, self.rules.buckets_per_shard
-        if self.n_shards * CuckooFilter.size_in_bytes(n_buckets) <= broadcast_limit(spark):
-            contents = spark.sparkContext.broadcast(dict(self.filters.collect()))
-            screener = partial(_screener, rules=self.rules, n_shards=self.n_shards)
-            return map_slices(keyed_texts(docs), lambda: screener(contents.value), _LINE_SCHEMA)
-        lines = settle(self._sharded(self._lines(docs))).rows
-        widths = settle(summarise(lines, "shard", n_lanes=f"ceil(count(*) / {LINES_PER_LANE})")).lookup
-        dealt = derive(lines.join(widths, "shard"), lane="pmod(xxhash64(doc_id, digest, line), n_lanes)")
-        filters = self.filters.join(widths, "shard")
-        copied = project(filters, "content", filter_shard="shard", lane="explode(sequence(0L, n_lanes - 1))")
-        lanes = dealt.groupBy("shard", "lane").cogroup(copied.groupBy("filter_shard", "lane"))
-        return lanes.applyInArrow(partial(_screen_lane, n_buckets=n_buckets), dealt.schema)
+    def _repeated_lines(self, docs: DataFrame) -> DataFrame:
+        """The lines with a repeated key, and its ``keeper``. Small filters go to the lines, which they thin out."""
+        spark = docs.sparkSession
+        if self.n_shards * CuckooFilter.size_in_bytes(self.rules.buckets_per_shard) > broadcast_limit(spark):
+            return self._matched_in_lanes(settle(self._sharded(self._lines(docs))))
+        contents = spark.sparkContext.broadcast(dict(self.filters.collect()))
+        screener = partial(_screener, rules=self.rules, n_shards=self.n_shards)
+        screened = map_slices(keyed_texts(docs), lambda: screener(contents.value), _LINE_SCHEMA)
+        return look_up(screened, self.repeated, *_KEY, how="inner", weight="n_docs")
+
+    def _matched_in_lanes(self, lines: Table) -> DataFrame:
+        """Deal each shard's lines to lanes of even size. A lane gets a copy of the shard's filter and exact keys."""
+        portion = min(LINES_PER_LANE, portion_of(lines.n_rows, lines.rows.sparkSession))
+        widths = settle(summarise(lines.rows, "shard", n_lanes=f"ceil(count(*) / {portion})"))
+        lane = "pmod(xxhash64(doc_id, digest, line), n_lanes)"
+        dealt = derive(look_up(lines.rows, widths, "shard", weight="n_lanes"), lane=lane).drop("n_lanes")
+        keys = summarise(self._sharded(self.repeated.rows), "shard", keys="collect_list((high, low, keeper))")
+        shards = self.filters.join(keys, "shard").join(widths.lookup, "shard")
+        copied = project(shards, "content", "keys", own_shard="shard", lane="explode(sequence(0L, n_lanes - 1))")
+        lanes = dealt.groupBy("shard", "lane").cogroup(copied.groupBy("own_shard", "lane"))
+        match = partial(_match_lane, n_buckets=self.rules.buckets_per_shard)
+        return lanes.applyInArrow(match, "doc_id long, digest long, line int, keeper long")
 
 
 def deduplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
@@ -212,8 +252,10 @@ def _update_filter(changes: pa.Table, stored: pa.Table, n_buckets: int) -> pa.Ta
     return pa.table({"shard": changes["shard"][:1], "content": [cuckoo.to_bytes()]})
 
 
-def _screen_lane(lines: pa.Table, stored: pa.Table, n_buckets: int) -> pa.Table:
-    return lines.filter(CuckooFilter(n_buckets, *stored["content"].to_pylist()).contains(lines["low"].to_numpy()))
+def _match_lane(lines: pa.Table, shard: pa.Table, n_buckets: int) -> pa.Table:
+    passing = lines.filter(CuckooFilter(n_buckets, *shard["content"].to_pylist()).contains(lines["low"].to_numpy()))
+    keys = pa.Table.from_struct_array(shard["keys"].combine_chunks().flatten())
+    return passing.join(keys, _KEY, join_type="inner", use_threads=False).select([*DOCUMENT_KEY, "line", "keeper"])
 
 
 def _screener(contents: dict[int, bytes], rules: LineRules, n_shards: int) -> Callable[[pa.RecordBatch], Columns]:

@@ -5,10 +5,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from halfstar.frames import project
 from halfstar.llm import line_dedup
 from halfstar.llm.cuckoo import CuckooFilter
 from halfstar.llm.line_dedup import LineIndex, LineRules, deduplicate_lines
+from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import ODD_TEXTS, bag, has_own_columns, lower, prose, table
+from tests.task_loads import watched_tasks
 
 BANNER = "Subscribe to our newsletter"
 ROWS = [
@@ -21,7 +24,7 @@ ROWS = [
     *ODD_TEXTS,
 ]
 COLUMNS = ("doc_id", "text", "n_lines", "n_dropped")
-TINY_SHARDS = LineRules(buckets_per_shard=4)
+TINY_SHARDS = LineRules(buckets_per_shard=4, n_parts=8)
 
 
 def brute_force(rows):
@@ -68,6 +71,36 @@ def test_deleting_documents_undoes_inserting_them(spark, tmp_path):
     assert n_passing == after.repeated.n_rows
 
 
+def test_an_update_reads_only_the_parts_that_it_touches(spark, tmp_path):
+    LineIndex.empty(spark, TINY_SHARDS).insert(table(spark, ROWS)).save(str(tmp_path))
+    index, news = LineIndex.load(spark, str(tmp_path)), [(5, "held by only two documents")]
+    alone = LineIndex.empty(spark, TINY_SHARDS).insert(table(spark, news))
+    (part,), (own_part,) = (side.parts_of(side.read()) for side in (alone.references, alone.holdings))
+    needed = {"references": part, "holdings": own_part, "counts": part, "shards": part % index.n_shards}
+    files = (path for name, part in needed.items() for path in tmp_path.glob(f"{name}/part=[!{part}]/*.parquet"))
+    others = {path: path.read_bytes() for path in files}
+    # Every other file is spoiled on purpose, so that opening one would fail the update.
+    for path, content in others.items():
+        path.write_bytes(bytes(len(content)))
+    grown = index.insert(table(spark, news))
+    shrunk = grown.delete(table(spark, news))
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert len(others) > 20 and bag(shrunk.repeated.rows) == bag(index.repeated.rows)
+    assert bag(grown.deduplicate(table(spark, ROWS + news)), *COLUMNS) == bag(brute_force(ROWS + news))
+
+
+@pytest.mark.parametrize("limit", [0, 2**17], ids=["lanes", "broadcast filters"])
+def test_a_line_in_every_document_is_spread_over_the_tasks(spark, no_broadcasts, limit):
+    spark.conf.set(BROADCAST_LIMIT_SETTING, limit)
+    lines = f"concat_ws('\\n', '{BANNER}', concat('a line for three documents ', id div 3), sha1(string(id)))"
+    docs = project(spark.range(12_000), doc_id="id", text=lines)
+    with watched_tasks(spark) as loads:
+        index = LineIndex.empty(spark, LineRules(n_parts=4)).insert(docs.where("doc_id < 9000"))
+        dropped = bag(index.insert(docs.where("doc_id >= 9000")).deduplicate(docs), "n_dropped")
+    assert dropped == {(0,): 1, (1,): 3999, (2,): 8000} and loads.worst_skew(min_rows=5000) < 3
+
+
 @pytest.mark.parametrize("n_members", [200, 300], ids=["roomy", "overfull"])
 def test_a_cuckoo_filter_keeps_members_and_forgets_removed_ones(n_members):
     hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 20_000)
