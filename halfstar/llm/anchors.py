@@ -11,7 +11,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from halfstar.llm.arrays import ODD_MULTIPLIER, raw_bytes
+from halfstar.llm.arrays import ODD_MULTIPLIER, bounds_of, raw_bytes
+
+# One anchor in this many may start a piece, and a piece has at most about this many windows.
+ANCHORS_PER_PIECE = 16
+PIECE_WINDOWS = 1024
 
 _BLOCK_WINDOWS = 2**15
 _POSITION_MASK = np.uint64(2**20 - 1)
@@ -47,6 +51,22 @@ def cut_segments(texts: pa.Array, window: int, reach: int) -> Segments:
     return Segments(owners[inside], (starts - bounds[owners])[inside], counts[inside], anchors[inside])
 
 
+def cut_pieces(texts: pa.Array, window: int, reach: int) -> Segments:
+    """Join segments into pieces of some hundreds of windows, each under the least of its anchors.
+
+    Cuts depend on the content, so copies of a passage mostly give the same pieces wherever they begin.
+    """
+    owners, starts, counts, anchors = cut_segments(texts, window, reach)
+    places = bounds_of(counts)
+    chosen = np.flatnonzero((anchors >> 32) % ANCHORS_PER_PIECE == 0)
+    is_cut = starts == 0
+    is_cut[chosen[np.diff(places[chosen], prepend=0) >= window]] = True
+    laps = (places[:-1] - np.maximum.accumulate(places[:-1] * is_cut)) // PIECE_WINDOWS
+    cuts = np.flatnonzero(is_cut | (np.diff(laps, prepend=0) != 0))
+    sizes = np.diff(places[cuts], append=places[-1])
+    return Segments(owners[cuts], starts[cuts], sizes, np.minimum.reduceat(anchors, cuts))
+
+
 def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     hashes = data * np.uint64(ODD_MULTIPLIER)
     for level, step in enumerate(_doublings(width)):

@@ -1,30 +1,33 @@
 """Removing every passage that occurred earlier in the corpus, with sharded run-length indexes.
 
 One index of a whole corpus fits no machine, and comparing all shards with each other is quadratic. So the text is
-sharded by content: ``anchors`` cuts it into segments, such that equal windows meet under one anchor.
-
-1. A segment whose anchor occurs once repeats nothing. The others are *suspects*.
-2. Of suspects with the same bytes, only the earliest needs indexing; this folds groups of copies of any size.
-   An anchor that still has too many variants is cut again, with longer anchors.
-3. Each shard of anchors gets a ``RunLengthIndex``, whose matching statistics mark the windows seen before.
-4. A suspect window that the index did not find to be the first of its kind is removed.
+sharded by content: ``anchors`` cuts it into segments, such that equal windows always have the same anchor.
+
+1. A window whose anchor occurs once repeats nothing. The others form *suspect* stretches.
+2. Stretches go, repeats and all, to the shard of their least anchor, where their copies meet them. Each shard gets a
+   ``RunLengthIndex``, whose matching statistics mark the windows seen before. A flood just fills several shards.
+3. An unmarked window can still repeat one in another shard. The segments whose anchor is left in several shards are
+   therefore gathered by anchor and indexed again, which makes the result exact.
+4. Only an anchor with more of them than an index holds has its equal segments folded, and is cut with longer anchors.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.frames import derive, stack, summarise
-from halfstar.llm.anchors import cut_segments
+from halfstar.frames import derive, project, stack, summarise
+from halfstar.llm.anchors import cut_pieces, cut_segments
 from halfstar.llm.arrays import (
     SLICE_BYTES,
     bounds_of,
+    list_parts,
     owners_of,
     ranges,
     raw_bytes,
@@ -32,27 +35,54 @@ from halfstar.llm.arrays import (
     runs_of_size,
     whole_groups,
 )
+from halfstar.llm.joins import look_up
 from halfstar.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
-from halfstar.llm.steps import DOCUMENT_KEY, Columns, annotate, beside, keyed_texts, keys_at, map_slices, settle, unwrap
+from halfstar.llm.steps import (
+    DOCUMENT_KEY,
+    Columns,
+    annotate,
+    beside,
+    keyed_texts,
+    keys_at,
+    map_slices,
+    no_rows,
+    settle,
+    unwrap,
+)
 
 # The most windows in a segment: at first, and after each further cut of a crowded anchor.
 REACHES = (64, 8, 1)
-SHARD_BYTES = 2**17
 ANCHOR_SLICE_BYTES = 2**23
 
-# A row of windows is one number: its start times this, plus its count.
+# A segment's row of windows is one number: its start times this, plus its count.
 _COUNT_LIMIT = 2 * REACHES[0]
-_STRETCH_SCHEMA = "text binary, doc_id long, digest long, start long"
-_FIRSTS_SCHEMA = "doc_id long, digest long, firsts long"
+_CORPUS_ORDER = [(name, "ascending") for name in (*DOCUMENT_KEY, "start")]
+_WINDOWS_SCHEMA = "doc_id long, digest long, start long, stop long"
+_STRETCH_SCHEMA = f"{_WINDOWS_SCHEMA}, text binary"
 _RESULT_SCHEMA = "kept binary, removed array<struct<start: long, end: long>>"
 
 
 @dataclass(frozen=True)
 class Passages:
-    """Strings of ``window`` bytes count as passages. ``max_variants`` bounds a shard; results ignore it."""
+    """Strings of ``window`` bytes count as passages. The other two bound an index, and results ignore them."""
 
     window: int = 100
     max_variants: int = 10_000
+    shard_bytes: int = 2**18
+
+    def reach(self, level: int = 0) -> int:
+        """The most windows in a segment after this many further cuts."""
+        return min(REACHES[level], self.window)
+
+
+class Repeats(NamedTuple):
+    """Rows of windows from ``start`` to ``stop``. A window is a repeat if it is in an odd number of rows.
+
+    Matching statistics marked the ``matched`` rows. Each folded segment is in ``folded``, and the earliest twice.
+    """
+
+    matched: DataFrame
+    folded: DataFrame
 
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -60,37 +90,56 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
 
     Earlier means in a smaller ``doc_id``, or at a smaller offset of the same text. Null ids come last, and
     different texts under one id are ordered by their hash. Rows that agree in id and text are one document, and
-    all get its result. A null text is empty. ``kept`` is binary because a span may end within a character. Other
-    columns pass through, unless they are named like the new ones. An empty table stays empty.
+    all get its result. A null text is empty. A very long one is held whole while it is cut, at a few times its size,
+    but is indexed in pieces. ``kept`` is binary because a span may end within a character. Other columns pass
+    through, unless they are named like the new ones. An empty table stays empty.
     """
-    suspects = settle(_suspects(docs, passages.window)).rows
-    texts = beside(docs.select("doc_id", "text"), suspects).where("suspects IS NOT NULL")
-    extract = partial(_extract, window=passages.window)
-    stretches = map_slices(texts.select(*DOCUMENT_KEY, "doc.text", "suspects"), lambda: extract, _STRETCH_SCHEMA)
-    shards = _bounded_variants(settle(stretches).rows, passages).repartition(F.col("anchor"))
-    in_order = shards.sortWithinPartitions("anchor", F.asc_nulls_last("doc_id"), "digest", "start")
-    firsts = in_order.mapInArrow(partial(_first_windows, window=passages.window), _FIRSTS_SCHEMA)
-    both = stack([summarise(firsts, *DOCUMENT_KEY, firsts="collect_list(firsts)"), suspects])
-    marks = settle(summarise(both, *DOCUMENT_KEY, suspects="first(suspects, true)", firsts="first(firsts, true)")).rows
+    edges = "flatten(collect_list(array(start, stop)))"
+    marks = settle(summarise(stack(find_repeats(docs, passages)), *DOCUMENT_KEY, edges=edges))
     cut = partial(_cut_out, window=passages.window)
-    result = annotate(beside(docs, marks), lambda: cut, _RESULT_SCHEMA, "coalesce(doc.text, '')", "suspects", "firsts")
+    result = annotate(beside(docs, marks.lookup), lambda: cut, _RESULT_SCHEMA, "coalesce(doc.text, '')", "edges")
     return unwrap(result, kept="kept", removed="removed")
 
 
-def _suspects(docs: DataFrame, window: int) -> DataFrame:
-    """Per document, the rows of windows whose anchor occurs more than once in the corpus."""
-    schema = "anchor long, doc_id long, digest long, windows long, is_repeated boolean"
-    listed = map_slices(keyed_texts(docs), lambda: partial(_list_anchors, window=window), schema, ANCHOR_SLICE_BYTES)
-    counted = derive(listed, is_suspect="is_repeated OR count(*) OVER (PARTITION BY anchor) > 1")
-    return summarise(counted.where("is_suspect"), *DOCUMENT_KEY, suspects="sort_array(collect_set(windows))")
+def find_repeats(docs: DataFrame, passages: Passages = Passages()) -> Repeats:
+    """The windows of each document that also start earlier in the corpus."""
+    extract, order = partial(_suspect_pieces, passages=passages), ["anchor", *DOCUMENT_KEY, "start"]
+    pieces = map_slices(_suspect_texts(docs, passages), lambda: extract, f"{_STRETCH_SCHEMA}, anchor long")
+    in_order = settle(pieces).rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    search = partial(_search_pieces, window=passages.window)
+    numbered, schema = derive(in_order, shard="monotonically_increasing_id()"), f"{_STRETCH_SCHEMA}, shard long"
+    searched = settle(map_slices(numbered, lambda: search, schema, passages.shard_bytes)).rows
+    rivals, folded = _rivals(searched.where("text IS NOT NULL"), passages)
+    by_anchor = rivals.repartition(F.col("anchor")).sortWithinPartitions("anchor")
+    late = by_anchor.mapInArrow(partial(_search_anchors, passages=passages), _WINDOWS_SCHEMA)
+    return Repeats(stack([searched.where("text IS NULL").select(late.columns), late]), folded.select(late.columns))
 
 
-def _list_anchors(batch: pa.RecordBatch, window: int) -> Columns:
+def _suspect_texts(docs: DataFrame, passages: Passages) -> DataFrame:
+    """Each document once, with the sorted ``edges`` of its stretches of windows whose anchor occurs more than once."""
+    schema = "anchor long, doc_id long, digest long, windows long, is_repeated boolean"
+    list_anchors = partial(_list_anchors, passages=passages)
+    listed = map_slices(keyed_texts(docs), lambda: list_anchors, schema, ANCHOR_SLICE_BYTES)
+    counted = derive(listed, is_suspect="is_repeated OR count(*) OVER (PARTITION BY anchor) > 1")
+    ends = derive(
+        summarise(counted.where("is_suspect"), *DOCUMENT_KEY, rows="collect_set(windows)", n_rows="count(*)"),
+        starts=f"transform(rows, row -> row div {_COUNT_LIMIT})",
+        stops=f"transform(rows, row -> row div {_COUNT_LIMIT} + row % {_COUNT_LIMIT})",
+    )
+    edges = "sort_array(array_except(starts, stops) || array_except(stops, starts))"
+    suspects = settle(project(ends, *DOCUMENT_KEY, edges=edges, has_twins="n_rows > size(rows)"))
+    texts = beside(docs.select("doc_id", "text"), suspects.lookup).select(*suspects.rows.columns, "doc.text")
+    if suspects.rows.where("has_twins").isEmpty():
+        return texts.where("NOT has_twins")
+    return stack([texts.where("NOT has_twins"), texts.where("has_twins").dropDuplicates(DOCUMENT_KEY)])
+
+
+def _list_anchors(batch: pa.RecordBatch, passages: Passages) -> Columns:
     """The segments without their bytes. Only one segment per slice keeps each anchor, so none floods a task.
 
     The others are already known to be repeated, and go on under a salted anchor.
     """
-    owners, starts, counts, anchors = cut_segments(batch["text"], window, min(REACHES[0], window))
+    owners, starts, counts, anchors = cut_segments(batch["text"], passages.window, passages.reach())
     order = np.argsort(anchors)
     sizes = np.diff(run_bounds(anchors[order]))
     is_repeated, is_salted = np.empty((2, len(anchors)), bool)
@@ -100,89 +149,106 @@ def _list_anchors(batch: pa.RecordBatch, window: int) -> Columns:
     return {"anchor": anchors ^ salts, **keys, "windows": starts * _COUNT_LIMIT + counts, "is_repeated": is_repeated}
 
 
-def _extract(batch: pa.RecordBatch, window: int) -> Columns:
-    """The suspect stretches of some documents."""
-    data, bounds = raw_bytes(batch["text"])
-    starts, stops = _union(*_window_rows(batch["suspects"], bounds))
-    owners = np.searchsorted(bounds, starts, "right") - 1
-    stretches = _substrings(data, starts, stops + window - 1)
-    return {"text": stretches, **keys_at(batch, owners), "start": starts - bounds[owners]}
-
-
-def _segments(stretches: pa.RecordBatch, window: int, reach: int) -> Columns:
-    """Cut stretches of text, each from byte ``start`` of its document, into segments with their bytes."""
-    data, bounds = raw_bytes(stretches["text"])
-    owners, starts, counts, anchors = cut_segments(stretches["text"], window, min(reach, window))
-    first_bytes = bounds[owners] + starts
-    return {
-        "anchor": anchors,
-        "text": _substrings(data, first_bytes, first_bytes + counts + window - 1),
-        **keys_at(stretches, owners),
-        "start": stretches["start"].to_numpy()[owners] + starts,
-    }
+def _suspect_pieces(batch: pa.RecordBatch, passages: Passages) -> Columns:
+    """The suspect stretches of some documents. Long ones are cut at places that depend on their content."""
+    edges, bounds = list_parts(batch["edges"])
+    whole = batch.append_column("start", np.zeros(len(batch), np.int64))
+    suspect = _stretches(whole, owners_of(bounds // 2), edges[::2], edges[1::2] - edges[::2], passages.window)
+    *places, anchors = cut_pieces(suspect["text"], passages.window, passages.reach())
+    return {**_stretches(pa.record_batch(suspect), *places, passages.window), "anchor": anchors}
+
+
+def _search_pieces(pieces: pa.RecordBatch, window: int) -> Columns:
+    """Cut the pieces of one shard into stretches that repeat, which lose their text, and stretches that do not."""
+    pieces = pieces.sort_by(_CORPUS_ORDER)
+    *places, is_repeat = _runs_of_windows(pieces["text"], window)
+    found = _stretches(pieces, *places, window)
+    unmarked = found["text"].take(pa.array(np.arange(len(is_repeat)), mask=is_repeat))
+    return {**found, "text": unmarked, "shard": pa.repeat(pieces["shard"][0], len(is_repeat))}
+
+
+def _rivals(unmarked: DataFrame, passages: Passages) -> tuple[DataFrame, DataFrame]:
+    """The segments whose anchor is in several shards, few enough of each for an index; and the folded rows."""
+    limit = min(passages.max_variants, (MAX_SYMBOLS - passages.shard_bytes) // (passages.window + REACHES[0]))
+    segments = _contested(_cut(unmarked, passages, level=0))
+    finished, folded = [], [no_rows(unmarked.sparkSession, _WINDOWS_SCHEMA)]
+    for level in range(len(REACHES)):
+        crowded = segments.where(f"n > {limit}").drop("n")
+        if crowded.isEmpty():
+            break
+        variants = settle(_earliest(_cut(crowded, passages, level) if level else crowded)).rows
+        finished.append(segments.where(f"n <= {limit}"))
+        folded += [crowded, variants]
+        segments = _contested(variants)
+    return stack([*finished, segments]).drop("shard", "n"), stack(folded)
+
+
+def _cut(stretches: DataFrame, passages: Passages, level: int) -> DataFrame:
+    """The shorter the segments, the more they overlap; so the slices shrink with the reach."""
 
+    def cut(batch: pa.RecordBatch) -> Columns:
+        *places, anchors = cut_segments(batch["text"], passages.window, passages.reach(level))
+        shards = batch["shard"].take(places[0])
+        return {**_stretches(batch, *places, passages.window), "anchor": anchors, "shard": shards}
 
-def _bounded_variants(stretches: DataFrame, passages: Passages) -> DataFrame:
-    """The earliest segment with each content, cut until no anchor has more of them than a shard can hold."""
-    limit = min(passages.max_variants, (MAX_SYMBOLS - SHARD_BYTES) // (passages.window + REACHES[0]))
-    finished = []
-    for reach in REACHES[:-1]:
-        variants = settle(_earliest(_cut(stretches, passages.window, reach))).rows
-        crowded = settle(summarise(variants, "anchor", n="count(*)").where(f"n > {limit}"))
-        if not crowded.n_rows:
-            return stack([*finished, variants])
-        finished.append(variants.join(crowded.lookup, "anchor", "left_anti"))
-        stretches = variants.join(crowded.lookup, "anchor", "left_semi")
-    return stack([*finished, _earliest(_cut(stretches, passages.window, REACHES[-1]))])
+    schema = f"{_STRETCH_SCHEMA}, anchor long, shard long"
+    return map_slices(stretches, lambda: cut, schema, SLICE_BYTES * REACHES[level] // REACHES[0])
 
 
-def _cut(stretches: DataFrame, window: int, reach: int) -> DataFrame:
-    """The shorter the segments, the more they overlap; so the slices shrink with the reach."""
-    cut = partial(_segments, window=window, reach=reach)
-    return map_slices(stretches, lambda: cut, f"anchor long, {_STRETCH_SCHEMA}", SLICE_BYTES * reach // REACHES[0])
+def _contested(segments: DataFrame) -> DataFrame:
+    """The segments whose anchor is in more than one shard, each with the number ``n`` of its anchor's segments."""
+    anchors = summarise(segments, "anchor", n="count(*)", is_contested="min(shard) < max(shard)")
+    contested = settle(anchors.where("is_contested").select("anchor", "n"))
+    return settle(look_up(segments, contested, "anchor", how="inner", weight="n")).rows
 
 
 def _earliest(segments: DataFrame) -> DataFrame:
-    variants = summarise(segments, "anchor", "text", at="min(struct(isnull(doc_id), doc_id, digest, start))")
-    return variants.select("anchor", "text", "at.doc_id", "at.digest", "at.start")
+    place = "struct(isnull(doc_id) AS is_last, doc_id, digest, start, stop, shard)"
+    return summarise(segments, "anchor", "text", at=f"min({place})").select("anchor", "text", "at.*").drop("is_last")
 
 
-def _first_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The rows of windows that occur nowhere earlier, from segments sorted by anchor and place in the corpus."""
+def _search_anchors(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
+    """The rows of windows that repeat, from segments sorted by anchor. A shard holds whole anchors."""
     for segments in whole_groups(batches, "anchor"):
-        sizes = np.diff(run_bounds(segments["anchor"].to_numpy()))
-        is_alone = np.repeat(sizes == 1, sizes)
-        alone, rivals = segments.filter(is_alone), segments.filter(~is_alone)
-        yield _windows_at(alone, np.arange(len(alone)), 0, np.diff(raw_bytes(alone["text"])[1]) - window + 1)
-        groups = run_bounds(rivals["anchor"].to_numpy())
-        for shard in runs_of_size(np.diff(raw_bytes(rivals["text"])[1][groups] + groups), SHARD_BYTES):
-            yield _search_shard(rivals[groups[shard.start] : groups[shard.stop]], window)
+        groups = run_bounds(segments["anchor"].to_numpy())
+        for run in runs_of_size(np.diff(raw_bytes(segments["text"])[1][groups] + groups), passages.shard_bytes):
+            shard = segments[groups[run.start] : groups[run.stop]].sort_by(_CORPUS_ORDER)
+            *places, is_repeat = _runs_of_windows(shard["text"], passages.window)
+            yield pa.record_batch(_windows_at(shard, *places)).filter(is_repeat)
 
 
-def _search_shard(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    data, bounds = raw_bytes(segments["text"])
+def _runs_of_windows(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
+    """Index some texts, and cut their windows into runs: the text, offset and count, and whether they are repeats."""
+    data, bounds = raw_bytes(texts)
     index = RunLengthIndex(data, bounds)
     positions = ranges(index.starts, np.diff(bounds) - window + 1)
-    positions = positions[~index.seen_before(window)[positions]]
-    rows = run_bounds(positions - np.arange(len(positions)))
-    starts = positions[rows[:-1]]
+    is_repeat = index.seen_before(window)[positions]
+    runs = run_bounds(2 * (positions - np.arange(len(positions))) + is_repeat)
+    starts = positions[runs[:-1]]
     owners = np.searchsorted(index.starts, starts, "right") - 1
-    return _windows_at(segments, owners, starts - index.starts[owners], np.diff(rows))
+    return owners, starts - index.starts[owners], np.diff(runs), is_repeat[runs[:-1]]
+
+
+def _windows_at(stretches: pa.RecordBatch, owners: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> Columns:
+    starts = stretches["start"].to_numpy()[owners] + offsets
+    return {**keys_at(stretches, owners), "start": starts, "stop": starts + counts}
 
 
-def _windows_at(
-    segments: pa.RecordBatch, owners: np.ndarray, offsets: np.ndarray | int, counts: np.ndarray
-) -> pa.RecordBatch:
-    starts = segments["start"].to_numpy()[owners] + offsets
-    return pa.record_batch({**keys_at(segments, owners), "firsts": starts * _COUNT_LIMIT + counts})
+def _stretches(
+    stretches: pa.RecordBatch, owners: np.ndarray, offsets: np.ndarray, counts: np.ndarray, window: int
+) -> Columns:
+    """Rows of windows within longer stretches, each with the bytes under it."""
+    data, bounds = raw_bytes(stretches["text"])
+    first_bytes = bounds[owners] + offsets
+    text = _substrings(data, first_bytes, first_bytes + counts + window - 1)
+    return {**_windows_at(stretches, owners, offsets, counts), "text": text}
 
 
-def _cut_out(texts: pa.Array, suspects: pa.Array, firsts: pa.Array, window: int) -> Columns:
-    """Remove the bytes under all suspect windows that are not firsts."""
+def _cut_out(texts: pa.Array, edge_lists: pa.Array, window: int) -> Columns:
+    """Remove the bytes under all repeats. Sorted, the edges of their rows enclose them in turn."""
     data, bounds = raw_bytes(texts)
-    # Firsts lie within suspects and do not overlap, so the sorted edges of both enclose the difference in turn.
-    edges = np.concatenate([*_union(*_window_rows(suspects, bounds)), *_window_rows(firsts, bounds)])
-    starts, stops = np.sort(edges).reshape(-1, 2).T
+    edges, edge_bounds = list_parts(edge_lists)
+    starts, stops = np.sort(edges + np.repeat(bounds[:-1], np.diff(edge_bounds))).reshape(-1, 2).T
     starts, stops = starts[starts < stops], stops[starts < stops] + window - 1
     # A gap of one between texts keeps their spans apart.
     owners, spaced = np.searchsorted(bounds, starts, "right") - 1, bounds + np.arange(len(bounds))
@@ -199,13 +265,6 @@ def _cut_out(texts: pa.Array, suspects: pa.Array, firsts: pa.Array, window: int)
     }
 
 
-def _window_rows(lists: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each text's rows of windows start and stop, counted through all the texts."""
-    starts, counts = np.divmod(lists.flatten().to_numpy(), _COUNT_LIMIT)
-    starts += np.repeat(bounds[:-1], lists.value_lengths().fill_null(0).to_numpy())
-    return starts, starts + counts
-
-
 def _union(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge the intervals that touch or overlap. They are sorted by their starts."""
     stops = np.maximum.accumulate(stops)

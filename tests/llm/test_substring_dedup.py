@@ -1,6 +1,5 @@
 """Passage removal against a set of all windows, and the index against sorted suffixes."""
 
-import re
 from os.path import commonprefix
 
 import numpy as np
@@ -9,10 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm.anchors import cut_segments
-from halfstar.llm.arrays import raw_bytes
+from halfstar.llm.anchors import PIECE_WINDOWS, cut_pieces, cut_segments
+from halfstar.llm.arrays import ranges, raw_bytes
 from halfstar.llm.run_length_index import RunLengthIndex
-from halfstar.llm.substring_dedup import Passages, remove_repeated_passages
+from halfstar.llm.substring_dedup import Passages, find_repeats, remove_repeated_passages
+from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, edited, has_own_columns, prose, table
 
 PASSAGE = prose(40, 1)
@@ -32,18 +32,12 @@ STRINGS = st.lists(st.lists(st.sampled_from(b"\x00a\xff"), max_size=40).map(byte
 
 def assert_exact(spark, rows, passages):
     docs = table(spark, rows).selectExpr("*", "xxhash64(text) AS text_hash", "0 AS kept")
-    found, seen, results = remove_repeated_passages(docs, passages).collect(), set(), {}
+    found = remove_repeated_passages(docs, passages).collect()
     assert len(found) == len(rows) and all(map(has_own_columns, found))
-    for row in sorted(found, key=lambda row: (row.doc_id is None, row.doc_id or 0, row.text_hash)):
-        if row[:2] not in results:
-            data, window = (row.text or "").encode(), passages.window
-            covered = bytearray(len(data))
-            for start in range(len(data) - window + 1):
-                if data[start : start + window] in seen:
-                    covered[start : start + window] = b"x" * window
-                seen.add(data[start : start + window])
-            kept = bytes(byte for byte, is_covered in zip(data, covered) if not is_covered)
-            results[row[:2]] = kept, [run.span() for run in re.finditer(b"x+", covered)]
+    found.sort(key=lambda row: (row.doc_id is None, row.doc_id or 0, row.text_hash))
+    documents = list(dict.fromkeys(row[:2] for row in found))
+    results = dict(zip(documents, plain.without_repeats((text for _, text in documents), passages.window)))
+    for row in found:
         assert (row.kept, row.removed) == results[row[:2]], row.doc_id
 
 
@@ -52,8 +46,22 @@ def test_exactly_the_repeated_windows_go(spark, rows):
     assert_exact(spark, rows, Passages())
 
 
-def test_crowded_anchors_are_cut_again(spark, no_broadcasts):
-    assert_exact(spark, ROWS, Passages(window=70, max_variants=3))
+def test_repeats_across_shards_are_found_and_crowded_anchors_are_cut_again(spark, no_broadcasts):
+    assert_exact(spark, ROWS, Passages(window=70, max_variants=3, shard_bytes=500))
+
+
+def test_a_flood_of_copies_is_marked_by_the_index(spark):
+    flood = [(number, edited(prose(300, 5), number % 2, number)) for number in range(600)]
+    matched, folded = find_repeats(table(spark, flood), Passages(max_variants=5, shard_bytes=20_000))
+    n_matched, n_folded = (rows.selectExpr("sum(stop - start)").first()[0] for rows in (matched, folded))
+    assert n_matched > 0.9 * sum(len(text) - 99 for _, text in flood) and n_folded > 0
+
+
+@pytest.mark.parametrize("text", [prose(3000, 1), "ab" * 9000, "short"], ids=["prose", "periodic", "short"])
+def test_pieces_are_bounded_and_hold_every_window_once(text):
+    _, starts, counts, _ = cut_pieces(pa.array([text]), 100, 64)
+    assert ranges(starts, counts).tolist() == list(range(len(text) - 99))
+    assert counts.max(initial=0) <= PIECE_WINDOWS + 64 and len(counts) <= len(text) / 200
 
 
 @settings(deadline=None, max_examples=200, database=None)
