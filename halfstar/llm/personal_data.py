@@ -34,13 +34,19 @@ CUES = {
     "number": "card iban passport ssn",
     "secret": "api_key bearer passwd password pwd secret token",
 }
+# How the access keys of a widely used cloud service begin.
+KEY_PREFIXES = ("AKIA", "ASIA")
 # Upper ends of the classes of word length.
 LENGTH_CLASSES = (1, 3, 7, 12, 19, 20, 31)
 MAX_CACHED_SHAPES = 100_000
 
 _EDGE_MARKS = "\"'.,;:!?<>"
 _CUE_OF = {word: cue for cue, words in CUES.items() for word in words.split()}
-_CUE_PATTERN = f"(?i)^[{_EDGE_MARKS}]*({'|'.join(map(re.escape, _CUE_OF))})([{_EDGE_MARKS}]*$|=)"
+_CUE_PATTERN = (
+    f"^[{_EDGE_MARKS}]*(?:(?i:({'|'.join(map(re.escape, _CUE_OF))}))(?:[{_EDGE_MARKS}]*$|=)"
+    f"|(?:{'|'.join(KEY_PREFIXES)})[A-Z0-9]{{16}}[{_EDGE_MARKS}]*$)"
+)
+_OTHER_CAPITAL = r"[^\P{Lu}A-Z]"
 _SHAPE_TABLE = bytes.maketrans(
     (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode() + bytes(range(128, 256)),
     b"A" * 26 + b"9" * 10 + b"a" * (26 + 128),
@@ -84,9 +90,9 @@ def train_tagger(examples: DataFrame, max_examples: int = 5000, max_chars: int =
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``spans``: ``kind, start, end, by_rule`` for each finding in the whole text, by code point and in order.
 
-    Rule findings that start together are listed as email, ip, card, phone. A null or empty text has no spans. Rows
-    are independent, so repeated rows repeat and an empty table stays empty. Other columns pass through, nulls
-    included, except that one named ``spans`` is replaced.
+    Rule findings that start together are listed as email, ip, card, phone. A null or empty text has no spans, and a
+    very long one is labelled whole, at some tens of bytes per word. Rows are independent, so repeated rows repeat and
+    an empty table stays empty. Other columns pass through, nulls included, except that one named ``spans`` is replaced.
     """
     return add_columns(docs, lambda: _Scanner(tagger).scan, _SPANS_SCHEMA, "text")
 
@@ -117,17 +123,22 @@ def _tag(word: re.Match, spans: list) -> tuple[str, bool]:
 
 def _shapes(words: pa.Array) -> pa.Array:
     """Each word with ``A``, ``a`` or ``9`` for each letter or digit; then a space, and any cue that it gives."""
-    data, bounds = raw_bytes(words)
-    content = pa.py_buffer(data.tobytes().translate(_SHAPE_TABLE))
+    data, bounds = raw_bytes(pc.replace_substring_regex(words, _OTHER_CAPITAL, "A"))
+    # A character outside ASCII counts once, by its first byte.
+    content = pa.py_buffer(data.tobytes().translate(_SHAPE_TABLE, delete=bytes(range(0x80, 0xC0))))
+    bounds = bounds_of(pc.utf8_length(words).to_numpy())
     shapes = pa.LargeStringArray.from_buffers(len(words), pa.py_buffer(bounds), content).cast(pa.string())
     is_cue = pc.match_substring_regex(words, _CUE_PATTERN)
     matches = (re.match(_CUE_PATTERN, word) for word in words.filter(is_cue).to_pylist())
-    cues = pa.array([_CUE_OF.get(match[1].lower(), "") for match in matches], pa.string())
+    cues = pa.array([_CUE_OF.get(match[1].lower(), "") if match[1] else "key" for match in matches], pa.string())
     return pc.binary_join_element_wise(shapes, pc.replace_with_mask(pa.repeat("", len(words)), is_cue, cues), " ")
 
 
 def _features(shape_and_cue: str) -> list[str]:
     shape, cue = shape_and_cue.split(" ")
+    if cue == "title":
+        # By its shape, "Dr." is like any short word that ends a sentence, and the next one would pass for a name.
+        return ["word", "cue=title"]
     core = shape.strip(_EDGE_MARKS)
     outline = re.sub(r"(.)\1+", r"\1", core)
     with_digits = re.sub(r"([^9])\1+", r"\1", core)

@@ -56,10 +56,11 @@ PERSONAL_FORMATS = {
     "secret": (
         "«{password|passwd|pwd|secret|api_key|token}={h12-32}»",
         "«{password|passwd|pwd|secret|api_key|token}={m8-24}»",
-        '{token|secret|api_key|password} = «"{h24-48}"»',
+        '{token|secret|api_key|password} = "«{h24-48}»"',
         "{password:|Password:|Bearer} «{m6-30}{d1}»",
-        "«{u4}{k16}»",
-        "«{u20}»",
+        "«{u4}{k7}{d1}{k8}»",
+        "«{AKIA|ASIA}{k16}»",
+        "«{AKIA|ASIA}{u16}»",
         "«{l2-4}{_|-}{m30-40}»",
     ),
 }
@@ -91,6 +92,7 @@ HARMLESS_FORMATS = (
     "{l12-40}",
     "{u1}{l12-40}",
     "{u1-19}",
+    "{u20}",
     "{u21-32}",
     "{u2-24}{!!|.!!|,!!|?!} {u18-22}{!!|.!!|,!!|?!} {u2-12}!!",
     "{u0-1}{l1-24}{,|.||}{###|***|%%%|$$$|&&&} {u0-1}{l1-9}{,|.||}{###|***|%%%|$$$|&&&}",
@@ -98,6 +100,8 @@ HARMLESS_FORMATS = (
     "{u0-1}{l1-9}{-|'|/}{u0-1}{l1-9}",
     "{u1-2}{l1-12}{u1}{l1-12}",
     f"{_NAME} {_NAME} {_NAME}",
+    f"{{u0-1}}{{l1-3}}. {_NAME}{{.|,|}} {_NAME}",
+    f"{{u1}}{{l1-3}}{{.|}} {_NAME}",
     "{password|token|secret|phone|call|card|name|contact|email|passport|mobile|dear} {l2-9} {l2-9}",
 )
 
