@@ -42,8 +42,10 @@ def letter_runs(docs: DataFrame) -> DataFrame:
 
     A null or empty text has none. Repeated rows count again, ids play no part, and other columns are ignored.
     """
-    lowered = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
-    return project(docs, "doc_id", word=f"explode(regexp_extract_all({lowered}, '{LETTER_RUN}', 0))")
+    runs = project(docs, "doc_id", word=f"explode(regexp_extract_all(text, '{LETTER_RUN}', 0))")
+    # On ASCII, lower() does the same as the far slower translate().
+    lowered = f"translate(word, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return derive(runs, word=f"IF(octet_length(word) = length(word), lower(word), {lowered})")
 
 
 def group_variants(occurrences: DataFrame, rules: VariantRules = VariantRules()) -> DataFrame:
