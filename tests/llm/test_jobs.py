@@ -1,20 +1,28 @@
 """The corpus jobs and the pipeline, over the smallest sample tables and over odd and empty ones."""
 
 import os
-from collections import Counter
-from itertools import cycle
+import zlib
+from collections import Counter, defaultdict
+from functools import cache
+from itertools import cycle, groupby
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+import tokenizers
 
 import corpus_pipeline
+from halfstar.frames import project
 from halfstar.llm import queries, queries_sql
 from halfstar.llm.__main__ import main
+from halfstar.llm.vocabularies import Vocabulary
 from halfstar.sources.workspace import stored
 from tests.compare import assert_same_table
-from tests.llm.corpus import ODD_TEXTS, bag, edited, has_own_columns, prose, table
+from tests.llm import plain
+from tests.llm.corpus import ODD_TEXTS, bag, edited, has_own_columns, prose, table, words_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 LEADING_COLUMNS = {
@@ -43,7 +51,28 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
-@pytest.mark.parametrize("job", [queries.near_copy_groups, queries.shared_lines, queries.nearest_vectors])
+@pytest.fixture(scope="module")
+def texts(data_dir):
+    rows = pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id").to_pylist()
+    return {row["doc_id"]: row["text"] or "" for row in rows}
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir, tmp_path_factory):
+    """What the command line writes for a job. Each job runs once."""
+
+    @cache
+    def run(job):
+        folder = f"{tmp_path_factory.mktemp(job.__name__)}/result"
+        main([job.__name__, "--data", data_dir, "--out", folder])
+        return spark.read.parquet(folder)
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "job", [queries.near_copy_groups, queries.near_copy_links, queries.shared_lines, queries.nearest_vectors]
+)
 def test_job_matches_its_statement(spark, data_dir, job):
     with duckdb.connect() as connection:
         for name in ("documents", "embeddings"):
@@ -53,15 +82,74 @@ def test_job_matches_its_statement(spark, data_dir, job):
 
 
 @pytest.mark.parametrize("job", LEADING_COLUMNS)
-def test_job_covers_its_whole_table(spark, data_dir, tmp_path, job):
-    main([job.__name__, "--data", data_dir, "--out", f"{tmp_path}/result"])
-    result = spark.read.parquet(f"{tmp_path}/result")
+def test_job_covers_its_whole_table(spark, data_dir, result_of, job):
+    result = result_of(job)
     names = [column.split()[0] for column in LEADING_COLUMNS[job].split(", ")]
     assert ", ".join(map(" ".join, result.dtypes)).startswith(LEADING_COLUMNS[job])
     inputs = queries.read_input(spark, data_dir, "pages" if job is queries.page_texts else "documents")
     assert bag(result.dropna(subset=names), names[0]).keys() == bag(inputs, names[0]).keys()
 
 
+def test_the_mix_is_a_systematic_sample_of_each_source(spark, data_dir, texts, result_of):
+    draws = {"tie": "xxhash64(1, doc_id, xxhash64(text))", "offset": f"pmod(xxhash64(1, source), {2**24}) / {2**24}"}
+    sources = defaultdict(list)
+    for row in project(queries.read_input(spark, data_dir), "doc_id", "source", **draws).collect():
+        sources[row.source, row.offset].append((len(words_of(texts[row.doc_id])), row.tie, row.doc_id))
+    sizes = {source: sum(size for size, _, _ in members) for (source, _), members in sources.items()}
+    targets, expected = plain.mix_targets(sizes), []
+    for (source, offset), members in sources.items():
+        copies = plain.systematic_sample(len(members), targets[source] / sizes[source], offset)
+        for (size, _, doc_id), n in zip(sorted(members), copies):
+            expected.append((doc_id, size, sizes[source], targets[source], n * size))
+    np.testing.assert_allclose(sorted(row[:5] for row in result_of(queries.source_mix).collect()), sorted(expected))
+
+
+def test_the_packed_pieces_are_the_tokens_of_each_text(texts, result_of):
+    tokenizer = tokenizers.Tokenizer.from_buffer(Vocabulary.from_file(queries.BYTE_VOCABULARY).content)
+    pieces = groupby(sorted(result_of(queries.packed_sequences).collect()), lambda row: row.doc_id)
+    for text, (_, rows) in zip(texts.values(), pieces, strict=True):
+        ids, start = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4"), 0
+        for number, row in enumerate(rows):
+            length = 1024 if number else (len(ids) - 1) % 1024 + 1
+            assert row[1:5] == (number, start, length, zlib.crc32(ids[start : start + length]))
+            start += length
+        assert start == len(ids)
+
+
+def test_the_language_model_holds_out_a_seventh_and_beats_its_base_there(texts, result_of):
+    held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts}
+    scores = plain.unigram_scores([text for doc_id, text in texts.items() if not held_out[doc_id]], texts.values())
+    found = sorted(result_of(queries.language_model_scores).collect())
+    np.testing.assert_allclose([row[:6] for row in found], [(*key, *own) for key, own in zip(held_out.items(), scores)])
+    assert sum(row.score - row.base_score for row in found if row.held_out) > 0
+
+
+def test_the_personal_data_report_lists_what_the_patterns_find(texts, result_of):
+    for row in result_of(queries.personal_data_spans).collect():
+        spans = plain.pattern_spans(texts[row.doc_id])
+        kinds, listed = Counter(kind for kind, _, _ in spans), [f"{kind}:{start}:{end}" for kind, start, end in spans]
+        assert row[1:6] == (*(kinds[kind] for kind in ("email", "ip", "card", "phone")), plain.sha256(",".join(listed)))
+        assert set(listed) <= set(row.spans.split(","))
+
+
+def test_the_quality_report_has_the_base_measures(texts, result_of):
+    for row in result_of(queries.quality_verdicts).collect():
+        assert row[1:7] == plain.base_measures(texts[row.doc_id]) and not (row.kept and row.base_failed)
+
+
+def test_the_page_texts_are_the_articles(spark, data_dir, result_of):
+    pages = queries.read_input(spark, data_dir, "pages").collect()
+    expected = ((row.page_id, row.url, text := plain.article_text(row.html), len(text)) for row in pages)
+    assert bag(result_of(queries.page_texts)) == bag(expected)
+
+
+def test_the_passage_report_hashes_what_is_left_of_each_text(texts, result_of):
+    expected = []
+    for (doc_id, text), (kept, spans) in zip(texts.items(), plain.without_repeats(texts.values(), 100)):
+        expected.append((doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), plain.sha256(kept)))
+    assert bag(result_of(queries.repeated_passages)) == bag(expected)
+
+
 def documents(texts):
     sources = cycle(["a", "b", None])
     return [(doc_id, text, None, next(sources), len(text) if text else None) for doc_id, text in texts]
