@@ -8,39 +8,58 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.llm.jaccard_join import Similarity, drop_near_copies
+from halfstar.llm.jaccard_join import drop_near_copies
 from halfstar.llm.line_dedup import LineIndex
 from halfstar.llm.mixing import mix_sources
 from halfstar.llm.quality import filter_quality
 from halfstar.llm.queries import LINE_RULES, MIX, packing_manifest, quality_rules, read_input
+from halfstar.llm.shingles import Similarity
 from halfstar.sources.workspace import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts. Repeated rows share one verdict."""
+    """Drop what the quality rules reject, which includes null and empty texts. Repeated rows share one verdict.
+
+    A very long text is measured whole, and a value on a limit passes. Null is a language like any other. Other columns
+    pass through under any name, and an empty table stays empty.
+    """
     return filter_quality(docs, quality_rules())
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that three or more documents hold, and the documents that this leaves without a word.
 
-    ``n_chars`` follows the new text. A row that loses no line stays as it is, even with a null or empty text.
+    ``n_chars`` follows the new text. A row that loses no line stays as it is, even with a null or empty text. A very
+    long text is split whole. Rows that share an id, null included, count as one holder. Other columns pass through
+    under any name, and an empty table stays empty.
     """
     return LineIndex.empty(spark, LINE_RULES).insert(docs).clean(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near copies. Wordless rows all stay."""
+    """Keep one row, that with the smallest id, of each group of copies and near copies. Wordless rows all stay.
+
+    A very long text is shingled whole. Null ids rank last, and of rows that tie or repeat, one stays. Other columns
+    pass through under any name, and an empty table stays empty.
+    """
     return drop_near_copies(docs, Similarity(width=5, threshold=Fraction(4, 5)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source, the null one included, has its share of the words."""
+    """Repeat or leave out documents until each source, the null one included, has its share of the words.
+
+    A null or empty text has no words, and a very long one is taken whole or not at all. Repeated rows share one draw,
+    and a hash breaks ties. Other columns pass through under any name, and an empty table stays empty.
+    """
     return mix_sources(docs, MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences. A document that the mix repeats is packed that many times."""
+    """Place the pieces of every row in sequences. A document that the mix repeats is packed that many times.
+
+    A null or empty text is the end token alone, and a very long one is cut into pieces. Null is an id like any other.
+    Other columns are ignored, and an empty table gives no pieces.
+    """
     return packing_manifest(docs)
 
 
