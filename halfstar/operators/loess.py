@@ -1,30 +1,24 @@
-"""Local quadratic regression with tricube weights (Cleveland 1979), for series over integers such as weeks.
+"""Local quadratic regression with tricube weights (Cleveland 1979), for a series of any length.
 
-Every local fit weighs three quarters of all points, yet no point is ever paired with another. On each side of its
-target a tricube weight is a polynomial, so the weighted sums of a fit follow from running sums of powers of ``x``
-at three ranks: before its window, at its target and at the end of its window. Spark sorts the series into ranges,
-accumulates the sums, and joins each target to those three rows.
-
-The sums are exact integers. In floating point their differences would cancel, all the more where a wrong clock has
-put a point decades from the others.
+Every local fit weighs three quarters of all points, yet no point is ever paired with another. Spark sorts the series
+into ranges, and condenses each to a few locally centred moments (``local_fits``). The axis is then cut into *zones*. A
+zone's task gets the points of only those ranges that hold its targets or the ends of their windows; every other range
+enters through its moments.
 """
 
 import math
 from collections.abc import Iterator
-from decimal import Decimal
-from fractions import Fraction
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from halfstar.frames import derive, project, small_table, stack, summarise
+from halfstar.frames import derive, project, small_table
 from halfstar.functions.numeric import double
-from halfstar.operators.ranking import running_total
-from halfstar.sources.workspace import checkpointed, checkpointed_with
+from halfstar.operators.local_fits import condensed, local_fits
+from halfstar.sources.workspace import Measured, checkpointed, checkpointed_with
 
 CURVE_SCHEMA = "grid_no int, x double, fit double, low double, high double"
 GRID_POINTS = 80
@@ -32,141 +26,119 @@ BAND_SIGMAS = 1.96
 
 SPAN = 0.75
 MIN_POINTS = 8
+POINTS_PER_RANGE = 2**16
 
-# Places are counted in these fractions of x, which makes every grid place an integer. So is y in its units.
-_STEPS = GRID_POINTS - 1
-_Y_UNITS = 2**80
-_PLACE = f"CAST(x AS decimal(30)) * {_STEPS}"
-# A squared weight has degree 18 and meets up to x^4; a weight has degree 9 and meets up to x^2 y.
-_X_POWERS, _XY_POWERS = 23, 12
-_FIT_COLUMNS = ["fit", "variance", "leverage"]
+_RANGE_SCHEMA = "first double, last double, n bigint, moments binary, points binary"
+_FIT_SCHEMA = "grid_no int, x double, y double, fit double, variance double, leverage double"
 
 
-class _Series(NamedTuple):
-    """The points with their ``rank`` from 1, and the running sums ``before`` and ``through`` each."""
+class _Zone(NamedTuple):
+    """Targets from ``start`` up to ``stop``. Their windows begin at one of the ``ranks``, and need some ``ranges``."""
 
-    rows: DataFrame
-    n: int
-    first: int
-    last: int
+    start: float
+    stop: float
+    ranks: range
+    ranges: list[int]
 
 
 def loess_curve(points: DataFrame, span: float = SPAN) -> DataFrame:
-    """The smooth of ``y`` on distinct integers ``x`` at evenly spaced places, with a 95% confidence band."""
-    series = _accumulate(points.select("x", "y"))
-    if series is None:
+    """The smooth of ``y`` on distinct ``x`` at evenly spaced places, with a 95% confidence band."""
+    series = _measured(points.select("x", "y"))
+    if series.figures["n"] < MIN_POINTS:
         return small_table(points.sparkSession, [], CURVE_SCHEMA)
     fits, noise = checkpointed_with(
-        _fit_at(stack([_grid(series), series.rows.select("place", "rank", "y")]), series, span),
-        squares="sum(pow(y - fit, 2))",
-        freedom="sum(IF(grid_no IS NULL, 1 - 2 * leverage + variance, 0))",
+        _smooth(series, span, GRID_POINTS),
+        squares="sum(IF(grid_no < 0, pow(y - fit, 2), 0))",
+        freedom="sum(IF(grid_no < 0, 1 - 2 * leverage + variance, 0))",
     )
     margin = f"{double(BAND_SIGMAS)} * sqrt(variance * {double(noise['squares'] / noise['freedom'])})"
-    curve = derive(fits.where("grid_no IS NOT NULL"), x=f"double(place) / {_STEPS}")
-    return project(curve, "grid_no", "x", "fit", low=f"fit - {margin}", high=f"fit + {margin}")
+    return project(fits.where("grid_no >= 0"), "grid_no", "x", "fit", low=f"fit - {margin}", high=f"fit + {margin}")
 
 
 def loess_at_points(points: DataFrame, span: float = SPAN) -> DataFrame:
     """Add ``fit``, the smooth at each point's own ``x``; null if there are too few points."""
-    series = _accumulate(points)
-    if series is None:
-        return derive(points, fit=double(None))
-    return _fit_at(series.rows.select(*points.columns, "place", "rank"), series, span).select(*points.columns, "fit")
-
-
-def _accumulate(points: DataFrame) -> _Series | None:
-    """Sum within ranges of ``x``, and carry between them. Only one subtotal per range is collected."""
-    ranged = derive(points.repartitionByRange("x"), place=_PLACE, part="spark_partition_id()")
-    ranged, extent = checkpointed_with(ranged, n="count(*)", first="bigint(min(x))", last="bigint(max(x))")
-    if extent["n"] < MIN_POINTS:
-        return None
-    subtotals = sorted(ranged.groupBy("part").applyInArrow(_subtotal, "part int, sums string").collect())
-    carried = accumulate((_unpack(row.sums) for row in subtotals), initial=np.zeros(_X_POWERS + _XY_POWERS, object))
-    carries = {row.part: carry for row, carry in zip(subtotals, carried)}
-
-    def add_running_sums(part: pa.Table) -> pa.Table:
-        part = part.sort_by("x")
-        running = list(accumulate(_powers(part), initial=carries[part["part"][0].as_py()]))
-        ranks, packed = pa.array(sums[0] for sums in running[1:]), pa.array(map(_pack, running))
-        return pa.table([*part.columns, ranks, packed[:-1], packed[1:]], schema.names)
-
-    schema = StructType([*ranged.schema, *StructType.fromDDL("rank bigint, before string, through string")])
-    return _Series(checkpointed(ranged.groupBy("part").applyInArrow(add_running_sums, schema)), **extent)
-
-
-def _grid(series: _Series) -> DataFrame:
-    """The evenly spaced places, each with the ``rank`` of the last point up to it."""
-    origin, width = _STEPS * series.first, series.last - series.first
-    cells = derive(series.rows, cell=f"(place - ({origin}BD) + {width - 1}BD) div {width}BD")
-    counts = dict(summarise(cells, "cell", n="count(*)").collect())
-    ranks = accumulate(counts.get(cell, 0) for cell in range(GRID_POINTS))
-    grid = small_table(series.rows.sparkSession, enumerate(ranks), "grid_no int, rank bigint")
-    return derive(grid, place=f"{origin}BD + grid_no * {width}BD")
-
-
-def _fit_at(targets: DataFrame, series: _Series, span: float) -> DataFrame:
-    """Add ``fit``, its ``variance`` per unit of noise, and the ``leverage`` of a point at the target."""
-    k = math.floor(span * series.n)
-    # The window of the k nearest points moves up by one wherever a target passes the middle of two points k apart.
-    pairs = series.rows.select("rank", "place").join(project(series.rows, rank=f"rank - {k}", far="place"), "rank")
-    middles = project(pairs, doubled="place + far", moves="1")
-    events = stack([middles, derive(targets, doubled="place + place", moves="0")])
-    found = running_total(events, ["doubled", "moves"], "moves", "skipped").where("moves = 0")
-    for name, rank in {"low": "skipped + 1", "own": "rank", "high": f"skipped + {k}"}.items():
-        sums = "before" if name == "low" else "through"
-        wanted = project(series.rows, wanted="rank", **{f"{name}_place": "place", f"{name}_sums": sums})
-        found = derive(found, wanted=rank).join(wanted, "wanted")
-    kept = targets.columns
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            inputs = batch.select(["place", "low_place", "high_place", "low_sums", "own_sums", "high_sums"])
-            results = zip(*(_local_quadratic(**row) for row in inputs.to_pylist()))
-            yield pa.record_batch([*batch.select(kept).columns, *map(pa.array, results)], kept + _FIT_COLUMNS)
-
-    added = StructType.fromDDL(", ".join(f"{name} double" for name in _FIT_COLUMNS))
-    return found.mapInArrow(fit, StructType([*found.select(kept).schema, *added]))
-
-
-def _powers(points: pa.Table) -> Iterator[np.ndarray]:
-    for place, y in zip(map(int, points["place"].to_pylist()), points["y"].to_pylist()):
-        powers = np.array([place**exponent for exponent in range(_X_POWERS)], object)
-        yield np.append(powers, powers[:_XY_POWERS] * round(Fraction(y) * _Y_UNITS))
-
-
-def _subtotal(part: pa.Table) -> pa.Table:
-    return pa.table({"part": part["part"][:1], "sums": [_pack(sum(_powers(part)))]})
-
-
-def _pack(sums: np.ndarray) -> str:
-    return " ".join(map(hex, sums))
-
-
-def _unpack(text: str) -> np.ndarray:
-    return np.array([int(number, 16) for number in text.split()], object)
-
-
-def _local_quadratic(
-    place: Decimal, low_place: Decimal, high_place: Decimal, low_sums: str, own_sums: str, high_sums: str
-) -> tuple[float, ...]:
-    """One target's fit, variance and leverage. Polynomials are arrays of their coefficients of 1, x, x^2 and so on."""
-    target = int(place)
-    reach = max(target - int(low_place), int(high_place) - target)
-    offset = [np.array([math.comb(n, k) * (-target) ** (n - k) for k in range(n + 1)], object) for n in range(5)]
-    low, own, high = map(_unpack, (low_sums, own_sums, high_sums))
-
-    def moments(weight: np.ndarray, sums: np.ndarray, count: int) -> np.ndarray:
-        return np.array([np.convolve(weight, offset[n]) @ sums[: len(weight) + n] for n in range(count)], object)
-
-    s = of_squares = of_y = 0
-    for sign, sums in ((1, own - low), (-1, high - own)):
-        root = sign * offset[3]
-        root[0] += reach**3
-        weight = np.convolve(np.convolve(root, root), root)
-        s = s + moments(weight, sums, 5)
-        of_squares = of_squares + moments(np.convolve(weight, weight), sums, 5)
-        of_y = of_y + moments(weight, sums[_X_POWERS:], 3)
-    cofactors = np.array([s[2] * s[4] - s[3] ** 2, s[2] * s[3] - s[1] * s[4], s[1] * s[3] - s[2] ** 2], object)
-    determinant = cofactors @ s[:3]
-    variance = np.convolve(cofactors, cofactors) @ of_squares / determinant**2
-    return cofactors @ of_y / (determinant * _Y_UNITS), variance, reach**9 * cofactors[0] / determinant
+    series = _measured(points)
+    if series.figures["n"] < MIN_POINTS:
+        return derive(series.rows, fit=double(None))
+    fits = project(_smooth(series, span, n_places=0), "fit", _place="x")
+    return series.rows.join(fits, F.expr("double(x) = _place")).drop("_place")
+
+
+def _measured(points: DataFrame) -> Measured:
+    point = "struct(double(x) AS x, y)"
+    return checkpointed_with(points, n="count(*)", first=f"min({point})", last=f"max({point})")
+
+
+def _smooth(series: Measured, span: float, n_places: int) -> DataFrame:
+    """The fits at evenly spaced places, and with a ``grid_no`` of -1 at every point. One row per range is collected.
+
+    A fit reproduces any line, so only what the chord of the series leaves is smoothed. That keeps the rounding of the
+    series' level out of fits that reach far beyond their points.
+    """
+    spark, (n, first, last) = series.rows.sparkSession, map(series.figures.get, ("n", "first", "last"))
+    chord = f"({double(first.y)} + (x - {double(first.x)}) * {double((last.y - first.y) / (last.x - first.x))})"
+    deviations = project(series.rows, x="double(x)", y=f"y - {chord}")
+    ordered = deviations.repartitionByRange(math.ceil(n / POINTS_PER_RANGE), "x").sortWithinPartitions("x")
+    packed = checkpointed(ordered.mapInArrow(_pack_range, _RANGE_SCHEMA))
+    directory, k = packed.drop("points").toArrow().sort_by("first"), math.floor(span * n)
+    zones, grid = list(_zones(directory, k)), np.linspace(first.x, last.x, n_places)
+    shared = spark.sparkContext.broadcast((directory, list(map(tuple, zones))))
+
+    def fit_zone(near: pa.Table) -> pa.Table:
+        zone = _Zone(*shared.value[1][near["zone"][0].as_py()])
+        return _fit_zone(zone, near.sort_by("first"), shared.value[0], k, grid)
+
+    wanted = [(number, directory["first"][own].as_py()) for number, zone in enumerate(zones) for own in zone.ranges]
+    dealt = packed.join(F.broadcast(small_table(spark, wanted, "zone int, first double")), "first")
+    fits = dealt.repartition(len(zones), "zone").groupBy("zone").applyInArrow(fit_zone, _FIT_SCHEMA)
+    return derive(fits, y=f"y + {chord}", fit=f"fit + {chord}")
+
+
+def _pack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if parts := [np.column_stack([batch["x"], np.ones(len(batch)), batch["y"]]) for batch in filter(len, batches)]:
+        points = np.vstack(parts)
+        row = points[0, 0], points[-1, 0], len(points), condensed(points).tobytes(), points.tobytes()
+        yield pa.record_batch([[value] for value in row], ["first", "last", "n", "moments", "points"])
+
+
+def _zones(directory: pa.Table, k: int) -> Iterator[_Zone]:
+    """A window of ``k`` points moves up by one wherever its target passes the middle of two points ``k`` ranks apart.
+
+    Between two ``steps`` both points stay in their ranges, whose extents therefore bound those middles.
+    """
+    first, last = directory["first"].to_numpy(), directory["last"].to_numpy()
+    starts = np.cumsum(np.append(0, directory["n"]))
+
+    def range_of(ranks: np.ndarray | list[int]) -> np.ndarray:
+        return np.searchsorted(starts, ranks, "right") - 1
+
+    steps = np.unique(np.append(starts, starts - k).clip(0, starts[-1] - k))
+    low, high = range_of(steps[:-1]), range_of(steps[:-1] + k)
+    earliest, latest = (first[low] + first[high]) / 2, (last[low] + last[high]) / 2
+    cuts = np.unique(np.append(first, earliest))
+    for start, stop in zip(cuts, np.append(cuts[1:], np.inf)):
+        least, most = steps[np.searchsorted(latest, start)], steps[np.searchsorted(earliest, stop)]
+        ends = (range_of([least + shift, most + shift]) for shift in (0, k - 1))
+        needed = {own for lowest, highest in ends for own in range(lowest, highest + 1)}
+        yield _Zone(start, stop, range(least, most + 1), sorted({*needed, np.searchsorted(first, start, "right") - 1}))
+
+
+def _fit_zone(zone: _Zone, near: pa.Table, directory: pa.Table, k: int, grid: np.ndarray) -> pa.Table:
+    def unpacked(parts: list[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join(parts)).reshape(-1, 3)
+
+    whole = dict(zip(zone.ranges, near["points"].to_pylist()))
+    masses = unpacked([whole.get(number, moments) for number, moments in enumerate(directory["moments"].to_pylist())])
+    x, _, y = unpacked(list(whole.values())).T
+    starts = np.cumsum(np.append(0, directory["n"]))
+    ranks = np.concatenate([np.arange(starts[own], starts[own + 1]) for own in zone.ranges])
+    lows, highs = (x[np.searchsorted(ranks, np.add(zone.ranks, shift))] for shift in (0, k - 1))
+
+    places, numbers = np.append(x, grid), np.append(np.full(len(x), -1), np.arange(len(grid))).astype(np.int32)
+    own = np.flatnonzero((zone.start <= places) & (places < zone.stop))
+    own = own[np.argsort(places[own])]
+    targets, windows = places[own], np.searchsorted((lows[:-1] + highs[1:]) / 2, places[own])
+    reach = np.maximum(targets - lows[windows], highs[windows] - targets)
+    fits = local_fits(targets, reach, masses) if len(own) else np.zeros((3, 0))
+    columns = [numbers[own], targets, np.append(y, np.zeros(len(grid)))[own], *fits]
+    return pa.table(columns, ["grid_no", "x", "y", "fit", "variance", "leverage"])

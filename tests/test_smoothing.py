@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from halfstar.frames import small_table
-from halfstar.operators import loess
+from halfstar.operators import local_fits, loess
 from halfstar.operators.spline import spline_curve
 from halfstar.plans import modelling, modelling_sql, trends
 from tests.compare import run_sql
@@ -93,6 +93,30 @@ def test_targets_in_wide_gaps_find_their_nearest_points(spark, many_tasks):
     np.testing.assert_allclose(found, loess_matrix(x, grid) @ y, rtol=1e-6)
 
 
+@pytest.mark.parametrize("range_size", [7, 400, 10_000])
+def test_a_long_series_is_smoothed_from_the_moments_of_its_ranges(spark, monkeypatch, range_size):
+    monkeypatch.setattr(loess, "POINTS_PER_RANGE", range_size)
+    random, n = np.random.default_rng(range_size), min(8 * range_size, 3000)
+    weeks = np.cumsum(random.integers(1, 4, n) + 400 * (np.arange(n) == n // 3))
+    x = np.array([0, *(1.5e9 + 604_800 * weeks), 8e9])
+    y = 3 + np.sin(x / 3e8) + random.normal(size=len(x))
+    some, grid = np.linspace(0, len(x) - 1, 50).astype(int), np.linspace(x[0], x[-1], 80)
+    at_points = np.array(sorted(loess.loess_at_points(points(spark, x, y)).collect()))
+    np.testing.assert_array_equal(at_points[:, :2], np.column_stack([x, y]))
+    np.testing.assert_allclose(at_points[some, 2], loess_matrix(x, x[some]) @ y, rtol=1e-8)
+    on_grid = [row.fit for row in sorted(loess.loess_curve(points(spark, x, y)).collect())]
+    np.testing.assert_allclose(on_grid, loess_matrix(x, grid) @ y, rtol=1e-6)
+
+
+def test_the_weights_formed_per_target_do_not_grow_with_the_series(monkeypatch):
+    sizes, solve = [], local_fits._solve
+    monkeypatch.setattr(local_fits, "_solve", lambda *own: sizes.append(len(own[0]) * len(own[2])) or solve(*own))
+    x = np.arange(20_000.0)
+    fits = local_fits.local_fits(x, np.full(len(x), 9000.5), np.column_stack([x, np.ones(len(x)), 1 + x**2]))
+    np.testing.assert_allclose(fits[0], 1 + x**2, atol=1e-5)
+    assert sum(sizes) < 1000 * len(x)
+
+
 def test_too_few_points_give_no_curve(spark):
     seven = points(spark, range(7), range(7))
     assert loess.loess_curve(seven).isEmpty()
