@@ -1,50 +1,26 @@
-"""Turning a stream of ratings into changes of each user's standing rating of each movie."""
+"""Turning a batch of ratings into changes of each user's standing rating of each movie."""
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from halfstar.frames import project
+from halfstar.frames import project, summarise
+
+PAIR = ["user_id", "movie_id"]
+PRECEDENCE = ["ts", "event_id"]
+STANDING_SCHEMA = "user_id bigint, movie_id bigint, ts bigint, event_id bigint, rating double"
+
+_EVENT = "struct(ts, event_id, rating)"
+
 
-_PAIR = ["user_id", "movie_id"]
-_PRECEDENCE = ["ts", "event_id"]
-_REVISION_COLUMNS = pd.Index([*_PAIR, "rating", "replaced"])
+def latest_ratings(events: DataFrame) -> DataFrame:
+    """The last event of each user and movie by ``PRECEDENCE``. A flood for one pair shrinks before the shuffle."""
+    return summarise(events, *PAIR, latest=f"max({_EVENT})").select(*PAIR, "latest.*")
 
 
-def rating_revisions(events: DataFrame) -> DataFrame:
-    """One row whenever a batch gives a user and movie a later rating, by ``ts`` and then ``event_id``.
+def rating_revisions(latest: DataFrame, standing: DataFrame) -> DataFrame:
+    """Those of the ``latest`` ratings that are later than the ``standing`` one. Copies and outdated events are not.
 
-    ``change`` is the new rating less the one it replaces, or the rating itself if it ``is_first``. Copies and
-    outdated events give no row.
+    ``change`` is the new rating less the one it replaces, or the rating itself if it ``is_first``.
     """
-    narrow = events.select(*_PAIR, *_PRECEDENCE, "rating")
-    pairs = narrow.mapInArrow(_latest_of_each_pair, narrow.schema).groupBy(*_PAIR)
-    revised = pairs.applyInPandasWithState(
-        _revise,
-        outputStructType="user_id bigint, movie_id bigint, rating double, replaced double",
-        stateStructType="ts bigint, event_id bigint, rating double",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return project(revised, *_PAIR, is_first="replaced IS NULL", change="rating - coalesce(replaced, 0)")
-
-
-def _latest_of_each_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin the rows where they are read, so that a flood for one pair does not reach its task."""
-    for batch in filter(len, batches):
-        ordered = batch.sort_by([(name, "descending") for name in (*_PAIR, *_PRECEDENCE)])
-        users, movies = (ordered[name].to_numpy() for name in _PAIR)
-        yield ordered.filter(np.append(True, (users[1:] != users[:-1]) | (movies[1:] != movies[:-1])))
-
-
-def _revise(pair: tuple[int, int], chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    latest = max(tuple(row[len(_PAIR) :]) for chunk in chunks for row in chunk.to_numpy(object))
-    standing = state.getOption
-    if standing is None or latest > standing:
-        state.update(latest)
-        replaced = standing[-1] if standing else None
-        yield pd.DataFrame(np.array([[*pair, latest[-1], replaced]], object), columns=_REVISION_COLUMNS)
+    compared = latest.join(project(standing, *PAIR, replaced=_EVENT), PAIR, "left")
+    later = compared.where(f"replaced IS NULL OR {_EVENT} > replaced")
+    return project(later, *latest.columns, is_first="replaced IS NULL", change="rating - coalesce(replaced.rating, 0)")

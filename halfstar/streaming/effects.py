@@ -9,10 +9,11 @@ from halfstar.functions.validity import IS_USABLE
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.effects import DEFAULT_LAMBDA, MOVIE, USER
 from halfstar.operators.lookup import attach
-from halfstar.operators.revisions import rating_revisions
-from halfstar.sources.batched import UpsertTable
+from halfstar.operators.revisions import PAIR, PRECEDENCE, STANDING_SCHEMA, latest_ratings, rating_revisions
+from halfstar.sources.batched import BucketedTable, UpsertTable
 from halfstar.sources.outputs import Output
-from halfstar.streaming.job import CATCH_UP, StreamJob, Trigger, computed_once, usable_events
+from halfstar.sources.workspace import stored
+from halfstar.streaming.job import CATCH_UP, StreamJob, Trigger, usable_events
 
 
 class LiveMovieEffects(StreamJob):
@@ -51,29 +52,42 @@ class LiveMovieEffects(StreamJob):
 class LiveUserEffects(StreamJob):
     """Keeps a user effect from live ratings alone, against the frozen mean and movie effects of ``model``.
 
-    A user's latest rating of a movie replaces their earlier ones, whenever it arrives. The stream's state holds those
-    ratings and each user's sums, so a batch reads and writes only what it changes.
+    A user's latest rating of a movie replaces their earlier ones, whenever it arrives. Those ``standing`` ratings and
+    the sums of the ``users`` are bucketed tables, so a batch reads only the buckets of its keys and writes only what it
+    changes. The stream itself keeps no state.
     """
 
     def __init__(self, out: Output, model: AdditiveModel, trigger: Trigger = CATCH_UP) -> None:
         super().__init__(out, trigger)
         self._model = model.through(USER)
-        schema = "user_id bigint, n_movies bigint, b_u double, is_new boolean"
-        self.users = UpsertTable(out, "users", schema, ["user_id"])
+        schema = "user_id bigint, n_movies bigint, b_u double, is_new boolean, residuals double"
+        self.users = BucketedTable(out, "users", schema, ["user_id"])
+        self.standing = BucketedTable(out, "standing", STANDING_SCHEMA, PAIR, PRECEDENCE)
 
     def start(self, feed: DataFrame) -> list[StreamingQuery]:
-        """Follow the rating feed. Copies need no state: an event cannot outrank itself."""
-        revisions = attach(rating_revisions(feed.where(IS_USABLE)), self._model.tables[MOVIE].skewed_by(MOVIE.support))
-        residuals = f"sum(change - IF(is_first, {double(self._model.mu)} + coalesce(b_i, 0), 0))"
-        sums = summarise(revisions, "user_id", n_movies="count_if(is_first)", residuals=residuals)
-        return [self._for_each_batch("users", sums, self._update, mode="update")]
+        """Follow the rating feed. Copies need no care: an event cannot outrank itself."""
+        return [self._for_each_batch("ratings", feed.where(IS_USABLE), self._update)]
 
     def read(self) -> DataFrame:
         """One row per user with a live rating; ``is_new`` marks those whom the model has not seen."""
-        return self.users.read()
+        return self.users.read().drop("residuals")
+
+    def _update(self, events: DataFrame, batch_id: int) -> None:
+        """The standing ratings are committed last, so a batch that is run again finds the same revisions or none."""
+        if self.standing.has_batch(batch_id):
+            return
+        latest = stored(latest_ratings(events))
+        revisions = stored(rating_revisions(latest, self.standing.read_matching(latest)))
+        if not self.users.has_batch(batch_id):
+            self.users.upsert(stored(self._revised_users(revisions)), batch_id)
+        self.standing.upsert(revisions.select(latest.columns), batch_id)
 
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as sums:
-            known = attach(sums, self._model.tables[USER].giving(is_known="true"))
-            b_u = f"residuals / (n_movies + {double(self._model.shrinkage.user)})"
-            self.users.upsert(project(known, "user_id", "n_movies", b_u=b_u, is_new="is_known IS NULL"), batch_id)
+    def _revised_users(self, revisions: DataFrame) -> DataFrame:
+        residuals = f"sum(change - IF(is_first, {double(self._model.mu)} + coalesce(b_i, 0), 0))"
+        scored = attach(revisions, self._model.tables[MOVIE])
+        changes = stored(summarise(scored, "user_id", n_movies="count_if(is_first)", residuals=residuals))
+        both = stack([changes, self.users.read_matching(changes)])
+        sums = summarise(both, "user_id", n_movies="sum(n_movies)", residuals="sum(residuals)")
+        known = attach(sums, self._model.tables[USER].giving(is_known="true"))
+        b_u = f"residuals / (n_movies + {double(self._model.shrinkage.user)})"
+        return project(known, "user_id", "n_movies", b_u=b_u, is_new="is_known IS NULL", residuals="residuals")

@@ -1,5 +1,7 @@
 """Streaming jobs resume after a crash and cope with late copies, in whatever order the rows come."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from halfstar.models.residuals import Residuals
 from halfstar.operators.copies import thin_copies
 from halfstar.plans import replays, replays_sql
 from halfstar.plans.inputs import Inputs
+from halfstar.sources import batched
 from halfstar.sources.landing import stream_table, stream_text_files
 from halfstar.sources.outputs import Output
 from halfstar.sources.tables import table_path
@@ -185,7 +188,10 @@ def test_a_replay_that_was_stopped_resumes_in_its_folder(spark, out, tmp_path, m
     assert len(out.versions("ratings").committed()) == 3
 
 
-def test_a_user_effect_batch_touches_only_what_it_changes(spark, sample_dir, model, out, tmp_path, no_broadcasts):
+def test_a_user_effect_batch_touches_only_what_it_changes(
+    spark, sample_dir, model, out, tmp_path, no_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(batched, "ROWS_PER_BUCKET", 100)
     feed = pq.read_table(table_path(sample_dir, "rating_feed"))
     land(feed, tmp_path / "feed", "history")
     job = LiveUserEffects(out, model)
@@ -194,10 +200,28 @@ def test_a_user_effect_batch_touches_only_what_it_changes(spark, sample_dir, mod
 
     flood = [(10**9 + number, -77, 5, 1.0 + number % 3, NOON + number, instant(NOON)) for number in range(300)]
     land(as_table("rating_feed", flood), tmp_path / "feed", "news")
-    (query,) = job.start(stream_table(spark, str(tmp_path / "feed"), "rating_feed"))
-    query.awaitTermination()
-    assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == [1, 1]
+    opened, read = [], batched._read
+    monkeypatch.setattr(batched, "_read", lambda *arguments: opened.append(len(arguments[1])) or read(*arguments))
+    job.run(stream_table(spark, str(tmp_path / "feed"), "rating_feed"))
+    assert opened == [1, 1] and len(job.standing.read().inputFiles()) > 8
     assert out.read("users").select("user_id", "n_movies").collect() == [(-77, 1)]
+    assert out.read("standing").select("user_id", "event_id").collect() == [(-77, 10**9 + 299)]
+
+
+def test_a_stop_between_the_two_tables_of_the_user_effects_doubles_nothing(
+    spark, sample_dir, model, out, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(batched, "RUNS_PER_MERGE", 2)
+    monkeypatch.setattr(batched, "ROWS_PER_BUCKET", 300)
+    feed, stopped = pq.read_table(table_path(sample_dir, "rating_feed")), LiveUserEffects(out, model)
+    for first in range(3):
+        land(feed[first::3], tmp_path / "feed", first)
+    stopped.standing.upsert = Mock(side_effect=OSError("power cut"))
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        stopped.run(stream_table(spark, str(tmp_path / "feed"), "rating_feed", files_per_batch=1))
+    job = LiveUserEffects(out, model)
+    job.run(stream_table(spark, str(tmp_path / "feed"), "rating_feed", files_per_batch=1))
+    assert_same_table(job.read(), run_sql(sample_dir, replays_sql.STREAM_USER_EFFECT))
 
 
 def test_one_flooded_user_movie_and_day_spreads_over_the_state(spark, tmp_path):
