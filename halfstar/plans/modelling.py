@@ -1,5 +1,6 @@
 """Jobs that fit the additive model, or parts and extensions of it, on all usable ratings."""
 
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,13 @@ from halfstar.models.effects import (
     Shrinkage,
 )
 from halfstar.models.fitting import EffectFits, fit_additive
+from halfstar.models.intervals import COVERAGE, IntervalModel
+from halfstar.models.point_in_time import effects_before_each
 from halfstar.models.variance import analyse_variance
 from halfstar.operators.features import with_calendar
 from halfstar.operators.loess import loess_at_points
 from halfstar.operators.lookup import attach
+from halfstar.operators.sampling import Sampling
 from halfstar.plans.inputs import Inputs, publish_model
 from halfstar.sources.outputs import Output
 from halfstar.sources.tables import read_table, read_usable_ratings
@@ -66,6 +70,42 @@ def predict_requests(
     return written
 
 
+def prediction_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sampling: Sampling = Sampling(),
+    coverage: Fraction = COVERAGE,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Put a 90% range around every requested prediction, from the errors of users with about as much history.
+
+    The model is fitted outside a stratified holdout, whose errors give the margins; unseen levels count as zero. It
+    is published with them as ``model``, unless ``model_dir`` names one saved so. Publishes the ``ranges``.
+    """
+    out, inputs = Output.for_job(spark, "prediction_intervals", out_dir), Inputs(spark, data_dir)
+    if not model_dir:
+        drawn = sampling.draw_validation(inputs.model_rows())
+        fitted = fit_additive(drawn.where("size(held_out) = 0"))
+        calibrated = IntervalModel.calibrate(fitted, drawn.where("size(held_out) > 0"), coverage)
+        model_dir = out.publish("model", partial(calibrated.save, spark))
+    requests = inputs.with_features(read_table(spark, data_dir, "score_requests"))
+    ranges = IntervalModel.load(spark, model_dir).predict(requests)
+    return out.write("ranges", ranges.select("request_id", "band", "n_calibration", "prediction", "low", "high"))
+
+
+def point_in_time_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = DEFAULT_LAMBDA
+) -> DataFrame:
+    """Give every rating the mean and the effects known just before it: training rows that leak nothing from later.
+
+    Ratings of the same second do not see each other. Publishes the ``features``.
+    """
+    known = effects_before_each(read_usable_ratings(spark, data_dir), lam)
+    features = known.select("rating_id", "rating", "n_past", "n_movie", "n_user", "mu", "b_i", "b_u")
+    return Output.for_job(spark, "point_in_time_features", out_dir).write("features", features)
+
+
 def variance_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether movies, users, weeks and genres differ by more than noise, and the lambda that each calls for.
 

@@ -5,7 +5,11 @@ from halfstar.plans.inputs_sql import (
     LOGGED,
     LOGGED_FIT,
     SINGLE_GENRES,
+    USABLE,
+    WITH_FALLBACK,
     YEAR,
+    drawn,
+    featured,
     fitted,
     model_levels,
     scored_by_logged_model,
@@ -34,6 +38,44 @@ PREDICT_REQUESTS = statement(
     "SELECT request_id, week_ts, week_of_year, b_i, b_u, b_w, b_t, b_g, prediction FROM scored",
 )
 
+PREDICTION_INTERVALS = statement(
+    LOGGED,
+    drawn("candidates", "logged", "[0]"),
+    featured("asked", "score_requests"),
+    fitted(
+        "fit",
+        """SELECT *, NOT held_out AS trains FROM candidates
+        UNION ALL BY NAME SELECT *, 0 AS split, false AS trains FROM asked""",
+    ),
+    f"""banded AS (
+        SELECT request_id, held_out, {WITH_FALLBACK} AS expected, abs(expected - rating) AS miss,
+            CAST(CASE WHEN n_user = 0 THEN 0 ELSE 2 ** (length(bin(n_user)) - 1) END AS BIGINT) AS band
+        FROM fit)""",
+    """margins AS (
+        SELECT band, count(*) AS n, list(miss ORDER BY miss)[(9 * (count(*) + 1) + 9) // 10] AS margin
+        FROM banded WHERE held_out GROUP BY ROLLUP (band))""",
+    """
+    SELECT request_id, band, coalesce(n, 0) AS n_calibration, expected AS prediction,
+        expected - coalesce(margin, pooled) AS low, expected + coalesce(margin, pooled) AS high
+    FROM banded LEFT JOIN margins USING (band), (SELECT margin AS pooled FROM margins WHERE band IS NULL)
+    WHERE request_id IS NOT NULL""",
+)
+
+POINT_IN_TIME_FEATURES = statement(
+    USABLE,
+    """with_movies AS (
+        SELECT *, count(*) OVER past AS n_past, count(*) OVER past_of_movie AS n_movie, avg(rating) OVER past AS mu,
+            coalesce(sum(rating) OVER past_of_movie - n_movie * mu, 0) / (n_movie + 5) AS b_i
+        FROM usable
+        WINDOW past AS (ORDER BY ts GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+            past_of_movie AS (PARTITION BY movie_id ORDER BY ts GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))""",
+    """
+    SELECT rating_id, rating, n_past, n_movie, count(*) OVER past AS n_user, mu, b_i,
+        coalesce(sum(rating - mu - b_i) OVER past, 0) / (n_user + 5) AS b_u
+    FROM with_movies
+    WINDOW past AS (PARTITION BY user_id ORDER BY ts GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""",
+)
+
 MOVIE_EFFECT = _plain_and_shrunk("movie_id", "b_i")
 
 USER_EFFECT = _plain_and_shrunk("user_id", "b_u")
