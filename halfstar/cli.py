@@ -69,6 +69,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters
     wishes = {"sampling": _sampling(options), "model_dir": options.model}
+    wishes |= {name: getattr(options, name) for name in ("seeds", "coverage", "exact")}
     arguments = {name: value for name, value in wishes.items() if value}
     if refused := sorted(arguments.keys() - accepted.keys()):
         raise SystemExit(f"{options.job} takes no {' and no '.join(refused)}")
@@ -120,6 +121,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--out", help="folder for the job's outputs and its result")
     run.add_argument("--model", help="folder of a saved model to score with, instead of fitting one")
+    run.add_argument("--seeds", type=int, nargs="+", help="seeds under which to repeat the training")
+    run.add_argument("--coverage", type=Fraction, help="share of ratings that a range should hold; 9/10 by default")
+    run.add_argument("--exact", action="store_true", help="search exactly where the default is approximate")
     run.set_defaults(action=_run)
 
     analyse = commands.add_parser("analyse", parents=[common, splits], help="run the whole analysis on raw text files")
