@@ -100,10 +100,15 @@ HARMLESS_FORMATS = (
     "{u0-1}{l1-9}{-|'|/}{u0-1}{l1-9}",
     "{u1-2}{l1-12}{u1}{l1-12}",
     f"{_NAME} {_NAME} {_NAME}",
-    f"{{u0-1}}{{l1-3}}. {_NAME}{{.|,|}} {_NAME}",
-    f"{{u1}}{{l1-3}}{{.|}} {_NAME}",
     "{password|token|secret|phone|call|card|name|contact|email|passport|mobile|dear} {l2-9} {l2-9}",
 )
+# Nearly all capitalised words are no names, so the table has many times more of them without a cue than with one.
+UNCUED_FORMATS = 5 * (
+    f"{{u0-1}}{{l1-4}}{{.|:|}} {_NAME}",
+    f"{{u0-1}}{{l1-4}}{{.|:|}} {_NAME}{{.|}} {_NAME}",
+    f"{{l2-8}} {{l2-3}} {_NAME} {_NAME}",
+    f"{{l2-8}}{{.|}}{{###|***|$$$|!!| -}} {_NAME}{{.|}} {_NAME}",
+)
 
 _FIELD = re.compile(r"\{(?:([a-z])(\d+)(?:-(\d+))?|([^}]*))\}")
 
@@ -112,7 +117,7 @@ def labelled_examples(spark: SparkSession, per_format: int = 12, seed: int = 1)
     """Sentences as ``text``, with their personal data as ``spans`` of ``kind, start, end``."""
     draw = random.Random(seed)
     formats = [(kind, form) for kind, forms in PERSONAL_FORMATS.items() for form in forms]
-    formats += [(None, form) for form in HARMLESS_FORMATS]
+    formats += [(None, form) for form in (*HARMLESS_FORMATS, *UNCUED_FORMATS)]
     rows = [_example(kind, form, draw) for kind, form in formats for _ in range(per_format)]
     return small_table(spark, rows, "text string, spans array<struct<kind: string, start: long, end: long>>")
 
