@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
 
-from halfstar.llm.arrays import bounds_of, from_raw_bytes, raw_bytes
+from halfstar.llm.arrays import from_raw_bytes, raw_bytes
 
 # The normalisation and the word pattern of the vocabularies that are supported.
 NORMALISERS = [

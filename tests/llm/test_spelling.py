@@ -3,7 +3,6 @@
 import random
 from dataclasses import astuple
 
-import pytest
 
 from halfstar.llm import trie_nodes
 from halfstar.llm.spelling import VariantRules, group_variants, letter_runs
