@@ -91,7 +91,7 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
     New configurations come from a knapsack over the dual prices. Those swing widely, so they are drawn towards the
     prices that gave the best lower bound so far (Wentges 1997).
     """
-    programme = _Simplex(np.diag(capacity // sizes), demands)
+    programme = _Simplex(capacity // sizes, demands)
     steady = sizes / capacity
     for _ in range(MAX_PRICINGS):
         if programme.amounts.sum() <= (1 + OPTIMALITY_GAP) * (steady @ demands):
@@ -108,8 +108,9 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
 class _Simplex:
     """The revised simplex method for: use the fewest bins of the ``basis`` configurations that meet the demands."""
 
-    def __init__(self, basis: np.ndarray, demands: np.ndarray) -> None:
-        self.basis, self.inverse = basis, np.linalg.inv(basis.T)
+    def __init__(self, per_bin: np.ndarray, demands: np.ndarray) -> None:
+        # Not np.linalg.inv: threaded OpenBLAS can hang in it once the process has forked to start the JVM.
+        self.basis, self.inverse = np.diag(per_bin), np.diag(1 / per_bin)
         self.prices = self.inverse.sum(axis=0)
         # Equal demands would make the pivots stall, so each is raised by a different sliver of a piece.
         self.amounts = self.inverse @ (demands + np.random.default_rng(0).uniform(1e-4, 1e-3, len(demands)))
