@@ -31,28 +31,32 @@ LEXICON_WORD_BYTES = 64
 
 @dataclass(frozen=True)
 class Codec:
-    """A vocabulary's rules and a compiled ``lexicon``, which the executors know as the file ``file_name``."""
+    """A vocabulary's rules and a compiled ``lexicon``, which the executors know as the file ``file_name``.
 
-    rules: Broadcast
+    The rules are broadcast as their ``fields``, since executors could not unpickle a class of this package.
+    """
+
+    fields: Broadcast
     lexicon: bytes
     file_name: str
 
     @classmethod
     def fit(cls, docs: DataFrame, vocabulary: Vocabulary, max_words: int = LEXICON_WORDS) -> "Codec":
         """Compile the commonest words of all texts. ``max_words`` bounds what is collected, and changes no id."""
-        rules = docs.sparkSession.sparkContext.broadcast(BpeRules.parse(vocabulary.content))
-        texts = project(docs, text="coalesce(text, '')")
-        tallies = map_slices(texts, lambda: partial(_count_words, rules=rules.value), "word binary, n long")
+        rules = BpeRules.parse(vocabulary.content)
+        fields = docs.sparkSession.sparkContext.broadcast(vars(rules))
+        texts, schema = project(docs, text="coalesce(text, '')"), "word binary, n long"
+        tallies = map_slices(texts, lambda: partial(_count_words, rules=BpeRules(**fields.value)), schema)
         counts = settle(summarise(tallies.where(f"length(word) <= {LEXICON_WORD_BYTES}"), "word", n="sum(n)"))
         words = commonest(counts.rows, "word", max_words)["word"].combine_chunks()
-        lexicon = compile_transducer(dict(zip(words.to_pylist(), rules.value.merge(words).to_pylist())))
-        return cls._distribute(docs.sparkSession, rules, lexicon)
+        lexicon = compile_transducer(dict(zip(words.to_pylist(), rules.merge(words).to_pylist())))
+        return cls._distribute(docs.sparkSession, fields, lexicon)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, vocabulary: Vocabulary) -> "Codec":
         """Use a lexicon that ``save`` wrote, with the vocabulary that it was compiled from."""
-        rules = spark.sparkContext.broadcast(BpeRules.parse(vocabulary.content))
-        return cls._distribute(spark, rules, files.read_bytes(spark, path))
+        fields = spark.sparkContext.broadcast(vars(BpeRules.parse(vocabulary.content)))
+        return cls._distribute(spark, fields, files.read_bytes(spark, path))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the lexicon to a new file."""
@@ -66,11 +70,12 @@ class Codec:
         word takes time ``n log n``. Rows are independent, so repeats repeat and an empty table stays empty. Other
         columns pass through, unless they are named like the new ones.
         """
-        rules, file_name = self.rules, self.file_name
+        fields, file_name = self.fields, self.file_name
 
         def encode(texts: pa.Array, lexicon: Transducer) -> Columns:
-            ids = _encode(texts, rules.value, lexicon)
-            return {"ids": ids, "decoded": _spell(ids, rules.value.tokens, " ")} if decoded else {"ids": ids}
+            rules = BpeRules(**fields.value)
+            ids = _encode(texts, rules, lexicon)
+            return {"ids": ids, "decoded": _spell(ids, rules.tokens, " ")} if decoded else {"ids": ids}
 
         schema = "ids array<int>, decoded string" if decoded else "ids array<int>"
         return add_columns(docs, lambda: partial(encode, lexicon=Transducer(SparkFiles.get(file_name))), schema, "text")
@@ -81,24 +86,24 @@ class Codec:
         ``readable`` gives the normalised text instead, with one space between words and U+FFFD for a broken character.
         Null and unknown ids are skipped, and a null list is empty. Other columns pass through.
         """
-        rules = self.rules
+        fields = self.fields
 
         def decode(ids: pa.Array) -> pa.Array:
             if not readable:
-                return _spell(ids, rules.value.tokens, " ")
-            texts = _spell(ids, rules.value.surfaces, b"").to_pylist()
+                return _spell(ids, fields.value["tokens"], " ")
+            texts = _spell(ids, fields.value["surfaces"], b"").to_pylist()
             return pa.array([text.removesuffix(b" ").decode(errors="replace") for text in texts], pa.string())
 
         wrapped = project(rows, doc="struct(*)")
         return unwrap(wrapped.withColumn("decoded", F.arrow_udf(decode, "string")("doc.ids")), decoded="decoded")
 
     @classmethod
-    def _distribute(cls, spark: SparkSession, rules: Broadcast, lexicon: bytes) -> "Codec":
+    def _distribute(cls, spark: SparkSession, fields: Broadcast, lexicon: bytes) -> "Codec":
         """Spark hands an added file to every executor, including those that replace lost ones."""
         folder, file_name = scratch_path(spark), f"lexicon-{uuid4().hex}"
         files.write_bytes(spark, f"{folder}/{file_name}", lexicon)
         spark.sparkContext.addFile(files.qualified(spark, f"{folder}/{file_name}"))
-        return cls(rules, lexicon, file_name)
+        return cls(fields, lexicon, file_name)
 
 
 def _count_words(batch: pa.RecordBatch, rules: BpeRules) -> Columns:
