@@ -16,7 +16,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.frames import project
@@ -24,6 +24,7 @@ from halfstar.llm.arrays import bounds_of, raw_bytes, split_words
 from halfstar.llm.crf import ChainModel, train_chain
 from halfstar.llm.personal_data_rules import Span, digits_of, has_valid_octets, is_card_number, rule_spans
 from halfstar.llm.steps import WORD_PATTERN, Columns, add_columns, annotate, unwrap
+from halfstar.sources import files
 
 # Words that announce personal data, by what they announce.
 CUES = {
@@ -69,6 +70,19 @@ class Tagger:
     model: ChainModel
     labels: list[tuple[str, bool]]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Tagger":
+        """Read a tagger that ``save`` wrote. It labels every text exactly as the saved one did."""
+        saved = files.read_json(spark, path)
+        weights, transitions = (np.array(saved[name], np.float32) for name in ("weights", "transitions"))
+        model = ChainModel(saved["features"], weights, transitions, saved["outside"])
+        return cls(model, [(kind, continues) for kind, continues in saved["labels"]])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the tagger to a new JSON file."""
+        arrays = {"weights": self.model.weights.tolist(), "transitions": self.model.transitions.tolist()}
+        files.write_json(spark, path, {"labels": self.labels, **vars(self.model), **arrays})
+
 
 def train_tagger(examples: DataFrame, max_examples: int = 5000, max_chars: int = 2000) -> Tagger:
     """Train on rows of ``text`` and ``spans`` (``kind, start, end``), such as ``labelled_examples``.
