@@ -37,6 +37,7 @@ class Layout:
     tile_slots: int = 512
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "fields", tuple(self.fields))
         if self.group_by not in self.fields or not 2 <= self.fanout <= self.tile_slots:
             raise ValueError("Group by one of the fields, with a fanout from 2 up to the slots of a tile")
 
@@ -87,7 +88,7 @@ class Manifest:
         """Read a manifest that ``save`` wrote."""
         saved = files.read_json(spark, f"{folder}/manifest.json")
         tables = load_tables(spark, folder)
-        layout = Layout(**saved["layout"] | {"fields": tuple(saved["layout"]["fields"])})
+        layout = Layout(**saved["layout"])
         return cls(layout, saved["root"], RankIndex(tables.pop("containers"), tables.pop("repeats")), **tables)
 
     def save(self, folder: str) -> None:
@@ -120,6 +121,38 @@ class Manifest:
         folded = derive(proved, folded_root=f"aggregate(proof, leaf, {parent})")
         return derive(folded, verified="coalesce(folded_root = root, false)")
 
+    def changes(self, newer: "Manifest") -> DataFrame:
+        """What differs between two versions of a dataset, from their manifests alone. ``verify`` sees no lost rows.
+
+        There is a row of ``group, doc_id, change, n_removed, n_added`` for each id whose rows differ, and ``change`` is
+        ``added``, ``removed`` or ``altered``. A row that moved is removed from one group and added to another. A null
+        id is reported as the largest 64-bit one. Tiles that agree are skipped, so an edit in place costs one tile,
+        while an added or removed row shifts the rest of its group. Raises ``ValueError`` if the layouts differ.
+        """
+        if self.layout != newer.layout:
+            raise ValueError("Only manifests of the same layout can be compared")
+        signed = [derive(self._leaves_unlike(newer), sign="-1"), derive(newer._leaves_unlike(self), sign="1")]
+        balance = summarise(stack(signed), "group", "id", "leaf", n="sum(sign)").where("n != 0")
+        return project(
+            summarise(balance, "group", "id", n_removed="sum(greatest(-n, 0))", n_added="sum(greatest(n, 0))"),
+            group="IF(group = '', NULL, substr(group, 2))",
+            doc_id="id",
+            change="CASE WHEN n_removed = 0 THEN 'added' WHEN n_added = 0 THEN 'removed' ELSE 'altered' END",
+            n_removed="n_removed",
+            n_added="n_added",
+        )
+
+    def _leaves_unlike(self, other: "Manifest") -> DataFrame:
+        """The ``group, id, leaf`` in the tiles that the other manifest lacks. A tile's highest level stands for it."""
+        width, key = self.layout.tile_width, ["group", "tile", f"level_{self.layout.tile_levels - 1}"]
+        own, others = (manifest.tiles.rows.select(key) for manifest in (self, other))
+        unlike = settle(own.join(others.hint("merge"), key, "anti").select("group", "tile"))
+        tiles = self.tiles.rows.join(unlike.lookup, ["group", "tile"])
+        leaves = tiles.selectExpr("group", "tile", "posexplode(level_0) AS (slot, leaf)")
+        ranked = project(leaves, "group", "leaf", rank=f"tile * {width} + slot")
+        ids = self.index.select(unlike.renamed("group", "run").rows, width)
+        return ranked.join(ids.hint("merge"), ["group", "rank"]).drop("rank")
+
 
 def _leaves(docs: DataFrame, layout: Layout) -> DataFrame:
     """Each row's ``leaf``, with a ``group`` and an ``id`` that are never null and sort like the real ones."""

@@ -24,6 +24,8 @@ _WORD_FLAG = f"shiftleft(1L, int(shiftright(id, {WORD_BITS}) & 63))"
 _ID_FLAG = "shiftleft(1L, int(id & 63))"
 _WORDS_BELOW = f"~shiftleft(-1L, int(shiftright(id, {WORD_BITS}) & 63))"
 _IDS_BELOW = "~shiftleft(-1L, int(id & 63))"
+_SET_BITS = "filter(sequence(0, 63), bit -> bit_get({}, bit) = 1)"
+_EXTRA_ROWS = "coalesce(aggregate(extras, 0L, (total, other) -> total + IF({}, other.extra, 0)), 0)"
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class RankIndex:
         placed = project(members, "group", "id", container=_CONTAINER, word=f"shiftright(id, {WORD_BITS})")
         words = summarise(placed, "group", "container", "word", bits=f"bit_or({_ID_FLAG})", n="count(*)")
         packed = {"mask": "bit_or(shiftleft(1L, int(word & 63)))", "by_word": "collect_list((int(word & 63), bits))"}
-        filled = "filter(sequence(0, 63), word -> bit_get(mask, word) = 1)"
+        filled = _SET_BITS.format("mask")
         containers = project(
             derive(summarise(words, "group", "container", n="sum(n)", **packed), by_word="map_from_entries(by_word)"),
             *("group", "container", "n", "mask"),
@@ -65,10 +67,29 @@ class RankIndex:
         """
         found = look_up(derive(rows, container=_CONTAINER), self.containers, "group", "container")
         found = derive(found, word=f"IF(mask & {_WORD_FLAG} != 0, bit_count(mask & {_WORDS_BELOW}), NULL)")
-        extra = "coalesce(aggregate(extras, 0L, (total, other) -> total + IF(other.id < id, other.extra, 0)), 0)"
+        extra = _EXTRA_ROWS.format("other.id < id")
         rank = f"before + directory[word] + bit_count(words[word] & {_IDS_BELOW}) + {extra}"
         return project(found, *rows.columns, "size", rank=f"IF(words[word] & {_ID_FLAG} != 0, {rank}, NULL)")
 
+    def select(self, runs: DataFrame, width: int) -> DataFrame:
+        """The inverse of ``rank``: the ``group, id, rank`` of every member in some distinct runs of ``width`` ranks.
+
+        A run is named by its ``group`` and its number ``run``. Only the containers that reach into one are unpacked.
+        """
+        last = f"before + element_at(directory, -1) + {_EXTRA_ROWS.format('true')} - 1"
+        reached = f"explode(sequence(before div {width}, ({last}) div {width}))"
+        wanted = project(self.containers.rows, "group", "container", run=reached).join(runs, ["group", "run"], "semi")
+        containers = look_up(settle(wanted).rows, self.containers, "group", "container", how="inner")
+        words = containers.selectExpr("*", f"posexplode({_SET_BITS.format('mask')}) AS (word, high)")
+        bits = words.selectExpr("*", f"posexplode({_SET_BITS.format('words[word]')}) AS (n_below, low)")
+        base = f"shiftleft(container - {2 ** (63 - CONTAINER_BITS)}L, {CONTAINER_BITS})"
+        ids = derive(bits, id=f"{base} + shiftleft(high, {WORD_BITS}) + low")
+        rank = "before + directory[word] + n_below"
+        first = f"greatest({rank} + {_EXTRA_ROWS.format('other.id < id')}, run * {width})"
+        last = f"least({rank} + {_EXTRA_ROWS.format('other.id <= id')}, run * {width} + {width - 1})"
+        within = derive(ids, first=first, last=last).where("first <= last")
+        return project(within, "group", "id", rank="explode(sequence(first, last))")
+
 
 def _with_offsets(entries: DataFrame, n_bits: int) -> DataFrame:
     """Add the members ``before`` each entry, and its group's ``size``. The entries differ in their last ``n_bits``."""

@@ -1,6 +1,8 @@
 """The manifest against trees built from sorted lists, and ranks against counting."""
 
 import random
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -61,6 +63,36 @@ def test_ranks_of_dense_sparse_and_repeated_ids(spark):
         (group, own, len(groups[group]), groups[group].index(own)) for group, own in members
     )
 
+    runs = [(group, run) for group in "abc" for run in range(70) if run % 5 != 4]
+    assert bag(index.select(small_table(spark, runs, "group string, run long"), 75)) == bag(
+        (group, own, rank) for group in groups for rank, own in enumerate(groups[group]) if (group, rank // 75) in runs
+    )
+
+
+def changes_by_counting(old, new):
+    def surplus(rows, others):
+        unmatched = (bag(rows) - bag(others)).elements()
+        return Counter((lang, 2**63 - 1 if doc_id is None else doc_id) for doc_id, _, lang, *_ in unmatched)
+
+    removed, added = surplus(old, new), surplus(new, old)
+    kinds = {(True, True): "altered", (True, False): "removed", (False, True): "added"}
+    return bag((*key, kinds[key in removed, key in added], removed[key], added[key]) for key in removed | added)
+
+
+def test_changes_name_every_lost_new_moved_and_edited_row(spark, no_broadcasts):
+    odd = [(doc_id, text, "de", None, None) for doc_id, text in ODD_TEXTS]
+    rows, copies = documents(), [(77_777, "copy", "en", None, None)]
+    edited = [(doc_id, text + "!" * (doc_id % 50 == 0), *rest) for doc_id, text, *rest in rows[3:-1]]
+    old = [*rows, *odd, *copies * 150]
+    new = [*edited, (*rows[0][:2], "fr", *rows[0][3:]), *odd[2:9], *odd[-2:], *copies * 70, (-9000, "", "", "web", 0)]
+    before, after = (Manifest.build(table(spark, own, DOCUMENTS), Layout(tile_slots=64)) for own in (old, new))
+    found = bag(before.changes(after))
+    assert found == changes_by_counting(old, new) and {row[2] for row in found} == {"added", "removed", "altered"}
+    assert before.changes(before).isEmpty()
+
+    with pytest.raises(ValueError):
+        before.changes(replace(after, layout=Layout()))
+
 
 def test_the_group_must_be_part_of_the_leaf():
     with pytest.raises(ValueError):
