@@ -7,19 +7,24 @@ skips is the one that closes with a letter inserted. No candidate needs checking
 letter of the alphabet, and its members are counted and compared without being paired.
 """
 
+import re
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfstar.frames import derive, project, stack, summarise
 from halfstar.llm.joins import look_up
-from halfstar.llm.steps import Table, settle
+from halfstar.llm.steps import DOCUMENT_KEY, Columns, Table, annotate, beside, keyed_texts, settle, unwrap
 from halfstar.llm.trie_nodes import with_shared_path
 from halfstar.operators.ranking import number_rows
 
 LETTER_RUN = "[A-Za-zÀ-ÿ]+"
 
+_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
+_UPPER = str.maketrans(ascii_lowercase, ascii_uppercase)
+
 
 @dataclass(frozen=True)
 class VariantRules:
@@ -37,12 +42,12 @@ class VariantRules:
             raise ValueError("A form must be commoner than its variants, and a word needs a letter")
 
 
-def letter_runs(docs: DataFrame) -> DataFrame:
+def letter_runs(docs: DataFrame, *kept: str) -> DataFrame:
     """One row of ``doc_id, word`` per run of Latin letters in each whole text, with A-Z in lower case.
 
-    A null or empty text has none. Repeated rows count again, ids play no part, and other columns are ignored.
+    A null or empty text has none. Repeated rows count again, ids play no part, and only ``kept`` columns follow.
     """
-    runs = project(docs, "doc_id", word=f"explode(regexp_extract_all(text, '{LETTER_RUN}', 0))")
+    runs = project(docs, "doc_id", *kept, word=f"explode(regexp_extract_all(text, '{LETTER_RUN}', 0))")
     # On ASCII, lower() does the same as the far slower translate().
     lowered = f"translate(word, '{ascii_uppercase}', '{ascii_lowercase}')"
     return derive(runs, word=f"IF(octet_length(word) = length(word), lower(word), {lowered})")
@@ -66,6 +71,39 @@ def group_variants(occurrences: DataFrame, rules: VariantRules = VariantRules())
     return project(grouped, "word", "form", "root", "n", n_near="coalesce(n_near, 0)", form_n="form_n")
 
 
+def respell(docs: DataFrame, variants: DataFrame) -> DataFrame:
+    """Replace each variant in each whole ``text`` by its ``root`` from ``group_variants``, and add ``n_respelled``.
+
+    A word in capitals stays so, and so does a first capital; only A-Z change case. All else is left as it is. A null
+    text becomes empty, and a very long one is held whole. Repeated rows repeat, null is an id like any other, and an
+    empty table stays empty. Other columns pass through, except that one named ``n_respelled`` is replaced.
+    """
+    roots = settle(variants.where("root != word").select("word", "root"))
+    found = look_up(letter_runs(keyed_texts(docs), "digest"), roots, "word", how="inner")
+    pairs = settle(summarise(found, *DOCUMENT_KEY, pairs="concat_ws(' ', collect_set(concat(word, ':', root)))"))
+    schema, inputs = "text string, n_respelled long", ("coalesce(doc.text, '')", "coalesce(pairs, '')")
+    respelled = annotate(beside(docs, pairs.lookup), lambda: _respell_texts, schema, *inputs)
+    return unwrap(respelled, text="text", n_respelled="n_respelled")
+
+
+def _respell_texts(texts: pa.Array, pair_lists: pa.Array) -> Columns:
+    results, counts = [], []
+    for text, pairs in zip(texts.to_pylist(), pair_lists.to_pylist()):
+        roots = dict(pair.split(":") for pair in pairs.split())
+        parts = re.split(f"({LETTER_RUN})", text) if roots else [text]
+        places = [place for place in range(1, len(parts), 2) if parts[place].translate(_LOWER) in roots]
+        for place in places:
+            parts[place] = _cased_like(parts[place], roots[parts[place].translate(_LOWER)])
+        results.append("".join(parts))
+        counts.append(len(places))
+    return {"text": results, "n_respelled": counts}
+
+
+def _cased_like(model: str, word: str) -> str:
+    n_capitals = len(word) if model.isupper() else int(model[0].isupper())
+    return word[:n_capitals].translate(_UPPER) + word[n_capitals:]
+
+
 def _neighbourhoods(words: Table) -> DataFrame:
     """Each ``word_no`` with neighbours: their number, and the ``best`` among them and itself."""
     frame = "OVER (PARTITION BY prefix, suffix)"

@@ -3,12 +3,11 @@
 import random
 from dataclasses import astuple
 
-
 from halfstar.llm import trie_nodes
-from halfstar.llm.spelling import VariantRules, group_variants, letter_runs
+from halfstar.llm.spelling import VariantRules, group_variants, letter_runs, respell
 from halfstar.llm.steps import settle
 from tests.llm import plain
-from tests.llm.corpus import ODD_TEXTS, bag, table
+from tests.llm.corpus import ODD_TEXTS, bag, has_own_columns, table
 
 
 def assert_exact(spark, words, rules):
@@ -52,3 +51,18 @@ def test_nodes_and_prefixes_match_one_to_one_across_ranges(spark):
     assert len(pairs) == len(dict(pairs)) == len({node for _, node in pairs})
     for word, path in rows:
         assert len(path) > len(word) or sum(other.startswith(word[: len(path)]) for other in words) == 1
+
+
+def test_respelling_changes_only_the_variants_and_keeps_their_capitals(spark, no_broadcasts):
+    # Misspelt on purpose.
+    mended = {
+        "Seperate, SEPERATE\nseperate_2 seperately 🙂": ("Separate, SEPARATE\nseparate_2 seperately 🙂", 3),
+        "sepErates: rèsumés": ("separate: résumés", 2),
+    }
+    rows = [*((doc_id, text) for text in mended for doc_id in (1, 1, None)), (2, "Separate résumés"), *ODD_TEXTS]
+    words = table(spark, [(0, "separate " * 100 + "seperate " * 10 + "seperates " + "résumés " * 10 + "rèsumés")])
+    variants = group_variants(letter_runs(words), VariantRules(min_count=1))
+    found = respell(table(spark, rows).selectExpr("*", "'own' AS n_respelled"), variants).collect()
+    expected = [(doc_id, *mended.get(text, (text or "", 0))) for doc_id, text in rows]
+    assert bag((row.doc_id, row.text, row.n_respelled) for row in found) == bag(expected)
+    assert all(map(has_own_columns, found)) and respell(table(spark, []), variants).isEmpty()
