@@ -1,20 +1,20 @@
 """Exact search for the highest inner products, by tiled matrix products.
 
-Queries are dealt into blocks and candidates into shards, both of bounded size. A task multiplies one block with
-one shard, tile by tile, and keeps ``k`` candidates per query by partial selection. The lists of a query are then
-merged along a tree, so no task sees more than ``fan_in`` of them.
+The candidates are stored once and then stay where they are. Queries are dealt into blocks of bounded size, and one
+block at a time is broadcast. A task streams its candidates past the block in shards, multiplies tile by tile, and
+keeps ``k`` candidates per query by partial selection. The tasks' lists of a query are then merged along a tree, so no
+task sees more than ``fan_in`` of them.
 
-Blocks take turns, and each stores its finished lists before the next starts. So the shuffle files on disk stay
-proportional to the candidates however many queries there are, and a lost executor costs no finished block.
+Each block stores its finished lists before the next starts, so a lost executor costs no finished block.
 """
 
 import math
-from functools import partial
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from halfstar.frames import derive, measure, project, stack, summarise
 from halfstar.llm.arrays import bounds_of, ranges
@@ -27,7 +27,7 @@ _NO_SCORE = np.iinfo(np.int64).min
 _LARGEST_SCORE = np.iinfo(np.int64).max
 _QUERY = ("query_id", "digest")
 # A hit holds the complement of the id, so that descending order puts the smaller id first in a tie.
-_LIST_SCHEMA = "query_id long, digest long, node long, hits array<struct<score: long, not_id: long>>"
+_LIST_SCHEMA = "query_id long, digest long, hits array<struct<score: long, not_id: long>>"
 
 
 def quantise(embeddings: DataFrame, steps: int) -> DataFrame:
@@ -49,17 +49,19 @@ def top_k_search(
     query rows are one query, while repeated candidates each take a rank. Scores beyond 64 bits are held at the
     largest such value. A query without candidates has no rows.
     """
-    queries = settle(derive(_complete(queries).distinct(), digest="xxhash64(vector)")).rows
-    candidates = settle(summarise(_complete(candidates), "vec_id", "vector", n_rows="count(*)")).rows
-    n_blocks, n_shards = (_count_blocks(side, block_components) for side in (queries, candidates))
-    n_shards = max(n_shards, candidates.sparkSession.sparkContext.defaultParallelism)
-    shards = _by_shard(candidates, f"pmod(xxhash64(vec_id, vector), {n_shards})", n_shards)
-
-    def search(block: int) -> DataFrame:
-        asking = queries.where(f"pmod(xxhash64(vec_id, vector), {n_blocks}) = {block}")
-        copied = _by_shard(asking, f"explode(sequence(0L, {n_shards - 1}))", n_shards)
-        found = copied.cogroup(shards).applyInArrow(partial(_search_shard, k=k), _LIST_SCHEMA)
-        return settle(_merge_lists(found, n_shards, k, fan_in)).rows
+    context = candidates.sparkSession.sparkContext
+    asking = settle(derive(_complete(queries).distinct(), digest="xxhash64(vector)"))
+    n_blocks = math.ceil(asking.n_rows / _rows_per_block(asking.rows, block_components)) or 1
+    candidates = _stored_for_all_cores(_complete(candidates))
+    shard_rows, n_tasks = _rows_per_block(candidates, block_components), candidates.rdd.getNumPartitions()
+
+    def search(number: int) -> DataFrame:
+        block = context.broadcast(asking.rows.where(f"pmod(xxhash64(vec_id, digest), {n_blocks}) = {number}").toArrow())
+        found = candidates.mapInArrow(lambda rows: _top_lists(block.value, _shards(rows, shard_rows), k), _LIST_SCHEMA)
+        try:
+            return settle(_merge_lists(derive(found, node="spark_partition_id()"), n_tasks, k, fan_in)).rows
+        finally:
+            block.destroy()
 
     lists = stack(map(search, range(n_blocks)))
     hits = lists.selectExpr("query_id", "posexplode(hits) AS (place, hit)")
@@ -71,14 +73,15 @@ def _complete(vectors: DataFrame) -> DataFrame:
     return project(usable, vec_id="bigint(vec_id)", vector="CAST(vector AS array<bigint>)")
 
 
-def _count_blocks(vectors: DataFrame, block_components: int) -> int:
-    components = measure(vectors, n="count(*) * (max(size(vector)) + 1)").n
-    return math.ceil((components or 1) / block_components)
+def _rows_per_block(vectors: DataFrame, block_components: int) -> int:
+    """How many rows fit a block, each with its id and padded to the longest."""
+    return max(block_components // measure(vectors, width="coalesce(max(size(vector)), 0) + 1").width, 1)
 
 
-def _by_shard(vectors: DataFrame, shard: str, n_shards: int) -> GroupedData:
-    """A fixed number of tasks: the products cost far more than their input's size, by which Spark would merge them."""
-    return derive(vectors, shard=shard).repartition(n_shards, "shard").groupBy("shard")
+def _stored_for_all_cores(vectors: DataFrame) -> DataFrame:
+    """Products cost far more than reading, so a table too small to give every core a task is dealt out first."""
+    rows, n_cores = settle(vectors).rows, vectors.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= n_cores else settle(rows.repartition(n_cores)).rows
 
 
 def _merge_lists(lists: DataFrame, n_nodes: int, k: int, fan_in: int) -> DataFrame:
@@ -89,10 +92,34 @@ def _merge_lists(lists: DataFrame, n_nodes: int, k: int, fan_in: int) -> DataFra
     return lists
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    """The top list of each query of a block within one shard."""
+def _shards(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Cut a stream anew into tables of ``n_rows``. The last may be shorter, but none is empty."""
+    pending = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*pending, batch])
+        n_full = len(rows) - len(rows) % n_rows
+        yield from (rows.slice(start, n_rows) for start in range(0, n_full, n_rows))
+        pending = rows.slice(n_full).to_batches() if n_full < len(rows) else []
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
+def _top_lists(block: pa.Table, shards: Iterable[pa.Table], k: int) -> Iterator[pa.RecordBatch]:
+    """The top list of each query of a block within all shards of one task."""
+    best = np.zeros((2, len(block), 0), np.int64)
+    for shard in shards:
+        scores, ids = rivals = np.concatenate([best, _search_shard(block, shard, k)], axis=2)
+        best = np.take_along_axis(rivals, np.lexsort((ids, ~scores))[None, :, :k], axis=2)
+    scores, ids = best
+    found = scores != _NO_SCORE
+    hits = pa.StructArray.from_arrays([scores[found], ~ids[found]], ["score", "not_id"])
+    lists = pa.ListArray.from_arrays(bounds_of(found.sum(axis=1)), hits)
+    yield from pa.table({"query_id": block["vec_id"], "digest": block["digest"], "hits": lists}).to_batches()
+
+
+def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The scores and ids of each query's best candidates within one shard."""
     shard = shard.sort_by("vec_id")
-    shard = shard.take(np.repeat(np.arange(len(shard)), np.minimum(shard["n_rows"].to_numpy(), k)))
     query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
     left, right = _exact_operands(block["vector"], shard["vector"])
     columns = np.zeros((len(block), min(k, len(shard))), np.int64)
@@ -100,15 +127,12 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     first_own = np.searchsorted(ids, query_ids)
     n_own = np.searchsorted(ids, query_ids, "right") - first_own
     height = math.ceil(TILE_SCORES / max(len(shard), k * STRIP_COLUMNS))
-    for top in range(0, len(block) if len(shard) else 0, height):
+    for top in range(0, len(block), height):
         rows = slice(top, top + height)
         tile = left[rows] @ right.T
         tile[np.repeat(np.arange(len(tile)), n_own[rows]), ranges(first_own[rows], n_own[rows])] = -math.inf
         columns[rows], scores[rows] = _best_of_tile(tile, columns.shape[1])
-    found = scores != _NO_SCORE
-    hits = pa.StructArray.from_arrays([scores[found], ~ids[columns[found]]], ["score", "not_id"])
-    lists = pa.ListArray.from_arrays(bounds_of(found.sum(axis=1)), hits)
-    return pa.table({"query_id": query_ids, "digest": block["digest"], "node": block["shard"], "hits": lists})
+    return scores, ids[columns]
 
 
 def _best_of_tile(tile: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

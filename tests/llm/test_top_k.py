@@ -8,6 +8,7 @@ import pytest
 
 from halfstar.llm.top_k import quantise, top_k_search
 from tests.llm.corpus import bag, table
+from tests.task_loads import watched_tasks
 
 
 def embeddings():
@@ -50,3 +51,14 @@ def test_search_is_exact(spark, case):
     vectors = quantise(table(spark, rows, "vec_id long, embedding array<float>"), 256).selectExpr("*", "0 AS shard")
     found = top_k_search(vectors.where("vec_id % 10 = 0"), vectors, 5, block_components, fan_in=3)
     assert bag(found) == bag(brute_force(rows, 5))
+
+
+def test_more_query_blocks_do_not_shuffle_the_candidates_again(spark):
+    vector = "transform(sequence(1, 15), place -> xxhash64(id, place) % 100) AS vector"
+    vectors, results, shuffled = spark.range(5000).selectExpr("id AS vec_id", vector), [], []
+    for block_components in (2**19, 16 * 5):
+        with watched_tasks(spark) as loads:
+            results.append(bag(top_k_search(vectors.where("vec_id % 250 = 0"), vectors, 5, block_components)))
+        shuffled.append(loads.shuffled_rows)
+    assert results[0] == results[1] and len(results[0]) == 20 * 5
+    assert shuffled[0] == shuffled[1] < 1.1 * 5000
