@@ -5,7 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from halfstar.frames import derive, project, small_table, summarise
+from halfstar.frames import derive, project, small_table, stack, summarise
 from halfstar.functions import calendar
 from halfstar.functions.genres import single_genres
 from halfstar.functions.numeric import array_of, comparable, double, map_of, power_of_two_band, rmse
@@ -14,10 +14,14 @@ from halfstar.models.effects import FULL_MODEL, MOVIE, UNSHRUNK, USER, Shrinkage
 from halfstar.models.fitting import ALL_ROWS, EffectFits, Splits
 from halfstar.operators.charts import LIST_LENGTH
 from halfstar.operators.sampling import SEED
-from halfstar.sources.workspace import stored_with
+from halfstar.sources.workspace import checkpointed, stored_with
 
 N_RESAMPLES = 200
 MIN_ROWS_TO_RESAMPLE = 100
+# This many years share the passes of one fit. Wrong clocks can name any number of years.
+YEARS_PER_FIT = 32
+
+_BACKTEST_SCHEMA = "test_year int, n_train bigint, n_test bigint, n_cold bigint, naive_rmse double, rmse double"
 
 
 def bootstrap_error(predicted: DataFrame, n_resamples: int = N_RESAMPLES, seed: int = SEED) -> DataFrame:
@@ -86,11 +90,16 @@ def errors_by_support(train: DataFrame, validation: DataFrame, shrunk: Shrinkage
 
 def backtest_by_year(ratings: DataFrame, variant: Shrinkage = FULL_MODEL) -> DataFrame:
     """Predict each year but the first from all years before it; an unseen level counts as zero."""
-    rows, figures = stored_with(derive(ratings, year=calendar.year("ts")), years="collect_set(year)")
-    test_years = sorted(figures["years"])[1:]
-    if not test_years:
-        schema = "test_year int, n_train bigint, n_test bigint, n_cold bigint, naive_rmse double, rmse double"
-        return small_table(ratings.sparkSession, [], schema)
+    rows, figures = stored_with(derive(ratings, year=calendar.year("ts")), first="coalesce(min(year), 0)")
+    years, last = rows.select("year").distinct().orderBy("year"), figures["first"]
+    results = [small_table(ratings.sparkSession, [], _BACKTEST_SCHEMA)]
+    while test_years := [row.year for row in years.where(f"year > {last}").take(YEARS_PER_FIT)]:
+        last = test_years[-1]
+        results.append(checkpointed(_backtest(rows.where(f"year <= {last}"), test_years, variant)))
+    return stack(results)
+
+
+def _backtest(rows: DataFrame, test_years: list[int], variant: Shrinkage) -> DataFrame:
     fits = EffectFits(rows, [variant], Splits(test_years, "year < split"))
     tests = fits.with_sums(derive(rows.where(f"year >= {test_years[0]}"), split="year"))
     years = summarise(
