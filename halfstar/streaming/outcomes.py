@@ -3,16 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.frames import derive, project, stack
+from halfstar.frames import derive, measure, project, stack, summarise
 from halfstar.functions.calendar import DAY
-from halfstar.sources.batched import UpsertTable
+from halfstar.functions.validity import IS_USABLE
+from halfstar.operators.grid_join import grid_join
+from halfstar.operators.lookup import Lookup, attach
+from halfstar.sources.batched import AppendTable, UpsertTable
+from halfstar.sources.landing import Relay
 from halfstar.sources.outputs import Output
-from halfstar.streaming.job import CATCH_UP, StreamJob, Trigger, usable_events
+from halfstar.sources.workspace import checkpointed
+from halfstar.streaming.job import CATCH_UP, StreamJob, Trigger, computed_once
 
 MATCH_WINDOW = DAY
-LANES = 3
+# More requests, or more ratings, of one user, movie and day in one batch are a flood. No result depends on it.
+FLOOD_ROWS = 32
 
 _PERIOD = f"(ts div {MATCH_WINDOW} - int(ts % {MATCH_WINDOW} < 0))"
+_KEY = ["user_id", "movie_id", "period"]
+_ARRIVAL_SCHEMA = (
+    "user_id bigint, movie_id bigint, period bigint, is_request boolean, arrival_id bigint, ts bigint, rating double, "
+    "flood string"
+)
+# The columns that each side gives to a pair. A stand-in has only its flood.
+_REQUEST = {"request_flood": "flood", "request_id": "arrival_id", "asked_ts": "ts"}
+_EVENT = {"event_flood": "flood", "event_id": "arrival_id", "rated_ts": "ts", "rating": "rating"}
 
 
 class RequestOutcomes(StreamJob):
@@ -22,15 +36,15 @@ class RequestOutcomes(StreamJob):
     an outer join, which waits for one. Instead a request is stored as unanswered at once, and its first match
     withdraws that row. The day is part of the join key, so a pair's requests meet only its nearby ratings.
 
-    Each side is dealt into ``lanes`` by its id and copied to every lane of the other side. One flooded user, movie
-    and day thus spreads over ``lanes`` squared keys, for ``lanes`` times the state. A folder keeps its number.
+    A first query counts every key in each batch. It sets the rows of ``floods`` aside, and hands the join one stand-in
+    for each. So a key adds at most ``FLOOD_ROWS`` a side and batch to the state, and no other key pays for a flood.
+    A matched stand-in is replaced by its rows in a ``grid_join``, which spreads them over all tasks.
     """
 
-    def __init__(self, out: Output, trigger: Trigger = CATCH_UP, lanes: int = LANES) -> None:
+    def __init__(self, out: Output, trigger: Trigger = CATCH_UP) -> None:
         super().__init__(out, trigger)
-        if not out.versions("layout").committed():
-            out.report("layout", lanes=lanes)
-        self._lanes = out.read_report("layout")["lanes"]
+        self._screened = Relay(out.spark, out.path("screened"), _ARRIVAL_SCHEMA)
+        self.floods = AppendTable(out, "floods", _ARRIVAL_SCHEMA)
         self.outcomes = UpsertTable(
             out,
             "outcomes",
@@ -41,25 +55,50 @@ class RequestOutcomes(StreamJob):
         )
 
     def start(self, requests: DataFrame, feed: DataFrame) -> list[StreamingQuery]:
-        """Follow the scoring requests and the rating feed."""
-        pair = ["user_id", "movie_id"]
-        complete = requests.dropna()
-        periods = f"explode(array({_PERIOD}, {_PERIOD} + 1))"
-        asked = project(complete, "request_id", *pair, asked_ts="ts", period=periods)
-        rated = project(usable_events(feed), "event_id", *pair, "rating", "ts", period=_PERIOD)
-        every_lane = f"explode(sequence(0L, {self._lanes - 1}))"
-        asked = derive(asked, request_lane=f"pmod(xxhash64(request_id), {self._lanes})", event_lane=every_lane)
-        rated = derive(rated, request_lane=every_lane, event_lane=f"pmod(xxhash64(event_id), {self._lanes})")
-        joined = asked.join(rated, [*pair, "period", "request_lane", "event_lane"])
-        nearby = derive(joined, delay_seconds="ts - asked_ts")
-        matches = nearby.where(f"delay_seconds BETWEEN 0 AND {MATCH_WINDOW}")
-        news = stack([matches.select("request_id", "event_id", "rating", "delay_seconds"), complete[["request_id"]]])
-        return [self._for_each_batch("outcomes", news, self._store)]
+        """Follow the scoring requests and the rating feed. To catch up, the join starts once all is screened."""
+        asked = project(requests.dropna(), "user_id", "movie_id", "ts", arrival_id="request_id")
+        rated = project(feed.where(IS_USABLE), "user_id", "movie_id", "ts", "rating", arrival_id="event_id")
+        arrivals = derive(stack([asked, rated]), is_request="rating IS NULL", period=_PERIOD)
+        screening = self._for_each_batch("screening", arrivals, self._screen)
+        if "processingTime" not in self.trigger:
+            screening.awaitTermination()
+        return [screening, self._for_each_batch("matching", _requests_and_pairs(self._screened.stream()), self._store)]
 
     def read(self) -> DataFrame:
         """One row per match, and one with nulls for each request that has none yet."""
         return self.outcomes.read().where("NOT withdrawn").drop("outcome", "withdrawn")
 
-    def _store(self, news: DataFrame, batch_id: int) -> None:
-        keyed = derive(news, outcome="explode(array_compact(array('none', string(event_id))))")
-        self.outcomes.upsert(derive(keyed, withdrawn="outcome = 'none' AND event_id IS NOT NULL"), batch_id)
+    def _screen(self, batch: DataFrame, batch_id: int) -> None:
+        """A flood is committed before its stand-in. A copy in a later batch only finds the same matches again."""
+        name = f"concat_ws(':', {batch_id}, is_request, {', '.join(_KEY)})"
+        with computed_once(derive(batch.distinct(), flood=name)) as arrivals:
+            crowded = summarise(arrivals, *_KEY, "is_request", n="count(*)").where(f"n > {FLOOD_ROWS}")
+            stand_ins = Lookup.of_query(derive(crowded, flood=name), "flood")
+            marked = attach(arrivals, stand_ins.giving(n="n"))
+            if not stand_ins.is_empty:
+                self.floods.append(marked.where("n IS NOT NULL").drop("n"), batch_id)
+            self._screened.deliver(stack([marked.where("n IS NULL").drop("flood"), stand_ins.rows]).drop("n"), batch_id)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch) as news:
+            pairs = self._unfolded(self._unfolded(news, "request_flood", _REQUEST), "event_flood", _EVENT)
+            timed = project(pairs, "request_id", "event_id", "rating", delay_seconds="rated_ts - asked_ts")
+            kept = timed.where(f"event_id IS NULL OR delay_seconds BETWEEN 0 AND {MATCH_WINDOW}")
+            keyed = derive(kept, outcome="explode(array_compact(array('none', string(event_id))))")
+            self.outcomes.upsert(derive(keyed, withdrawn="outcome = 'none' AND event_id IS NOT NULL"), batch_id)
+
+    def _unfolded(self, news: DataFrame, flood: str, side: dict[str, str]) -> DataFrame:
+        """Replace one side's stand-ins by their rows. Only the batches that they came in are read."""
+        if not (batch_ids := measure(news, ids=f"collect_set(bigint(split_part({flood}, ':', 1)))").ids):
+            return news
+        stand_ins = news.where(f"{flood} IS NOT NULL").drop(*side.keys() - {flood})
+        members = project(self.floods.read(batch_ids), **side)
+        return stack([news.where(f"{flood} IS NULL"), checkpointed(grid_join(stand_ins, members, flood))])
+
+
+def _requests_and_pairs(arrivals: DataFrame) -> DataFrame:
+    """Each request alone, and with every rating of its user and movie on its day or the next."""
+    asked = project(arrivals.where("is_request"), *_KEY, **_REQUEST)
+    rated = project(arrivals.where("NOT is_request"), *_KEY, **_EVENT)
+    pairs = derive(asked, period="explode(array(period, period + 1))").join(rated, _KEY)
+    return stack([pairs, asked]).drop(*_KEY)

@@ -11,6 +11,7 @@ from halfstar.frames import project, small_table
 from halfstar.models.fitting import fit_additive
 from halfstar.models.neighbours import NeighbourModel
 from halfstar.models.residuals import Residuals
+from halfstar.operators import grid_join
 from halfstar.operators.copies import thin_copies
 from halfstar.plans import replays, replays_sql
 from halfstar.plans.inputs import Inputs
@@ -224,16 +225,29 @@ def test_a_stop_between_the_two_tables_of_the_user_effects_doubles_nothing(
     assert_same_table(job.read(), run_sql(sample_dir, replays_sql.STREAM_USER_EFFECT))
 
 
-def test_one_flooded_user_movie_and_day_spreads_over_the_state(spark, tmp_path):
+def test_floods_stay_out_of_the_state_and_lose_no_match(spark, tmp_path, no_broadcasts, monkeypatch):
     out = Output(spark, str(tmp_path / "out"))
-    floods = {
-        "score_requests": [(number, 1, 2, NOON) for number in range(40)],
-        "rating_feed": [(number, 1, 2, 3.0, NOON, instant(NOON)) for number in range(40)],
-    }
-    for table, rows in floods.items():
-        land(as_table(table, rows), tmp_path / table, "all")
+    monkeypatch.setattr(grid_join, "CELL_SIDE", 20)
+    # One user and movie. Each side comes as a flood and as a trickle, on either side of midnight.
+    requests = [(number, 1, 2, NOON + 300 * number) for number in range(200)]
+    feed = [(number, 1, 2, 3.0, NOON + 700 * number, instant(NOON)) for number in range(200)]
+    deliveries = [(requests[5:], feed[:5]), (requests[:5], feed[3:] * 2)]
+
+    def streams():
+        return [stream_table(spark, str(tmp_path / table), table) for table in REQUESTS + FEED]
+
+    for table, rows in zip(REQUESTS + FEED, deliveries[0]):
+        land(as_table(table, rows), tmp_path / table, "first")
+    stopped = RequestOutcomes(out, trigger={"processingTime": "1 second"})
+    stopped.outcomes.upsert = Mock(side_effect=OSError("power cut"))
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        stopped.run(*streams())
+    for table, rows in zip(REQUESTS + FEED, deliveries[1]):
+        land(as_table(table, rows), tmp_path / table, "second")
     job = RequestOutcomes(out)
-    job.run(*(stream_table(spark, str(tmp_path / table), table) for table in floods))
-    assert job.read().count() == 40 * 40
-    state = spark.read.format("statestore").load(out.path("_checkpoints/outcomes"), joinSide="right")
-    assert state.select("partition_id").distinct().count() > 1
+    job.run(*streams())
+
+    data_dir = write_tables(tmp_path, score_requests=requests, rating_feed=feed)
+    assert_same_table(job.read(), run_sql(data_dir, replays_sql.STREAM_REQUEST_OUTCOMES))
+    for side in ("left", "right"):
+        assert spark.read.format("statestore").load(out.path("_checkpoints/matching"), joinSide=side).count() < 30
