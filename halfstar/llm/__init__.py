@@ -10,7 +10,7 @@
 ``mixing``           Repeats or thins out sources to reach target weights.
 ``packing``          Packs tokenised documents into sequences of a fixed length.
 ``top_k``            Exact inner-product search.
-``manifest``         Commits to a dataset with a Merkle tree, and verifies rows against it.
+``manifest``         Commits to a dataset with a Merkle tree, verifies rows against it, and compares versions.
 ``bpe``              Turns texts into token ids and back, through a compiled lexicon of frequent words.
 ``spelling``         Maps rare spellings to common ones that lie one edit away.
 ``queries``          Each of these as a job over a folder of tables.

@@ -9,9 +9,12 @@ sharded by content: ``anchors`` cuts it into segments, such that equal windows a
 3. An unmarked window can still repeat one in another shard. The segments whose anchor is left in several shards are
    therefore gathered by anchor and indexed again, which makes the result exact.
 4. Only an anchor with more of them than an index holds has its equal segments folded, and is cut with longer anchors.
+
+Whole texts meet two tables: their suspect stretches, and their marks. Either these are small and broadcast, or the
+texts are shuffled once, onto a ``Shelf``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -37,9 +40,11 @@ from halfstar.llm.arrays import (
 )
 from halfstar.llm.joins import look_up
 from halfstar.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
+from halfstar.llm.shelf import Shelf
 from halfstar.llm.steps import (
     DOCUMENT_KEY,
     Columns,
+    Table,
     annotate,
     beside,
     keyed_texts,
@@ -94,17 +99,30 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     but is indexed in pieces. ``kept`` is binary because a span may end within a character. Other columns pass
     through, unless they are named like the new ones. An empty table stays empty.
     """
-    edges = "flatten(collect_list(array(start, stop)))"
-    marks = settle(summarise(stack(find_repeats(docs, passages)), *DOCUMENT_KEY, edges=edges))
+    suspects = _suspects(docs, passages)
+    docs_beside = _joiner(docs, suspects)
+    repeats = _search(_suspect_texts(docs_beside(suspects), suspects), passages)
+    marks = settle(summarise(stack(repeats), *DOCUMENT_KEY, edges="flatten(collect_list(array(start, stop)))"))
     cut = partial(_cut_out, window=passages.window)
-    result = annotate(beside(docs, marks.lookup), lambda: cut, _RESULT_SCHEMA, "coalesce(doc.text, '')", "edges")
+    result = annotate(docs_beside(marks), lambda: cut, _RESULT_SCHEMA, "coalesce(doc.text, '')", "edges")
     return unwrap(result, kept="kept", removed="removed")
 
 
 def find_repeats(docs: DataFrame, passages: Passages = Passages()) -> Repeats:
     """The windows of each document that also start earlier in the corpus."""
+    suspects = _suspects(docs, passages)
+    return _search(_suspect_texts(beside(docs.select("doc_id", "text"), suspects.lookup), suspects), passages)
+
+
+def _joiner(docs: DataFrame, first: Table) -> Callable[[Table], DataFrame]:
+    """A way to join the rows to two per-document tables, such that their texts are shuffled at most once."""
+    return (lambda facts: beside(docs, facts.lookup)) if first.is_small else Shelf.of(docs).beside
+
+
+def _search(texts: DataFrame, passages: Passages) -> Repeats:
+    """The repeats among the suspect stretches of some texts."""
     extract, order = partial(_suspect_pieces, passages=passages), ["anchor", *DOCUMENT_KEY, "start"]
-    pieces = map_slices(_suspect_texts(docs, passages), lambda: extract, f"{_STRETCH_SCHEMA}, anchor long")
+    pieces = map_slices(texts, lambda: extract, f"{_STRETCH_SCHEMA}, anchor long")
     in_order = settle(pieces).rows.repartitionByRange(*order).sortWithinPartitions(*order)
     search = partial(_search_pieces, window=passages.window)
     numbered, schema = derive(in_order, shard="monotonically_increasing_id()"), f"{_STRETCH_SCHEMA}, shard long"
@@ -115,8 +133,8 @@ def find_repeats(docs: DataFrame, passages: Passages = Passages()) -> Repeats:
     return Repeats(stack([searched.where("text IS NULL").select(late.columns), late]), folded.select(late.columns))
 
 
-def _suspect_texts(docs: DataFrame, passages: Passages) -> DataFrame:
-    """Each document once, with the sorted ``edges`` of its stretches of windows whose anchor occurs more than once."""
+def _suspects(docs: DataFrame, passages: Passages) -> Table:
+    """By document, the sorted ``edges`` of its stretches of windows whose anchor occurs more than once."""
     schema = "anchor long, doc_id long, digest long, windows long, is_repeated boolean"
     list_anchors = partial(_list_anchors, passages=passages)
     listed = map_slices(keyed_texts(docs), lambda: list_anchors, schema, ANCHOR_SLICE_BYTES)
@@ -127,8 +145,12 @@ def _suspect_texts(docs: DataFrame, passages: Passages) -> DataFrame:
         stops=f"transform(rows, row -> row div {_COUNT_LIMIT} + row % {_COUNT_LIMIT})",
     )
     edges = "sort_array(array_except(starts, stops) || array_except(stops, starts))"
-    suspects = settle(project(ends, *DOCUMENT_KEY, edges=edges, has_twins="n_rows > size(rows)"))
-    texts = beside(docs.select("doc_id", "text"), suspects.lookup).select(*suspects.rows.columns, "doc.text")
+    return settle(project(ends, *DOCUMENT_KEY, edges=edges, has_twins="n_rows > size(rows)"))
+
+
+def _suspect_texts(joined: DataFrame, suspects: Table) -> DataFrame:
+    """Each suspect document once, with its text, out of all rows ``joined`` to the suspects."""
+    texts = joined.select(*suspects.rows.columns, "doc.text")
     if suspects.rows.where("has_twins").isEmpty():
         return texts.where("NOT has_twins")
     return stack([texts.where("NOT has_twins"), texts.where("has_twins").dropDuplicates(DOCUMENT_KEY)])

@@ -8,12 +8,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from halfstar.frames import stack
 from halfstar.llm.anchors import PIECE_WINDOWS, cut_pieces, cut_segments
 from halfstar.llm.arrays import ranges, raw_bytes
 from halfstar.llm.run_length_index import RunLengthIndex
 from halfstar.llm.substring_dedup import Passages, find_repeats, remove_repeated_passages
+from halfstar.sources.workspace import stored
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, edited, has_own_columns, prose, table
+from tests.task_loads import watched_tasks
 
 PASSAGE = prose(40, 1)
 TEXTS = [
@@ -50,6 +53,21 @@ def test_repeats_across_shards_are_found_and_crowded_anchors_are_cut_again(spark
     assert_exact(spark, ROWS, Passages(window=70, max_variants=3, shard_bytes=500))
 
 
+def test_no_rows_need_no_broadcast(spark, no_broadcasts):
+    assert_exact(spark, [], Passages())
+
+
+def test_texts_are_shuffled_once_when_nothing_can_be_broadcast(spark, no_broadcasts):
+    docs = stored(table(spark, [(seed, f"{prose(1500, seed)} {PASSAGE}") for seed in range(100, 300)]))
+    with watched_tasks(spark) as once:
+        docs.repartition("doc_id").write.format("noop").mode("append").save()
+    with watched_tasks(spark) as finding:
+        stack(find_repeats(docs)).count()
+    with watched_tasks(spark) as removing:
+        assert remove_repeated_passages(docs).where("size(removed) > 0").count() == 199
+    assert removing.shuffled_bytes - finding.shuffled_bytes < 0.1 * once.shuffled_bytes
+
+
 def test_a_flood_of_copies_is_marked_by_the_index(spark):
     flood = [(number, edited(prose(300, 5), number % 2, number)) for number in range(600)]
     matched, folded = find_repeats(table(spark, flood), Passages(max_variants=5, shard_bytes=20_000))
