@@ -13,6 +13,8 @@ _RANK_BITS = 21
 MAX_SYMBOLS = 2**_RANK_BITS - 512
 
 _TERMINATOR = 0
+# From this depth on, ties are mostly repeats and already in order, which a merging sort sees in one pass.
+_NEARLY_SORTED_DEPTH = 8
 
 
 class RunLengthIndex:
@@ -74,14 +76,17 @@ class RunLengthIndex:
         continues from the sampled end of the previous run of the same symbol.
         """
         pointers = np.empty(len(self._text), np.int64)
-        rows, positions, above = np.arange(len(self._ends)), self._ends, np.roll(self._ends, 1)
-        while len(rows):
+        run_of = np.repeat(np.arange(self.n_runs, dtype=np.int32), np.diff(self._run_starts, append=len(pointers)))
+        restarts, lengths = self._end_samples[self._run_before], self._ends - self.starts
+        pointers[self._ends] = np.roll(self._ends, 1)
+        # The longest strings come first, so those that are still being walked are always a prefix.
+        rows = np.argsort(-lengths)
+        positions, above = self._ends[rows], pointers[self._ends[rows]]
+        for n_walked in (len(rows) - np.cumsum(np.bincount(lengths))[:-1]).tolist():
+            rows, positions = rows[:n_walked], positions[:n_walked] - 1
+            runs = run_of[rows].astype(np.int64)
+            above = np.where(rows == self._run_starts[runs], restarts[runs], above[:n_walked]) - 1
             pointers[positions] = above
-            going_on = np.flatnonzero(self._text[positions - 1] != _TERMINATOR)
-            going_on = going_on[np.argsort(rows[going_on])]
-            rows, positions, above = rows[going_on], positions[going_on] - 1, above[going_on]
-            runs = np.searchsorted(self._run_starts, rows, "right") - 1
-            above = np.where(rows == self._run_starts[runs], self._end_samples[self._run_before[runs]], above) - 1
             rows += self._shifts[runs]
         return pointers
 
@@ -101,15 +106,21 @@ def _sort_suffixes(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     ranks[ends] = np.arange(len(ends))
     suffixes = np.empty(len(text), np.int64)
     rows = tied = np.arange(len(text))
-    depth = 1
+    own_ranks, depth = ranks.astype(np.int64), 1
     while len(tied):
-        keys = (ranks[tied].astype(np.int64) << _RANK_BITS | ranks.take(tied + depth, mode="clip")) << _RANK_BITS | tied
-        keys.sort()
-        suffixes[rows] = tied = keys & (2**_RANK_BITS - 1)
-        groups = run_bounds(keys >> _RANK_BITS)
-        sizes = np.diff(groups)
-        ranks[tied] = np.repeat(rows[groups[:-1]], sizes)
-        still_tied = np.flatnonzero(np.repeat(sizes > 1, sizes))
-        rows, tied = rows[still_tied], tied[still_tied]
+        keys = own_ranks << _RANK_BITS
+        keys |= ranks[min(depth, len(text) - 1) :].take(tied, mode="clip")
+        keys <<= _RANK_BITS
+        keys |= tied
+        keys.sort(kind="stable" if depth >= _NEARLY_SORTED_DEPTH else None)
+        tied = keys & (2**_RANK_BITS - 1)
+        keys >>= _RANK_BITS
+        is_bound = np.ones(len(keys) + 1, bool)
+        is_bound[1:-1] = keys[1:] != keys[:-1]
+        own_ranks = np.maximum.accumulate(rows * is_bound[:-1])
+        ranks[tied] = own_ranks.astype(np.int32)
+        is_alone = is_bound[:-1] & is_bound[1:]
+        suffixes[rows[is_alone]] = tied[is_alone]
+        rows, tied, own_ranks = rows[~is_alone], tied[~is_alone], own_ranks[~is_alone]
         depth *= 2
     return suffixes
