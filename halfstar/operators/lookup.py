@@ -89,7 +89,8 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
         if lookup.is_broadcast:
             joined = _left_join(joined, F.broadcast(lookup.rows), [lookup.key], lookup.match_null)
         else:
-            joined = _salted_join(joined, lookup, hot[lookup.key] if lookup.hot_hashes is None else lookup.hot_hashes)
+            hot_hashes = hot[lookup.key] if lookup.hot_hashes is None else lookup.hot_hashes
+            joined = _salted_join(joined, lookup, hot_hashes, rows.columns)
     return joined
 
 
@@ -141,16 +142,17 @@ def _hot_keys(rows: DataFrame, keys: set[str]) -> dict[str, list[int]]:
     return known
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int]) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int], own_columns: list[str]) -> DataFrame:
     """Deal the rows of each hot key over all tasks, and copy that key's one lookup row to each of them.
 
-    The salt is a hash of the row's ids, not a random number, so a retried task deals the same way.
+    The salt is a hash of the row's ids, not a random number, so a retried task deals the same way. Only the
+    row's ``own_columns`` enter it: what earlier lookups added follows from them, and may be a map, which has no hash.
     """
     if not hot_hashes:
         return _left_join(rows, lookup.rows, [lookup.key], lookup.match_null)
     ways = 4 * shuffle_partitions(rows.sparkSession)
     is_hot = f"xxhash64({lookup.key}) IN ({', '.join(map(str, hot_hashes))})"
-    ids = [name for name in rows.columns if name.endswith("_id") and name != lookup.key] or rows.columns
+    ids = [name for name in own_columns if name.endswith("_id") and name != lookup.key] or own_columns
     dealt = derive(rows, _salt=f"IF({is_hot}, int(pmod(xxhash64({', '.join(ids)}), {ways})), 0)")
     copied = derive(lookup.rows, _salt=f"explode(sequence(0, IF({is_hot}, {ways - 1}, 0)))")
     return _left_join(dealt, copied, [lookup.key, "_salt"], lookup.match_null).drop("_salt")
