@@ -1,12 +1,12 @@
-"""Fitting many variants of the additive model on many splits of the data, in four passes over the ratings.
+"""Fitting many variants of the additive model on many splits of the data, in three passes over the ratings.
 
 Each effect is fitted once, on the residuals of the effects before it. Tuning needs dozens of such fits, and
 they share all their passes:
 
 1. Rating sums per movie, which also give each split's mean.
 2. Residual sums per user.
-3. Residual sums per calendar cell and per genre. Both calendar effects follow from the cells.
-4. The calendar effects summed per genre, to be taken off the genre sums. No movie or user is looked up.
+3. Residual sums per *cell*: the ratings that agree in both calendar levels and in genre. The other three effects
+   follow from the cells, whose number is bounded by weeks times genres however many ratings there are.
 
 An effect's table has one row per level, holding a map from split to the level's count and residual sums. So a
 rating is joined once, however many splits it trains. Variants that agree on the earlier effects share a sum,
@@ -19,12 +19,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from halfstar.frames import derive, named, project, stack, summarise
+from halfstar.frames import derive, project, summarise
 from halfstar.functions.numeric import array_of, double, map_of
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.effects import EFFECTS, FULL_MODEL, GENRE, MOVIE, TIME, USER, WEEK, Effect, Shrinkage
 from halfstar.operators.lookup import Lookup, attach, total_bytes
-from halfstar.sources.workspace import checkpointed, checkpointed_with
+from halfstar.sources.workspace import checkpointed_with, stored
 
 ALL_ROWS = 0
 CALENDAR = (WEEK, TIME)
@@ -58,10 +58,9 @@ class EffectFits:
         self._fit_movies(ratings)
         self._fit_users(ratings)
         if self._bases:
-            margins = self._sum_margins(ratings)
-            for effect in CALENDAR:
-                self._fit_calendar(effect, margins.where(f"{WEEK.key} IS NOT NULL"))
-            self._fit_genres(ratings, margins.where(f"{WEEK.key} IS NULL"))
+            cells = self._sum_cells(ratings)
+            for effect in (*CALENDAR, GENRE):
+                self._fit_on_cells(effect, cells)
 
     @property
     def mu(self) -> str:
@@ -124,32 +123,21 @@ class EffectFits:
         if residuals := [f"rating - {self.prediction(earlier)}" for earlier in self._predecessors(USER)]:
             self._store(USER, self._parts(USER, self._training_rows(ratings, MOVIE), "1L", residuals))
 
-    def _sum_margins(self, ratings: DataFrame) -> DataFrame:
-        """What each base leaves, summed per calendar cell and, in rows without a week, per genre."""
+    def _sum_cells(self, ratings: DataFrame) -> DataFrame:
+        """What each base leaves, summed per split and cell. Genres divide the cells only if a variant needs them."""
         sums = {self._margin_of(base): f"sum(rating - {self.prediction(base)})" for base in self._bases}
-        cell, genre = ["split", WEEK.key, TIME.key], ["split", GENRE.key]
-        rows = self._training_rows(ratings, MOVIE, USER)
-        if self._predecessors(GENRE):
-            return checkpointed(rows.groupingSets([cell, genre], *cell, GENRE.key).agg(*named(n="count(*)", **sums)))
-        return checkpointed(summarise(rows, *cell, n="count(*)", **sums))
-
-    def _fit_calendar(self, effect: Effect, cells: DataFrame) -> None:
-        """Fit a calendar effect on cells, each standing for ``n`` ratings with the same two calendar levels."""
+        cell = [effect.key for effect in (*CALENDAR, GENRE) if self._predecessors(effect)]
+        return stored(summarise(self._training_rows(ratings, MOVIE, USER), "split", *cell, n="count(*)", **sums))
+
+    def _fit_on_cells(self, effect: Effect, cells: DataFrame) -> None:
+        """Fit an effect on cells, each standing for ``n`` ratings that have the same calendar effects."""
         if earlier := self._predecessors(effect):
             residuals = [f"{self._margin_of(model)} - n * {self._terms(model, CALENDAR)}" for model in earlier]
-            rows = self._pick_split(attach(cells, *self._fitted(WEEK)), WEEK)
+            rows = self._pick_split(attach(cells, *self._fitted(*CALENDAR)), *CALENDAR)
             self._store(effect, self._parts(effect, rows, "n", residuals))
 
-    def _fit_genres(self, ratings: DataFrame, margins: DataFrame) -> None:
-        """Take the calendar effects of each genre's ratings off its margin."""
-        if earlier := self._predecessors(GENRE):
-            totals = self._parts(GENRE, margins, "n", [self._margin_of(model) for model in earlier])
-            corrections = [f"-{self._terms(model, CALENDAR)}" for model in earlier]
-            explained = self._parts(GENRE, self._training_rows(ratings, *CALENDAR), "0L", corrections)
-            self._store(GENRE, stack([totals, explained]))
-
     def _margin_of(self, variant: Shrinkage) -> str:
-        """The column of ``_sum_margins`` for a variant's base."""
+        """The column of ``_sum_cells`` for a variant's base."""
         return f"margin{self._bases.index(variant.before(WEEK))}"
 
     def _predecessors(self, effect: Effect) -> list[Shrinkage]:

@@ -112,3 +112,15 @@ def test_holdout_errors_are_averaged_not_pooled():
 def test_lambda_must_not_be_negative():
     with pytest.raises(ValueError, match="negative"):
         Shrinkage.shared(-1)
+
+
+def test_all_variants_and_splits_share_three_passes(spark):
+    ratings, n_read = in_january(spark, TRAIN), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    EffectFits(ratings.mapInArrow(counted, ratings.schema), list(VALUES), Splits([0, 1], "split = 0 OR user_id != 2"))
+    assert n_read.value == 3 * len(TRAIN)
