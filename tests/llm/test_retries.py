@@ -5,12 +5,29 @@ from functools import partial
 import pytest
 from pyspark import TaskContext
 
+from halfstar.llm.bpe import Codec
 from halfstar.llm.jaccard_join import drop_near_copies
+from halfstar.llm.line_dedup import deduplicate_lines
+from halfstar.llm.manifest import Manifest
 from halfstar.llm.mixing import Recipe, mix_sources
-from tests.llm.corpus import bag, edited, prose, table
+from halfstar.llm.queries import LINE_RULES, WORD_VOCABULARY, audit_report
+from halfstar.llm.spelling import group_variants, letter_runs
+from halfstar.llm.substring_dedup import remove_repeated_passages
+from halfstar.llm.vocabularies import Vocabulary
+from tests.llm.corpus import DOCUMENTS, bag, edited, prose, table
 
+OPERATORS = {
+    "near_copies": drop_near_copies,
+    "mixing": partial(mix_sources, recipe=Recipe([1, 2])),
+    "shared_lines": partial(deduplicate_lines, rules=LINE_RULES),
+    "repeated_passages": remove_repeated_passages,
+    "manifest": lambda docs: audit_report(Manifest.build(docs), docs),
+    "token_ids": lambda docs: Codec.fit(docs, Vocabulary.from_file(WORD_VOCABULARY)).encode(docs),
+    "spelling": lambda docs: group_variants(letter_runs(docs)),
+}
 
-@pytest.mark.parametrize("operator", [drop_near_copies, partial(mix_sources, recipe=Recipe([1, 2]))])
+
+@pytest.mark.parametrize("operator", OPERATORS.values(), ids=OPERATORS)
 def test_a_failed_attempt_leaves_no_trace(spark, operator):
     def read(batches):
         for batch in batches:
@@ -19,6 +36,11 @@ def test_a_failed_attempt_leaves_no_trace(spark, operator):
                 raise OSError("executor lost")
             yield batch[5:]
 
-    rows = [(number, edited(prose(120, number % 20), 1, number), "ab"[number % 2]) for number in range(60)]
-    docs = table(spark, rows, "doc_id long, text string, source string").select("doc_id", "text", "source")
-    assert bag(operator(docs.mapInArrow(read, docs.schema))) == bag(operator(docs))
+    def result(docs):
+        return bag(operator(docs).selectExpr("to_json(struct(*)) AS row"))
+
+    texts = (f"{edited(prose(120, number % 20), 1, number)}\n{prose(8, 99)}" for number in range(60))
+    rows = [(number, text, "xyz"[number % 3], "ab"[number % 2], len(text)) for number, text in enumerate(texts)]
+    docs = table(spark, rows, DOCUMENTS).select("doc_id", "text", "lang", "source", "n_chars")
+    expected = result(docs)
+    assert expected and result(docs.mapInArrow(read, docs.schema)) == expected
