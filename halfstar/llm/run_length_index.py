@@ -6,7 +6,7 @@ stepping backwards through the transform, and then the lengths, by comparing tex
 
 import numpy as np
 
-from halfstar.llm.arrays import bounds_of, run_bounds
+from halfstar.llm.arrays import bounds_of, from_raw_bytes, ranges, run_bounds
 
 # A sort key holds two ranks and a position in 64 bits.
 _RANK_BITS = 21
@@ -15,6 +15,7 @@ MAX_SYMBOLS = 2**_RANK_BITS - 512
 _TERMINATOR = 0
 # From this depth on, ties are mostly repeats and already in order, which a merging sort sees in one pass.
 _NEARLY_SORTED_DEPTH = 8
+_SYMBOLS_PER_STEP = 2**14
 
 
 class RunLengthIndex:
@@ -29,7 +30,8 @@ class RunLengthIndex:
             raise ValueError(f"An index holds at most {MAX_SYMBOLS} symbols")
         self.starts = bounds[:-1] + np.arange(len(bounds) - 1)
         self._ends = self.starts + np.diff(bounds)
-        suffixes = _sort_suffixes(self._text, self._ends)
+        suffixes = _suffix_array(self._text, self.starts)
+        self._sorted_ends = suffixes[: len(self._ends)].copy()
         transform = self._text[suffixes - 1]
         runs = run_bounds(transform)
         self._run_starts = runs[:-1]
@@ -39,8 +41,9 @@ class RunLengthIndex:
         self._shifts[by_symbol] = bounds_of(np.diff(runs)[by_symbol])[:-1] - self._run_starts[by_symbol]
         self._run_before = np.empty(self.n_runs, np.int64)
         self._run_before[by_symbol] = np.roll(by_symbol, 1)
-        # Terminators rank by position, not by what follows them, so the lowest of their rows is the text's last.
-        self._end_samples = np.where(transform[self._run_starts] == _TERMINATOR, len(suffixes), suffixes[runs[1:] - 1])
+        self._end_samples = suffixes[runs[1:] - 1]
+        # Terminators do not rank by what follows them, so their runs point to the lowest of their rows.
+        self._end_samples[transform[self._run_starts] == _TERMINATOR] = self._sorted_ends[-1:] + 1
 
     @property
     def n_runs(self) -> int:
@@ -59,15 +62,14 @@ class RunLengthIndex:
     def seen_before(self, length: int) -> np.ndarray:
         """For each position, whether its next ``length`` bytes also start at a smaller position."""
         pointers, lengths = self.matching_statistics()
-        matched = np.flatnonzero(lengths >= length)
+        positions = np.arange(len(pointers))
         # Long matches chain all occurrences of a string together; follow them to the end of the chain.
-        roots = np.arange(len(pointers))
-        roots[matched] = pointers[matched]
-        while ((further := roots[roots[matched]]) != roots[matched]).any():
-            roots[matched] = further
-        earliest = np.arange(len(pointers))
-        np.minimum.at(earliest, roots[matched], matched)
-        return earliest[roots] < np.arange(len(pointers))
+        roots = np.where(lengths >= length, pointers, positions)
+        while ((further := roots[roots]) != roots).any():
+            roots = further
+        earliest, is_before_root = positions.copy(), positions < roots
+        np.minimum.at(earliest, roots[is_before_root], positions[is_before_root])
+        return earliest[roots] < positions
 
     def _stream_pointers(self) -> np.ndarray:
         """Walk all strings backwards at once, each from the row of its terminator, following the row above.
@@ -77,11 +79,12 @@ class RunLengthIndex:
         """
         pointers = np.empty(len(self._text), np.int64)
         run_of = np.repeat(np.arange(self.n_runs, dtype=np.int32), np.diff(self._run_starts, append=len(pointers)))
-        restarts, lengths = self._end_samples[self._run_before], self._ends - self.starts
-        pointers[self._ends] = np.roll(self._ends, 1)
+        restarts, ends = self._end_samples[self._run_before], self._sorted_ends
+        lengths = ends - self.starts[np.searchsorted(self._ends, ends)]
+        pointers[ends] = np.roll(ends, 1)
         # The longest strings come first, so those that are still being walked are always a prefix.
         rows = np.argsort(-lengths)
-        positions, above = self._ends[rows], pointers[self._ends[rows]]
+        positions, above = ends[rows], pointers[ends[rows]]
         for n_walked in (len(rows) - np.cumsum(np.bincount(lengths))[:-1]).tolist():
             rows, positions = rows[:n_walked], positions[:n_walked] - 1
             runs = run_of[rows].astype(np.int64)
@@ -91,15 +94,40 @@ class RunLengthIndex:
         return pointers
 
     def _common_lengths(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        lengths, agreeing = np.zeros(len(ones), np.int64), np.arange(len(ones))
-        while len(agreeing):
+        """The fewer pairs still agree, the more symbols of each are compared in one step."""
+        lengths, agreeing, depth = np.zeros(len(ones), np.int64), np.arange(len(ones)), 0
+        while len(agreeing) > _SYMBOLS_PER_STEP // 8:
             symbols = self._text[ones]
             same = np.flatnonzero((symbols == self._text[others]) & (symbols != _TERMINATOR))
-            agreeing, ones, others = agreeing[same], ones[same] + 1, others[same] + 1
-            lengths[agreeing] += 1
+            agreeing, ones, others, depth = agreeing[same], ones[same] + 1, others[same] + 1, depth + 1
+            lengths[agreeing] = depth
+        while len(agreeing):
+            width = _SYMBOLS_PER_STEP // len(agreeing)
+            own, other = (self._text.take(at[:, None] + np.arange(width), mode="clip") for at in (ones, others))
+            is_stop = (own != other) | (own == _TERMINATOR)
+            same = ~is_stop.any(axis=1)
+            lengths[agreeing] += np.where(same, width, is_stop.argmax(axis=1))
+            agreeing, ones, others = agreeing[same], ones[same] + width, others[same] + width
         return lengths
 
 
+def _suffix_array(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """All suffixes of all strings in order. A string's terminator ranks right after those of its earlier copies.
+
+    Equal strings would stay tied to their last byte. So each is sorted once, and its copies take the rows below.
+    """
+    bounds = np.append(starts, len(text))
+    kinds = from_raw_bytes(text, bounds).dictionary_encode().indices.to_numpy()
+    by_kind, n_copies = np.argsort(kinds, kind="stable"), np.bincount(kinds)
+    firsts = bounds_of(n_copies)[:-1]
+    sizes, copy_starts = np.diff(bounds)[by_kind[firsts]], starts[by_kind]
+    distinct_bounds = bounds_of(sizes)
+    distinct = _sort_suffixes(text[ranges(copy_starts[firsts], sizes)], distinct_bounds[1:] - 1)
+    owners = np.repeat(np.arange(len(sizes)), sizes)[distinct]
+    counts = n_copies[owners]
+    return copy_starts[ranges(firsts[owners], counts)] + np.repeat(distinct - distinct_bounds[owners], counts)
+
+
 def _sort_suffixes(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The suffix array, by prefix doubling of the groups that are still tied. Terminators rank by position."""
     ranks = text.astype(np.int32) + len(ends)
@@ -119,8 +147,8 @@ def _sort_suffixes(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
         is_bound[1:-1] = keys[1:] != keys[:-1]
         own_ranks = np.maximum.accumulate(rows * is_bound[:-1])
         ranks[tied] = own_ranks.astype(np.int32)
-        is_alone = is_bound[:-1] & is_bound[1:]
-        suffixes[rows[is_alone]] = tied[is_alone]
-        rows, tied, own_ranks = rows[~is_alone], tied[~is_alone], own_ranks[~is_alone]
+        left = np.flatnonzero(~(is_bound[:-1] & is_bound[1:]))
+        rows, tied, own_ranks = rows[left], tied[left], own_ranks[left]
         depth *= 2
+    suffixes[ranks] = np.arange(len(text))
     return suffixes

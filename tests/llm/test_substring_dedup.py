@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from halfstar.frames import stack
+from halfstar.llm import run_length_index
 from halfstar.llm.anchors import PIECE_WINDOWS, cut_pieces, cut_segments
 from halfstar.llm.arrays import ranges, raw_bytes
 from halfstar.llm.run_length_index import RunLengthIndex
@@ -102,6 +103,19 @@ def test_copies_add_no_runs():
     assert once == often
 
 
+def test_copies_are_all_indexed_but_add_nothing_to_sort(monkeypatch):
+    sort, n_sorted = run_length_index._sort_suffixes, []
+
+    def counted(text, ends):
+        n_sorted.append(len(text))
+        return sort(text, ends)
+
+    monkeypatch.setattr(run_length_index, "_sort_suffixes", counted)
+    index = RunLengthIndex(*raw_bytes(pa.array([PASSAGE[:120], PASSAGE[10:150]] * 50)))
+    assert n_sorted == [121 + 141]
+    assert np.add.reduceat(index.seen_before(100), index.starts).tolist() == [0, 11, *[21, 41] * 49]
+
+
 @settings(deadline=None, max_examples=100, database=None)
 @given(STRINGS, st.integers(1, 6))
 def test_equal_windows_have_equal_anchors(strings, reach):
