@@ -1,7 +1,8 @@
 """Fitting all effects together: ridge regression with one coefficient per level.
 
 There are as many coefficients as users and movies, so they stay in a distributed table. The solver is
-preconditioned conjugate gradients, with one pass over the ratings per iteration.
+preconditioned conjugate gradients, with one pass over the ratings per iteration. Many ratings stay in ``Blocks``, and
+so does that table, with each user beside their ratings: an iteration shuffles only sums.
 
 Plain iterations crawl, because the effects overlap: a genre is the sum of its movies, a week of the year is
 nearly the sum of its calendar weeks, and a constant can be moved from any effect to any other. The
@@ -15,6 +16,7 @@ minimum. With only movies and users the system is diagonally dominant by lambda,
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -24,9 +26,10 @@ from halfstar.frames import derive, measure, project, stack, summarise
 from halfstar.functions.numeric import array_of, double
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.effects import DEFAULT_LAMBDA, EFFECTS, GENRE, MOVIE, TIME, USER, WEEK, Effect, Shrinkage
+from halfstar.operators.blocks import Blocks
 from halfstar.operators.lookup import Lookup, attach, total_bytes
 from halfstar.session import concurrently
-from halfstar.sources.workspace import checkpointed, stored_with
+from halfstar.sources.workspace import checkpointed, stored
 
 logger = logging.getLogger("halfstar")
 
@@ -95,20 +98,24 @@ class _Solver:
             raise ValueError("A joint fit needs a positive lambda; without one it has no unique solution")
         self._effects, self._lam = effects, lam
         self._keys = {effect: "genre_id" if effect == GENRE else effect.key for effect in effects}
-        self._genre_ids = None
+        squares = "coalesce(var_pop(rating) * count(*), 0)"
+        self._overall = measure(ratings, n="count(*)", mu="avg(rating)", squares=squares)
+        blocks = Blocks.of(ratings, "rating", *(effect.key for effect in effects), n_rows=self._overall["n"])
+        self._genre_ids, rows = None, blocks.rows
         if GENRE in effects:
-            ids = Lookup.of_query(summarise(ratings, GENRE.key, genre_id="min(movie_id)"), GENRE.key)
+            ids = Lookup.of_query(summarise(rows, GENRE.key, genre_id="min(movie_id)"), GENRE.key)
             self._genre_ids = replace(ids, match_null=True)
-            ratings = attach(ratings, self._genre_ids)
-        self._ratings, self._overall = stored_with(
-            ratings.hint("rebalance", "user_id").select("rating_id", "rating", *self._keys.values()),
-            n="count(*)",
-            mu="avg(rating)",
-            squares="coalesce(var_pop(rating) * count(*), 0)",
-        )
+            rows = blocks.attach(rows, self._genre_ids).drop(GENRE.key)
+        if not blocks.n_blocks:
+            rows = stored(rows.hint("rebalance", "user_id"))
+        elif self._genre_ids:
+            rows = blocks.store(rows).rows
+        self._blocks = Blocks(rows, blocks.n_blocks, blocks.has_whole_users)
+        self._ratings, self._level = self._blocks.rows, ["level", "effect", *self._blocks.columns]
         start = self._sum_by_level(self._ratings, f"rating - {double(self._overall['mu'])}", n="count(*)")
-        self._start = checkpointed(project(start, "effect", "level", "n", x="0D", r="total", p="0D"))
-        sizes = summarise(self._start, "effect", n="count(*)", n_bytes=total_bytes(start)).collect()
+        self._start = self._keep(project(start, *self._level, "n", x="0D", r="total", p="0D"))
+        n_bytes = total_bytes(start.drop(*self._blocks.columns))
+        sizes = summarise(self._start, "effect", n="count(*)", n_bytes=n_bytes).collect()
         self._n_levels = np.array([row.n for row in sorted(sizes)])
         self._n_bytes = {EFFECTS[row.effect]: row.n_bytes for row in sizes}
 
@@ -117,19 +124,26 @@ class _Solver:
         if not progress.cost:
             return JointFit(self._model(levels), True, progress)
         preconditioner = _Overlaps(self._ratings, self._lam) if self._genre_ids else _Diagonal(self._lam)
-        levels, cost, previous_rz = preconditioner.annotate(levels), progress.cost, np.inf
+        if self._genre_ids:
+            levels = self._keep(preconditioner.annotate(levels))
+        cost, previous_rz = progress.cost, np.inf
         for iteration in range(max_iterations + 1):
             levels, rz, progress = self._balance(preconditioner.apply(levels), iteration, cost)
             logger.info("joint fit: %s", progress)
             if is_close(progress) or iteration == max_iterations:
                 break
             levels = derive(levels, p=f"z + {_coefficient(rz / previous_rz)} * p").drop("z")
-            levels, figures = stored_with(self._with_image(levels), pq="sum(p * q)")
+            levels, figures = self._blocks.store(self._with_image(levels), pq="sum(p * q)")
             step = rz / figures["pq"]
             levels = derive(levels, x=f"x + {_coefficient(step)} * p", r=f"r - {_coefficient(step)} * q").drop("q")
             cost, previous_rz = cost - step * rz, rz
         return JointFit(self._model(levels), is_close(progress), progress)
 
+    def _keep(self, levels: DataFrame) -> DataFrame:
+        if not self._blocks.n_blocks:
+            return checkpointed(levels)
+        return self._blocks.store(self._blocks.deal(levels, "level")).rows
+
     def _balance(self, levels: DataFrame, iteration: int, cost: float) -> tuple[DataFrame, float, Progress]:
         """Move constants between the effects of ``z`` so that it predicts the same at the least penalty."""
         figures = measure(
@@ -147,20 +161,24 @@ class _Solver:
 
     def _with_image(self, levels: DataFrame) -> DataFrame:
         """Add ``q = (X'X + lambda) p``, where X has a one for each rating and each of its levels."""
-        directions = (
-            Lookup(
-                project(levels.where(_is(effect)), **{key: "level", effect.term: "p"}), key, self._n_bytes[effect]
-            )
-            for effect, key in self._keys.items()
-        )
+
+        def direction(effect: Effect, key: str) -> Lookup:
+            own = levels.where(_is(effect)).select(*self._level, "p").withColumnRenamed("level", key)
+            return Lookup(project(own, *self._blocks.grouping(key), **{effect.term: "p"}), key, self._n_bytes[effect])
+
         terms = " + ".join(effect.term for effect in self._effects)
-        sums = self._sum_by_level(attach(self._ratings, *directions), terms)
-        return derive(sums.join(levels, ["effect", "level"]), q=f"total + {double(self._lam)} * p").drop("total")
+        sums = self._sum_by_level(self._blocks.attach(self._ratings, *starmap(direction, self._keys.items())), terms)
+        return derive(levels.join(sums, self._level), q=f"total + {double(self._lam)} * p").drop("total")
 
     def _sum_by_level(self, ratings: DataFrame, value: str, **extra: str) -> DataFrame:
+        """Each level's sums, in the block that a user with the level as id would have."""
         keys = array_of(f"bigint({key})" for key in self._keys.values())
-        entries = ratings.selectExpr(f"{value} AS value", f"posexplode({keys}) AS (effect, level)")
-        return summarise(entries, "effect", "level", total="sum(value)", **extra)
+        entries = project(ratings, *self._blocks.columns, f"posexplode({keys}) AS (effect, level)", value=value)
+        sums = summarise(entries, *self._level, total="sum(value)", **extra)
+        if not self._blocks.n_blocks:
+            return sums
+        totals = {name: f"sum({name})" for name in ("total", *extra)}
+        return summarise(self._blocks.deal(sums, "level"), *self._level, **totals)
 
     def _model(self, levels: DataFrame) -> AdditiveModel:
         tables = {}
@@ -180,10 +198,6 @@ class _Diagonal:
     def __init__(self, lam: float) -> None:
         self._lam, self._weight = double(lam), f"(n + {double(lam)})"
 
-    def annotate(self, levels: DataFrame) -> DataFrame:
-        """Add the constant columns that ``apply`` reads."""
-        return levels
-
     def apply(self, levels: DataFrame) -> DataFrame:
         """Add ``z``."""
         return derive(levels, z=f"r / {self._weight}")
@@ -210,10 +224,11 @@ class _Overlaps(_Diagonal):
             self._week_system[row, column] += value
 
     def annotate(self, levels: DataFrame) -> DataFrame:
+        """Add the constant columns that ``apply`` reads."""
         weeks = project(self._weeks, "shares", effect=str(EFFECTS.index(TIME)), level=TIME.key)
         movies = project(self._movies, "genre_id", effect=str(EFFECTS.index(MOVIE)), level=MOVIE.key)
         linked = levels.join(stack([weeks, movies]), ["effect", "level"], "left")
-        return checkpointed(derive(linked, genre_id=f"IF({_is(GENRE)}, level, genre_id)"))
+        return derive(linked, genre_id=f"IF({_is(GENRE)}, level, genre_id)")
 
     def apply(self, levels: DataFrame) -> DataFrame:
         genres, weeks = concurrently(

@@ -9,6 +9,8 @@ from halfstar.models import joint
 from halfstar.models.effects import EFFECTS, MOVIE, USER
 from halfstar.plans import modelling
 from halfstar.sources.tables import read_usable_ratings
+from tests.dense_ratings import N_RATINGS, dense_ratings
+from tests.task_loads import watched_tasks
 
 
 def ridge_problem(ratings, effects):
@@ -47,6 +49,16 @@ def test_the_full_linear_model_reaches_the_least_cost(spark, world, out):
     assert report["cost"] <= 1.0001 * cost(exact)
 
 
+@pytest.mark.parametrize("fit", [joint.fit_movies_and_users, joint.fit_all_effects])
+def test_iterations_do_not_shuffle_the_ratings(spark, request, fit):
+    ratings = dense_ratings(spark)
+    plain = fit(ratings, tolerance=0, max_iterations=2)
+    request.getfixturevalue("no_broadcasts")
+    with watched_tasks(spark) as loads:
+        in_blocks = fit(ratings, tolerance=0, max_iterations=2)
+    assert in_blocks.progress == pytest.approx(plain.progress) and loads.shuffled_rows < 3 * N_RATINGS
+
+
 def test_a_fit_that_is_cut_short_says_so(spark, world):
     fit = joint.fit_movies_and_users(read_usable_ratings(spark, world.folder), max_iterations=1)
     assert not fit.converged
