@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from halfstar.frames import derive, project, small_table, summarise
 from halfstar.session import shuffle_partitions
-from halfstar.sources.workspace import stored
+from halfstar.sources.workspace import bucket_label, bucketed_with
 
 _CARRY_SCHEMA = "_range int, carry struct<key: bigint, ts: bigint, n: array<bigint>, total: array<double>>"
-_IN_ORDER = "PARTITION BY _range, _key ORDER BY ts, rating_id"
+_IN_ORDER = "PARTITION BY _key, _bucket, _range ORDER BY ts, rating_id"
 
 
 def with_past(rows: DataFrame, key: str, value: str, n: str, total: str) -> DataFrame:
@@ -21,8 +21,11 @@ def with_past(rows: DataFrame, key: str, value: str, n: str, total: str) -> Data
     those. Only a range's last key can go on in the next, so just two subtotals per range are collected. No sum is ever
     taken apart again, so a later row cannot even change an earlier one's rounding.
     """
-    keyed = derive(rows, _key=f"bigint({key})", _value=value).repartitionByRange("_key", "ts", "rating_id")
-    ranged = stored(derive(keyed, _range="spark_partition_id()"))
+    n_ranges, keys = shuffle_partitions(rows.sparkSession), {"_key": f"bigint({key})"}
+    in_ranges = derive(rows, **keys).repartitionByRange("_key", "ts", "rating_id").drop("_key")
+    numbered = derive(in_ranges, _range="spark_partition_id()")
+    labelled = derive(numbered, _bucket=bucket_label(rows.sparkSession, n_ranges, "_range"))
+    ranged = derive(bucketed_with(labelled, n_ranges, "_bucket").rows, **keys, _value=value)
     ends = F.broadcast(summarise(ranged, "_range", last="max(struct(_key, ts))"))
     tails = derive(ranged.join(ends, "_range").where("_key = last._key"), is_last_second="ts = last.ts")
     subtotals = summarise(tails, "_range", "is_last_second", "_key", ts="max(ts)", n="count(*)", total="sum(_value)")
@@ -30,8 +33,7 @@ def with_past(rows: DataFrame, key: str, value: str, n: str, total: str) -> Data
 
     earlier = f"OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     sums = f"struct(count(*) {earlier} AS n, coalesce(sum(_value) {earlier}, 0) AS total)"
-    one_each = ranged.repartitionById(shuffle_partitions(rows.sparkSession), F.col("_range"))
-    at_new_seconds = derive(one_each, _sums=f"IF(ts <=> lag(ts) OVER ({_IN_ORDER}), NULL, {sums})")
+    at_new_seconds = derive(ranged, _sums=f"IF(ts <=> lag(ts) OVER ({_IN_ORDER}), NULL, {sums})")
     within = derive(at_new_seconds, _sums=f"last(_sums, true) OVER ({_IN_ORDER} ROWS UNBOUNDED PRECEDING)")
     added = "_sums.{0} + IF(_key = carry.key, carry.{0}[int(ts > carry.ts)], 0)".format
     joined = within.join(F.broadcast(carries), "_range")

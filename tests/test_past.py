@@ -21,3 +21,10 @@ def test_a_hot_key_and_a_hot_second_are_split_and_still_summed_exactly(spark):
     is_past = (movie[:, None] == movie) & (ts[:, None] > ts)
     np.testing.assert_array_equal(found[["n", "total"]].T, [is_past.sum(axis=1), is_past @ found.rating])
     assert len(found) == 3000 and max(map(max, loads.rows_read.values())) < 400
+
+
+def test_the_rows_are_shuffled_once(spark):
+    rows = project(spark.range(3000), rating_id="id", movie_id="id % 7", ts="id * 31 % 200", rating="id % 11 / 2")
+    with watched_tasks(spark) as loads:
+        with_past(rows, "movie_id", "rating", "n", "total").collect()
+    assert loads.shuffled_rows < 1.5 * 3000
