@@ -5,8 +5,11 @@ import pytest
 
 from halfstar.frames import project
 from halfstar.models.diagnostics import bootstrap_error
+from halfstar.models.tuning import HoldoutTrial
 from halfstar.plans import evaluation, evaluation_sql
 from tests.compare import run_sql
+from tests.dense_ratings import N_RATINGS, dense_ratings
+from tests.task_loads import watched_tasks
 
 
 def test_the_search_ends_next_to_a_local_minimum(spark, world, out):
@@ -18,6 +21,13 @@ def test_the_search_ends_next_to_a_local_minimum(spark, world, out):
     assert out.read("lambdas").where("is_best").first().lam == found.lam
 
 
+def test_a_further_sweep_does_not_shuffle_the_ratings(spark, no_broadcasts):
+    trial = HoldoutTrial(dense_ratings(spark))
+    with watched_tasks(spark) as loads:
+        scores = trial.sweep([1.0, 50.0])
+    assert scores[50].rmse < scores[1].rmse and loads.shuffled_rows < N_RATINGS / 2
+
+
 def test_the_bootstrap_agrees_with_the_delta_method(spark, world):
     predicted = run_sql(world.folder, evaluation_sql.VALIDATION_PREDICTIONS).to_pandas().dropna()
     squares = (predicted.prediction - predicted.rating) ** 2
