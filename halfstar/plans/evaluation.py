@@ -219,7 +219,7 @@ def kfold_rmse(spark: SparkSession, data_dir: str, n_folds: int = 5, sampling: S
     folded = inputs.with_features(assign_folds(inputs.ratings, n_folds, sampling.seed))
     rows = stored(folded.select("rating_id", "fold", *MODEL_COLUMNS))
     fits = EffectFits(rows, [FULL_MODEL], Splits(range(1, n_folds + 1), "fold != split"))
-    scores = score_splits(fits, derive(rows, split="fold"))[FULL_MODEL]
+    scores = score_splits(fits, derive(fits.ratings, split="fold"))[FULL_MODEL]
     return small_table(
         spark,
         [(fold, fits.sizes[fold], s.n_scored, s.n_dropped, s.rmse) for fold, s in scores.items()],
