@@ -12,6 +12,7 @@ from halfstar.functions.numeric import array_of, comparable, double, map_of, pow
 from halfstar.functions.validity import on_scale
 from halfstar.models.effects import FULL_MODEL, MOVIE, UNSHRUNK, USER, Shrinkage
 from halfstar.models.fitting import ALL_ROWS, EffectFits, Splits
+from halfstar.operators.blocks import Blocks
 from halfstar.operators.charts import LIST_LENGTH
 from halfstar.operators.sampling import SEED
 from halfstar.sources.workspace import checkpointed, stored_with
@@ -95,13 +96,15 @@ def backtest_by_year(ratings: DataFrame, variant: Shrinkage = FULL_MODEL) -> Dat
     results = [small_table(ratings.sparkSession, [], _BACKTEST_SCHEMA)]
     while test_years := [row.year for row in years.where(f"year > {last}").take(YEARS_PER_FIT)]:
         last = test_years[-1]
-        results.append(checkpointed(_backtest(rows.where(f"year <= {last}"), test_years, variant)))
+        results.append(_backtest(rows.where(f"year <= {last}"), test_years, variant))
     return stack(results)
 
 
 def _backtest(rows: DataFrame, test_years: list[int], variant: Shrinkage) -> DataFrame:
-    fits = EffectFits(rows, [variant], Splits(test_years, "year < split"))
-    tests = fits.with_sums(derive(rows.where(f"year >= {test_years[0]}"), split="year"))
+    keys = dict.fromkeys(effect.key for effect in (MOVIE, USER, *variant.effects))
+    blocks = Blocks.of(rows, *keys, "rating", "year")
+    fits = EffectFits(blocks, [variant], Splits(test_years, "year < split"))
+    tests = fits.with_sums(derive(fits.ratings.where(f"year >= {test_years[0]}"), split="year"))
     years = summarise(
         tests,
         "split",
@@ -111,7 +114,8 @@ def _backtest(rows: DataFrame, test_years: list[int], variant: Shrinkage) -> Dat
         naive_rmse=rmse(fits.mu),
         rmse=rmse(fits.prediction_with_fallback(variant)),
     )
-    return years.withColumnRenamed("split", "test_year")
+    with fits.in_place():
+        return checkpointed(years.withColumnRenamed("split", "test_year"))
 
 
 def list_quality(lists: DataFrame, liked: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
