@@ -17,7 +17,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.frames import derive, project, stack, summarise
 from halfstar.llm.arrays import run_bounds, text_slices, whole_groups
@@ -109,7 +108,8 @@ class CellJoin:
 
     def _join(self, seats: DataFrame) -> DataFrame:
         seated = self.texts.join(settle(seats).lookup, "set_id")
-        tiles = seated.repartition(F.col("tile")).sortWithinPartitions("tile", "is_visitor", "set_id")
+        # Ranges are cut by their number of rows, whereas several full tiles could hash to one task.
+        tiles = seated.repartitionByRange("tile").sortWithinPartitions("tile", "is_visitor", "set_id")
         return settle(tiles.mapInArrow(partial(_join_tiles, similarity=self.similarity), _LINK_SCHEMA)).rows
 
 
