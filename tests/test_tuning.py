@@ -1,12 +1,15 @@
 """The two evaluation jobs whose result is not fixed exactly: the lambda search and the bootstrap."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from halfstar.frames import project
 from halfstar.models.diagnostics import bootstrap_error
 from halfstar.models.tuning import HoldoutTrial
 from halfstar.plans import evaluation, evaluation_sql
+from halfstar.sources import files
+from halfstar.sources.workspace import discard, stored
 from tests.compare import run_sql
 from tests.dense_ratings import N_RATINGS, dense_ratings
 from tests.task_loads import watched_tasks
@@ -28,6 +31,23 @@ def test_a_further_sweep_does_not_shuffle_the_ratings(spark, no_broadcasts):
     assert scores[50].rmse < scores[1].rmse and loads.shuffled_rows < N_RATINGS / 2
 
 
+def test_sweeps_share_their_movie_sums_and_leave_no_user_sums(spark, no_broadcasts):
+    trial = HoldoutTrial(dense_ratings(spark))
+    first, earlier = trial.sweep([1.0]), set(files._temporary_folders)
+    assert trial.sweep([2.0, 1.0])[1] == pytest.approx(first[1], rel=1e-12)
+    added = set(files._temporary_folders) - earlier
+    paths = [path for new in added for path, *_ in files.describe_files(spark, new) if path.endswith(".parquet")]
+    columns = {name for path in paths for name in pq.read_schema(path.removeprefix("file:")).names}
+    assert "genre_sums" in columns and not columns & {"movie_sums", "user_sums"}
+
+
+def test_only_a_scratch_table_can_be_discarded(spark, out):
+    published, scratch = out.write("numbers", spark.range(3)), stored(spark.range(3))
+    discard(published)
+    discard(scratch.where("id > 0"))
+    assert published.count() == scratch.count() == 3
+
+
 def test_the_bootstrap_agrees_with_the_delta_method(spark, world):
     predicted = run_sql(world.folder, evaluation_sql.VALIDATION_PREDICTIONS).to_pandas().dropna()
     squares = (predicted.prediction - predicted.rating) ** 2
