@@ -29,7 +29,7 @@ from halfstar.models.effects import DEFAULT_LAMBDA, EFFECTS, GENRE, MOVIE, TIME,
 from halfstar.operators.blocks import Blocks
 from halfstar.operators.lookup import Lookup, attach, total_bytes
 from halfstar.session import concurrently
-from halfstar.sources.workspace import checkpointed, stored
+from halfstar.sources.workspace import checkpointed, discard, stored
 
 logger = logging.getLogger("halfstar")
 
@@ -63,7 +63,10 @@ def fit_movies_and_users(
 
 
 def fit_all_effects(
-    ratings: DataFrame, lam: float = DEFAULT_LAMBDA, tolerance: float = 1e-4, max_iterations: int = MAX_ITERATIONS
+    ratings: DataFrame | Blocks,
+    lam: float = DEFAULT_LAMBDA,
+    tolerance: float = 1e-4,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> JointFit:
     """Fit all five effects until the cost is at most ``1 + tolerance`` times its minimum."""
 
@@ -93,14 +96,18 @@ class _Solver:
     residual ``z``, direction ``p`` and the direction's image ``q``.
     """
 
-    def __init__(self, ratings: DataFrame, effects: Sequence[Effect], lam: float) -> None:
+    def __init__(self, ratings: DataFrame | Blocks, effects: Sequence[Effect], lam: float) -> None:
         if lam <= 0:
             raise ValueError("A joint fit needs a positive lambda; without one it has no unique solution")
         self._effects, self._lam = effects, lam
         self._keys = {effect: "genre_id" if effect == GENRE else effect.key for effect in effects}
         squares = "coalesce(var_pop(rating) * count(*), 0)"
-        self._overall = measure(ratings, n="count(*)", mu="avg(rating)", squares=squares)
-        blocks = Blocks.of(ratings, "rating", *(effect.key for effect in effects), n_rows=self._overall["n"])
+        is_dealt, columns = isinstance(ratings, Blocks), ["rating", *(effect.key for effect in effects)]
+        self._overall = measure(ratings.rows if is_dealt else ratings, n="count(*)", mu="avg(rating)", squares=squares)
+        if is_dealt:
+            blocks = ratings.holding(ratings.rows.select(*columns, *ratings.columns))
+        else:
+            blocks = Blocks.of(ratings, *columns, n_rows=self._overall["n"])
         self._genre_ids, rows = None, blocks.rows
         if GENRE in effects:
             ids = Lookup.of_query(summarise(rows, GENRE.key, genre_id="min(movie_id)"), GENRE.key)
@@ -110,7 +117,7 @@ class _Solver:
             rows = stored(rows.hint("rebalance", "user_id"))
         elif self._genre_ids:
             rows = blocks.store(rows).rows
-        self._blocks = Blocks(rows, blocks.n_blocks, blocks.has_whole_users)
+        self._blocks = blocks.holding(rows)
         self._ratings, self._level = self._blocks.rows, ["level", "effect", *self._blocks.columns]
         start = self._sum_by_level(self._ratings, f"rating - {double(self._overall['mu'])}", n="count(*)")
         self._start = self._keep(project(start, *self._level, "n", x="0D", r="total", p="0D"))
@@ -126,7 +133,7 @@ class _Solver:
         preconditioner = _Overlaps(self._ratings, self._lam) if self._genre_ids else _Diagonal(self._lam)
         if self._genre_ids:
             levels = self._keep(preconditioner.annotate(levels))
-        cost, previous_rz = progress.cost, np.inf
+        cost, previous_rz, superseded = progress.cost, np.inf, None
         for iteration in range(max_iterations + 1):
             levels, rz, progress = self._balance(preconditioner.apply(levels), iteration, cost)
             logger.info("joint fit: %s", progress)
@@ -134,6 +141,9 @@ class _Solver:
                 break
             levels = derive(levels, p=f"z + {_coefficient(rz / previous_rz)} * p").drop("z")
             levels, figures = self._blocks.store(self._with_image(levels), pq="sum(p * q)")
+            if superseded is not None:
+                discard(superseded)
+            superseded = levels
             step = rz / figures["pq"]
             levels = derive(levels, x=f"x + {_coefficient(step)} * p", r=f"r - {_coefficient(step)} * q").drop("q")
             cost, previous_rz = cost - step * rz, rz

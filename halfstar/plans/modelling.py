@@ -201,7 +201,7 @@ def full_linear_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     Publishes the ``model`` and reports its cost in ``convergence``.
     """
     out, inputs = Output.for_job(spark, "full_linear_model", out_dir), Inputs(spark, data_dir)
-    fit = joint.fit_all_effects(inputs.with_features(inputs.ratings))
+    fit = joint.fit_all_effects(inputs.model_blocks())
     _report_convergence(out, fit)
     return read_model_table(spark, out.publish("model", partial(fit.model.save, spark)))
 
