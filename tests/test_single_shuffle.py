@@ -3,7 +3,7 @@
 import pytest
 
 from halfstar.frames import project
-from halfstar.plans import modelling
+from halfstar.plans import evaluation, modelling
 from halfstar.plans.inputs import Inputs
 from tests.compare import assert_same_table
 from tests.dense_ratings import N_RATINGS, dense_ratings
@@ -11,6 +11,7 @@ from tests.task_loads import watched_tasks
 
 JOBS = [
     modelling.full_linear_model,
+    evaluation.final_validation,
 ]
 
 
@@ -28,3 +29,9 @@ def test_rows_in_blocks_equal_the_plain_ones(spark, world, no_broadcasts):
     inputs = Inputs(spark, world.folder)
     plain = inputs.model_rows()
     assert_same_table(inputs.model_blocks().rows.select(plain.columns), plain)
+
+
+def test_a_study_in_blocks_equals_the_plain_one(spark, world, request):
+    plain = evaluation.final_validation(spark, world.folder)
+    request.getfixturevalue("no_broadcasts")
+    assert_same_table(evaluation.final_validation(spark, world.folder), plain)
