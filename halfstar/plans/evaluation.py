@@ -22,6 +22,7 @@ from halfstar.models.tuning import (
     score_predictions,
     score_splits,
 )
+from halfstar.operators.blocks import Blocks
 from halfstar.operators.features import MODEL_COLUMNS, with_model_features
 from halfstar.operators.sampling import Sampling, assign_folds
 from halfstar.operators.splitting import mark_validated, split_ratings
@@ -170,7 +171,7 @@ def model_report(
 ) -> DataFrame:
     """The whole story in eight rows: the effect ladder, the tuned model and its final validation error."""
     out = Output.for_job(spark, "model_report", out_dir)
-    return compare_models(Inputs(spark, data_dir, sampling).subsets(), out, REPORT_LAMBDAS, sampling)
+    return compare_models(Inputs(spark, data_dir, sampling).subsets_in_blocks(), out, REPORT_LAMBDAS, sampling)
 
 
 def validation_predictions(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
@@ -257,16 +258,17 @@ def prune_impact(spark: SparkSession, data_dir: str, sampling: Sampling = Sampli
 
 
 def compare_models(
-    subsets: Subsets, out: Output, lambdas: Sequence[float], sampling: Sampling = Sampling()
+    subsets: Subsets | tuple[Blocks, DataFrame], out: Output, lambdas: Sequence[float], sampling: Sampling = Sampling()
 ) -> DataFrame:
     """Score the ladder and the lambdas on holdouts, then the best model on the validation rows.
 
     All these fits share their passes over the training rows. Publishes ``lambdas``, the final ``model``, its
     ``predictions`` and the eight ``scores``, which are returned.
     """
-    tuned = HoldoutTrial(subsets.train, sampling).tune(lambdas, LADDER)
+    train, validation = subsets
+    tuned = HoldoutTrial(train, sampling).tune(lambdas, LADDER)
     final, _ = concurrently(
-        out.spark, partial(_validate, out, tuned.model, subsets.validation), partial(_write_sweep, out, tuned.sweep)
+        out.spark, partial(_validate, out, tuned.model, validation), partial(_write_sweep, out, tuned.sweep)
     )
     steps = [(method, None, *score) for method, score in tuned.others.items()]
     steps += [("regularised", tuned.lam, *tuned.sweep[tuned.lam]), ("final", tuned.lam, *final)]

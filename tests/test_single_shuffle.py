@@ -12,6 +12,7 @@ from tests.task_loads import watched_tasks
 JOBS = [
     modelling.full_linear_model,
     evaluation.final_validation,
+    evaluation.model_report,
 ]
 
 
