@@ -3,7 +3,7 @@
 import pytest
 
 from halfstar.frames import project
-from halfstar.plans import evaluation, modelling
+from halfstar.plans import evaluation, learning, modelling
 from halfstar.plans.inputs import Inputs
 from tests.compare import assert_same_table
 from tests.dense_ratings import N_RATINGS, dense_ratings
@@ -13,6 +13,7 @@ JOBS = [
     modelling.full_linear_model,
     evaluation.final_validation,
     evaluation.model_report,
+    learning.linear_rating_model,
 ]
 
 
