@@ -294,7 +294,8 @@ def _run_study(study: Output, data_dir: str, run: StudyRun) -> tuple:
 
 
 def _trial(spark: SparkSession, data_dir: str, sampling: Sampling) -> HoldoutTrial:
-    return HoldoutTrial(Inputs(spark, data_dir, sampling).subsets().train, sampling)
+    train, _ = Inputs(spark, data_dir, sampling).subsets_in_blocks()
+    return HoldoutTrial(train, sampling)
 
 
 def _write_sweep(out: Output, scores: Mapping[float, Score]) -> DataFrame:
