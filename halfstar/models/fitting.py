@@ -114,7 +114,8 @@ class EffectFits:
     def term(self, effect: Effect, variant: Shrinkage) -> str:
         """SQL for one effect of one variant; null if the level is unseen."""
         index = self._predecessors(effect).index(variant.before(effect))
-        return f"{effect.name}_sums.r{index} / ({self.support(effect)} + {double(variant.of(effect))})"
+        total = "movie_residual" if effect == MOVIE else f"{effect.name}_sums.r{index}"
+        return f"{total} / ({self.support(effect)} + {double(variant.of(effect))})"
 
     def prediction(self, variant: Shrinkage) -> str:
         """SQL for a variant's prediction; null if any of its levels is unseen."""
@@ -178,7 +179,7 @@ class EffectFits:
         )
 
     def _fit_movies(self, movies: DataFrame) -> None:
-        """Pack the sums of the raw ratings, and take each split's mean off once they have revealed it."""
+        """Pack the sums of the raw ratings, which reveal each split's mean. Unlike residuals, they compress well."""
         labels = self.splits.labels
         sums = map_of({label: f"struct(n{index} AS n, sum{index} AS r0)" for index, label in enumerate(labels)})
         table = project(movies, MOVIE.key, movie_sums=f"map_filter({sums}, (split, s) -> s.n > 0)")
@@ -191,8 +192,7 @@ class EffectFits:
         for index, label in enumerate(labels):
             size = self.sizes[label] = figures[f"n{index}"] or 0
             self.means[label] = figures[f"sum{index}"] / size if size else None
-        centred = f"transform_values(movie_sums, (split, s) -> struct(s.n AS n, s.r0 - s.n * {self.mu} AS r0))"
-        self._tables[MOVIE] = Lookup(table, MOVIE.key, figures["n_bytes"]).giving(movie_sums=centred)
+        self._tables[MOVIE] = Lookup(table, MOVIE.key, figures["n_bytes"])
 
     def _fit_users(self) -> None:
         if residuals := [f"rating - {self.prediction(earlier)}" for earlier in self._predecessors(USER)]:
@@ -254,9 +254,15 @@ class EffectFits:
         return self._pick_split(rows, *effects)
 
     def _pick_split(self, rows: DataFrame, *effects: Effect) -> DataFrame:
-        """Replace the maps of those effects that are fitted by their entry for the row's split."""
+        """Replace the maps of those effects that are fitted by their entry for the row's split.
+
+        The split's mean is only now taken off the movie's sum.
+        """
         columns = [f"{effect.name}_sums" for effect in effects if effect in self._tables]
-        return derive(rows, **{column: f"try_element_at({column}, split)" for column in columns})
+        picked = derive(rows, **{column: f"try_element_at({column}, split)" for column in columns})
+        if MOVIE not in effects:
+            return picked
+        return derive(picked, movie_residual=f"movie_sums.r0 - movie_sums.n * {self.mu}")
 
     def _parts(self, effect: Effect, rows: DataFrame, count: str, residuals: Sequence[str]) -> DataFrame:
         """What each row adds to its level's count and residual sums."""

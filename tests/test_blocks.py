@@ -32,3 +32,11 @@ def test_many_variants_and_splits_shuffle_the_ratings_once(spark, no_broadcasts)
     assert loads.shuffled_rows < 1.5 * N_RATINGS
     alone = EffectFits(Blocks(ratings.where("rating_id % 3 != 2")), [FULL_MODEL])
     assert_same_table(fits.model(FULL_MODEL, 2).as_table(spark), alone.model(FULL_MODEL).as_table(spark))
+
+
+def test_movie_sums_reach_the_blocks_in_half_stars(spark, no_broadcasts):
+    ratings, variant = dense_ratings(spark), Shrinkage(movie=0.0)
+    fits = EffectFits(Blocks.of(ratings), [variant])
+    rows = fits.with_sums(project(fits.ratings, "*", split="0"))
+    found = summarise(rows, "movie_id", total="max(movie_sums.r0)", mean=f"max({fits.prediction(variant)})")
+    assert_same_table(found, summarise(ratings, "movie_id", total="sum(rating)", mean="avg(rating)"))
