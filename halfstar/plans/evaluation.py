@@ -204,7 +204,7 @@ def error_by_support(spark: SparkSession, data_dir: str, sampling: Sampling = Sa
 
 def split_rmse(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
     """How much the score varies: the full model's error on each of five holdouts of the whole log."""
-    trial = HoldoutTrial(Inputs(spark, data_dir).model_rows(), sampling)
+    trial = HoldoutTrial(Inputs(spark, data_dir).model_blocks(), sampling)
     fits = trial.fit([FULL_MODEL])
     scores = trial.score_each(fits)[FULL_MODEL]
     return small_table(

@@ -15,6 +15,7 @@ JOBS = [
     evaluation.model_report,
     learning.linear_rating_model,
     evaluation.effect_ladder,
+    evaluation.split_rmse,
 ]
 
 
