@@ -16,6 +16,7 @@ JOBS = [
     learning.linear_rating_model,
     evaluation.effect_ladder,
     evaluation.split_rmse,
+    evaluation.effect_ablation,
 ]
 
 
