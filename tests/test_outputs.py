@@ -135,3 +135,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_tables_written_together_are_compact(spark, out):
+    def size(name):
+        return sum(n_bytes for _, n_bytes, _ in files.describe_files(spark, out.current(name)))
+
+    lines = spark.range(50_000, numPartitions=1).selectExpr("concat(id div 9, '::', id * id % 977, '::3.5#1') AS line")
+    (together,) = out.write_together("ratings", accepted=lines)
+    assert together.collect() == out.write("plain", lines).collect()
+    assert size("ratings") < 0.75 * size("plain")
