@@ -14,6 +14,7 @@ JOBS = [
     evaluation.final_validation,
     evaluation.model_report,
     learning.linear_rating_model,
+    learning.factor_rating_model,
     evaluation.effect_ladder,
     evaluation.split_rmse,
     evaluation.effect_ablation,
